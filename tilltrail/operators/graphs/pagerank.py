@@ -1,50 +1,88 @@
 """Weighted PageRank, iterated to a tolerance.
 
 With even teleporting, PageRank is the solution of ``x = 1 + damping * (what the vertex receives)``, scaled to a
-sum of 1. That form needs no global sum between steps, so a whole sweep of steps is one Spark plan. After each
-sweep, the mix of its iterates with the least residual starts the next (reduced rank extrapolation), which saves
-about a third of the steps.
+sum of 1. That form needs no global sum between steps, so a whole sweep of steps is one Spark plan. The next sweep
+starts from the mix of this one's iterates with the least residual (reduced rank extrapolation), which saves
+nearly half of the steps.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 
 from tilltrail.functions.columns import named
+from tilltrail.operators.graphs.edges import Adjacency
 from tilltrail.plans.joins import join_lookup
 from tilltrail.plans.lineage import checkpoint, write_through
 
 _SWEEP_STEPS = 12
+# Each vertex carries its values of the whole sweep: x0 is the newest, x1 the one before, and so on.
+_ITERATES = [f"x{age}" for age in range(_SWEEP_STEPS + 1)]
+_STEP = {"x0": "1 + sum(weight * x0)"} | {
+    older: f"max(if(weight = 0, {newer}, NULL))" for newer, older in zip(_ITERATES, _ITERATES[1:])
+}
+_RIDGE = 1e-14
+
 
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+    """The ``in_degree`` and ``score`` of each ``vertex`` of distinct edges (``source``, ``target``, ``weight``).
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
-    """The ``in_degree`` and ``score`` of each ``vertex`` of distinct edges (``source``, ``target``, ``weight``)."""
+    Weights are positive. The errors of all scores add up to at most ``tolerance``.
+    """
     edges = checkpoint(edges)
-    outflow = checkpoint(edges.groupBy("source").agg(*named(out_weight="sum(weight)")))
-    shares = join_lookup(edges, outflow, ["source"]).selectExpr(
-        "source AS vertex", "target", f"{damping}D * weight / out_weight AS share"
-    )
-    vertices = edges.selectExpr("explode(array(source, target)) AS vertex").distinct()
-    flows = write_through(shares.unionByName(vertices.selectExpr("vertex", "vertex AS target", "double(NULL) AS share")))
-    scores = flows.where("share IS NULL").selectExpr("vertex", "1D AS x0")
-    m = _SWEEP_STEPS
+    outflow = edges.groupBy("source").agg(*named(out_weight="sum(weight)"))
+    shares = join_lookup(edges, outflow, ["source"])
+    graph = Adjacency(shares.selectExpr("source", "target", f"{damping}D * weight / out_weight AS weight"))
+
+    values = _solve(graph, max_residual=tolerance * (1 - damping) / 2)
+    final = checkpoint(graph.step(values, in_degree="count_if(weight > 0)", x0=_STEP["x0"]))
+    total = final.selectExpr("sum(x0)").scalar()
+    return final.select("vertex", "in_degree", (final.x0 / total).alias("score"))
+
+
+def _solve(graph: Adjacency, max_residual: float) -> DataFrame:
+    """Each vertex's ``x0``, once the residuals add up to at most ``max_residual`` of the values."""
+    values = graph.vertices.selectExpr("vertex", "1D AS x0")
+    mixed, residual = _SWEEP_STEPS, math.inf
     while True:
-        state = scores.selectExpr("*", *(f"0D AS x{i}" for i in range(1, m + 1)))
-        step = named(x0="1 + coalesce(sum(share * x0), 0)", **{f"x{i}": f"max(if(share IS NULL, x{i - 1}, NULL))" for i in range(1, m + 1)})
-        for _ in range(m):
-            state = flows.join(state, "vertex").groupBy("target").agg(*step).withColumnRenamed("target", "vertex")
+        state = values.selectExpr("vertex", *(f"x0 AS {name}" for name in _ITERATES))
+        for _ in range(_SWEEP_STEPS):
+            state = graph.step(state, **_STEP)
         state = write_through(state)
-        d = state.selectExpr(*(f"(x{i} - x{i + 1}) / x0 AS d{i}" for i in range(m)))
-        rows = d.selectExpr("*", f"posexplode(array({', '.join(d.columns)})) AS (i, d)").groupBy("i").agg(*named(**{c: f"sum(d * {c})" for c in d.columns})).collect()
-        if not rows:
-            break
-        gram = np.array([r[1:] for r in sorted(rows)])
-        s = 1 / np.sqrt(np.diag(gram))
-        g = s * np.linalg.solve(gram * s * s[:, None] + 1e-14 * np.eye(m), s)
-        g /= g.sum()
-        scores = state.selectExpr("vertex", " + ".join(f"{w}D * x{i}" for i, w in enumerate(g)) + " AS x0")
-        print(np.sqrt(abs(g @ gram @ g)))
-        if np.sqrt(abs(g @ gram @ g)) < tolerance:
-            break
-    (total,) = scores.selectExpr("sum(x0)").first()
-    degrees = flows.groupBy("target").agg(*named(in_degree="count(share)")).withColumnRenamed("target", "vertex")
-    return degrees.join(scores, "vertex").selectExpr("vertex", "in_degree", f"x0 / {total or 1}D AS score")
+
+        count, total, products = _measure(state)
+        previous_residual = residual
+        weights, residual = _best_mix(products[:mixed, :mixed])
+        mix = " + ".join(f"{weight}D * {name}" for weight, name in zip(weights, _ITERATES))
+        values = state.selectExpr("vertex", f"{mix} AS x0")
+        if residual * math.sqrt(count) <= max_residual * total:
+            return values
+        if residual > previous_residual / 2:
+            # Extrapolation can stall. Going on from the newest iterate alone always converges.
+            mixed = 1
+
+
+def _measure(state: DataFrame) -> tuple[int, float, np.ndarray]:
+    """The number of vertices, the sum of their values, and the inner products of the sweep's changes."""
+    changes = [f"({newer} - {older})" for newer, older in zip(_ITERATES, _ITERATES[1:])]
+    products = ", ".join(f"sum(change * {other})" for other in changes)
+    rows = sorted(
+        state.selectExpr("*", f"posexplode(array({', '.join(changes)})) AS (age, change)")
+        .groupBy("age")
+        .agg(*named(vertices="count(*)", total="sum(x0)", products=f"array({products})"))
+        .collect()
+    )
+    if not rows:
+        return 0, 0.0, np.zeros((1, 1))
+    return rows[0].vertices, rows[0].total, np.array([row.products for row in rows])
+
+
+def _best_mix(products: np.ndarray) -> tuple[np.ndarray, float]:
+    """The weights, adding up to 1, that make the mix of the changes shortest, and its Euclidean length."""
+    lengths = np.sqrt(np.diag(products))
+    if not lengths.all():
+        return np.ones(1), float(lengths[0])
+    cosines = products / np.outer(lengths, lengths) + _RIDGE * np.eye(len(lengths))
+    weights = np.linalg.solve(cosines, 1 / lengths) / lengths
+    return weights / weights.sum(), 1 / math.sqrt(abs(weights.sum()))

@@ -1,16 +1,27 @@
-"""Breadth-first search."""
+"""Breadth-first search to any depth.
+
+A few levels are explored per Spark plan. Most graphs end after a dozen, but a chain of "next page" links can be
+thousands long. So a search that goes on adds shortcuts along chains, twice as long each time, and then needs only
+logarithmically many plans.
+"""
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilltrail.functions.columns import named
+from tilltrail.operators.graphs.edges import Adjacency
 from tilltrail.plans.joins import join_lookup
 from tilltrail.plans.lineage import write_through
 
-_LEVELS_PER_PRUNING = 8
+_SWEEP_STEPS = 4
+_PLAIN_SWEEPS = 4
+# Shortcuts lead only through vertices with so few edges in and out, which keeps their number linear.
+_CHAIN_DEGREE = 4
+
+_KNOWN_DEPTH = "min(if(weight = 0, depth, NULL))"
+_STEP = {"depth": "min(depth + weight)", "improved": f"min(depth + weight) IS DISTINCT FROM {_KNOWN_DEPTH}"}
 
 
 def breadth_first(edges: DataFrame, start: str) -> DataFrame:
@@ -18,30 +29,36 @@ def breadth_first(edges: DataFrame, start: str) -> DataFrame:
 
     ``parent`` is the least vertex one level up that has an edge to it. Both are null for vertices out of reach.
     """
-    edges = write_through(edges.select("source", "target"))
-    origin = edges.sparkSession.range(1, numPartitions=1).select(
-        F.lit(start).alias("vertex"), *named(depth="0", parent="string(NULL)")
-    )
-    unexplored = edges.toDF("vertex", "target")
-    frontier, recent, settled = origin, [origin], []
-    for depth in count(1):
-        seen = reduce(DataFrame.unionByName, recent)
-        if len(recent) == _LEVELS_PER_PRUNING:
-            # Edges into known vertices lead nowhere new. Without them, later levels read less and plans stay short.
-            unexplored = write_through(unexplored.join(seen.selectExpr("vertex AS target"), "target", "left_anti"))
-            settled.append(write_through(seen))
-            recent = []
-        frontier = write_through(
-            join_lookup(unexplored, frontier, ["vertex"], "left_semi")
-            .groupBy("target")
-            .agg(*named(depth=str(depth), parent="min(vertex)"))
-            .withColumnRenamed("target", "vertex")
-            .join(seen, "vertex", "left_anti")
-        )
-        if frontier.isEmpty():
+    # A loop at the start changes no depth, and makes the start a vertex even if it has no edges.
+    loop = edges.sparkSession.range(1).select(F.lit(start), F.lit(start))
+    hops = shortcuts = write_through(edges.select("source", "target").union(loop).selectExpr("*", "1 AS weight"))
+    graph = Adjacency(hops)
+    state = graph.vertices.select("vertex", F.when(F.col("vertex") == start, 0).alias("depth"))
+
+    for sweep in count(1):
+        for _ in range(_SWEEP_STEPS):
+            state = graph.step(state, **_STEP)
+        state = write_through(state)
+        if state.where("improved").isEmpty():
             break
-        recent.append(frontier)
+        if sweep >= _PLAIN_SWEEPS:
+            final = state.where(f"depth <= {sweep * _SWEEP_STEPS}").selectExpr("vertex AS target")
+            shortcuts = _doubled(write_through(join_lookup(shortcuts, final, ["target"], "left_anti")))
+            hops = hops.unionByName(shortcuts)
+            graph = Adjacency(hops)
 
-    reached = reduce(DataFrame.unionByName, settled + recent)
-    vertices = edges.selectExpr("explode(array(source, target)) AS vertex").distinct()
-    return vertices.join(reached, "vertex", "full")
+    nearest_source = "min(if(weight = 1 AND depth IS NOT NULL, struct(depth, vertex), NULL)).vertex"
+    return graph.step(state, depth=_KNOWN_DEPTH, parent=f"if({_KNOWN_DEPTH} > 0, {nearest_source}, NULL)")
+
+
+def _doubled(hops: DataFrame) -> DataFrame:
+    """The walks of two hops whose middle vertex is part of a chain."""
+    chain_vertices = (
+        hops.selectExpr("stack(2, source, true, target, false) AS (middle, leaves)")
+        .groupBy("middle")
+        .agg(*named(degree="greatest(count_if(leaves), count_if(NOT leaves))"))
+        .where(f"degree <= {_CHAIN_DEGREE}")
+    )
+    onward = join_lookup(hops.selectExpr("source AS middle", "target", "weight AS rest"), chain_vertices, ["middle"])
+    walks = join_lookup(hops.withColumnRenamed("target", "middle"), onward, ["middle"]).where("source != target")
+    return write_through(walks.selectExpr("source", "target", "weight + rest AS weight").distinct())

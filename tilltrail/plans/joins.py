@@ -1,4 +1,4 @@
-"""Joins whose large side may have hot keys."""
+"""Joins whose large side may have hot keys. ``how`` is one of inner, left, left_semi and left_anti."""
 
 from collections.abc import Sequence
 
@@ -10,23 +10,34 @@ from tilltrail.plans.sizing import crowded_groups, fits_broadcast
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has few rows per key; ``how`` is inner, left, left_semi or left_anti.
-
-    The lookup is broadcast if its measured size allows. Otherwise both sides are shuffled: the rows of each
-    crowded key are dealt over several lanes, and only those keys' lookup rows are copied to each lane.
-    """
-    keys = list(keys)
+    """Join ``rows`` to a ``lookup`` with few rows per key: by broadcast if its measured size allows, else salted."""
     lookup = checkpoint(lookup)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-
-    rows = checkpoint(rows)
-    crowded = crowded_groups(rows, keys)
-    if crowded is None:
-        return rows.join(lookup, keys, how)
-
-    # Row numbers are read straight from the checkpoint, so a retried task deals its rows the same way.
-    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
-    dealt = numbered.join(crowded, keys, "left").selectExpr("*", "pmod(xxhash64(_row), coalesce(lanes, 1)) AS _lane")
-    copied = lookup.join(crowded, keys, "left").selectExpr("*", "explode(sequence(0, coalesce(lanes, 1) - 1)) AS _lane")
-    return dealt.drop("lanes", "_row").join(copied.drop("lanes"), [*keys, "_lane"], how).drop("_lane")
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return SaltedRows(rows, keys).join(lookup, how)
+
+
+class SaltedRows:
+    """Rows prepared once for any number of joins on ``keys``.
+
+    The rows of each crowded key are dealt over several lanes, and only those keys' partners are copied to each.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._keys = list(keys)
+        self._rows = checkpoint(rows)
+        self._crowded = crowded_groups(self._rows, keys)
+        if self._crowded is not None:
+            # Rows are numbered straight from the checkpoint, so a retried task deals them the same way.
+            numbered = self._rows.withColumn("_row", F.monotonically_increasing_id())
+            self._rows = self._with_lane(numbered, "pmod(xxhash64(_row), coalesce(lanes, 1))").drop("_row")
+
+    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the rows to a ``lookup`` with few rows per key."""
+        if self._crowded is None:
+            return self._rows.join(lookup, self._keys, how)
+        copied = self._with_lane(lookup, "explode(sequence(0, coalesce(lanes, 1) - 1))")
+        return self._rows.join(copied, [*self._keys, "_lane"], how).drop("_lane")
+
+    def _with_lane(self, rows: DataFrame, lane: str) -> DataFrame:
+        return rows.join(self._crowded, self._keys, "left").selectExpr("*", f"{lane} AS _lane").drop("lanes")

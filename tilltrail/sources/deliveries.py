@@ -1,5 +1,6 @@
 """Batches of input for the jobs that keep a stored table current."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from tilltrail.sources.tables import SCHEMAS
 
 REPLAY_BATCHES = 3
 
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -38,7 +41,8 @@ def new_files(store: Store, path: str, table_name: str) -> Batch:
     fresh = tuple(sorted(files - store.applied))
     if len(fresh) == len(files):
         return Batch(everything, fresh)
-    return Batch(reader.parquet(*fresh) if fresh else everything.limit(0), fresh)
+    literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in fresh]
+    return Batch(reader.parquet(*literal_paths) if fresh else everything.limit(0), fresh)
 
 
 def batches_by_arrival(rows: DataFrame, count: int = REPLAY_BATCHES) -> list[Batch]:
