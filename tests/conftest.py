@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Results must not depend on the zone, so the tests use one far from UTC that has summer time.
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            # Any plan that would pair up all rows of two inputs fails.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },

@@ -23,7 +23,8 @@ _REQUESTS = [
 ]
 _REFERRERS = [
     *["-", "", "https://shop.example/", "https://shop.example/p/pen?x#y", "https://shop.example/basket"] * 3,
-    *["HTTP://WWW.Find.test:80/x", "https://www.www.find.test", "https://www.shop.example/", "https://", "?x", "app://z"],
+    *["HTTP://WWW.Find.test:80/x", "https://www.www.find.test", "https://www.shop.example/"],
+    *["https://", "?x", "app://z"],
 ]
 _DAMAGE = [
     lambda line: None,
@@ -40,7 +41,8 @@ _DAMAGE = [
 ]
 
 _DATES = ["2021-02-30", "2021/05/06", "06/05/2021", "0987-01-01", "0987-02-30", "1969-12-31", "2100-01-01", "2024-3-9"]
-_CITIES = ["Lyon"] * 6 + ["lyon", "Lyons", "Évry", "EVRY", "Le Mans", "A_B", "UNKNOWN", "INVALID", "𝒩ice", "Ｎice", "Pau"]
+_CITIES = ["Lyon"] * 6 + ["lyon", "Lyons", "Évry", "EVRY", "Le Mans", "A_B"]
+_CITIES += ["UNKNOWN", "INVALID", "𝒩ice", "Ｎice", "Pau"]
 _PRODUCTS = ["pen"] * 5 + ["ink", "cap", "pad", "mug", "thé", "bag", "rare"]
 _PRICES = ["10", "10.00", "12.5", "+8", "50", "2", "50.01", "1.99", "0", "-10", "999999999999.50"] * 4
 _ODD_PRICES = ["12,5", "7f", ".5", "12.", "1e2", "0x1.8p6", "0x10", "inf", "1.125", "1234567890123", "n/a"]
@@ -54,13 +56,15 @@ def write(folder, seed=1):
         access_log=_access_log(draw),
         sales_text=sales,
         sales_resends=_sales_resends(draw),
-        robot_reviews=[(ip, draw.choice([True, False, None]), at(draw.randrange(3) * 7 * 86400)) for ip in _CLIENTS * 2],
+        robot_reviews=[
+            (ip, draw.choice([True, False, None]), at(draw.randrange(3) * 7 * 86400)) for ip in _CLIENTS * 2
+        ],
         city_directory=[
             (city, draw.choice(["North", "South", None]), date(draw.choice([2020, 2023, 2024]), 1, 1))
             for city in ["Lyon", "Lyon", "Évry", "Nice", "Pau", "Le Mans"] * 2
         ],
         network_blocks=[
-            *[("10.0.0.0/8", "Wide"), ("10.1.1.77/24", "Beta"), ("10.1.1.0/24", "Alpha"), ("10.1.1.2/32", "Single")] * 2,
+            *[("10.0.0.0/8", "Wide"), ("10.1.1.77/24", "Beta"), ("10.1.1.0/24", "Alpha"), ("10.1.1.2/32", "One")] * 2,
             *[("10.1.2.0/24", None), ("010.200.0.0/09", "Padded"), ("11.0.0.0/33", "Long"), ("11.0/8", "Short")],
             *[("256.0.0.0/1", "High"), ("2001:db8::/32", "Six"), ("11.0.0.0/8 ", "Spaced")],
         ],

@@ -24,7 +24,8 @@ def solve_pagerank(edges):
     for source, target, weight in edges:
         flows[vertices[target], vertices[source]] = weight
     flows[:, flows.sum(axis=0) == 0] = 1
-    return dict(zip(vertices, np.linalg.solve(np.eye(size) - 0.85 * flows / flows.sum(axis=0), np.full(size, 0.15 / size))))
+    equations = np.eye(size) - 0.85 * flows / flows.sum(axis=0)
+    return dict(zip(vertices, np.linalg.solve(equations, np.full(size, 0.15 / size))))
 
 
 def assert_ranks(result, edges):
@@ -119,7 +120,8 @@ def test_identity_groups(spark, request, tables):
 def assert_companions(spark, seed, small_size):
     draw = random.Random(seed)
     items = [f"p{number}" for number in range(70)]
-    baskets = [set(draw.choices(items, [1 / place for place in range(1, 71)], k=draw.randrange(1, 6))) for _ in range(80)]
+    popularity = [1 / place for place in range(1, 71)]
+    baskets = [set(draw.choices(items, popularity, k=draw.randrange(1, 6))) for _ in range(80)]
     baskets += [draw.sample(items, size) for size in draw.choices([8, 15, 30, 60, 70], k=2 + seed)] + [["alone"]]
 
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
@@ -127,7 +129,8 @@ def assert_companions(spark, seed, small_size):
     for item in items:
         best = sorted((-count, other) for (first, other), count in shared.items() if first == item and count >= 2)[:3]
         expected += [(item, other, -negated, position) for position, (negated, other) in enumerate(best, 1)]
-    contents = frame(spark, "basket bigint, item string", [(n, item) for n, basket in enumerate(baskets) for item in basket])
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    contents = frame(spark, "basket bigint, item string", rows)
     assert tuples(top_companions(contents, k=3, min_shared=2, small_size=small_size)) == sorted(expected)
 
 

@@ -27,7 +27,8 @@ def test_request_fields(spark):
 
 def test_request_fields_are_free_text(spark):
     line = 'hôte - "u" [[junk] +9999] ""get" "\xa0 "" 200 10'
-    assert tuples(parse_requests(lines_frame(spark, [line])))[0][2:] == ("hôte", "[junk] +9999", '"get"', '"\xa0', 200, 10)
+    (row,) = tuples(parse_requests(lines_frame(spark, [line])))
+    assert row[2:] == ("hôte", "[junk] +9999", '"get"', '"\xa0', 200, 10)
 
 
 @pytest.mark.parametrize("parser", [parse_requests, parse_hits])
@@ -84,10 +85,12 @@ def test_hit_times_are_real_and_in_utc(spark):
 
 def test_hits_have_exactly_the_days_of_the_calendar(spark):
     years = (1972, 2000, 2023)
-    written = [f"{day:02}/{date(year, month, 1):%b/%Y}" for year in years for month in range(1, 13) for day in range(33)]
+    months = [date(year, month, 1) for year in years for month in range(1, 13)]
+    written = [f"{day:02}/{month:%b/%Y}" for month in months for day in range(33)]
     found = read(spark, parse_hits, "03/Mar/2022", written, "ts")
     times = (datetime(year, 1, 1, 0, 2, 3) + timedelta(day) for year in years for day in range(366))
-    assert {text: row[0] for text, row in found.items() if row} == {f"{ts:%d/%b/%Y}": ts for ts in times if ts.year in years}
+    expected = {f"{ts:%d/%b/%Y}": ts for ts in times if ts.year in years}
+    assert {text: row[0] for text, row in found.items() if row} == expected
 
 
 def test_referrer_and_agent(spark):
@@ -96,7 +99,7 @@ def test_referrer_and_agent(spark):
         '200 10 "r" "a b" 55 "edge"': ("r", "a b"),
         '200 10 "" "-"': (None, None),
         '200 10 "r\\" \\"" "a\\\\"glued': ('r\\" \\"', "a\\\\"),
-        '200 10 "r" "\\ "': ("r", "\\ "),
+        '200 10 "r" "\\\u2028"': ("r", "\\\u2028"),
         f'200 10 "r" "{long_agent}"': ("r", long_agent),
         '200 10 "r"': (None, None),
         '200 10 "r" "cut\\"': (None, None),
@@ -129,7 +132,8 @@ def test_unreadable_lines_can_be_kept(spark):
 def test_number_patterns_stop_exactly_at_their_limit(limit):
     pattern = re.compile(digits_up_to(limit))
     for padding in ("", "000"):
-        assert [number for number in range(20 * limit) if pattern.fullmatch(f"{padding}{number}")] == [*range(limit + 1)]
+        matched = [number for number in range(20 * limit) if pattern.fullmatch(f"{padding}{number}")]
+        assert matched == list(range(limit + 1))
 
 
 def test_errors_start_at_400_and_are_a_share_of_parsed_lines(spark):

@@ -74,7 +74,8 @@ def test_robots_outscore_people_and_the_saved_model_repeats_the_scores(spark, la
     hits, reviews = load_hits(spark, large_sample_dir), read_table(spark, large_sample_dir, "robot_reviews")
     scored = classify_robots(hits, reviews, str(tmp_path))
     tested = scored.where("split = 'test'").collect()
-    robots, people = (np.array([row.robot_score for row in tested if row.verdict is verdict]) for verdict in (True, False))
+    robots = np.array([row.robot_score for row in tested if row.verdict])
+    people = np.array([row.robot_score for row in tested if not row.verdict])
     auc = (np.sign(robots[:, None] - people).mean() + 1) / 2
     assert auc > 0.85
     assert load_json(spark, str(tmp_path), "quality")["auc"] == pytest.approx(auc, abs=0.01)
@@ -87,7 +88,8 @@ def test_robot_scores_ignore_the_test_verdicts(spark, sample_dir, tmp_path):
     hits, reviews = load_hits(spark, sample_dir), read_table(spark, sample_dir, "robot_reviews")
     scored = classify_robots(hits, reviews, str(tmp_path / "first"))
     is_tested = F.col("ip").isin([row.ip for row in scored.where("split = 'test'").collect()])
-    flipped = classify_robots(hits, reviews.withColumn("is_robot", F.col("is_robot") != is_tested), str(tmp_path / "second"))
+    flipped_reviews = reviews.withColumn("is_robot", F.col("is_robot") != is_tested)
+    flipped = classify_robots(hits, flipped_reviews, str(tmp_path / "second"))
     assert column(flipped, "ip", "verdict") != column(scored, "ip", "verdict")
     assert column(flipped, "ip", "robot_score") == pytest.approx(column(scored, "ip", "robot_score"), abs=1e-9)
 
@@ -95,7 +97,8 @@ def test_robot_scores_ignore_the_test_verdicts(spark, sample_dir, tmp_path):
 def test_robot_scores_exist_with_one_kind_of_verdict(spark, tmp_path):
     hits = parse_hits(lines_frame(spark, [log_line(ip="a"), log_line(ip="b")]))
     reviews = frame(spark, SCHEMAS["robot_reviews"], [("a", True, at(0)), ("absent", False, at(9 * DAY))])
-    assert column(classify_robots(hits, reviews, str(tmp_path)), "ip", "robot_score") == pytest.approx({"a": 2 / 3, "b": 2 / 3})
+    scored = classify_robots(hits, reviews, str(tmp_path))
+    assert column(scored, "ip", "robot_score") == pytest.approx({"a": 2 / 3, "b": 2 / 3})
 
 
 def test_the_error_model_beats_the_base_rate(spark, large_sample_dir, tmp_path):

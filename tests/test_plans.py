@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support.frames import frame, settings, tuples
 from tilltrail.plans.joins import join_lookup
+from tilltrail.plans.lineage import checkpoint
 from tilltrail.plans.ordering import CHUNK, group_sum, ordered_groups, previous, rank, running_sum
 from tilltrail.plans.quantiles import quantile, with_places
 from tilltrail.plans.sizing import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, crowded_groups, fits_broadcast
@@ -19,7 +20,8 @@ SCHEMA = "id bigint, key string, value bigint"
 @pytest.fixture(scope="module")
 def skewed():
     draw = random.Random(3)
-    return [(number, draw.choice(["hot", "hot", f"k{draw.randrange(40)}"]), draw.randrange(-20, 50)) for number in range(300)]
+    keys = draw.choices(["hot"] * 80 + [f"k{number}" for number in range(40)], k=300)
+    return [(number, key, draw.randrange(-20, 50)) for number, key in enumerate(keys)]
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -35,7 +37,8 @@ def test_ordered_measures(spark, skewed, any_limits, keys):
         values, place = [value for *_, value in group], group.index(row) + 1
         rare = [number for number, value in enumerate(values[: place - 1], 1) if value > 47]
         expected.append((*row, place, sum(values[:place]), sum(values), max(rare, default=None)))
-    assert tuples(measured.rows().select("id", "key", "value", "place", "so_far", "total", "last_rare_place")) == expected
+    columns = ["id", "key", "value", "place", "so_far", "total", "last_rare_place"]
+    assert tuples(measured.rows().select(columns)) == expected
 
 
 def test_ties_share_a_rank(spark, skewed, any_limits):
@@ -50,7 +53,7 @@ def test_a_hot_group_is_cut_into_small_chunks(spark, skewed, tight_limits):
 
 
 def test_only_crowded_keys_get_lanes(spark):
-    rows = spark.range(300_000).selectExpr("if(id < 100000, -1, id DIV 100) AS key")
+    rows = checkpoint(spark.range(300_000).selectExpr("if(id < 100000, -1, id DIV 100) AS key"))
     with settings(spark, {MAX_GROUP_ROWS: "10000"}):
         ((key, lanes),) = crowded_groups(rows, ["key"]).collect()
         assert key == -1 and 9 <= lanes <= 12
@@ -60,7 +63,8 @@ def test_only_crowded_keys_get_lanes(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_joins(spark, skewed, any_limits, how):
     rows = frame(spark, SCHEMA, skewed + [(0, None, 0)] * 9 + [(0, "hot", 0)] * 9)
-    lookup = frame(spark, "key string, label string", [("hot", "a"), ("hot", "b"), ("k1", None), (None, "c"), ("x", "d")])
+    labels = [("hot", "a"), ("hot", "b"), ("k1", None), (None, "c"), ("x", "d")]
+    lookup = frame(spark, "key string, label string", labels)
     assert tuples(join_lookup(rows, lookup, ["key"], how)) == tuples(rows.join(lookup, "key", how))
 
 
@@ -73,8 +77,8 @@ def test_a_salted_join_spreads_even_identical_rows(spark, tight_limits):
 
 def test_broadcasts_are_limited_by_bytes_not_rows(spark):
     with settings(spark, {MAX_BROADCAST_BYTES: "1000"}):
-        assert fits_broadcast(frame(spark, "text string", [("x",), (None,)] * 20))
-        assert not fits_broadcast(frame(spark, "text string", [("x" * 1000,)]))
+        assert fits_broadcast(checkpoint(frame(spark, "text string", [("x",), (None,)] * 20)))
+        assert not fits_broadcast(checkpoint(frame(spark, "text string", [("x" * 1000,)])))
 
 
 def test_exact_quantiles(spark, skewed, any_limits):
@@ -91,7 +95,9 @@ def test_sliding_sums_reach_across_blocks(spark, first, last):
     draw = random.Random(5)
     seconds = {midnight + draw.randrange(-400, 400) for midnight in (-86400, 0, 86400) for _ in range(150)}
     rows = sorted((draw.choice("ab"), second, draw.randrange(9)) for second in seconds)
-    summed = with_sliding_sums(frame(spark, "key string, second bigint, n bigint", rows), ["key"], first, last, span="n")
+    per_second = frame(spark, "key string, second bigint, n bigint", rows)
+    summed = with_sliding_sums(per_second, ["key"], first, last, span="n")
     assert tuples(summed) == [
-        (key, second, n, sum(m for k, s, m in rows if k == key and first <= s - second <= last)) for key, second, n in rows
+        (key, second, n, sum(m for k, s, m in rows if k == key and first <= s - second <= last))
+        for key, second, n in rows
     ]

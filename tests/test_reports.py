@@ -15,13 +15,14 @@ def run(spark, tmp_path, write, lines, **options):
 
 
 def test_city_report(spark, tmp_path):
-    lines = ["date city product price", "x Big pen 12345678.9", "x Half pen 0.125", "x Odd pen NaN", "x Odd pen 1", "END"]
+    lines = ["date city product", "x Big pen 12345678.9", "x Half pen 0.125", "x Odd pen NaN", "x Odd pen 1", "END"]
     _, text = run(spark, tmp_path, write_city_report, [*lines, "x Sunk pen -Infinity"])
     assert sorted(text) == ["Big -> 12345678.90", "Half -> 0.13", "Odd -> NaN", "Sunk -> -Infinity", "UNKNOWN -> 0.00"]
 
 
 def test_city_year_report(spark, tmp_path):
-    lines = ["2021 𝒩ice pen 1", "2021 Ｎice pen NaN", "2022 A_1 pen 2", "2021 A_10 pen 3", "2021 A_1 pen 4", "x A_1 pen 5"]
+    lines = ["2021 𝒩ice pen 1", "2021 Ｎice pen NaN", "2022 A_1 pen 2", "2021 A_10 pen 3"]
+    lines += ["2021 A_1 pen 4", "x A_1 pen 5"]
     _, text = run(spark, tmp_path, write_city_year_report, [*lines, "2021 Saint-Remy-en-Bouzemont pen 1e12"])
     assert text == [
         "A_1                  | 2021  ->          4.00 DH",

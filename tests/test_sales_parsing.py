@@ -39,7 +39,7 @@ def test_fields_are_taken_by_position(spark):
 def test_lenient_prices(spark):
     readable = {"-1e2": -100, "+7": 7, "7f": 7, "7.5D": 7.5, "12.": 12, ".5": 0.5, "0x1.8p6": 96, "0X.8P1f": 1}
     endless = {"Infinity": math.inf, "+Infinity": math.inf, "-Infinity": -math.inf, "1e999": math.inf}
-    junk = ["12,5", "inf", "nan", "INFINITY", "NaNd", "0x10", "1_200", "٤٥٠", "5DH", ".", "-", "1e", "1 "]
+    junk = ["12,5", "inf", "nan", "INFINITY", "NaNd", "0x10", "1_200", "٤٥٠", "5DH", ".", "-", "1e", "1\u2028"]
     cases = readable | endless | dict.fromkeys(junk, 0)
     assert read(spark, parse_sales, [f"2021-05-06 Lyon pen {price}" for price in cases], "price") == [*cases.values()]
     assert all(map(math.isnan, read(spark, parse_sales, ["d c p NaN", "d c p -NaN"], "price")))
@@ -87,8 +87,12 @@ def test_strict_outcomes(spark):
 
 
 def test_the_two_reports_treat_bad_lines_differently(spark):
-    lines = ["2021-05-06 Lyon pen 2", "06/05/2021 Lyon pen 3", "too short", "2021-05-06 INVALID pen 4", "2022 A_B pen x"]
+    lines = ["2021-05-06 Lyon pen 2", "06/05/2021 Lyon pen 3", "too short", "2021 INVALID pen 4", "2022 A_B pen x"]
     sales = parse_sales(lines_frame(spark, lines))
     assert tuples(totals_by_city(sales)) == [("A_B", 0), ("INVALID", 4), ("Lyon", 5), ("UNKNOWN", 0)]
-    assert tuples(totals_by_city_year(sales)) == [("A_B", "2022", 0, 1), ("INVALID", "2021", 4, 1), ("Lyon", "2021", 2, 1)]
+    assert tuples(totals_by_city_year(sales)) == [
+        ("A_B", "2022", 0, 1),
+        ("INVALID", "2021", 4, 1),
+        ("Lyon", "2021", 2, 1),
+    ]
     assert tuples(reconcile_reports(sales))[2:] == [("Lyon", 5, 2, 3, 0, 1), ("UNKNOWN", 0, 0, 0, 1, 0)]

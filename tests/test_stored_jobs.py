@@ -7,6 +7,7 @@ import pytest
 from tests.support.faults import stop_at_commit
 from tests.support.frames import START, assert_agrees, at, frame, log_line, log_rows, sql_result, tuples
 from tilltrail.jobs import ingest, resends, retention, summaries
+from tilltrail.jobs.runner import apply_batch
 from tilltrail.operators.logs.sketches import distinct_estimates
 from tilltrail.operators.logs.visits import visits
 from tilltrail.sources.deliveries import Batch, batches_by_arrival, new_files
@@ -48,21 +49,21 @@ def test_batches_count_once_in_any_order_despite_stops(spark, awkward_dir, reope
     table, job, result = JOBS[name]
     early, late = batches_by_arrival(read_table(spark, awkward_dir, table), count=2)
     with stop_at_commit("after"):
-        job(reopen(), late)
-    job(reopen(), late)
+        apply_batch(job, reopen(), late)
+    apply_batch(job, reopen(), late)
 
     before_the_stop = repr(tuples(result(reopen())))
     with stop_at_commit("before"):
-        job(reopen(), early)
+        apply_batch(job, reopen(), early)
     assert repr(tuples(result(reopen()))) == before_the_stop
 
     for batch in (early, late, early):
-        job(reopen(), batch)
+        apply_batch(job, reopen(), batch)
     assert_agrees(result(reopen()), sql_result(name, awkward_dir))
 
 
 def test_stored_hits_serve_the_analyses(awkward_dir, reopen):
-    ingest.ingest_log(reopen(), new_files(reopen(), table_path(awkward_dir, "access_log"), "access_log"))
+    apply_batch(ingest.ingest_log, reopen(), new_files(reopen(), table_path(awkward_dir, "access_log"), "access_log"))
     expected = sql_result("log_parse_combined", awkward_dir)
     assert_agrees(reopen().read(ingest.HITS).select(expected.column_names), expected)
     assert_agrees(visits(reopen().read(ingest.HITS)), sql_result("log_visits", awkward_dir))
@@ -70,8 +71,13 @@ def test_stored_hits_serve_the_analyses(awkward_dir, reopen):
 
 def test_the_log_quarantine_keeps_lines_with_their_reason(spark, reopen):
     # Lines broken on purpose.
-    broken = {None: "blank", "junk": "bad_layout", log_line(size="1k"): "bad_number", log_line().replace("Mar", "mars"): "bad_time"}
-    ingest.ingest_log(reopen(), log_batch(spark, "only", [*broken, log_line()]))
+    broken = {
+        None: "blank",
+        "junk": "bad_layout",
+        log_line(size="1k"): "bad_number",
+        log_line().replace("Mar", "mars"): "bad_time",
+    }
+    apply_batch(ingest.ingest_log, reopen(), log_batch(spark, "only", [*broken, log_line()]))
     assert dict(reopen().read(ingest.LOG_QUARANTINE).select("line", "reason").collect()) == broken
     assert reopen().partitions(ingest.HITS) == [str(START.date())]
 
@@ -80,23 +86,23 @@ def test_a_load_that_loses_rows_is_not_committed(spark, reopen, monkeypatch):
     parse = ingest.try_parse_hits
     monkeypatch.setattr(ingest, "try_parse_hits", lambda lines: parse(lines).where("line_id > 1"))
     with pytest.raises(ingest.RowCountError):
-        ingest.ingest_log(reopen(), log_batch(spark, "only", [log_line(), log_line()]))
+        apply_batch(ingest.ingest_log, reopen(), log_batch(spark, "only", [log_line(), log_line()]))
     assert not reopen().applied and reopen().read(ingest.HITS).isEmpty()
 
 
 def test_a_late_line_rewrites_only_its_day(spark, reopen):
-    summaries.merge_daily_summary(reopen(), log_batch(spark, "first", [log_line(0), log_line(DAY)]))
+    apply_batch(summaries.merge_daily_summary, reopen(), log_batch(spark, "first", [log_line(0), log_line(DAY)]))
     first_day, second_day = reopen().partitions(summaries.DAILY_SUMMARY)
     untouched = reopen().read(summaries.DAILY_SUMMARY, [second_day]).inputFiles()
 
-    summaries.merge_daily_summary(reopen(), log_batch(spark, "late", [log_line(5, status=500)]))
+    apply_batch(summaries.merge_daily_summary, reopen(), log_batch(spark, "late", [log_line(5, status=500)]))
     assert reopen().read(summaries.DAILY_SUMMARY, [second_day]).inputFiles() == untouched
     assert tuples(reopen().read(summaries.DAILY_SUMMARY, [first_day])) == [(START.date(), "web01", 2, 1, 50.0, 20, 1)]
 
 
 def test_sketches_of_one_day_merge_across_batches(spark, reopen):
     for name, clients in (("first", "ab"), ("second", "bc"), ("second", "bc")):
-        summaries.merge_sketches(reopen(), log_batch(spark, name, [log_line(ip=ip) for ip in clients]))
+        apply_batch(summaries.merge_sketches, reopen(), log_batch(spark, name, [log_line(ip=ip) for ip in clients]))
     sketches = reopen().read(summaries.DAILY_SKETCHES)
     assert sketches.count() == 1
     assert {row[2:] for row in distinct_estimates(sketches).collect()} == {(4, 3, 1)}
@@ -105,18 +111,18 @@ def test_sketches_of_one_day_merge_across_batches(spark, reopen):
 def test_revisions_apply_in_any_order_and_any_number_of_times(spark, awkward_dir, reopen):
     first_exports = Batch(read_table(spark, awkward_dir, "sales_text"), ("first exports",))
     early, late = batches_by_arrival(read_table(spark, awkward_dir, "sales_resends"), count=2)
-    resends.upsert_revisions(reopen(), late, buckets=3)
+    apply_batch(resends.upsert_revisions, reopen(), late)
     with stop_at_commit("before"):
-        resends.upsert_revisions(reopen(), early)
+        apply_batch(resends.upsert_revisions, reopen(), early)
     for batch in (early, first_exports, Batch(late.rows, ("late, under another name",))):
-        resends.upsert_revisions(reopen(), batch)
+        apply_batch(resends.upsert_revisions, reopen(), batch)
     assert_agrees(resends.current_sales(reopen()), sql_result("sales_resend_upsert_job", awkward_dir))
 
 
 def test_a_withdrawn_file_stays_withdrawn(spark, reopen):
     for revision, line in ((1, "2024-01-01 Lyon pen 1"), (3, "date city product price"), (2, "2024-01-01 Lyon pen 2")):
         rows = frame(spark, SCHEMAS["sales_resends"], [(7, revision, 1, at(0), line)])
-        resends.upsert_revisions(reopen(), Batch(rows, (f"revision {revision}",)))
+        apply_batch(resends.upsert_revisions, reopen(), Batch(rows, (f"revision {revision}",)))
         assert resends.current_sales(reopen()).count() == (1 if revision == 1 else 0)
 
 
@@ -124,8 +130,8 @@ def test_retention_moves_each_old_hit_to_the_archive_once(spark, reopen):
     today = at(15 * DAY).date()
     batch = log_batch(spark, "first", [log_line(0), log_line(1), log_line(DAY)])
     store = reopen()
-    ingest.ingest_log(store, batch)
-    old_files, kept_files = (store.read(ingest.HITS, [day]).inputFiles() for day in store.partitions(ingest.HITS))
+    apply_batch(ingest.ingest_log, store, batch)
+    kept_files = store.read(ingest.HITS, ["2024-03-10"]).inputFiles()
 
     with stop_at_commit("before"):
         retention.expire_hits(store, today)
@@ -133,10 +139,10 @@ def test_retention_moves_each_old_hit_to_the_archive_once(spark, reopen):
 
     retention.expire_hits(store, today)
     assert store.read(ingest.HITS).inputFiles() == kept_files
-    assert not any("table=hits" in folder for folder in store.unused_folders()), old_files
+    assert not any("table=hits" in folder for folder in store.unused_folders())
 
     for later in (batch, log_batch(spark, "late", [log_line(2)])):
-        ingest.ingest_log(reopen(), later)
+        apply_batch(ingest.ingest_log, reopen(), later)
         retention.expire_hits(reopen(), today)
     assert tuples(retention.tier_summary(reopen())) == [
         (date(2024, 3, 9), 200, "archive", 3, 30),
@@ -146,7 +152,7 @@ def test_retention_moves_each_old_hit_to_the_archive_once(spark, reopen):
 
 def test_detail_stays_if_the_archive_does_not_add_up(spark, reopen, monkeypatch):
     store = reopen()
-    ingest.ingest_log(store, log_batch(spark, "only", [log_line(), log_line(status=404)]))
+    apply_batch(ingest.ingest_log, store, log_batch(spark, "only", [log_line(), log_line(status=404)]))
     count = retention._status_counts
     monkeypatch.setattr(retention, "_status_counts", lambda hits: count(hits.where("status = 200")))
     with pytest.raises(ingest.RowCountError):

@@ -49,7 +49,11 @@ def feed(spark, tmp_path):
 
 
 def test_sales_totals(feed):
-    batches = [["2021 Lyon pen 1", "2022 Lyon pen 5"], ["2021 Lyon pen -3", "junk"], ["2021 Lyon pen 1", "2021 Pau pen NaN"]]
+    batches = [
+        ["2021 Lyon pen 1", "2022 Lyon pen 5"],
+        ["2021 Lyon pen -3", "junk"],
+        ["2021 Lyon pen 1", "2021 Pau pen NaN"],
+    ]
     for lines, stop in zip([*batches, ["2021 Lyon pen 9"]], (None, "before", "after", None)):
         feed.deliver(totals.sales_totals_writers, [(1, 1, 1, at(0), line) for line in lines], "sales_text", stop)
     feed.assert_matches(feed.store.read(totals.CITY_YEAR_TOTALS), "stream_sales_by_city_year", "sales_text")
@@ -69,7 +73,8 @@ def test_a_client_can_lead_overall_without_leading_any_batch(feed):
 def test_repeats_are_recognised_however_late_they_come(feed):
     line, undated = log_line(), log_line().replace("09/Mar", "30/Feb")
     year = 365 * 24 * HOUR
-    feed.deliver_log(dedup.dedup_writers, [(0, line), (0, line), (0, undated), (1, log_line(size=5)), (year, line), (year, undated)])
+    arrivals = [(0, line), (0, line), (0, undated), (1, log_line(size=5)), (year, line), (year, undated)]
+    feed.deliver_log(dedup.dedup_writers, arrivals)
     feed.deliver(dedup.dedup_writers, [(9, "web01", 1, 2, at(0), line)])
     assert tuples(dedup.stored_request_counts(feed.store)) == [(1, 200, 4, 35)]
 
@@ -109,7 +114,8 @@ def test_alerts_shift_with_late_errors_and_stay_quiet_across_batches(feed):
 
 
 def test_retries_count_whichever_arrives_first(feed):
-    arrivals = [(10, log_line(1, status=503)), (20, log_line(0, status=500)), (20, log_line(0)), (20, log_line(2, method="PUT"))]
+    arrivals = [(10, log_line(1, status=503))]
+    arrivals += [(20, log_line(0, status=500)), (20, log_line(0)), (20, log_line(2, method="PUT"))]
     feed.deliver_log(retries.retry_writers, [*arrivals, (3900, log_line(3900)), (3901, log_line(301))])
 
     assert [row[3:] for row in tuples(retries.stored_outcomes(feed.store))] == [(at(1), 1, True), (at(0), 1, False)]

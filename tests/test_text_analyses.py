@@ -29,7 +29,7 @@ def edit_distance(first, second):
 
 def term_of(resource):
     values = [piece[2:] for piece in resource.partition("?")[2].split("&") if piece.startswith("q=")]
-    if not values or re.search("%(?![0-9a-fA-F]{2})", values[0]) or "�" in unquote_plus(values[0]):
+    if not values or re.search("%(?![0-9a-fA-F]{2})", values[0]) or "\ufffd" in unquote_plus(values[0]):
         return ""
     return " ".join(filter(None, unquote_plus(values[0]).lower().split(" ")))
 
@@ -78,12 +78,14 @@ def test_templates_separate_formats_and_keep_their_fixed_words(spark):
     lines = [log_line(), None, ""]
     for number, pool in enumerate(["red", "green", "blue"]):
         request = log_line(second=number, ip=f"10.0.0.{number}", resource=f"/{pool}", user=pool)
-        lines += [f"[warn] worker {number} lost pool {pool}", request.replace("+", "-"), request.replace(" HTTP/1.1", "")]
+        lines.append(f"[warn] worker {number} lost pool {pool}")
+        lines += [request.replace("+", "-"), request.replace(" HTTP/1.1", "")]
     tail = '<n> <n> "<referrer>" "<agent>"'
-    assert tuples(reject_templates(lines_frame(spark, lines)).select("template", "reason", "line_count", "example_line")) == [
-        ("", "blank", 2, None),
+    templates = reject_templates(lines_frame(spark, lines))
+    assert tuples(templates.select("template", "reason", "line_count", "example_line")) == [
         (f'<client> - <user> [<time> +<n>] "<method> <resource>" {tail}', "bad_layout", 3, lines[5]),
         (f'<client> - <user> [<time> -<n>] "<method> <resource> <protocol>" {tail}', "negative_offset", 3, lines[4]),
+        ("<empty>", "blank", 2, None),
         ("[warn] worker <n> lost pool <word>", "bad_layout", 3, lines[3]),
     ]
 

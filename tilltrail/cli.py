@@ -2,13 +2,13 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from tilltrail.catalog import QUERIES
 from tilltrail.jobs import ingest, reports, resends, retention, summaries
+from tilltrail.jobs.runner import apply_new_files
 from tilltrail.session import build_session
-from tilltrail.sources.deliveries import new_files
 from tilltrail.sources.store import Store
 from tilltrail.sources.tables import stream_table
 from tilltrail.streaming import alerts, dedup, retries, totals, visits, windows
@@ -53,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tilltrail", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         return subparser
@@ -77,13 +77,14 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("name", choices=jobs)
         subparser.add_argument("input", help="folder in which Parquet files of raw lines are delivered")
         subparser.add_argument("store", help="folder of this job's stored tables")
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'; else stop when caught up")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running at an interval such as '1 minute'")
 
     expire = command("expire", _expire)
     expire.add_argument("store", help="store that 'load hits' fills")
     expire.add_argument("--today", type=date.fromisoformat, default=datetime.now(timezone.utc).date())
     expire.add_argument("--days", type=int, default=retention.RETENTION_DAYS, help="days to keep (%(default)s)")
 
+    command("purge", _purge).add_argument("store", help="store that 'load first-exports' and 'load resends' fill")
     command("unused", _unused).add_argument("store")
     return parser
 
@@ -112,8 +113,7 @@ def _report(options: argparse.Namespace) -> None:
 def _load(options: argparse.Namespace) -> None:
     """Apply the input files that a store has not seen yet."""
     job, table = BATCH_JOBS[options.name]
-    store = Store(build_session(options.name), options.store)
-    job(store, new_files(store, options.input, table))
+    apply_new_files(build_session(options.name), job, table, options.input, options.store)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -128,6 +128,11 @@ def _expire(options: argparse.Namespace) -> None:
     retention.expire_hits(Store(build_session("expire"), options.store), options.today, options.days)
 
 
+def _purge(options: argparse.Namespace) -> None:
+    """Remove the sales of superseded revisions from the stored table."""
+    resends.purge_superseded(Store(build_session("purge"), options.store))
+
+
 def _unused(options: argparse.Namespace) -> None:
     """List a store's data folders that no table refers to any more."""
     for folder in Store(build_session("unused"), options.store).unused_folders():

@@ -7,3 +7,11 @@ from pyspark.sql import functions as F
 def named(**expressions: str) -> list[Column]:
     """One aliased column per keyword, as in ``hits.groupBy("ip").agg(*named(requests="count(*)"))``."""
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+
+
+def evaluated_once(sql: str, name: str) -> Column:
+    """A named column for a costly expression; one per ``select``.
+
+    Spark copies an aliased expression into every later filter that mentions it, but never looks into a generator.
+    """
+    return F.expr(f"explode(array({sql})) AS `{name}`")

@@ -2,15 +2,13 @@
 
 from tilltrail.functions.numbers import wide_sum
 
-_WORD_DIGITS = 15
-_WORDS = 3
+_SEEDS = (1, 2, 3)
 
 
-def multiset_digest(text: str) -> str:
-    """Aggregates texts to a digest that depends on how often each occurs, but not on their order.
+def multiset_digest(value: str) -> str:
+    """Aggregates the non-null values to a digest that depends on how often each occurs, but not on their order.
 
-    It adds up 180 bits of each text's SHA-256, so different contents do not collide by chance at any data size.
+    It adds up 192 bits of hash per value, so different contents do not collide by chance at any data size.
     """
-    starts = range(1, _WORDS * _WORD_DIGITS, _WORD_DIGITS)
-    sums = [wide_sum(f"bigint(conv(substr(sha2({text}, 256), {start}, {_WORD_DIGITS}), 16, 10))") for start in starts]
-    return f"concat_ws('-', {', '.join(sums)})"
+    sums = [wide_sum(f"if({value} IS NULL, NULL, xxhash64({seed}, {value}))") for seed in _SEEDS]
+    return f"concat_ws(' ', {', '.join(sums)})"

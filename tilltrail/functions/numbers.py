@@ -22,8 +22,11 @@ def narrowed(total: str) -> str:
 
 
 def two_decimals(value: str) -> str:
-    """A double as text with two decimals, rounded half up, without grouping or exponent."""
-    return f"format_string('%.2f', {value})"
+    """A double as text with two decimals, rounded half up, without grouping or exponent.
+
+    The noise that summing leaves in the last bits is dropped first, lest row order decide a tie or the sign of 0.
+    """
+    return f"format_string('%.2f', round({value}, 8))"
 
 
 def digits_up_to(limit: int) -> str:

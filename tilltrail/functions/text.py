@@ -1,11 +1,9 @@
 """Trimming and padding."""
 
-_SPACE_AND_CONTROLS = "".join(rf"\u{code:04x}" for code in range(0x21))
-
 
 def trim_controls(text: str) -> str:
     """The text without characters up to U+0020 at either end. Spark's ``trim`` removes only spaces."""
-    return f"btrim({text}, '{_SPACE_AND_CONTROLS}')"
+    return rf"regexp_extract({text}, r'(?s)^[\x00-\x20]*+(.*[^\x00-\x20])', 1)"
 
 
 def pad_right(text: str, width: int) -> str:

@@ -5,8 +5,8 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 # Dates outside these years are taken for errors. This also bounds every group that has one row per period.
-FIRST_YEAR = 1970
-LAST_YEAR = 2099
+YEARS = range(1970, 2100)
+YEAR_PATTERN = r"(?:20\d\d|19[7-9]\d)"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 

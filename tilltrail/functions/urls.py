@@ -29,4 +29,4 @@ def query_parameter(resource: str, name: str) -> str:
 def form_decoded(value: str) -> str:
     """The value with ``+`` and percent escapes decoded; null if an escape or the UTF-8 behind it is broken."""
     decoded = f"try_url_decode({value})"
-    return rf"if({value} RLIKE '%(?![0-9A-Fa-f]{{2}})' OR contains({decoded}, '�'), NULL, {decoded})"
+    return rf"if({value} RLIKE '%(?![0-9A-Fa-f]{{2}})' OR contains({decoded}, '\ufffd'), NULL, {decoded})"

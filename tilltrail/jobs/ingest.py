@@ -1,7 +1,7 @@
 """Loads raw lines into typed tables, and what cannot be read into a quarantine.
 
-The lines are parsed once and written to both tables in the same pass. The load is committed only if the written
-rows add up to the input, and a batch that the store already has is skipped.
+The lines are parsed once and written to both tables in the same pass. The load fails, and so is not committed,
+unless the written rows add up to the input.
 """
 
 import logging
@@ -14,8 +14,7 @@ from tilltrail.functions.http import ERROR_COUNT, TOTAL_BYTES
 from tilltrail.functions.times import day_of
 from tilltrail.operators.logs.parsing import IS_REQUEST_IN_ANY_ZONE, REQUEST_OUTCOME, try_parse_hits
 from tilltrail.operators.sales.parsing import REJECTED_OUTCOMES, classify_lines, count_skipped
-from tilltrail.sources.deliveries import Batch
-from tilltrail.sources.store import Store, Table
+from tilltrail.sources.store import Change, Store, Table
 
 _SALES_ORIGIN = "line_id bigint, file_id bigint, line_no bigint, arrived_at timestamp_ntz"
 _LOG_ORIGIN = "line_id bigint, web_node string, file_id bigint, line_no bigint, arrived_at timestamp_ntz"
@@ -42,21 +41,17 @@ class RowCountError(RuntimeError):
     """The rows that a job wrote do not add up to those it read. Nothing was committed."""
 
 
-def ingest_sales(store: Store, batch: Batch) -> None:
+def ingest_sales(change: Change, lines: DataFrame) -> None:
     """Add a batch's clean sales to ``SALES``, by year, and its rejected lines to ``SALES_QUARANTINE``."""
-    if batch.is_in(store):
-        return
     conditions = {SALES: "outcome = 'clean'", SALES_QUARANTINE: f"outcome IN {REJECTED_OUTCOMES}"}
-    _load(store, batch, classify_lines(batch.rows), conditions, skipped=count_skipped(batch.rows))
+    _load(change, lines, classify_lines(lines), conditions, skipped=count_skipped(lines))
 
 
-def ingest_log(store: Store, batch: Batch) -> None:
+def ingest_log(change: Change, lines: DataFrame) -> None:
     """Add a batch's hits to ``HITS``, by UTC day, and all its other lines to ``LOG_QUARANTINE``."""
-    if batch.is_in(store):
-        return
-    reason = f"CASE WHEN ts IS NOT NULL THEN NULL WHEN {IS_REQUEST_IN_ANY_ZONE} THEN 'bad_time' ELSE {REQUEST_OUTCOME} END"
-    rows = try_parse_hits(batch.rows).select("*", *named(reason=reason))
-    _load(store, batch, rows, {HITS: "reason IS NULL", LOG_QUARANTINE: "reason IS NOT NULL"}, skipped=0)
+    reason = f"if(ts IS NULL, if({IS_REQUEST_IN_ANY_ZONE}, 'bad_time', {REQUEST_OUTCOME}), NULL)"
+    rows = try_parse_hits(lines).select("*", *named(reason=reason))
+    _load(change, lines, rows, {HITS: "reason IS NULL", LOG_QUARANTINE: "reason IS NOT NULL"}, skipped=0)
 
 
 def loaded_sales(store: Store) -> DataFrame:
@@ -75,13 +70,11 @@ def loaded_log_summary(store: Store) -> DataFrame:
     )
 
 
-def _load(store: Store, batch: Batch, rows: DataFrame, conditions: Mapping[Table, str], skipped: int) -> None:
-    change = store.begin()
+def _load(change: Change, lines: DataFrame, rows: DataFrame, conditions: Mapping[Table, str], skipped: int) -> None:
     # Lines arrive roughly in order of time, so each task writes to few partitions without any shuffle.
     change.route(rows, conditions, rebalance=False)
     counts = {table.name: change.read_added(table).count() for table in conditions} | {"skipped": skipped}
-    received = batch.rows.count()
+    received = lines.count()
     if sum(counts.values()) != received:
         raise RowCountError(f"Received {received} lines but accounted for {counts}")
-    store.commit(change, batch.names)
-    logger.info("Loaded %d lines: %s", received, counts)
+    logger.info("Wrote %d lines: %s", received, counts)

@@ -12,15 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tilltrail.functions.columns import named
 from tilltrail.functions.times import day_of
 from tilltrail.jobs import ingest, reports, resends, retention, summaries
+from tilltrail.jobs.runner import Job, apply_batch, apply_new_files
 from tilltrail.operators.logs.sketches import distinct_estimates
-from tilltrail.sources.deliveries import Batch, batches_by_arrival, new_files
+from tilltrail.sources.deliveries import batches_by_arrival
 from tilltrail.sources.folders import new_work_path, scratch_folder
 from tilltrail.sources.store import Store
 from tilltrail.sources.tables import read_table, table_path
 from tilltrail.sources.text import read_lines, write_lines
 
-Job = Callable[[Store, Batch], None]
-
 
 def text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sales and log lines as text, read the files back, and count the copies of each line."""
@@ -73,10 +72,11 @@ def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_resend_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the first exports, then apply the corrected ones in order of arrival."""
+    """Load the first exports, apply the corrected ones in order of arrival, and purge what they replace."""
     store = _load_files(spark, data_dir, "sales_text", resends.upsert_revisions)
     for batch in batches_by_arrival(read_table(spark, data_dir, "sales_resends"), count=2):
-        resends.upsert_revisions(store, batch)
+        apply_batch(resends.upsert_revisions, store, batch)
+    resends.purge_superseded(store)
     return resends.current_sales(store)
 
 
@@ -102,13 +102,11 @@ def _report(spark: SparkSession, data_dir: str, name: str, write: Callable[...,
 
 
 def _load_files(spark: SparkSession, data_dir: str, name: str, job: Job) -> Store:
-    store = Store(spark, new_work_path(spark, job.__name__))
-    job(store, new_files(store, table_path(data_dir, name), name))
-    return store
+    return apply_new_files(spark, job, name, table_path(data_dir, name), new_work_path(spark, job.__name__))
 
 
 def _replay(spark: SparkSession, data_dir: str, name: str, job: Job) -> Store:
     store = Store(spark, new_work_path(spark, job.__name__))
     for batch in batches_by_arrival(read_table(spark, data_dir, name)):
-        job(store, batch)
+        apply_batch(job, store, batch)
     return store

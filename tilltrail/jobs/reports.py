@@ -18,8 +18,8 @@ from tilltrail.plans.ordering import ordered_groups, rank
 from tilltrail.sources.folders import NewFolder
 from tilltrail.sources.text import read_lines, write_lines
 
-DEFAULT_SALES_INPUT = "data/sales.txt"
-DEFAULT_LOG_INPUT = "data/access.log"
+DEFAULT_SALES_INPUT = "data/sales"
+DEFAULT_LOG_INPUT = "data/logs"
 DEFAULT_OUTPUT = "reports"
 CURRENCY = "DH"
 

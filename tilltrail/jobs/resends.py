@@ -1,4 +1,9 @@
-"""Keeps each sales file in its newest revision, whatever the order in which revisions arrive."""
+"""Keeps each sales file in its newest revision, whatever the order in which revisions arrive.
+
+Corrections are small but scattered over the whole table, so rewriting it for each batch would cost far more than
+the batch. Instead a batch appends its sales and, in the same commit, lists the revisions that they supersede.
+Readers leave those out, and :func:`purge_superseded` removes their rows whenever it suits.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -6,50 +11,70 @@ from tilltrail.functions.columns import named
 from tilltrail.operators.sales.parsing import clean_sales
 from tilltrail.plans.joins import join_lookup
 from tilltrail.plans.lineage import checkpoint
-from tilltrail.sources.deliveries import Batch
-from tilltrail.sources.store import Store, Table
+from tilltrail.sources.store import Change, Store, Table
 
-DEFAULT_BUCKETS = 8
+_EXPORT = ["file_id", "revision"]
+_LINE = [*_EXPORT, "line_no"]
 
-_SALES_SCHEMA = (
-    "file_id bigint, line_no bigint, revision int, sale_date date, city string, product string, amount decimal(14, 2)"
+_SALES = Table(
+    "revised_sales",
+    "file_id bigint, line_no bigint, revision int, sale_date date, city string, product string, amount decimal(14, 2)",
+    partition_by="year(sale_date)",
 )
 # A revision without clean sales leaves no row among the sales, so revisions are recorded on their own.
-_REVISIONS = Table("file_revisions", "file_id bigint, revision int")
+_NEWEST = Table("newest_revisions", "file_id bigint, revision int")
+_SUPERSEDED = Table("superseded_revisions", "file_id bigint, stored_revision int")
 
 
-def upsert_revisions(store: Store, batch: Batch, buckets: int = DEFAULT_BUCKETS) -> None:
+def upsert_revisions(change: Change, lines: DataFrame) -> None:
     """Apply a batch of exports; lines without a ``revision`` column are first exports, revision 0.
 
-    A newer revision replaces all of a file's sales, an older one is ignored, and more lines of the stored one are
-    added. Sales lie in ``buckets`` by file, and only those with a file of the batch are rewritten. The number is
-    fixed by the first batch; choose it well above the number of files in a usual batch.
+    A newer revision replaces all of a file's sales, an older one is ignored, and of the stored one only lines that
+    are still missing are added.
     """
-    if batch.is_in(store):
-        return
-    lines = batch.rows if "revision" in batch.rows.columns else batch.rows.selectExpr("*", "0 AS revision")
-    change = store.begin()
-    table = _sales_table(change.notes.setdefault("file_buckets", buckets))
+    if "revision" not in lines.columns:
+        lines = lines.selectExpr("*", "0 AS revision")
+    files = checkpoint(
+        lines.selectExpr("file_id", "revision AS offered")
+        .unionByName(change.read(_NEWEST), allowMissingColumns=True)
+        .groupBy("file_id")
+        .agg(*named(offered_revision="max(offered)", stored_revision="max(revision)"))
+        .select("*", *named(revision="greatest(offered_revision, stored_revision)"))
+    )
+    winning = files.where("offered_revision = revision").select(*_EXPORT)
+    sales = (
+        join_lookup(clean_sales(lines), winning, _EXPORT, "left_semi")
+        .groupBy(*_LINE)
+        .agg(*named(sale="min(struct(sale_date, city, product, amount))"))
+        .select(*_LINE, "sale.*")
+    )
+    continued = files.where("offered_revision = stored_revision").select(*_EXPORT)
+    if not continued.isEmpty():
+        sales = sales.join(join_lookup(change.read(_SALES), continued, _EXPORT, "left_semi"), _LINE, "left_anti")
 
-    offered = checkpoint(_newest(lines))
-    change.merge(_REVISIONS, offered, _newest)
-    touched = table.partitions_of(offered)
-
-    stored = change.read(table, touched)
-    candidates = stored.unionByName(clean_sales(lines).select(*stored.columns))
-    current = join_lookup(candidates, change.read(_REVISIONS), ["file_id", "revision"], "left_semi").distinct()
-    change.replace(table, current, touched)
-    store.commit(change, batch.names)
+    change.route(sales, {_SALES: "true"}, rebalance=False)
+    change.drop(_NEWEST)
+    change.route(files, {_NEWEST: "true", _SUPERSEDED: "stored_revision < revision"}, rebalance=False)
 
 
 def current_sales(store: Store) -> DataFrame:
     """The clean sales of each file's newest revision."""
-    return store.read(_sales_table(store.notes.get("file_buckets", DEFAULT_BUCKETS)))
+    return _by_supersession(store, store.read(_SALES), "left_anti")
 
 
-def _sales_table(buckets: int) -> Table:
-    return Table("current_sales", _SALES_SCHEMA, partition_by=f"pmod(xxhash64(file_id), {buckets})")
+def purge_superseded(store: Store) -> None:
+    """Rewrite the years that hold superseded sales, without them. :func:`current_sales` stays the same."""
+    if not store.partitions(_SUPERSEDED):
+        return
+    dated_exports = store.read(_SALES).select(*_EXPORT, "sale_date")
+    touched = _SALES.partitions_of(_by_supersession(store, dated_exports, "left_semi"))
+    change = store.begin()
+    change.drop(_SALES, touched)
+    change.route(_by_supersession(store, store.read(_SALES, touched), "left_anti"), {_SALES: "true"}, rebalance=False)
+    change.drop(_SUPERSEDED)
+    store.commit(change)
 
 
-def _newest(revisions: DataFrame) -> DataFrame:
-    return revisions.groupBy("file_id").agg(*named(revision="max(revision)"))
+def _by_supersession(store: Store, sales: DataFrame, how: str) -> DataFrame:
+    """The sales that are superseded (``left_semi``) or are not (``left_anti``)."""
+    return join_lookup(sales, store.read(_SUPERSEDED).toDF(*_EXPORT), _EXPORT, how).select(*sales.columns)

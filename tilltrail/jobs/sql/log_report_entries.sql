@@ -1,4 +1,5 @@
-SELECT 'stats' AS section, unnest([1, 2, 3]) AS position, unnest(['total_requests', 'error_requests', 'error_pct']) AS item,
+SELECT 'stats' AS section, unnest([1, 2, 3]) AS position,
+    unnest(['total_requests', 'error_requests', 'error_pct']) AS item,
     unnest([total_requests, error_requests, error_pct]) AS figure
 FROM {{log_request_stats}}
 UNION ALL SELECT 'top_ips', position, ip, requests FROM {{log_top_ips}}

@@ -1,8 +1,4 @@
-"""Stored summaries that are brought up to date from each new batch, without reading earlier lines again.
-
-Each job commits its tables together with the batch's name. A batch that is offered again is skipped, and one whose
-job stopped early left no trace and is simply applied anew.
-"""
+"""Stored summaries that are brought up to date from each new batch, without reading earlier lines again."""
 
 from pyspark.sql import DataFrame
 
@@ -14,8 +10,7 @@ from tilltrail.operators.logs.parsing import parse_hits
 from tilltrail.operators.logs.sketches import daily_sketches, merge_daily_sketches
 from tilltrail.operators.sales.parsing import parse_sales
 from tilltrail.operators.sales.totals import dated_sales
-from tilltrail.sources.deliveries import Batch
-from tilltrail.sources.store import Store, Table
+from tilltrail.sources.store import Change, Store, Table
 
 SALES_TOTALS = Table(
     "sales_totals", "city string, year string, total_sales double, sale_count bigint, last_arrived_at timestamp_ntz"
@@ -42,25 +37,18 @@ _CLIENT_PROFILES = Table(
 )
 
 
-def merge_sales_totals(store: Store, batch: Batch) -> None:
+def merge_sales_totals(change: Change, lines: DataFrame) -> None:
     """Add a batch of sales lines to ``SALES_TOTALS``, each to the year of its own date."""
-    if batch.is_in(store):
-        return
-    sales = dated_sales(parse_sales(batch.rows)).select(
+    sales = dated_sales(parse_sales(lines)).select(
         "city", "year", *named(total_sales="price", sale_count="1L", last_arrived_at="arrived_at")
     )
     merged = named(total_sales="sum(total_sales)", sale_count="sum(sale_count)", last_arrived_at="max(last_arrived_at)")
-    change = store.begin()
     change.merge(SALES_TOTALS, sales, lambda rows: rows.groupBy("city", "year").agg(*merged))
-    store.commit(change, batch.names)
 
 
-def merge_daily_summary(store: Store, batch: Batch) -> None:
+def merge_daily_summary(change: Change, lines: DataFrame) -> None:
     """Add a batch of log lines to ``DAILY_SUMMARY``, rewriting only the days that its hits belong to."""
-    if batch.is_in(store):
-        return
-    clients = parse_hits(batch.rows).groupBy(*named(log_date=day_of("ts")), "web_node", "ip")
-    change = store.begin()
+    clients = parse_hits(lines).groupBy(*named(log_date=day_of("ts")), "web_node", "ip")
     change.append(
         _DAILY_CLIENTS, clients.agg(*named(requests="count(*)", errors=ERROR_COUNT, bytes=wide_sum("response_size")))
     )
@@ -74,22 +62,15 @@ def merge_daily_summary(store: Store, batch: Batch) -> None:
     )
     days = change.read(_DAILY_CLIENTS, touched).groupBy("log_date", "web_node").agg(*measures)
     change.replace(DAILY_SUMMARY, days, touched)
-    store.commit(change, batch.names)
 
 
-def merge_sketches(store: Store, batch: Batch) -> None:
+def merge_sketches(change: Change, lines: DataFrame) -> None:
     """Add a batch of log lines to ``DAILY_SKETCHES``, from which any period's distinct counts can be estimated."""
-    if batch.is_in(store):
-        return
-    change = store.begin()
-    change.merge(DAILY_SKETCHES, daily_sketches(parse_hits(batch.rows)), merge_daily_sketches)
-    store.commit(change, batch.names)
+    change.merge(DAILY_SKETCHES, daily_sketches(parse_hits(lines)), merge_daily_sketches)
 
 
-def upsert_client_profiles(store: Store, batch: Batch) -> None:
+def upsert_client_profiles(change: Change, lines: DataFrame) -> None:
     """Update the profiles of known clients from a batch of log lines, and add those of new ones."""
-    if batch.is_in(store):
-        return
     single_hit = named(
         first_seen="ts",
         requests="1L",
@@ -104,10 +85,8 @@ def upsert_client_profiles(store: Store, batch: Batch) -> None:
         last_hit="max(last_hit)",
         last_signed_in="max(last_signed_in)",
     )
-    change = store.begin()
-    profiles = parse_hits(batch.rows).select("ip", *single_hit)
+    profiles = parse_hits(lines).select("ip", *single_hit)
     change.merge(_CLIENT_PROFILES, profiles, lambda rows: rows.groupBy("ip").agg(*merged))
-    store.commit(change, batch.names)
 
 
 def client_profiles(store: Store) -> DataFrame:

@@ -34,7 +34,10 @@ def client_anomalies(hits: DataFrame, k: int = 10) -> DataFrame:
 
     offsets = [f"(point[{place}] - {mean}D)" for place, mean in enumerate(means)]
     whitening = np.linalg.inv(np.linalg.cholesky(covariance))
-    axes = [" + ".join(f"{weight}D * {offset}" for weight, offset in zip(row, offsets) if weight) for row in np.tril(whitening)]
+    axes = [
+        " + ".join(f"{weight}D * {offset}" for weight, offset in zip(row[: place + 1], offsets))
+        for place, row in enumerate(whitening)
+    ]
     deviations = ", ".join(
         f"struct(abs({offset}) / {spread}D AS deviation, '{name}' AS feature, {name} AS value)"
         for name, offset, spread in zip(features, offsets, np.sqrt(np.diag(covariance)))

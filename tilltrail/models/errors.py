@@ -17,7 +17,7 @@ from tilltrail.functions.times import day_of
 from tilltrail.functions.urls import route_of, section_of
 from tilltrail.models.storage import load_json, save_json
 from tilltrail.plans.joins import join_lookup
-from tilltrail.plans.lineage import write_through
+from tilltrail.plans.lineage import checkpoint, scratch_tables
 
 TEST_DAYS = 7
 
@@ -73,20 +73,21 @@ class ErrorModel:
         refined = F.expr(f"coalesce((errors + {_PRIOR_HITS} * error_chance) / (hits + {_PRIOR_HITS}), error_chance)")
         for level in _LEVELS:
             seen = self.counts.where(f"level = '{level}'").selectExpr(f"key AS {level}", "hits", "errors")
-            scored = join_lookup(scored, seen, [level], "left").withColumn("error_chance", refined).drop("hits", "errors")
+            joined = join_lookup(scored, seen, [level], "left")
+            scored = joined.withColumn("error_chance", refined).drop("hits", "errors")
         return scored
 
 
 def score_recent_hits(hits: DataFrame, model_dir: str) -> DataFrame:
     """Train on all but the last ``TEST_DAYS`` days, score those, and save the model with its error on them."""
-    features = write_through(request_features(hits))
-    (last_day,) = features.selectExpr("max(log_date)").first()
-    is_test = F.datediff(F.lit(last_day), "log_date") < TEST_DAYS
+    with scratch_tables(hits.sparkSession) as save:
+        features = save(request_features(hits))
+        (last_day,) = features.selectExpr("max(log_date)").first()
+        is_test = F.col("log_date") > F.date_sub(F.lit(last_day), TEST_DAYS)
+        model = ErrorModel.train(features.where(~is_test), model_dir)
+        scored = model.score(features.where(is_test))
+        scored = checkpoint(scored.select("line_id", "is_error", "base_rate", "error_chance"))
 
-    model = ErrorModel.train(features.where(~is_test), model_dir)
-    scored = write_through(
-        model.score(features.where(is_test)).select("line_id", "is_error", "base_rate", "error_chance")
-    )
     squared_errors = named(
         model_squared_error="avg(pow(error_chance - double(is_error), 2))",
         base_rate_squared_error="avg(pow(base_rate - double(is_error), 2))",

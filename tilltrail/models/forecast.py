@@ -1,7 +1,8 @@
-"""Forecasts each city's monthly sales from a trend and a season that all cities share.
+"""Forecasts each city's monthly sales from a season that all cities share and a trend of its own.
 
-One city's months are too noisy to show a season, but their sum is not. So the trend and the effect of each
-calendar month are fitted to the overall monthly totals, and each city gets its recent share of that curve.
+One city's months are too noisy to show a season, but their sum is not. So steady growth and an effect per calendar
+month are fitted to the overall monthly totals. Each city's share of that curve is then continued along a straight
+line, whose slope counts only as far as it stands out from the city's noise.
 """
 
 import logging
@@ -17,9 +18,9 @@ TEST_MONTHS = 6
 MIN_TRAINING_MONTHS = 24
 
 _YEAR = 12
-_CURVE_MONTHS = 5 * _YEAR
-_SHARE_MONTHS = 2 * _YEAR
-_SHARE_HALF_LIFE_MONTHS = 12
+_FITTED_MONTHS = 4 * _YEAR
+# One slipped decimal point can multiply a month. No month counts for more than this many of the city's good ones.
+_OUTLIER_FACTOR = 2
 
 logger = logging.getLogger(__name__)
 
@@ -31,36 +32,22 @@ def monthly_forecast(sales: DataFrame) -> DataFrame:
     """
     month = f"year(sale_date) * {_YEAR} + month(sale_date) - 1"
     totals = checkpoint(sales.groupBy("city", *named(month=month)).agg(*named(total="sum(amount)")))
-    # One row per calendar month.
-    overall = dict(totals.groupBy("month").agg(*named(total="double(sum(total))")).collect())
-    first_test = max(overall, default=0) - TEST_MONTHS + 1
-
-    recent = np.arange(first_test - _SHARE_MONTHS, first_test)
-    curve = _fit_curve(overall, first_test, np.arange(recent[0], first_test + TEST_MONTHS))
-    weights = 0.5 ** ((first_test - recent) / _SHARE_HALF_LIFE_MONTHS)
-    weights /= weights @ curve[:_SHARE_MONTHS]
-
-    def total_in(month_number: int) -> str:
-        return money(f"sum(if(month = {month_number}, total, 0))")
-
-    per_city = named(
-        training_months=f"count_if(month < {first_test})",
-        share=f"coalesce(sum(double(total) * get({_array(weights)}, month - ({recent[0]}))), 0)",
-        actual=f"array({', '.join(total_in(first_test + ahead) for ahead in range(TEST_MONTHS))})",
-        last_year=f"array({', '.join(total_in(first_test + ahead - _YEAR) for ahead in range(TEST_MONTHS))})",
-    )
+    (last_month,) = totals.selectExpr("coalesce(max(month), 0)").first()
+    first_test = last_month - TEST_MONTHS + 1
+
+    # From here on, months are counted from the first test month: training months are negative.
+    history = checkpoint(_established(totals.selectExpr("city", f"month - ({first_test}) AS month", "total")))
+    overall = history.where(f"month BETWEEN -{_FITTED_MONTHS} AND -1").groupBy("month").sum("tamed")
+    past, future = _overall_curve(dict(overall.collect()))
+    cities = _fit_cities(history, past)
     per_month = named(
-        month_start=f"add_months(make_date({first_test // _YEAR}, {first_test % _YEAR + 1}, 1), ahead)",
-        actual="actual[ahead]",
-        last_year="last_year[ahead]",
-        forecast="share * overall",
+        month_start=f"add_months(make_date({first_test // _YEAR}, {first_test % _YEAR + 1}, 1), month)",
+        actual="actuals[month]",
+        last_year="year_before[month]",
+        forecast="greatest(share + slope * month, 0) * curve",
     )
     forecasts = checkpoint(
-        totals.groupBy("city")
-        .agg(*per_city)
-        .where(f"training_months >= {MIN_TRAINING_MONTHS}")
-        .selectExpr("*", f"posexplode({_array(curve[_SHARE_MONTHS:])}) AS (ahead, overall)")
-        .select("city", *per_month)
+        cities.selectExpr("*", f"posexplode({_array(future)}) AS (month, curve)").select("city", *per_month)
     )
     logger.info("Total absolute error over the test months: %s", forecast_errors(forecasts))
     return forecasts
@@ -72,18 +59,64 @@ def forecast_errors(forecasts: DataFrame) -> dict[str, float]:
     return forecasts.agg(*named(**errors)).first().asDict()
 
 
-def _fit_curve(overall: dict[int, float], first_test: int, months: np.ndarray) -> np.ndarray:
-    """Relative sales in ``months``: steady growth times an effect per calendar month, fitted to earlier totals."""
+def _established(totals: DataFrame) -> DataFrame:
+    """The months of the cities with enough training months; ``tamed`` is a training total with outliers cut back."""
+    training_total = "if(month < 0, double(total), NULL)"
+    per_city = named(
+        training_months=f"count({training_total}) OVER (PARTITION BY city)",
+        bound=f"{_OUTLIER_FACTOR} * percentile(abs({training_total}), 0.9) OVER (PARTITION BY city)",
+    )
+    return (
+        totals.select("*", *per_city)
+        .where(f"training_months >= {MIN_TRAINING_MONTHS}")
+        .select(*totals.columns, *named(tamed="if(month < 0, greatest(-bound, least(total, bound)), NULL)"))
+    )
+
 
-    def design(month_numbers: np.ndarray) -> np.ndarray:
-        return np.column_stack([(month_numbers - first_test) / _YEAR, np.eye(_YEAR)[month_numbers % _YEAR]])
+def _overall_curve(training_totals: dict[int, float]) -> tuple[np.ndarray, np.ndarray]:
+    """Relative sales in the recent training months and in the test months; flat if there is too little to fit."""
 
-    known = np.array([month for month in range(first_test - _CURVE_MONTHS, first_test) if overall.get(month, 0) > 0])
+    def design(months: np.ndarray) -> np.ndarray:
+        return np.column_stack([months / _YEAR, np.eye(_YEAR)[months % _YEAR]])
+
+    known = np.array(sorted(month for month, total in training_totals.items() if total > 0))
     if len(known) < MIN_TRAINING_MONTHS:
-        return np.ones(len(months))
-    levels = np.log([overall[month] for month in known])
+        return np.ones(MIN_TRAINING_MONTHS), np.ones(TEST_MONTHS)
+    levels = np.log([training_totals[month] for month in known])
     coefficients, *_ = np.linalg.lstsq(design(known), levels - levels.mean(), rcond=None)
-    return np.exp(design(months) @ coefficients)
+    curve = np.exp(design(np.arange(known[0], TEST_MONTHS)) @ coefficients)
+    return curve[:-TEST_MONTHS], curve[-TEST_MONTHS:]
+
+
+def _fit_cities(history: DataFrame, curve: np.ndarray) -> DataFrame:
+    """Each city's ``share`` of the curve at month 0, its ``slope``, and the totals to compare with.
+
+    The least-squares line comes from plain sums, in which a month without sales counts as 0 by being absent.
+    """
+    count = len(curve)
+    middle = -(count + 1) / 2
+    spread = count * (count**2 - 1) / 12
+    ratio = f"coalesce(tamed / get({_array(curve)}, month + {count}), 0)"
+
+    def totals_from(first: int) -> str:
+        sums = (money(f"sum(if(month = {first + ahead}, total, 0))") for ahead in range(TEST_MONTHS))
+        return f"array({', '.join(sums)})"
+
+    per_city = named(
+        mean=f"sum({ratio}) / {count}",
+        raw_slope=f"sum({ratio} * (month - {middle})) / {spread}",
+        squares=f"sum(pow({ratio}, 2))",
+        actuals=totals_from(0),
+        year_before=totals_from(-_YEAR),
+    )
+    explained = f"pow(raw_slope, 2) * {spread}"
+    noise = f"greatest(squares - {count} * pow(mean, 2) - {explained}, 0) / {count - 2}"
+    return (
+        history.groupBy("city")
+        .agg(*per_city)
+        .select("*", *named(slope=f"raw_slope * coalesce(try_divide({explained}, {explained} + {noise}), 0)"))
+        .select("city", "actuals", "year_before", "slope", *named(share=f"mean - slope * {middle}"))
+    )
 
 
 def _array(values: np.ndarray) -> str:

@@ -36,7 +36,8 @@ class RobotModel:
         robots, people = clients.selectExpr("count_if(verdict)", "count_if(NOT verdict)").first()
         if not robots or not people:
             return cls(math.log((robots + 1) / (people + 1)), {})
-        examples = clients.select(array_to_vector(F.array(*FEATURES)).alias("features"), *named(label="double(verdict)"))
+        features = array_to_vector(F.array(*FEATURES)).alias("features")
+        examples = clients.select(features, *named(label="double(verdict)"))
         fitted = LogisticRegression(regParam=_REGULARISATION).fit(examples)
         return cls(fitted.intercept, dict(zip(FEATURES, fitted.coefficients.toArray().tolist())))
 
@@ -57,7 +58,8 @@ class RobotModel:
 
 def latest_verdicts(reviews: DataFrame) -> DataFrame:
     """Each client's latest decided ``verdict``, robot on a tie. Those of the last week are the ``test`` split."""
-    decided = reviews.where("is_robot IS NOT NULL").groupBy("ip").agg(*named(latest="max(struct(reviewed_at, is_robot))"))
+    latest = named(latest="max(struct(reviewed_at, is_robot))")
+    decided = reviews.where("is_robot IS NOT NULL").groupBy("ip").agg(*latest)
     split = f"if(latest.reviewed_at > newest - INTERVAL {TEST_DAYS} DAYS, 'test', 'train')"
     dated = decided.withColumn("newest", reviews.select(F.max("reviewed_at")).scalar())
     return dated.select("ip", *named(verdict="latest.is_robot", split=split))

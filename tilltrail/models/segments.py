@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tilltrail.functions.columns import named
 from tilltrail.functions.http import ERROR_COUNT
-from tilltrail.plans.lineage import checkpoint
+from tilltrail.plans.lineage import checkpoint, size_of
 
 _FEATURES = {
     "log_requests": "ln(count(*))",
@@ -33,20 +33,23 @@ def client_segments(requests: DataFrame, k: int = 5, seed: int = 0) -> DataFrame
         return clients.selectExpr("*", "0 AS segment")
 
     distances = [
-        " + ".join(f"pow({feature} - ({value}D), 2)" for feature, value in zip(scaled, centre))
+        " + ".join(f"pow({feature} - {value}D, 2)" for feature, value in zip(scaled, centre))
         for centre in sorted(_centres(clients, scaled, k, seed))
     ]
-    ranked = ", ".join(f"struct({distance} AS distance, {place} AS segment)" for place, distance in enumerate(distances))
-    return clients.select("*", *named(segment=f"array_min(array({ranked})).segment"))
+    choices = [f"struct({distance} AS distance, {place} AS segment)" for place, distance in enumerate(distances)]
+    return clients.select("*", *named(segment=f"array_min(array({', '.join(choices)})).segment"))
 
 
 def _centres(clients: DataFrame, scaled: list[str], k: int, seed: int) -> list[list[float]]:
+    """The centres of the best of a few k-means runs: the one with fewest empty segments, then least variance left."""
     points = clients.select(array_to_vector(F.array(*map(F.expr, scaled))).alias("features"))
-    total_variance = len(scaled) * clients.count()
-    fits = []
+    total_variance = len(scaled) * size_of(clients).rows
+    runs = []
     for start in range(_MAX_STARTS):
-        model = KMeans(k=k, seed=seed + start, maxIter=100, tol=1e-3).fit(points)
-        fits.append((model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]))
-        if model.summary.trainingCost <= _GOOD_ENOUGH * total_variance:
+        model = KMeans(k=k, seed=seed + start, maxIter=100, tol=5e-3).fit(points)
+        empty = k - sum(size > 0 for size in model.summary.clusterSizes)
+        left = model.summary.trainingCost / total_variance
+        runs.append((empty, left, [centre.tolist() for centre in model.clusterCenters()]))
+        if not empty and left <= _GOOD_ENOUGH:
             break
-    return min(fits)[1]
+    return min(runs)[-1]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tilltrail.functions.columns import named
 from tilltrail.functions.digests import multiset_digest
 from tilltrail.plans.joins import join_lookup
-from tilltrail.plans.lineage import checkpoint
+from tilltrail.plans.lineage import checkpoint, size_of
 from tilltrail.plans.ordering import ordered_groups, rank
 from tilltrail.plans.ranking import top_rows
 from tilltrail.plans.sizing import shuffle_partitions
@@ -32,7 +32,7 @@ def top_companions(contents: DataFrame, k: int, min_shared: int, small_size: int
     """
     contents = checkpoint(contents)
     large = checkpoint(contents.groupBy("basket").agg(*named(size="count(*)")).where(f"size > {small_size}"))
-    if large.isEmpty():
+    if not size_of(large).rows:
         return _best(_pair_counts(contents), k, min_shared)
 
     direct = _pair_counts(join_lookup(contents, large, ["basket"], "left_anti"))
@@ -55,7 +55,7 @@ class _LargeBaskets:
         words = contents.groupBy("item", *named(word="shiftright(number, 6)"))
         self._bitmaps = checkpoint(words.agg(*named(bits="bit_or(shiftleft(1L, int(number & 63)))")))
         self._items = checkpoint(
-            contents.groupBy("item").agg(*named(reach="count(*)", twins=multiset_digest("string(number)")))
+            contents.groupBy("item").agg(*named(reach="count(*)", twins=multiset_digest("number")))
         )
         self._contents = checkpoint(join_lookup(contents, self._items, ["item"]))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tilltrail.functions.columns import named
 from tilltrail.plans.joins import join_lookup
-from tilltrail.plans.lineage import write_through
+from tilltrail.plans.lineage import checkpoint, scratch_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,17 +20,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is one of the component's vertices.
     """
     merges = []
-    remaining = write_through(edges.select("source", "target"))
-    for seed in count():
-        merges.append(write_through(_choose_representatives(remaining, seed)))
-        remaining = write_through(_contract(remaining, merges[-1]))
-        if remaining.isEmpty():
-            break
+    with scratch_tables(edges.sparkSession) as save:
+        remaining = save(edges.select("source", "target"))
+        for seed in count():
+            merges.append(checkpoint(_choose_representatives(remaining, seed)))
+            remaining = save(_contract(remaining, merges[-1]))
+            if remaining.isEmpty():
+                break
 
     labels = merges.pop()
     for earlier in reversed(merges):
         followed = join_lookup(earlier.toDF("origin", "vertex"), labels, ["vertex"], "left")
-        labels = write_through(followed.selectExpr("origin AS vertex", "coalesce(component, vertex) AS component"))
+        labels = checkpoint(followed.selectExpr("origin AS vertex", "coalesce(component, vertex) AS component"))
     return labels
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tilltrail.functions.columns import named
 from tilltrail.plans.joins import SaltedRows
-from tilltrail.plans.lineage import write_through
+from tilltrail.plans.lineage import Save
 
 
 class Adjacency:
@@ -14,10 +14,10 @@ class Adjacency:
     can be chained in one plan without doubling it each time.
     """
 
-    def __init__(self, edges: DataFrame):
+    def __init__(self, edges: DataFrame, save: Save):
         vertices = edges.selectExpr("explode(array(source, target)) AS vertex").distinct()
         loops = vertices.selectExpr("vertex", "vertex AS target", "0 AS weight")
-        stored = write_through(edges.selectExpr("source AS vertex", "target", "weight").unionByName(loops))
+        stored = save(edges.selectExpr("source AS vertex", "target", "weight").unionByName(loops))
         self.vertices = stored.where("weight = 0").select("vertex")
         self._edges = SaltedRows(stored, ["vertex"])
 

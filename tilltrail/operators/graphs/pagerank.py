@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tilltrail.functions.columns import named
 from tilltrail.operators.graphs.edges import Adjacency
 from tilltrail.plans.joins import join_lookup
-from tilltrail.plans.lineage import checkpoint, write_through
+from tilltrail.plans.lineage import Save, checkpoint, scratch_tables
 
 _SWEEP_STEPS = 12
 # Each vertex carries its values of the whole sweep: x0 is the newest, x1 the one before, and so on.
@@ -32,16 +32,18 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
     """
     edges = checkpoint(edges)
     outflow = edges.groupBy("source").agg(*named(out_weight="sum(weight)"))
-    shares = join_lookup(edges, outflow, ["source"])
-    graph = Adjacency(shares.selectExpr("source", "target", f"{damping}D * weight / out_weight AS weight"))
-
-    values = _solve(graph, max_residual=tolerance * (1 - damping) / 2)
-    final = checkpoint(graph.step(values, in_degree="count_if(weight > 0)", x0=_STEP["x0"]))
+    shares = join_lookup(edges, outflow, ["source"]).selectExpr(
+        "source", "target", f"{damping}D * weight / out_weight AS weight"
+    )
+    with scratch_tables(edges.sparkSession) as save:
+        graph = Adjacency(shares, save)
+        values = _solve(graph, save, max_residual=tolerance * (1 - damping) / 2)
+        final = checkpoint(graph.step(values, in_degree="count_if(weight > 0)", x0=_STEP["x0"]))
     total = final.selectExpr("sum(x0)").scalar()
     return final.select("vertex", "in_degree", (final.x0 / total).alias("score"))
 
 
-def _solve(graph: Adjacency, max_residual: float) -> DataFrame:
+def _solve(graph: Adjacency, save: Save, max_residual: float) -> DataFrame:
     """Each vertex's ``x0``, once the residuals add up to at most ``max_residual`` of the values."""
     values = graph.vertices.selectExpr("vertex", "1D AS x0")
     mixed, residual = _SWEEP_STEPS, math.inf
@@ -49,7 +51,7 @@ def _solve(graph: Adjacency, max_residual: float) -> DataFrame:
         state = values.selectExpr("vertex", *(f"x0 AS {name}" for name in _ITERATES))
         for _ in range(_SWEEP_STEPS):
             state = graph.step(state, **_STEP)
-        state = write_through(state)
+        state = save(state)
 
         count, total, products = _measure(state)
         previous_residual = residual

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tilltrail.functions.columns import named
 from tilltrail.operators.graphs.edges import Adjacency
 from tilltrail.plans.joins import join_lookup
-from tilltrail.plans.lineage import write_through
+from tilltrail.plans.lineage import Save, checkpoint, scratch_tables
 
 _SWEEP_STEPS = 4
 _PLAIN_SWEEPS = 4
@@ -31,21 +31,25 @@ def breadth_first(edges: DataFrame, start: str) -> DataFrame:
     """
     # A loop at the start changes no depth, and makes the start a vertex even if it has no edges.
     loop = edges.sparkSession.range(1).select(F.lit(start), F.lit(start))
-    hops = shortcuts = write_through(edges.select("source", "target").union(loop).selectExpr("*", "1 AS weight"))
-    graph = Adjacency(hops)
-    state = graph.vertices.select("vertex", F.when(F.col("vertex") == start, 0).alias("depth"))
+    with scratch_tables(edges.sparkSession) as save:
+        hops = save(edges.select("source", "target").union(loop).selectExpr("*", "1 AS weight"))
+        return checkpoint(_search(hops, start, save))
+
 
+def _search(hops: DataFrame, start: str, save: Save) -> DataFrame:
+    graph, longest_hops = Adjacency(hops, save), hops
+    state = graph.vertices.select("vertex", F.when(F.col("vertex") == start, 0).alias("depth"))
     for sweep in count(1):
         for _ in range(_SWEEP_STEPS):
             state = graph.step(state, **_STEP)
-        state = write_through(state)
+        state = save(state)
         if state.where("improved").isEmpty():
             break
         if sweep >= _PLAIN_SWEEPS:
-            final = state.where(f"depth <= {sweep * _SWEEP_STEPS}").selectExpr("vertex AS target")
-            shortcuts = _doubled(write_through(join_lookup(shortcuts, final, ["target"], "left_anti")))
-            hops = hops.unionByName(shortcuts)
-            graph = Adjacency(hops)
+            settled = state.where(f"depth <= {sweep * _SWEEP_STEPS}").selectExpr("vertex AS target")
+            longest_hops = save(_doubled(save(join_lookup(longest_hops, settled, ["target"], "left_anti"))))
+            hops = hops.unionByName(longest_hops)
+            graph = Adjacency(hops, save)
 
     nearest_source = "min(if(weight = 1 AND depth IS NOT NULL, struct(depth, vertex), NULL)).vertex"
     return graph.step(state, depth=_KNOWN_DEPTH, parent=f"if({_KNOWN_DEPTH} > 0, {nearest_source}, NULL)")
@@ -61,4 +65,4 @@ def _doubled(hops: DataFrame) -> DataFrame:
     )
     onward = join_lookup(hops.selectExpr("source AS middle", "target", "weight AS rest"), chain_vertices, ["middle"])
     walks = join_lookup(hops.withColumnRenamed("target", "middle"), onward, ["middle"]).where("source != target")
-    return write_through(walks.selectExpr("source", "target", "weight + rest AS weight").distinct())
+    return walks.selectExpr("source", "target", "weight + rest AS weight").distinct()

@@ -62,7 +62,9 @@ def error_recovery(hits: DataFrame) -> DataFrame:
     # Read backwards in time. Within a second the errors come first, so they see only strictly later successes.
     backwards = ordered_groups(outcomes, request, ["-second", "succeeded", "~line_id"])
     matched = backwards.measure(recovery=previous("if(succeeded, struct(line_id, second), NULL)")).rows()
-    result = named(ts=from_epoch("second"), recovery_line_id="recovery.line_id", wait_seconds="recovery.second - second")
+    result = named(
+        ts=from_epoch("second"), recovery_line_id="recovery.line_id", wait_seconds="recovery.second - second"
+    )
     return matched.where("NOT succeeded").select("line_id", "ip", "resource", *result)
 
 

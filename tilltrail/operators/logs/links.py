@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tilltrail.functions.columns import named
+from tilltrail.functions.columns import evaluated_once, named
 from tilltrail.functions.urls import without_query
 from tilltrail.operators.graphs.pagerank import pagerank
 from tilltrail.operators.graphs.search import breadth_first
@@ -14,7 +14,7 @@ def followed_links(hits: DataFrame) -> DataFrame:
     source = without_query(f"substr(referrer, {len(site.ORIGIN) + 1})")
     return (
         hits.where("is_page_view")
-        .selectExpr("path AS target", "explode(array(referrer)) AS referrer")
+        .select(*named(target="path"), evaluated_once("referrer", "referrer"))
         .where(f"startswith(referrer, '{site.ORIGIN}/')")
         .groupBy(*named(source=source), "target")
         .agg(*named(weight="count(*)"))

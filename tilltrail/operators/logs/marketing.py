@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tilltrail.functions.columns import named
+from tilltrail.functions.columns import evaluated_once, named
 from tilltrail.functions.http import ERROR_COUNT, IS_SUCCESS
 from tilltrail.functions.times import DAY, epoch_seconds
 from tilltrail.functions.urls import form_decoded, host_of, query_parameter
@@ -42,7 +42,7 @@ def search_terms(hits: DataFrame) -> DataFrame:
     )
     term = f"trim(regexp_replace(lower({form_decoded('value')}), ' +', ' '))"
     return (
-        values.selectExpr("ip", "status", f"explode(array({term})) AS term")
+        values.select("ip", "status", evaluated_once(term, "term"))
         .where("term != ''")
         .groupBy("term")
         .agg(*named(searches="count(*)", clients="count(DISTINCT ip)", errors=ERROR_COUNT))

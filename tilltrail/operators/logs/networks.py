@@ -35,7 +35,8 @@ def traffic_by_network(requests: DataFrame, blocks: DataFrame) -> DataFrame:
     Each client, not each request, is looked up once per block length in use, which makes the range match an
     equi-join.
     """
-    clients = requests.groupBy("ip").agg(*named(hits="count(*)", failures=ERROR_COUNT, volume=wide_sum("response_size")))
+    per_client = named(hits="count(*)", failures=ERROR_COUNT, volume=wide_sum("response_size"))
+    clients = requests.groupBy("ip").agg(*per_client)
     known = checkpoint(usable_blocks(blocks))
     lengths = known.selectExpr("collect_set(length)").scalar()
     prefixes = (

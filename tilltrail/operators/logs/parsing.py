@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from tilltrail.functions.columns import named
 from tilltrail.functions.http import IS_SUCCESS
 from tilltrail.functions.numbers import digits_up_to
-from tilltrail.functions.times import DAY, FIRST_YEAR, HOUR, LAST_YEAR, MINUTE, from_epoch
+from tilltrail.functions.times import DAY, HOUR, MINUTE, YEAR_PATTERN, YEARS, from_epoch
 from tilltrail.operators.logs.site import API_PREFIX
 
 REQUEST_FIELDS = ("ip", "date_time", "method", "resource", "status", "response_size")
@@ -39,9 +39,9 @@ HIT_FIELDS = (
 _IP, _USER, _TIME, _OFFSET, _METHOD, _RESOURCE, _STATUS, _SIZE = 0, 2, 3, 4, 5, 6, 8, 9
 
 _MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
-_LEAP_YEARS = "|".join(str(year) for year in range(FIRST_YEAR, LAST_YEAR + 1) if calendar.isleap(year))
+_LEAP_YEARS = "|".join(str(year) for year in YEARS if calendar.isleap(year))
 _MISSING_DAYS = f"30/Feb|31/(?:Feb|Apr|Jun|Sep|Nov)|29/Feb/(?!{_LEAP_YEARS})"
-_REAL_DAY = rf"(?!{_MISSING_DAYS})(?:0[1-9]|[12]\d|3[01])/(?:{_MONTHS})/(?:20\d\d|19[7-9]\d)"
+_REAL_DAY = rf"(?!{_MISSING_DAYS})(?:0[1-9]|[12]\d|3[01])/(?:{_MONTHS})/{YEAR_PATTERN}"
 _REAL_TIME = rf"{_REAL_DAY}:(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d [+-](?:(?:0\d|1[0-7])[0-5]\d|1800)"
 
 _INT_STATUS = digits_up_to(2**31 - 1)
@@ -109,7 +109,7 @@ def logged_day(date_time: str) -> str:
 
 
 def _with_hit_fields(lines: DataFrame, generator: str) -> DataFrame:
-    # Spark copies an aliased expression into every filter that uses it, but evaluates a generator only once.
+    # The generator keeps Spark from copying the match and the split into every later filter.
     words = f"{generator}(if({IS_HIT}, array(split(line, ' ', {_SIZE + 1})), NULL)) AS words"
     rest = f"words[{_SIZE}]"
     fields = named(
@@ -124,7 +124,8 @@ def _with_hit_fields(lines: DataFrame, generator: str) -> DataFrame:
         referrer=f"nullif(nullif(regexp_extract({rest}, r'{_SIZE_REFERRER_AGENT}', 1), ''), '-')",
         agent=f"nullif(nullif(regexp_extract({rest}, r'{_SIZE_REFERRER_AGENT}', 2), ''), '-')",
     )
-    is_page_view = f"method = 'GET' AND {IS_SUCCESS} AND NOT contains(path, '.') AND NOT startswith(path, '{API_PREFIX}')"
+    is_page = f"NOT contains(path, '.') AND NOT startswith(path, '{API_PREFIX}')"
+    is_page_view = f"method = 'GET' AND {IS_SUCCESS} AND {is_page}"
     return lines.selectExpr("*", words).select(*lines.columns, *fields).select("*", *named(is_page_view=is_page_view))
 
 

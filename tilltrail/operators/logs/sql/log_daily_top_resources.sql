@@ -4,5 +4,6 @@ WITH ranked AS (
 )
 SELECT now.log_date, now.place::INT AS position, now.resource, now.requests, earlier.place AS previous_position,
     coalesce(earlier.requests, 0) AS previous_requests
-FROM ranked AS now LEFT JOIN ranked AS earlier ON earlier.resource = now.resource AND earlier.log_date = now.log_date - 1
+FROM ranked AS now
+LEFT JOIN ranked AS earlier ON earlier.resource = now.resource AND earlier.log_date = now.log_date - 1
 WHERE now.place <= 5

@@ -4,7 +4,8 @@ WITH hits AS (
     SELECT opening, opening - to_minutes(5 * row_number() OVER (ORDER BY opening)) AS incident
     FROM hits GROUP BY opening HAVING count(*) >= 5 AND 5 * count(*) FILTER (failed) >= count(*)
 ), inside AS (
-    SELECT *, count(*) FILTER (failed) OVER (PARTITION BY incident, path) AS path_failures FROM hits JOIN bad USING (opening)
+    SELECT *, count(*) FILTER (failed) OVER (PARTITION BY incident, path) AS path_failures
+    FROM hits JOIN bad USING (opening)
 )
 SELECT min(opening) AS incident_start, max(opening) + INTERVAL 5 MINUTES AS incident_end, count(*) AS requests,
     count(*) FILTER (failed) AS server_errors, count(DISTINCT ip) FILTER (failed) AS affected_clients,

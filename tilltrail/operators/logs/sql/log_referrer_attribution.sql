@@ -1,5 +1,6 @@
 WITH hits AS (
-    SELECT *, regexp_replace(lower(regexp_extract(referrer, '^[Hh][Tt][Tt][Pp][Ss]?://([^/:?#]*)', 1)), '^www\.', '') AS host
+    SELECT *,
+        regexp_replace(lower(regexp_extract(referrer, '^[Hh][Tt][Tt][Pp][Ss]?://([^/:?#]*)', 1)), '^www\.', '') AS host
     FROM {{hits}}
 ), referrals AS (
     SELECT * FROM hits WHERE host NOT IN ('', 'shop.example')

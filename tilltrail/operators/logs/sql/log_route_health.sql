@@ -1,5 +1,6 @@
 SELECT method,
-    array_to_string([if(regexp_full_match(part, '\d+'), '{id}', part) FOR part IN string_split(path, '/')], '/') AS route,
+    array_to_string([if(regexp_full_match(part, '\d+'), '{id}', part) FOR part IN string_split(path, '/')], '/')
+        AS route,
     count(*) AS requests,
     count(*) FILTER (status BETWEEN 400 AND 499) AS client_errors,
     count(*) FILTER (status BETWEEN 500 AND 599) AS server_errors,

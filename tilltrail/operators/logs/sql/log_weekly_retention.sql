@@ -2,7 +2,8 @@ WITH weeks AS (
     SELECT *, min(week) OVER (PARTITION BY ip) AS cohort_week
     FROM (SELECT DISTINCT ip, date_trunc('week', ts)::DATE AS week FROM {{hits}})
 ), grid AS (
-    SELECT cohort_week, unnest(generate_series(0, ((SELECT max(week) FROM weeks) - cohort_week) // 7))::INT AS week_offset,
+    SELECT cohort_week,
+        unnest(generate_series(0, ((SELECT max(week) FROM weeks) - cohort_week) // 7))::INT AS week_offset,
         cohort_size
     FROM (SELECT cohort_week, count(DISTINCT ip) AS cohort_size FROM weeks GROUP BY ALL)
 )

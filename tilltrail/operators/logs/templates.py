@@ -21,6 +21,8 @@ _MASKS = (
     (r'(?<=[\s"])/[^\s"]*+', "<resource>"),
     (r'(?<=" \d{3} )-(?!\S)|\d++', "<n>"),
     (r"\t", "<tab>"),
+    (r"^ | \z", "<space>"),
+    (r"^\z", "<empty>"),
 )
 _WORD = r"(?<![<\p{L}])\p{L}++"
 

@@ -112,7 +112,7 @@ def checkout_funnel(hits: DataFrame) -> DataFrame:
     stretches = (
         rows.groupBy(*_STRETCH)
         .agg(*named(**SPAN, steps="sort_array(collect_list(if(stage IS NULL, NULL, struct(second, line_id, stage))))"))
-        .select(*_STRETCH, *SPAN, *named(leaves_at=f"transform(sequence(0, {len(FUNNEL_STAGES)}), entered -> {passed})"))
+        .selectExpr(*_STRETCH, *SPAN, f"transform(sequence(0, {len(FUNNEL_STAGES)}), entered -> {passed}) AS leaves_at")
     )
     in_order = f"sort_array(collect_list(struct(slot, {CHUNK}, leaves_at)))"
     counts = {name: f"count_if(reached >= {number})" for number, name in enumerate(FUNNEL_STAGES, start=1)}

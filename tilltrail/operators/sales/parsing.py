@@ -2,39 +2,45 @@
 
 The lenient reading, :func:`parse_sales`, gets a figure out of every line and feeds the city reports. The strict
 one, :func:`classify_lines` and :func:`clean_sales`, takes only real dates and exact amounts and feeds the rest.
-Each takes a frame with a ``line`` column and keeps all of its columns.
+Each takes a batch or streaming frame with a ``line`` column and keeps all of its columns.
+
+Nine lines in ten are *tidy*: flawless and with single spaces. One pattern match finds those, and they skip all
+trimming and further checks.
 """
 
 from pyspark.sql import DataFrame
 
-from tilltrail.functions.columns import named
+from tilltrail.functions.columns import evaluated_once, named
 from tilltrail.functions.text import trim_controls
-from tilltrail.functions.times import FIRST_YEAR, LAST_YEAR
+from tilltrail.functions.times import YEAR_PATTERN
 
 UNKNOWN_CITY = "UNKNOWN"
 
 SKIPPED_OUTCOMES = ("blank", "header")
 REJECTED_OUTCOMES = ("short_line", "bad_date", "bad_price")
 
-_ISO_DATE = r"\d{4}-\d\d-\d\d"
 _AMOUNT = r"[+-]?\d{1,12}(?:\.\d\d?)?"
 # The floating point literals of the JVM. Spark's cast takes more, such as "inf" and "nan".
 _DECIMAL_FLOAT = r"(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _HEX_FLOAT = r"0[xX](?:\p{XDigit}++\.?\p{XDigit}*+|\.\p{XDigit}++)[pP][+-]?\d++"
 _PRICE = rf"[+-]?(?:(?:{_DECIMAL_FLOAT}|{_HEX_FLOAT})[dDfF]?|NaN|Infinity)"
+_DAY_OF_ANY_YEAR = r"(?!02-(?:29|3)|(?:0[469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+_TIDY_LINE = rf"^{YEAR_PATTERN}-{_DAY_OF_ANY_YEAR} \S++ \S++ {_AMOUNT}\z"
 
-_DATE_TOKEN, _CITY_TOKEN, _PRODUCT_TOKEN, _PRICE_TOKEN = (f"get(tokens, {place})" for place in range(4))
+_IS_BLANK = r"(line IS NULL OR line RLIKE r'^[\x00-\x20]*+\z')"
+_IS_HEADER = r"line RLIKE r'^[\x00-\x20]*+(?i)date'"
+_IS_SKIPPED = f"({_IS_BLANK} OR {_IS_HEADER})"
 
-_IS_BLANK = "(text IS NULL OR text = '')"
-_IS_HEADER = "text RLIKE '^(?i)date'"
+_DATE_TOKEN, _CITY_TOKEN, _PRODUCT_TOKEN, _PRICE_TOKEN = (f"get(tokens, {place})" for place in range(4))
 _IS_SHORT = "size(tokens) < 4"
-_REAL_DATE = rf"if({_DATE_TOKEN} RLIKE r'^{_ISO_DATE}\z', try_cast({_DATE_TOKEN} AS date), NULL)"
+_REAL_DATE = rf"if({_DATE_TOKEN} RLIKE r'^\d{{4}}-\d\d-\d\d\z', try_cast({_DATE_TOKEN} AS date), NULL)"
 
 _OUTCOME = rf"""CASE
+    WHEN is_tidy THEN 'clean'
     WHEN {_IS_BLANK} THEN 'blank'
     WHEN {_IS_HEADER} THEN 'header'
     WHEN {_IS_SHORT} THEN 'short_line'
-    WHEN {_REAL_DATE} IS NULL OR {_DATE_TOKEN} < '{FIRST_YEAR}' OR {_DATE_TOKEN} >= '{LAST_YEAR + 1}' THEN 'bad_date'
+    WHEN {_REAL_DATE} IS NULL OR NOT {_DATE_TOKEN} RLIKE r'^{YEAR_PATTERN}' THEN 'bad_date'
     WHEN NOT {_PRICE_TOKEN} RLIKE r'^{_AMOUNT}\z' THEN 'bad_price'
     ELSE 'clean'
 END"""
@@ -52,12 +58,12 @@ def content_lines(lines: DataFrame) -> DataFrame:
 
     Exports get concatenated, so any line that starts with "date", in any case, is taken for a header.
     """
-    return _without_skipped(_trimmed(lines))
+    return lines.where(f"NOT {_IS_SKIPPED}").select("*", *named(text=trim_controls("line")))
 
 
 def count_skipped(lines: DataFrame) -> int:
     """The number of blank lines and headers."""
-    return _trimmed(lines).where(f"{_IS_BLANK} OR {_IS_HEADER}").count()
+    return lines.where(_IS_SKIPPED).count()
 
 
 def parse_sales(lines: DataFrame) -> DataFrame:
@@ -67,18 +73,18 @@ def parse_sales(lines: DataFrame) -> DataFrame:
     digits; without one the line is tagged ``bad_date``. A line of under four tokens is tagged ``short_line`` and
     goes to the unknown city at price 0.
     """
+    has_year = rf"(is_tidy OR NOT {_IS_SHORT} AND {_DATE_TOKEN} RLIKE r'^\d{{4}}')"
     # A real date and its first four digits name the same year, unless that has leading zeros.
-    leading_digits = rf"if({_DATE_TOKEN} RLIKE r'^\d{{4}}', left({_DATE_TOKEN}, 4), NULL)"
     early_year = f"if(startswith({_DATE_TOKEN}, '0'), string(year({_REAL_DATE})), NULL)"
     fields = named(
         date_text=f"if({_IS_SHORT}, NULL, {_DATE_TOKEN})",
         city=f"if({_IS_SHORT}, '{UNKNOWN_CITY}', {_CITY_TOKEN})",
         product=f"if({_IS_SHORT}, NULL, {_PRODUCT_TOKEN})",
-        price=rf"if({_PRICE_TOKEN} RLIKE r'^{_PRICE}\z', try_cast({_PRICE_TOKEN} AS double), 0)",
-        year=f"if({_IS_SHORT}, NULL, coalesce({early_year}, {leading_digits}))",
-        reject_reason=f"CASE WHEN {_IS_SHORT} THEN 'short_line' WHEN {leading_digits} IS NULL THEN 'bad_date' END",
+        price=rf"if(is_tidy OR {_PRICE_TOKEN} RLIKE r'^{_PRICE}\z', try_cast({_PRICE_TOKEN} AS double), 0)",
+        year=f"if({has_year}, coalesce({early_year}, left({_DATE_TOKEN}, 4)), NULL)",
+        reject_reason=f"CASE WHEN {has_year} THEN NULL WHEN {_IS_SHORT} THEN 'short_line' ELSE 'bad_date' END",
     )
-    return _without_skipped(_tokenized(lines)).select(*lines.columns, *fields)
+    return _tokenized(lines).where(f"is_tidy OR NOT {_IS_SKIPPED}").select(*lines.columns, *fields)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -88,8 +94,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     and ``clean``.
     """
     fields = {name: f"if(outcome = 'clean', {sql}, NULL)" for name, sql in _CLEAN_FIELDS.items()}
-    judged = _tokenized(lines).select("*", *named(outcome=_OUTCOME))
-    return judged.select(*lines.columns, "text", "outcome", *named(**fields))
+    verdict = named(text=f"if(is_tidy, line, {trim_controls('line')})", outcome=_OUTCOME)
+    return _tokenized(lines).select("*", *verdict).select(*lines.columns, "text", "outcome", *named(**fields))
 
 
 def clean_sales(lines: DataFrame) -> DataFrame:
@@ -97,16 +103,7 @@ def clean_sales(lines: DataFrame) -> DataFrame:
     return _tokenized(lines).where(f"{_OUTCOME} = 'clean'").select(*lines.columns, *named(**_CLEAN_FIELDS))
 
 
-def _trimmed(lines: DataFrame) -> DataFrame:
-    # Spark copies an aliased expression into every filter that uses it, but evaluates a generator only once.
-    return lines.selectExpr("*", f"explode(array({trim_controls('line')})) AS text")
-
-
 def _tokenized(lines: DataFrame) -> DataFrame:
-    # Splitting at a plain space is several times faster than at a pattern, and right for most lines.
-    tokens = r"if(text RLIKE r'^[^\t-\r]*+\z' AND NOT contains(text, '  '), split(text, ' ', 5), split(text, r'\s+', 5))"
-    return _trimmed(lines).selectExpr("*", f"explode(array({tokens})) AS tokens")
-
-
-def _without_skipped(rows: DataFrame) -> DataFrame:
-    return rows.where(f"NOT {_IS_BLANK} AND NOT {_IS_HEADER}")
+    tokens = rf"if(is_tidy, split(line, ' '), split({trim_controls('line')}, r'\s+', 5))"
+    checked = lines.select("*", evaluated_once(f"line RLIKE r'{_TIDY_LINE}'", "is_tidy"))
+    return checked.select("*", evaluated_once(tokens, "tokens"))

@@ -42,7 +42,9 @@ def views_vs_sales(hits: DataFrame, sales: DataFrame) -> DataFrame:
         first_day="min(day)",
         last_day="max(day)",
     )
-    weeks = checkpoint(hits.select("ip", *viewed).groupBy("product", *named(week_start=monday_of("day"))).agg(*per_week))
+    weeks = checkpoint(
+        hits.select("ip", *viewed).groupBy("product", *named(week_start=monday_of("day"))).agg(*per_week)
+    )
     first_day, last_day = weeks.selectExpr("min(first_day)", "max(last_day)").first()
 
     sold = (

@@ -4,32 +4,35 @@ from pyspark.sql import DataFrame
 
 from tilltrail.functions.columns import named
 from tilltrail.functions.numbers import money
+from tilltrail.plans.lineage import checkpoint
 from tilltrail.plans.ordering import group_sum, ordered_groups, rank
 
-_ROLLUP_SETS = [["city", "year", "month"], ["city", "year"], ["city"], ["year"], []]
-_GRAIN = """CASE
-    WHEN grouping(month) = 0 THEN 'city_month'
-    WHEN grouping(city) = 0 AND grouping(year) = 0 THEN 'city_year'
-    WHEN grouping(city) = 0 THEN 'city'
-    WHEN grouping(year) = 0 THEN 'year'
-    ELSE 'all'
-END"""
-
 
 def rollup(sales: DataFrame) -> DataFrame:
     """Sales, total and distinct products by city and month, city and year, city, year, and overall."""
     # Grouping sets copy each row once per set, so the rows are first reduced to the finest grain.
-    finest = sales.groupBy("city", "product", *named(year="year(sale_date)", month="month(sale_date)")).agg(
-        *named(sales="count(*)", amount="sum(amount)")
-    )
-    measures = named(
-        grain=_GRAIN, sale_count="sum(sales)", total=money("sum(amount)"), products="count(DISTINCT product)"
+    months = sales.groupBy("city", "product", *named(year="year(sale_date)", month="month(sale_date)"))
+    finest = checkpoint(months.agg(*named(sales="count(*)", amount="sum(amount)")))
+    sums = {"sale_count": "sum(sales)", "total": money("sum(amount)")}
+
+    def by_city_grain(month: str, year: str, city: str) -> str:
+        return f"CASE WHEN grouping(month) = 0 THEN {month} WHEN grouping(year) = 0 THEN {year} ELSE {city} END"
+
+    # A city's distinct products in a period are its products' first rows in it, so no set needs its own shuffle.
+    years_since = "year - lag(year) OVER (PARTITION BY city, product ORDER BY year, month)"
+    per_city = named(
+        grain=by_city_grain("'city_month'", "'city_year'", "'city'"),
+        products=by_city_grain("count(*)", "count_if(years_since IS DISTINCT FROM 0)", "count_if(years_since IS NULL)"),
+        **sums,
     )
-    return (
-        finest.groupingSets(_ROLLUP_SETS, "city", "year", "month")
-        .agg(*measures)
-        .select("grain", "city", "year", "month", "sale_count", "total", "products")
+    cities = (
+        finest.select("*", *named(years_since=years_since))
+        .groupingSets([["city", "year", "month"], ["city", "year"], ["city"]], "city", "year", "month")
+        .agg(*per_city)
     )
+    overall = named(grain="if(grouping(year) = 0, 'year', 'all')", products="count(DISTINCT product)", **sums)
+    everything = cities.unionByName(finest.rollup("year").agg(*overall), allowMissingColumns=True)
+    return everything.select("grain", "city", "year", "month", "sale_count", "total", "products")
 
 
 def year_over_year(sales: DataFrame) -> DataFrame:

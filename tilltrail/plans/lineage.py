@@ -1,33 +1,81 @@
-"""Cuts lineage in a way that survives the loss of executors."""
+"""Cuts lineage in a way that survives the loss of executors, and measures the result on the way."""
 
-from weakref import WeakSet
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
-from tilltrail.sources.folders import new_work_path, shared_folder
+from tilltrail.functions.columns import named
+from tilltrail.sources.folders import scratch_folder, shared_folder
 
-_materialized: WeakSet[DataFrame] = WeakSet()
+Save = Callable[[DataFrame], DataFrame]
+
+_FIXED_WIDTH_TYPES = (NumericType, BooleanType, DateType, TimestampNTZType)
+_FIELD_BYTES = 16
+
+
+@dataclass(frozen=True)
+class Size:
+    """The exact number of rows of a result, and roughly the bytes they take in memory."""
+
+    rows: int
+    bytes: int
+
+
+# Results that are on disk already, with their size once it is known.
+_stored: WeakKeyDictionary[DataFrame, Size | None] = WeakKeyDictionary()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, so that several consumers share the work."""
-    if rows in _materialized:
+    if rows in _stored:
         return rows
     shared_folder(rows.sparkSession)
-    return _remember(rows.checkpoint())
+    # The metrics are read by name: in Spark 4.1 an Observation object leaves the session unserialisable, which
+    # breaks MLlib models for the rest of the application.
+    name = uuid.uuid4().hex
+    observed = rows.observe(name, *named(**_size_measures(rows)))
+    result = observed.checkpoint()
+    metrics = observed._jdf.queryExecution().observedMetrics().apply(name)
+    _stored[result] = Size(metrics.getLong(0), metrics.getLong(1))
+    return result
 
 
-def write_through(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but through a Parquet table.
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Save]:
+    """Gives a function that acts like :func:`checkpoint`, but through Parquet tables that last for the ``with`` block.
 
     This is the cut for loops: a checkpoint carries Spark's size estimate along, which compounds from pass to
     pass, while a table tells the planner its true size.
     """
-    path = new_work_path(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return _remember(rows.sparkSession.read.schema(rows.schema).parquet(path))
+    with scratch_folder(spark, "steps") as folder:
+
+        def save(rows: DataFrame) -> DataFrame:
+            path = f"{folder.path}/{uuid.uuid4().hex}"
+            rows.write.parquet(path)
+            result = spark.read.schema(rows.schema).parquet(path)
+            _stored[result] = None
+            return result
+
+        yield save
+
+
+def size_of(rows: DataFrame) -> Size:
+    """The size of the rows. That of a checkpoint is known already; other rows are read to find it."""
+    size = _stored.get(rows) or Size(*rows.agg(*named(**_size_measures(rows))).first())
+    if rows in _stored:
+        _stored[rows] = size
+    return size
 
 
-def _remember(rows: DataFrame) -> DataFrame:
-    _materialized.add(rows)
-    return rows
+def _size_measures(rows: DataFrame) -> dict[str, str]:
+    widths = [str(_FIELD_BYTES * len(rows.columns))] + [
+        f"coalesce(octet_length(string(`{column.name}`)), 0)"
+        for column in rows.schema
+        if not isinstance(column.dataType, _FIXED_WIDTH_TYPES)
+    ]
+    return {"rows": "count(*)", "bytes": f"coalesce(sum({' + '.join(widths)}), 0)"}

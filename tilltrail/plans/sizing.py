@@ -7,39 +7,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
 from tilltrail.functions.columns import named
-from tilltrail.plans.lineage import checkpoint
+from tilltrail.plans.lineage import checkpoint, size_of
 
 MAX_GROUP_ROWS = "spark.tilltrail.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.tilltrail.maxBroadcastBytes"
 
 _DEFAULTS = {MAX_GROUP_ROWS: 100_000, MAX_BROADCAST_BYTES: 32 * 1024 * 1024}
-_FIXED_WIDTH_TYPES = (NumericType, BooleanType, DateType, TimestampNTZType)
-_FIELD_BYTES = 16
 _PROBES_PER_FULL_GROUP = 100
 
 
-def limit(spark: SparkSession, setting: str) -> int:
-    """The session's value of one of the two settings above."""
-    return int(spark.conf.get(setting, str(_DEFAULTS[setting])))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's degree of parallelism after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Tell whether the rows, which should be cheap to read again, are small enough to send to every executor."""
-    widths = [str(_FIELD_BYTES * len(rows.columns))] + [
-        f"coalesce(octet_length(string(`{column.name}`)), 0)"
-        for column in rows.schema
-        if not isinstance(column.dataType, _FIXED_WIDTH_TYPES)
-    ]
-    (size,) = rows.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()
-    return size <= limit(rows.sparkSession, MAX_BROADCAST_BYTES)
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Tell whether a checkpoint is small enough to send to every executor."""
+    return size_of(stored).bytes <= _limit(stored.sparkSession, MAX_BROADCAST_BYTES)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -48,13 +34,19 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with too many rows for one task, each with the number of ``lanes`` it needs; None if there are none.
+def crowded_groups(stored: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """A checkpoint's keys with too many rows for one task, and the ``lanes`` each needs; None if there are none.
 
-    Group sizes are estimated from a thin probe of ``rows``, which should be cheap to read again.
+    Group sizes are estimated from a thin probe.
     """
-    most = limit(rows.sparkSession, MAX_GROUP_ROWS)
+    most = _limit(stored.sparkSession, MAX_GROUP_ROWS)
+    if size_of(stored).rows <= most:
+        return None
     probes = min(most, _PROBES_PER_FULL_GROUP)
-    sizes = rows.sample(probes / most, seed=0).groupBy(*keys).agg(*named(lanes=f"ceil(count(*) / {probes})"))
-    crowded = sizes.where("lanes > 1")
-    return None if crowded.isEmpty() else broadcast_if_small(crowded)
+    sizes = stored.sample(probes / most, seed=0).groupBy(*keys).agg(*named(lanes=f"ceil(count(*) / {probes})"))
+    crowded = checkpoint(sizes.where("lanes > 1"))
+    return broadcast_if_small(crowded) if size_of(crowded).rows else None
+
+
+def _limit(spark: SparkSession, setting: str) -> int:
+    return int(spark.conf.get(setting, str(_DEFAULTS[setting])))

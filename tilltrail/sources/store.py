@@ -7,8 +7,8 @@ names the folders that make up each table::
     ROOT/data/write-TIME-ID/table=NAME/part=VALUE/*.parquet
     ROOT/commits/0000000007.json
 
-Readers follow the newest commit, so they never see the work of a job that stopped early. A store has one writer
-at a time.
+Readers follow the newest commit, so they never see the work of a job that stopped early. A store serves one job
+and has one writer at a time.
 """
 
 import copy
@@ -54,6 +54,23 @@ class _Commit:
     notes: dict[str, int] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class _Addition:
+    """The files that one write added to one partition of a table."""
+
+    write: NewFolder
+    table: str
+    partition: str
+
+    @property
+    def subfolder(self) -> str:
+        return f"table={self.table}/part={self.partition}"
+
+    @property
+    def folder(self) -> str:
+        return f"{self.write.name}/{self.subfolder}"
+
+
 class _Snapshot:
     """Read access to the tables as one commit describes them."""
 
@@ -92,7 +109,7 @@ class Store(_Snapshot):
         commits = root.list("commits")
         newest = _Commit(**json.loads(root.read_text(f"commits/{commits[-1]}"))) if commits else _Commit()
         super().__init__(spark, root, newest)
-        self._own_writes: list[NewFolder] = []
+        self._last_use: dict[_Addition, int] = {}  # by commit number, for the folders written through this object
 
     @property
     def applied(self) -> frozenset[str]:
@@ -110,7 +127,9 @@ class Store(_Snapshot):
         commit.applied.extend(inputs)
         self.root.create_text(f"commits/{commit.number:010d}.json", json.dumps(asdict(commit)))
         self._commit = commit
-        self._own_writes.extend(change.writes)
+        used = self._used_folders()
+        still_used = [addition for addition in self._last_use if addition.folder in used]
+        self._last_use |= dict.fromkeys(still_used + change._additions, commit.number)
 
     def unused_folders(self) -> list[str]:
         """The data folders that no table refers to. They can be deleted while no job uses the store."""
@@ -121,13 +140,15 @@ class Store(_Snapshot):
         }
         return [f"{self.root.path}/data/{folder}" for folder in sorted(written - self._used_folders())]
 
-    def discard_own_unused_folders(self) -> None:
-        """Delete the unused folders that were written through this object. Those of other runs are left alone."""
-        used = self._used_folders()
-        for write in self._own_writes:
-            for name in _partition_folders(write):
-                if f"{write.name}/{name}" not in used:
-                    write.remove(name)
+    def discard_own_unused_folders(self, grace_commits: int = 0) -> None:
+        """Delete the unused folders that were written through this object. Those of other runs are left alone.
+
+        For the sake of readers that are still at work, a folder can be spared for a number of further commits.
+        """
+        for addition, last_use in list(self._last_use.items()):
+            if last_use + grace_commits < self._commit.number:
+                addition.write.remove(addition.subfolder)
+                del self._last_use[addition]
 
     def _used_folders(self) -> set[str]:
         tables = self._commit.folders.values()
@@ -139,16 +160,15 @@ class Change(_Snapshot):
 
     def __init__(self, spark: SparkSession, root: Folder, commit: _Commit):
         super().__init__(spark, root, commit)
-        self.writes: list[NewFolder] = []
-        self._added: list[tuple[str, str, str]] = []  # table, partition and folder
+        self._additions: list[_Addition] = []
 
     def read_added(self, table: Table) -> DataFrame:
         """The rows that this change wrote to a table, read back from their files."""
-        return self._read_folders(table, [folder for name, _, folder in self._added if name == table.name])
+        return self._read_folders(table, [added.folder for added in self._additions if added.table == table.name])
 
     def added_partitions(self, table: Table) -> list[str]:
         """The partitions that this change wrote rows to."""
-        return sorted({partition for name, partition, _ in self._added if name == table.name})
+        return sorted({added.partition for added in self._additions if added.table == table.name})
 
     def route(self, rows: DataFrame, conditions: Mapping[Table, str], rebalance: bool = True) -> None:
         """Append each row to every table whose condition it meets, in one pass over ``rows``.
@@ -161,12 +181,10 @@ class Change(_Snapshot):
             routed = routed.hint("rebalance", "table", "part")
         write = NewFolder(self.spark, f"{self.root.path}/data", "write")
         routed.write.partitionBy("table", "part").parquet(write.path)
-        self.writes.append(write)
-        for name in _partition_folders(write):
-            table, partition = (level.split("=")[1] for level in name.split("/"))
-            folder = f"{write.name}/{name}"
-            self._commit.folders.setdefault(table, {}).setdefault(partition, []).append(folder)
-            self._added.append((table, partition, folder))
+        for subfolder in _partition_folders(write):
+            added = _Addition(write, *(level.split("=")[1] for level in subfolder.split("/")))
+            self._commit.folders.setdefault(added.table, {}).setdefault(added.partition, []).append(added.folder)
+            self._additions.append(added)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""

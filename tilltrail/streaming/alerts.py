@@ -64,6 +64,7 @@ def _spaced_out(bursts: DataFrame) -> DataFrame:
     most, however many errors the client causes.
     """
     is_due = f"size(chosen) = 0 OR burst.second >= element_at(chosen, -1).second + {QUIET_SECONDS}"
-    fold = f"aggregate(bursts, slice(bursts, 1, 0), (chosen, burst) -> if({is_due}, concat(chosen, array(burst)), chosen))"
+    choose = f"(chosen, burst) -> if({is_due}, concat(chosen, array(burst)), chosen)"
+    fold = f"aggregate(bursts, slice(bursts, 1, 0), {choose})"
     in_order = bursts.groupBy("ip").agg(*named(bursts="sort_array(collect_list(struct(second, errors)))"))
     return in_order.selectExpr("ip", f"inline({fold})")

@@ -1,16 +1,16 @@
 """Writes a stream's micro-batches to a store exactly once."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tilltrail.sources.store import Change, Store
+from tilltrail.jobs.runner import Job
+from tilltrail.sources.store import Store
+
+# Readers of the store have this many batches to finish before the files that they started on are deleted.
+_READER_GRACE_BATCHES = 100
 
 
-def store_writer(
-    stream: DataFrame, store: Store, name: str, apply: Callable[[Change, DataFrame], None]
-) -> DataStreamWriter:
+def store_writer(stream: DataFrame, store: Store, name: str, job: Job) -> DataStreamWriter:
     """A writer, yet to be given a trigger and started, that turns each micro-batch into one commit.
 
     The batch's number is committed with its changes. If Spark repeats a batch because it stopped before noting
@@ -24,9 +24,10 @@ def store_writer(
             batch.write.format("noop").mode("append").save()
             return
         change = store.begin()
-        apply(change, batch)
+        job(change, batch)
         change.notes[progress] = number
         store.commit(change)
+        store.discard_own_unused_folders(_READER_GRACE_BATCHES)
 
     return stream.writeStream.option("checkpointLocation", checkpoint_path(store, name)).foreachBatch(write_batch)
 
