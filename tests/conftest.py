@@ -6,9 +6,8 @@ from pathlib import Path
 import pytest
 
 from tests.support import awkward_tables
-from tests.support.frames import settings
 from tilltrail.plans.sizing import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
-from tilltrail.session import build_session
+from tilltrail.session import build_session, temporary_settings
 
 
 @pytest.fixture(scope="session")
@@ -53,7 +52,8 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def tight_limits(spark):
     """Makes small test data take the plans meant for hot keys and for lookups too large to broadcast."""
-    with settings(spark, {MAX_GROUP_ROWS: "4", MAX_BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    limits = {MAX_GROUP_ROWS: "4", MAX_BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, limits):
         yield
 
 

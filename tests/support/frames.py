@@ -1,7 +1,6 @@
 """Building input tables and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -93,21 +92,6 @@ def assert_agrees(rows, expected):
     assert len(actual) == len(wanted)
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _sort_key(row):
     return [(value is None, value) for value in row if not isinstance(value, float)]
 

@@ -6,13 +6,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.frames import frame, settings, tuples
+from tests.support.frames import frame, tuples
 from tilltrail.plans.joins import join_lookup
 from tilltrail.plans.lineage import checkpoint
 from tilltrail.plans.ordering import CHUNK, group_sum, ordered_groups, previous, rank, running_sum
 from tilltrail.plans.quantiles import quantile, with_places
 from tilltrail.plans.sizing import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, crowded_groups, fits_broadcast
 from tilltrail.plans.sliding import with_sliding_sums
+from tilltrail.session import temporary_settings
 
 SCHEMA = "id bigint, key string, value bigint"
 
@@ -54,7 +55,7 @@ def test_a_hot_group_is_cut_into_small_chunks(spark, skewed, tight_limits):
 
 def test_only_crowded_keys_get_lanes(spark):
     rows = checkpoint(spark.range(300_000).selectExpr("if(id < 100000, -1, id DIV 100) AS key"))
-    with settings(spark, {MAX_GROUP_ROWS: "10000"}):
+    with temporary_settings(spark, {MAX_GROUP_ROWS: "10000"}):
         ((key, lanes),) = crowded_groups(rows, ["key"]).collect()
         assert key == -1 and 9 <= lanes <= 12
         assert crowded_groups(rows.where("key > 0"), ["key"]) is None
@@ -70,13 +71,13 @@ def test_lookup_joins(spark, skewed, any_limits, how):
 
 def test_a_salted_join_spreads_even_identical_rows(spark, tight_limits):
     rows, lookup = frame(spark, "key string", [("hot",)] * 400), frame(spark, "key string", [("hot",)])
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         per_task = Counter(tuples(join_lookup(rows, lookup, ["key"]).select(F.spark_partition_id())))
     assert per_task.total() == 400 and max(per_task.values()) < 100
 
 
 def test_broadcasts_are_limited_by_bytes_not_rows(spark):
-    with settings(spark, {MAX_BROADCAST_BYTES: "1000"}):
+    with temporary_settings(spark, {MAX_BROADCAST_BYTES: "1000"}):
         assert fits_broadcast(checkpoint(frame(spark, "text string", [("x",), (None,)] * 20)))
         assert not fits_broadcast(checkpoint(frame(spark, "text string", [("x" * 1000,)])))
 

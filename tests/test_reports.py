@@ -2,8 +2,9 @@
 
 from pathlib import Path
 
-from tests.support.frames import log_line, settings
+from tests.support.frames import log_line
 from tilltrail.jobs.reports import write_city_report, write_city_year_report, write_log_report
+from tilltrail.session import temporary_settings
 
 
 def run(spark, tmp_path, write, lines, **options):
@@ -36,7 +37,7 @@ def test_city_year_report(spark, tmp_path):
 
 def test_a_report_of_many_files_is_sorted_across_them(spark, tmp_path, tight_limits):
     lines = [f"{2000 + number % 7} City{number % 30} pen 1" for number in range(210)]
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         report, text = run(spark, tmp_path, write_city_year_report, lines, currency="€")
     assert len(list(Path(report.path).glob("part-*"))) > 1
     assert text == sorted(text) and text[0].endswith("1.00 €")

@@ -9,7 +9,7 @@ from tests.support.frames import assert_agrees, at, log_line, sql_result, tuples
 from tilltrail.sources.store import Store
 from tilltrail.sources.tables import stream_table
 from tilltrail.streaming import alerts, dedup, retries, totals, visits, windows
-from tilltrail.streaming.runner import run_writers
+from tilltrail.streaming.runner import run_stream
 
 HOUR = 3600
 
@@ -30,8 +30,8 @@ class Feed:
         lines = stream_table(self._spark, str(self._folder / "inbox"), table)
         if stop:
             with stop_at_commit(stop):
-                run_writers(job(lines, self.store))
-        run_writers(job(lines, self.store))
+                run_stream(job, lines, self.store)
+        run_stream(job, lines, self.store)
 
     def deliver_log(self, job, arrivals):
         """Deliver pairs of arrival second and line, one batch per second; the second and third are interrupted."""
@@ -55,7 +55,7 @@ def test_sales_totals(feed):
         ["2021 Lyon pen 1", "2021 Pau pen NaN"],
     ]
     for lines, stop in zip([*batches, ["2021 Lyon pen 9"]], (None, "before", "after", None)):
-        feed.deliver(totals.sales_totals_writers, [(1, 1, 1, at(0), line) for line in lines], "sales_text", stop)
+        feed.deliver(totals.sales_totals_sinks, [(1, 1, 1, at(0), line) for line in lines], "sales_text", stop)
     feed.assert_matches(feed.store.read(totals.CITY_YEAR_TOTALS), "stream_sales_by_city_year", "sales_text")
 
 
@@ -64,7 +64,7 @@ def test_a_client_can_lead_overall_without_leading_any_batch(feed):
     for batch in range(3):
         arrivals += [(batch, log_line(ip=f"brief{batch}-{number}", status=200 + batch)) for number in range(6)] * 2
         arrivals.append((batch, log_line(ip="steady", status=500)))
-    feed.deliver_log(totals.log_report_writers, arrivals)
+    feed.deliver_log(totals.log_report_sinks, arrivals)
     report = totals.stored_log_report(feed.store)
     assert ("top_ips", 1, "steady", 3.0) in tuples(report)
     feed.assert_matches(report, "stream_log_analysis")
@@ -74,8 +74,8 @@ def test_repeats_are_recognised_however_late_they_come(feed):
     line, undated = log_line(), log_line().replace("09/Mar", "30/Feb")
     year = 365 * 24 * HOUR
     arrivals = [(0, line), (0, line), (0, undated), (1, log_line(size=5)), (year, line), (year, undated)]
-    feed.deliver_log(dedup.dedup_writers, arrivals)
-    feed.deliver(dedup.dedup_writers, [(9, "web01", 1, 2, at(0), line)])
+    feed.deliver_log(dedup.dedup_sinks, arrivals)
+    feed.deliver(dedup.dedup_sinks, [(9, "web01", 1, 2, at(0), line)])
     assert tuples(dedup.stored_request_counts(feed.store)) == [(1, 200, 4, 35)]
 
 
@@ -83,7 +83,7 @@ def test_windows_count_hits_up_to_an_hour_late_despite_a_fast_clock(spark, feed)
     late = log_line(298)
     arrivals = [(0, log_line(0)), (1, log_line(400 * 24 * HOUR)), (HOUR + 298, log_line(HOUR + 298))]
     arrivals += [(HOUR + 299, log_line(299, status=500)), (HOUR + 299, late), (9 * HOUR, log_line(400 * 24 * HOUR))]
-    feed.deliver_log(windows.error_window_writers, arrivals)
+    feed.deliver_log(windows.error_window_sinks, arrivals)
 
     assert (at(-300), at(300), 2, 1, 50.0) in tuples(windows.error_windows(feed.store))
     feed.assert_matches(windows.error_windows(feed.store), "stream_log_error_windows")
@@ -92,7 +92,7 @@ def test_windows_count_hits_up_to_an_hour_late_despite_a_fast_clock(spark, feed)
 
 def test_a_late_hit_joins_two_visits_at_the_last_moment(feed):
     arrivals = [(0, log_line(0)), (0, log_line(-1, ip="other")), (5399, log_line(3600)), (5400, log_line(1800))]
-    feed.deliver_log(visits.visit_writers, [*arrivals, (5400, log_line(1799, ip="other")), (5401, log_line(5401))])
+    feed.deliver_log(visits.visit_sinks, [*arrivals, (5400, log_line(1799, ip="other")), (5401, log_line(5401))])
 
     assert ("10.0.0.1", at(0), at(3600), 3, 0, 30) in tuples(visits.stored_visits(feed.store))
     assert tuples(feed.store.read(visits.FINISHED_VISITS).select("ip")) == [("other",)]
@@ -105,7 +105,7 @@ def test_alerts_shift_with_late_errors_and_stay_quiet_across_batches(feed):
 
     arrivals = errors(300, 0, 8) + errors(300, 299, 2) + errors(3600, 0, 2) + errors(3700, 3599, 10)
     arrivals += errors(7200, 3600, 1) + errors(7300, 7000, 9) + errors(10850, 7299, 1) + errors(11000, 10899, 10)
-    feed.deliver_log(alerts.alert_writers, arrivals)
+    feed.deliver_log(alerts.alert_sinks, arrivals)
 
     raised = [(at(0), 10), (at(3600), 11), (at(7299), 10), (at(10899), 10)]
     assert [row[1:] for row in tuples(alerts.stored_alerts(feed.store))] == raised
@@ -116,7 +116,7 @@ def test_alerts_shift_with_late_errors_and_stay_quiet_across_batches(feed):
 def test_retries_count_whichever_arrives_first(feed):
     arrivals = [(10, log_line(1, status=503))]
     arrivals += [(20, log_line(0, status=500)), (20, log_line(0)), (20, log_line(2, method="PUT"))]
-    feed.deliver_log(retries.retry_writers, [*arrivals, (3900, log_line(3900)), (3901, log_line(301))])
+    feed.deliver_log(retries.retry_sinks, [*arrivals, (3900, log_line(3900)), (3901, log_line(301))])
 
     assert [row[3:] for row in tuples(retries.stored_outcomes(feed.store))] == [(at(1), 1, True), (at(0), 1, False)]
     assert tuples(feed.store.read(retries.SETTLED_ERRORS).select("line_id")) == [(1,)]
@@ -126,7 +126,7 @@ def test_retries_count_whichever_arrives_first(feed):
 def test_batches_may_overlap_only_as_far_as_allowed(feed):
     def deliver(arrival):
         row = (arrival, "web01", 1, 1, at(arrival), log_line(arrival))
-        feed.deliver(lambda lines, store: visits.visit_writers(lines, store, disorder_seconds=60), [row])
+        feed.deliver(lambda lines, store: visits.visit_sinks(lines, store, disorder_seconds=60), [row])
 
     deliver(1000)
     deliver(940)

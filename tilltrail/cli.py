@@ -12,7 +12,7 @@ from tilltrail.session import build_session
 from tilltrail.sources.store import Store
 from tilltrail.sources.tables import stream_table
 from tilltrail.streaming import alerts, dedup, retries, totals, visits, windows
-from tilltrail.streaming.runner import run_writers
+from tilltrail.streaming.runner import run_stream
 
 REPORTS = {
     "sales-by-city": reports.write_city_report,
@@ -31,13 +31,13 @@ BATCH_JOBS = {
     "resends": (resends.upsert_revisions, "sales_resends"),
 }
 STREAM_JOBS = {
-    "sales-totals": (totals.sales_totals_writers, "sales_text"),
-    "log-analysis": (totals.log_report_writers, "access_log"),
-    "requests": (dedup.dedup_writers, "access_log"),
-    "error-windows": (windows.error_window_writers, "access_log"),
-    "visits": (visits.visit_writers, "access_log"),
-    "error-alerts": (alerts.alert_writers, "access_log"),
-    "error-retries": (retries.retry_writers, "access_log"),
+    "sales-totals": (totals.sales_totals_sinks, "sales_text"),
+    "log-analysis": (totals.log_report_sinks, "access_log"),
+    "requests": (dedup.dedup_sinks, "access_log"),
+    "error-windows": (windows.error_window_sinks, "access_log"),
+    "visits": (visits.visit_sinks, "access_log"),
+    "error-alerts": (alerts.alert_sinks, "access_log"),
+    "error-retries": (retries.retry_sinks, "access_log"),
 }
 
 
@@ -120,7 +120,7 @@ def _stream(options: argparse.Namespace) -> None:
     """Feed a store from a watched folder, resuming where the last run stopped."""
     job, table = STREAM_JOBS[options.name]
     spark = build_session(options.name)
-    run_writers(job(stream_table(spark, options.input, table), Store(spark, options.store)), options.every)
+    run_stream(job, stream_table(spark, options.input, table), Store(spark, options.store), options.every)
 
 
 def _expire(options: argparse.Namespace) -> None:

@@ -1,6 +1,7 @@
-"""A Spark session with the settings that suit these jobs. The library also works with any other session."""
+"""Sessions and their settings. The library works with any session; it need not come from here."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,3 +15,19 @@ _SETTINGS = {
 def build_session(app_name: str = "tilltrail", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the active session or start one. Master, memory and parallelism are left to the deployment."""
     return SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session for the ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

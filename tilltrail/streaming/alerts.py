@@ -1,7 +1,6 @@
 """Raises an alert when a client causes a burst of errors, and then keeps quiet about that client for a while."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from tilltrail.functions.columns import named
 from tilltrail.functions.http import IS_ERROR
@@ -9,7 +8,8 @@ from tilltrail.functions.times import HOUR, MINUTE, epoch_seconds, from_epoch
 from tilltrail.plans.lineage import checkpoint
 from tilltrail.plans.sliding import with_sliding_sums
 from tilltrail.sources.store import Change, Store, Table
-from tilltrail.streaming.settling import Horizon, settling_writer
+from tilltrail.streaming.settling import Horizon, settling_sink
+from tilltrail.streaming.sinks import Sink
 
 BURST_ERRORS = 10
 BURST_SECONDS = 5 * MINUTE
@@ -23,9 +23,9 @@ _SILENCING_ALERTS = Table("silencing_alerts", _SCHEMA)
 _RECENT_ERRORS = Table("recent_errors", _SCHEMA)
 
 
-def alert_writers(lines: DataFrame, store: Store, disorder_seconds: int = 0) -> list[DataStreamWriter]:
+def alert_sinks(lines: DataFrame, store: Store, disorder_seconds: int = 0) -> list[Sink]:
     """Put each alert in ``OPEN_ALERTS`` at once, and move it to ``SETTLED_ALERTS`` when no hit can shift it."""
-    return [settling_writer(lines, store, "alerts", _advance, disorder_seconds)]
+    return [settling_sink(lines, store, "alerts", _advance, disorder_seconds)]
 
 
 def stored_alerts(store: Store) -> DataFrame:

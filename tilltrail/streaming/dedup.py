@@ -1,14 +1,13 @@
 """Loads a log stream that delivers some lines more than once into a table that holds each request once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from tilltrail.functions.columns import named
 from tilltrail.functions.http import TOTAL_BYTES
 from tilltrail.operators.logs.parsing import REQUEST_FIELDS, logged_day, parse_requests
 from tilltrail.plans.lineage import checkpoint
 from tilltrail.sources.store import Change, Store, Table
-from tilltrail.streaming.sinks import store_writer
+from tilltrail.streaming.sinks import Sink, store_sink
 
 REQUESTS = Table(
     "requests",
@@ -21,7 +20,7 @@ REQUESTS = Table(
 _IDENTITY = ["file_id", "line_no", "line_hash"]
 
 
-def dedup_writers(lines: DataFrame, store: Store) -> list[DataStreamWriter]:
+def dedup_sinks(lines: DataFrame, store: Store) -> list[Sink]:
     """Append to ``REQUESTS`` the lines whose file, line number and text it does not have yet.
 
     A repeat may come any time later, so streaming state would have to hold every line ever seen. Instead the table
@@ -34,7 +33,7 @@ def dedup_writers(lines: DataFrame, store: Store) -> list[DataStreamWriter]:
         change.append(REQUESTS, offered.join(known, _IDENTITY, "left_anti"))
 
     requests = parse_requests(lines).select("file_id", "line_no", *named(line_hash="xxhash64(line)"), *REQUEST_FIELDS)
-    return [store_writer(requests, store, "dedup", append_unseen)]
+    return [store_sink(requests, store, "dedup", append_unseen)]
 
 
 def stored_request_counts(store: Store) -> DataFrame:

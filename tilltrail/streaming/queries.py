@@ -4,6 +4,8 @@ The table's rows reach a watched folder in several deliveries, in order of arriv
 delivery and resumes from its checkpoint.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tilltrail.sources.deliveries import files_by_arrival
@@ -11,47 +13,49 @@ from tilltrail.sources.folders import new_work_path
 from tilltrail.sources.store import Store
 from tilltrail.sources.tables import read_table, stream_table
 from tilltrail.streaming import alerts, dedup, retries, totals, visits, windows
-from tilltrail.streaming.runner import StreamJob, run_writers
+from tilltrail.streaming.runner import StreamJob, run_stream
 
 
 def stream_sales_by_city_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per city and year, kept current while sales files arrive."""
-    return _replay(spark, data_dir, "sales_text", totals.sales_totals_writers).read(totals.CITY_YEAR_TOTALS)
+    job = partial(totals.sales_totals_sinks, state_partitions=spark.sparkContext.defaultParallelism)
+    return _replay(spark, data_dir, "sales_text", job).read(totals.CITY_YEAR_TOTALS)
 
 
 def stream_log_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error statistics, top clients and resources, and statuses, kept current while log lines arrive."""
-    return totals.stored_log_report(_replay(spark, data_dir, "access_log", totals.log_report_writers))
+    job = partial(totals.log_report_sinks, state_partitions=spark.sparkContext.defaultParallelism)
+    return totals.stored_log_report(_replay(spark, data_dir, "access_log", job))
 
 
 def stream_log_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and bytes per file and status, with repeated deliveries counted once."""
-    return dedup.stored_request_counts(_replay(spark, data_dir, "access_log", dedup.dedup_writers))
+    return dedup.stored_request_counts(_replay(spark, data_dir, "access_log", dedup.dedup_sinks))
 
 
 def stream_log_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error percentage in sliding ten-minute windows."""
-    return windows.error_windows(_replay(spark, data_dir, "access_log", windows.error_window_writers))
+    return windows.error_windows(_replay(spark, data_dir, "access_log", windows.error_window_sinks))
 
 
 def stream_log_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits built from hits that arrive out of order."""
-    return visits.stored_visits(_replay(spark, data_dir, "access_log", visits.visit_writers))
+    return visits.stored_visits(_replay(spark, data_dir, "access_log", visits.visit_sinks))
 
 
 def stream_log_client_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on bursts of errors, at most one an hour per client."""
-    return alerts.stored_alerts(_replay(spark, data_dir, "access_log", alerts.alert_writers))
+    return alerts.stored_alerts(_replay(spark, data_dir, "access_log", alerts.alert_sinks))
 
 
 def stream_log_error_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server error with the client's retries over the next five minutes."""
-    return retries.stored_outcomes(_replay(spark, data_dir, "access_log", retries.retry_writers))
+    return retries.stored_outcomes(_replay(spark, data_dir, "access_log", retries.retry_sinks))
 
 
 def _replay(spark: SparkSession, data_dir: str, name: str, job: StreamJob) -> Store:
     store = Store(spark, new_work_path(spark, "stream"))
     with files_by_arrival(read_table(spark, data_dir, name)) as deliveries:
         for folder in deliveries:
-            run_writers(job(stream_table(spark, folder, name), store))
+            run_stream(job, stream_table(spark, folder, name), store)
     return store

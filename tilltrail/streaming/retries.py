@@ -1,7 +1,6 @@
 """Matches each server error in a live log with the client's retries of the same request."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from tilltrail.functions.columns import named
 from tilltrail.functions.http import IS_SERVER_ERROR, IS_SUCCESS
@@ -10,7 +9,8 @@ from tilltrail.plans.joins import join_lookup
 from tilltrail.plans.lineage import checkpoint
 from tilltrail.plans.sliding import with_sliding_sums
 from tilltrail.sources.store import Change, Store, Table
-from tilltrail.streaming.settling import Horizon, settling_writer
+from tilltrail.streaming.settling import Horizon, settling_sink
+from tilltrail.streaming.sinks import Sink
 
 RETRY_SECONDS = 5 * MINUTE
 
@@ -26,12 +26,12 @@ _RECENT_HITS = Table(
 _REQUEST = ["ip", "method", "resource"]
 
 
-def retry_writers(lines: DataFrame, store: Store, disorder_seconds: int = 0) -> list[DataStreamWriter]:
+def retry_sinks(lines: DataFrame, store: Store, disorder_seconds: int = 0) -> list[Sink]:
     """Keep each error's outcome in ``OPEN_ERRORS`` while retries can come, then append it to ``SETTLED_ERRORS``.
 
     Retries are counted with sliding sums. Joining errors to retries would pair up all hits of a retry storm.
     """
-    return [settling_writer(lines, store, "retries", _advance, disorder_seconds)]
+    return [settling_sink(lines, store, "retries", _advance, disorder_seconds)]
 
 
 def stored_outcomes(store: Store) -> DataFrame:

@@ -4,26 +4,30 @@ import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
+from tilltrail.session import temporary_settings
 from tilltrail.sources.store import Store
+from tilltrail.streaming.sinks import Sink
 
-# A streaming job: from a stream of raw lines and a store to the writers that feed the store.
-StreamJob = Callable[[DataFrame, Store], Sequence[DataStreamWriter]]
+# A streaming job: from a stream of raw lines and a store to the sinks that feed the store.
+StreamJob = Callable[[DataFrame, Store], Sequence[Sink]]
 
-_POLL_SECONDS = 0.02
+_POLL_SECONDS = 0.05
 
 
-def run_writers(writers: Sequence[DataStreamWriter], interval: str | None = None) -> None:
-    """Process what has arrived and return, or with an ``interval`` such as "1 minute" keep running.
+def run_stream(job: StreamJob, lines: DataFrame, store: Store, interval: str | None = None) -> None:
+    """Process the lines that have arrived and return, or with an ``interval`` such as "1 minute" keep running.
 
-    If one writer fails, the others are stopped and its error is raised.
+    The job resumes where its last run on this store stopped. If one of its sinks fails, the others are stopped
+    and the error is raised.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     running = []
     try:
-        for writer in writers:
-            running.append(writer.trigger(**trigger).start())
+        for sink in job(lines, store):
+            # A query takes its own copy of the session's settings when it starts.
+            with temporary_settings(lines.sparkSession, sink.settings):
+                running.append(sink.writer.trigger(**trigger).start())
         while running:
             time.sleep(_POLL_SECONDS)
             for ended in [query for query in running if not query.isActive]:

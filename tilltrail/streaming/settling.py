@@ -12,13 +12,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from tilltrail.functions.times import epoch_seconds
 from tilltrail.operators.logs.audits import IS_LATE, LATE_AFTER_SECONDS
 from tilltrail.operators.logs.parsing import parse_hits
 from tilltrail.sources.store import Change, Store
-from tilltrail.streaming.sinks import store_writer
+from tilltrail.streaming.sinks import Sink, store_sink
 
 
 class ArrivalOrderError(RuntimeError):
@@ -33,14 +32,14 @@ class Horizon:
     after: int
 
 
-def settling_writer(
+def settling_sink(
     lines: DataFrame,
     store: Store,
     name: str,
     advance: Callable[[Change, DataFrame, Horizon], None],
     disorder_seconds: int = 0,
-) -> DataStreamWriter:
-    """A writer that calls ``advance`` with each batch's punctual hits.
+) -> Sink:
+    """A sink that calls ``advance`` with each batch's punctual hits.
 
     ``disorder_seconds`` is how far the arrival times of consecutive batches may overlap; results settle that
     much later.
@@ -57,4 +56,4 @@ def settling_writer(
         change.notes[note] = max(before, last - LATE_AFTER_SECONDS - disorder_seconds)
         advance(change, parse_hits(batch).where(f"NOT {IS_LATE}"), Horizon(before, change.notes[note]))
 
-    return store_writer(lines.select("line_id", "arrived_at", "line"), store, name, apply)
+    return store_sink(lines.select("line_id", "arrived_at", "line"), store, name, apply)

@@ -1,5 +1,8 @@
 """Writes a stream's micro-batches to a store exactly once."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,11 +13,19 @@ from tilltrail.sources.store import Store
 _READER_GRACE_BATCHES = 100
 
 
-def store_writer(stream: DataFrame, store: Store, name: str, job: Job) -> DataStreamWriter:
-    """A writer, yet to be given a trigger and started, that turns each micro-batch into one commit.
+@dataclass(frozen=True)
+class Sink:
+    """A stream's writer, yet to be given a trigger, and the session settings to start it with."""
+
+    writer: DataStreamWriter
+    settings: Mapping[str, str] = field(default_factory=dict)
+
+
+def store_sink(stream: DataFrame, store: Store, name: str, job: Job) -> Sink:
+    """Run a job on each micro-batch and commit its changes.
 
-    The batch's number is committed with its changes. If Spark repeats a batch because it stopped before noting
-    it in the stream's checkpoint, the store knows the number and skips it.
+    The batch's number is committed with them. If Spark repeats a batch because it stopped before noting it in
+    the stream's checkpoint, the store knows the number and skips it.
     """
     progress = f"{name}_batch"
 
@@ -29,7 +40,19 @@ def store_writer(stream: DataFrame, store: Store, name: str, job: Job) -> DataSt
         store.commit(change)
         store.discard_own_unused_folders(_READER_GRACE_BATCHES)
 
-    return stream.writeStream.option("checkpointLocation", checkpoint_path(store, name)).foreachBatch(write_batch)
+    return Sink(stream.writeStream.option("checkpointLocation", checkpoint_path(store, name)).foreachBatch(write_batch))
+
+
+def update_sink(aggregate: DataFrame, store: Store, name: str, job: Job, state_partitions: int | None) -> Sink:
+    """A :func:`store_sink` for a streaming aggregate; the job gets the groups that each batch changed.
+
+    Every batch saves every partition of the state, so a small state is best kept in few. The first run fixes their
+    number; None leaves it to ``spark.sql.shuffle.partitions``.
+    """
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    return Sink(store_sink(aggregate, store, name, job).writer.outputMode("update"), settings)
 
 
 def checkpoint_path(store: Store, name: str) -> str:

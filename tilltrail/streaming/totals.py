@@ -1,7 +1,6 @@
 """Running totals over a whole stream. No line is too late, and the order of the batches does not matter."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from tilltrail.functions.columns import named
 from tilltrail.operators.logs.parsing import parse_requests
@@ -9,23 +8,23 @@ from tilltrail.operators.logs.summary import report_entries, section_counts
 from tilltrail.operators.sales.parsing import parse_sales
 from tilltrail.operators.sales.totals import totals_by_city_year
 from tilltrail.sources.store import Change, Store, Table
-from tilltrail.streaming.sinks import store_writer
+from tilltrail.streaming.sinks import Sink, update_sink
 
 CITY_YEAR_TOTALS = Table("city_year_totals", "city string, year string, total_sales double, sale_count bigint")
 LOG_REPORT = Table("log_report", "section string, position int, item string, figure double")
 
 
-def sales_totals_writers(lines: DataFrame, store: Store) -> list[DataStreamWriter]:
+def sales_totals_sinks(lines: DataFrame, store: Store, state_partitions: int | None = None) -> list[Sink]:
     """Upsert the totals that each batch of sales lines changes into ``CITY_YEAR_TOTALS``."""
     newest = named(total_sales="max_by(total_sales, sale_count)", sale_count="max(sale_count)")
 
     def upsert(change: Change, changed: DataFrame) -> None:
         change.merge(CITY_YEAR_TOTALS, changed, lambda rows: rows.groupBy("city", "year").agg(*newest))
 
-    return [store_writer(totals_by_city_year(parse_sales(lines)), store, "sales_totals", upsert).outputMode("update")]
+    return [update_sink(totals_by_city_year(parse_sales(lines)), store, "sales_totals", upsert, state_partitions)]
 
 
-def log_report_writers(lines: DataFrame, store: Store) -> list[DataStreamWriter]:
+def log_report_sinks(lines: DataFrame, store: Store, state_partitions: int | None = None) -> list[Sink]:
     """Refresh all sections of ``LOG_REPORT`` together after each batch of log lines.
 
     Spark's state holds the exact count of every value. Counts only grow, so the new leaders are among the old ones
@@ -37,7 +36,7 @@ def log_report_writers(lines: DataFrame, store: Store) -> list[DataStreamWriter]
         counts = candidates.groupBy("section", "item").agg(*named(requests="max(requests)"))
         change.replace(LOG_REPORT, report_entries(counts))
 
-    return [store_writer(section_counts(parse_requests(lines)), store, "log_report", refresh).outputMode("update")]
+    return [update_sink(section_counts(parse_requests(lines)), store, "log_report", refresh, state_partitions)]
 
 
 def stored_log_report(store: Store) -> DataFrame:

@@ -1,7 +1,6 @@
 """Builds visits from a live log, in which a hit can extend a visit or join two."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from tilltrail.functions.columns import named
 from tilltrail.functions.http import ERROR_COUNT
@@ -9,7 +8,8 @@ from tilltrail.functions.numbers import narrowed, wide_sum
 from tilltrail.functions.times import from_epoch
 from tilltrail.operators.logs.visits import SPAN, VISIT_GAP_SECONDS, slotted, with_visit_start
 from tilltrail.sources.store import Change, Store, Table
-from tilltrail.streaming.settling import Horizon, settling_writer
+from tilltrail.streaming.settling import Horizon, settling_sink
+from tilltrail.streaming.sinks import Sink
 
 _SCHEMA = "ip string, first_second bigint, last_second bigint, requests bigint, errors bigint, bytes decimal(38, 0)"
 
@@ -17,9 +17,9 @@ FINISHED_VISITS = Table("finished_visits", _SCHEMA)
 OPEN_VISITS = Table("open_visits", _SCHEMA)
 
 
-def visit_writers(lines: DataFrame, store: Store, disorder_seconds: int = 0) -> list[DataStreamWriter]:
+def visit_sinks(lines: DataFrame, store: Store, disorder_seconds: int = 0) -> list[Sink]:
     """Append visits to ``FINISHED_VISITS`` as soon as no hit can extend them, and keep the rest in ``OPEN_VISITS``."""
-    return [settling_writer(lines, store, "visits", _advance, disorder_seconds)]
+    return [settling_sink(lines, store, "visits", _advance, disorder_seconds)]
 
 
 def stored_visits(store: Store) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tilltrail.functions.columns import named
 from tilltrail.functions.http import ERROR_COUNT
@@ -11,7 +10,7 @@ from tilltrail.functions.times import MINUTE, period_number
 from tilltrail.operators.logs.audits import IS_LATE, LATE_AFTER_SECONDS
 from tilltrail.operators.logs.parsing import parse_hits
 from tilltrail.sources.store import Change, Store, Table
-from tilltrail.streaming.sinks import checkpoint_path, store_writer
+from tilltrail.streaming.sinks import Sink, checkpoint_path, update_sink
 
 WINDOW_SECONDS = 10 * MINUTE
 SLIDE_SECONDS = 5 * MINUTE
@@ -21,10 +20,12 @@ _COUNTS = Table(
     "window_start timestamp_ntz, window_end timestamp_ntz, clock timestamp, requests bigint, errors bigint",
     partition_by="trunc(window_start, 'month')",
 )
+# The state is one row per open window, whatever the traffic.
+_STATE_PARTITIONS = 2
 _KEY = ["window_start", "window_end", "clock"]
 
 
-def error_window_writers(lines: DataFrame, store: Store) -> list[DataStreamWriter]:
+def error_window_sinks(lines: DataFrame, store: Store) -> list[Sink]:
     """Upsert the counts of each window as they change, and append late hits to :func:`late_hits_path` instead.
 
     Batches must come in order of arrival. The watermark that frees a window's state follows ``clock``: the window's
@@ -49,8 +50,8 @@ def error_window_writers(lines: DataFrame, store: Store) -> list[DataStreamWrite
 
     late = hits.where(IS_LATE).writeStream.format("parquet")
     return [
-        store_writer(counts, store, "error_windows", upsert).outputMode("update"),
-        late.options(path=late_hits_path(store), checkpointLocation=checkpoint_path(store, "late_hits")),
+        update_sink(counts, store, "error_windows", upsert, _STATE_PARTITIONS),
+        Sink(late.options(path=late_hits_path(store), checkpointLocation=checkpoint_path(store, "late_hits"))),
     ]
 
 
