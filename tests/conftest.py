@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Results must not depend on the zone, so the tests use one far from UTC that has summer time.
             "spark.sql.session.timeZone": "America/Los_Angeles",

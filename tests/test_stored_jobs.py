@@ -1,12 +1,13 @@
 """The jobs that maintain stored tables lose and double nothing, however they are cut, repeated or stopped."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 
 from tests.support.faults import stop_at_commit
 from tests.support.frames import START, assert_agrees, at, frame, log_line, log_rows, sql_result, tuples
-from tilltrail.jobs import ingest, resends, retention, summaries
+from tilltrail.jobs import ingest, profiles, resends, retention, summaries
 from tilltrail.jobs.runner import apply_batch
 from tilltrail.operators.logs.sketches import distinct_estimates
 from tilltrail.operators.logs.visits import visits
@@ -30,7 +31,7 @@ JOBS = {
         summaries.merge_daily_summary,
         lambda store: store.read(summaries.DAILY_SUMMARY),
     ),
-    "log_client_profile_upsert_job": ("access_log", summaries.upsert_client_profiles, summaries.client_profiles),
+    "log_client_profile_upsert_job": ("access_log", profiles.upsert_client_profiles, profiles.client_profiles),
 }
 
 
@@ -62,6 +63,12 @@ def test_batches_count_once_in_any_order_despite_stops(spark, awkward_dir, reope
     assert_agrees(result(reopen()), sql_result(name, awkward_dir))
 
 
+def test_profiles_stay_the_same_across_folds(spark, awkward_dir, reopen):
+    for batch in batches_by_arrival(read_table(spark, awkward_dir, "access_log"), count=5):
+        apply_batch(partial(profiles.upsert_client_profiles, batches_per_fold=2), reopen(), batch)
+    assert_agrees(profiles.client_profiles(reopen()), sql_result("log_client_profile_upsert_job", awkward_dir))
+
+
 def test_stored_hits_serve_the_analyses(awkward_dir, reopen):
     apply_batch(ingest.ingest_log, reopen(), new_files(reopen(), table_path(awkward_dir, "access_log"), "access_log"))
     expected = sql_result("log_parse_combined", awkward_dir)
@@ -116,7 +123,12 @@ def test_revisions_apply_in_any_order_and_any_number_of_times(spark, awkward_dir
         apply_batch(resends.upsert_revisions, reopen(), early)
     for batch in (early, first_exports, Batch(late.rows, ("late, under another name",))):
         apply_batch(resends.upsert_revisions, reopen(), batch)
-    assert_agrees(resends.current_sales(reopen()), sql_result("sales_resend_upsert_job", awkward_dir))
+    expected = sql_result("sales_resend_upsert_job", awkward_dir)
+    assert_agrees(resends.current_sales(reopen()), expected)
+
+    assert spark.read.parquet(*resends.current_sales(reopen()).inputFiles()).count() > expected.num_rows
+    resends.purge_superseded(reopen())
+    assert_agrees(spark.read.parquet(*resends.current_sales(reopen()).inputFiles()), expected)
 
 
 def test_a_withdrawn_file_stays_withdrawn(spark, reopen):

@@ -1,5 +1,6 @@
 """The streams give the batch answer wherever the batches are cut and however the stream is stopped."""
 
+from functools import partial
 from itertools import groupby
 
 import pytest
@@ -10,6 +11,7 @@ from tilltrail.sources.store import Store
 from tilltrail.sources.tables import stream_table
 from tilltrail.streaming import alerts, dedup, retries, totals, visits, windows
 from tilltrail.streaming.runner import run_stream
+from tilltrail.streaming.settling import STRAGGLERS
 
 HOUR = 3600
 
@@ -123,13 +125,8 @@ def test_retries_count_whichever_arrives_first(feed):
     feed.assert_matches(retries.stored_outcomes(feed.store), "stream_log_error_retries")
 
 
-def test_batches_may_overlap_only_as_far_as_allowed(feed):
-    def deliver(arrival):
-        row = (arrival, "web01", 1, 1, at(arrival), log_line(arrival))
-        feed.deliver(lambda lines, store: visits.visit_sinks(lines, store, disorder_seconds=60), [row])
-
-    deliver(1000)
-    deliver(940)
-    with pytest.raises(Exception, match="ArrivalOrderError"):
-        deliver(939)
+def test_hits_of_a_batch_out_of_order_are_set_aside_only_behind_the_horizon(feed):
+    job = partial(visits.visit_sinks, disorder_seconds=60)
+    feed.deliver_log(job, [(HOUR + 60, log_line(900)), (900, log_line(0)), (900, log_line(-1))])
     assert tuples(visits.stored_visits(feed.store).select("requests")) == [(2,)]
+    assert tuples(feed.store.read(STRAGGLERS).select("line")) == [(log_line(-1),)]

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from tilltrail.catalog import QUERIES
-from tilltrail.jobs import ingest, reports, resends, retention, summaries
+from tilltrail.jobs import ingest, profiles, reports, resends, retention, summaries
 from tilltrail.jobs.runner import apply_new_files
 from tilltrail.session import build_session
 from tilltrail.sources.store import Store
@@ -26,7 +26,7 @@ BATCH_JOBS = {
     "sales-totals": (summaries.merge_sales_totals, "sales_text"),
     "daily-summary": (summaries.merge_daily_summary, "access_log"),
     "daily-sketches": (summaries.merge_sketches, "access_log"),
-    "client-profiles": (summaries.upsert_client_profiles, "access_log"),
+    "client-profiles": (profiles.upsert_client_profiles, "access_log"),
     "first-exports": (resends.upsert_revisions, "sales_text"),
     "resends": (resends.upsert_revisions, "sales_resends"),
 }

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilltrail.functions.columns import named
 from tilltrail.functions.times import day_of
-from tilltrail.jobs import ingest, reports, resends, retention, summaries
+from tilltrail.jobs import ingest, profiles, reports, resends, retention, summaries
 from tilltrail.jobs.runner import Job, apply_batch, apply_new_files
 from tilltrail.operators.logs.sketches import distinct_estimates
 from tilltrail.sources.deliveries import batches_by_arrival
@@ -92,7 +92,7 @@ def log_daily_summary_merge_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def log_client_profile_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the client profiles delivery by delivery."""
-    return summaries.client_profiles(_replay(spark, data_dir, "access_log", summaries.upsert_client_profiles))
+    return profiles.client_profiles(_replay(spark, data_dir, "access_log", profiles.upsert_client_profiles))
 
 
 def _report(spark: SparkSession, data_dir: str, name: str, write: Callable[..., reports.Report]) -> DataFrame:

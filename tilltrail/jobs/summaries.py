@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 
 from tilltrail.functions.columns import named
-from tilltrail.functions.http import ERROR_COUNT, IS_ERROR
+from tilltrail.functions.http import ERROR_COUNT
 from tilltrail.functions.numbers import narrowed, percent, wide_sum
 from tilltrail.functions.times import day_of
 from tilltrail.operators.logs.parsing import parse_hits
 from tilltrail.operators.logs.sketches import daily_sketches, merge_daily_sketches
 from tilltrail.operators.sales.parsing import parse_sales
 from tilltrail.operators.sales.totals import dated_sales
-from tilltrail.sources.store import Change, Store, Table
+from tilltrail.sources.store import Change, Table
 
 SALES_TOTALS = Table(
     "sales_totals", "city string, year string, total_sales double, sale_count bigint, last_arrived_at timestamp_ntz"
@@ -28,13 +28,6 @@ _DAILY_CLIENTS = Table(
     "log_date date, web_node string, ip string, requests bigint, errors bigint, bytes decimal(38, 0)",
     partition_by="log_date",
 )
-# The last resource and user are kept with the place of their hit, so that a late hit cannot displace them.
-_PLACED_TEXT = "struct<ts: timestamp_ntz, line_id: bigint, text: string>"
-_CLIENT_PROFILES = Table(
-    "client_profiles",
-    f"ip string, first_seen timestamp_ntz, requests bigint, errors bigint, last_hit {_PLACED_TEXT}, "
-    f"last_signed_in {_PLACED_TEXT}",
-)
 
 
 def merge_sales_totals(change: Change, lines: DataFrame) -> None:
@@ -67,36 +60,3 @@ def merge_daily_summary(change: Change, lines: DataFrame) -> None:
 def merge_sketches(change: Change, lines: DataFrame) -> None:
     """Add a batch of log lines to ``DAILY_SKETCHES``, from which any period's distinct counts can be estimated."""
     change.merge(DAILY_SKETCHES, daily_sketches(parse_hits(lines)), merge_daily_sketches)
-
-
-def upsert_client_profiles(change: Change, lines: DataFrame) -> None:
-    """Update the profiles of known clients from a batch of log lines, and add those of new ones."""
-    single_hit = named(
-        first_seen="ts",
-        requests="1L",
-        errors=f"bigint({IS_ERROR})",
-        last_hit="struct(ts, line_id, resource AS text)",
-        last_signed_in="if(user_name IS NULL, NULL, struct(ts, line_id, user_name AS text))",
-    )
-    merged = named(
-        first_seen="min(first_seen)",
-        requests="sum(requests)",
-        errors="sum(errors)",
-        last_hit="max(last_hit)",
-        last_signed_in="max(last_signed_in)",
-    )
-    profiles = parse_hits(lines).select("ip", *single_hit)
-    change.merge(_CLIENT_PROFILES, profiles, lambda rows: rows.groupBy("ip").agg(*merged))
-
-
-def client_profiles(store: Store) -> DataFrame:
-    """Each client's first and last time, hits and errors, and its last resource and user."""
-    return store.read(_CLIENT_PROFILES).selectExpr(
-        "ip",
-        "first_seen",
-        "last_hit.ts AS last_seen",
-        "requests",
-        "errors",
-        "last_hit.text AS last_resource",
-        "last_signed_in.text AS last_user",
-    )

@@ -1,6 +1,6 @@
 """Learns which requests usually fail, so that surprising errors stand out from expected ones.
 
-The model is a hierarchy of error rates, from the whole site down to one path as requested by one agent. Each
+The model is a hierarchy of error rates, from the whole site down to one route as requested by one agent. Each
 level pulls the estimate of the level above towards its own rate, the more so the more hits it has seen. A
 request that is new at some level thus keeps the estimate of the coarser ones.
 """

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from tilltrail.functions.columns import named
 from tilltrail.functions.numbers import percent
-from tilltrail.functions.times import HOUR
+from tilltrail.functions.times import HOUR, day_of, epoch_seconds
 from tilltrail.operators.logs.parsing import REQUEST_OUTCOME, try_parse_hits
 from tilltrail.plans.ordering import ordered_groups, previous
+from tilltrail.plans.quantiles import quantile, with_places
 
 LATE_AFTER_SECONDS = HOUR
 IS_LATE = f"(arrived_at > ts + INTERVAL {LATE_AFTER_SECONDS} SECONDS)"
@@ -44,3 +45,24 @@ def delivery_audit(lines: DataFrame) -> DataFrame:
         late_hits="sum(late_hits)",
     )
     return chained.groupBy("file_id").agg(*per_file)
+
+
+def delivery_lag(hits: DataFrame) -> DataFrame:
+    """Per server and day of arrival: exact percentiles of the seconds from a hit to its arrival, and the late share.
+
+    A negative least lag shows a server whose clock runs ahead.
+    """
+    lag = f"{epoch_seconds('arrived_at')} - {epoch_seconds('ts')}"
+    keys = ["web_node", "arrival_date"]
+    lags = hits.groupBy("web_node", *named(arrival_date=day_of("arrived_at"), lag=lag)).agg(
+        *named(hits="count(*)", late=f"count_if({IS_LATE})")
+    )
+    measures = named(
+        requests="sum(hits)",
+        late_pct=percent("sum(late)", "sum(hits)"),
+        lag_min="min(lag)",
+        lag_p50=quantile("lag", 50),
+        lag_p99=quantile("lag", 99),
+        lag_max="max(lag)",
+    )
+    return with_places(lags, keys, "lag", "hits").groupBy(*keys).agg(*measures)

@@ -97,6 +97,11 @@ def log_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.delivery_audit(read_table(spark, data_dir, "access_log"))
 
 
+def log_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each server's lines take to arrive, day by day, to spot stalled shippers and wrong clocks."""
+    return audits.delivery_lag(load_hits(spark, data_dir))
+
+
 def log_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """An unbroken hourly series of traffic per server."""
     return traffic.hourly_traffic(load_hits(spark, data_dir))
@@ -147,6 +152,11 @@ def log_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.visits(load_hits(spark, data_dir))
 
 
+def log_landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages on which visits start, and how often visitors leave right there."""
+    return visits.landing_pages(load_hits(spark, data_dir))
+
+
 def log_page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which page visitors open next after each page."""
     return visits.page_transitions(load_hits(spark, data_dir))

@@ -12,6 +12,7 @@ from tilltrail.plans.joins import join_lookup
 from tilltrail.plans.lineage import checkpoint
 from tilltrail.plans.quantiles import quantile, with_places
 from tilltrail.plans.ranking import top_rows
+from tilltrail.plans.sizing import shuffle_partitions
 
 
 def hourly_traffic(hits: DataFrame) -> DataFrame:
@@ -25,7 +26,8 @@ def hourly_traffic(hits: DataFrame) -> DataFrame:
     }
     busy = checkpoint(hits.groupBy("web_node", *named(hour=period_number("ts", HOUR))).agg(*named(**measures)))
     all_hours = busy.selectExpr("sequence(min(hour), max(hour))").scalar()
-    grid = busy.select("web_node").distinct().select("web_node", F.explode(all_hours).alias("hour"))
+    nodes = busy.select("web_node").repartition(shuffle_partitions(hits.sparkSession), "web_node").distinct()
+    grid = nodes.select("web_node", F.explode(all_hours).alias("hour"))
     filled = {name: f"if(requests IS NULL, 0, {name})" for name in measures}
     return grid.join(busy, ["web_node", "hour"], "left").select(
         "web_node", *named(hour_start=from_epoch(f"hour * {HOUR}"), **filled)

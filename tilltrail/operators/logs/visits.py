@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tilltrail.functions.columns import named
 from tilltrail.functions.http import ERROR_COUNT, IS_SUCCESS
+from tilltrail.functions.numbers import percent
 from tilltrail.functions.times import MINUTE, day_of, epoch_seconds, from_epoch
 from tilltrail.operators.graphs.companions import top_companions
 from tilltrail.operators.logs import site
@@ -71,6 +72,18 @@ def visits(hits: DataFrame) -> DataFrame:
     return with_visit_start(slots).groupBy("ip", "start_second").agg(*measures).drop("start_second")
 
 
+def landing_pages(hits: DataFrame) -> DataFrame:
+    """Per entry page: the visits that start there, how many view nothing more, and their mean depth and length."""
+    measures = named(
+        visits="count(*)",
+        bounces="count_if(page_views = 1)",
+        bounce_pct=percent("count_if(page_views = 1)", "count(*)"),
+        mean_page_views="avg(page_views)",
+        mean_seconds=f"avg({epoch_seconds('visit_end')} - {epoch_seconds('visit_start')})",
+    )
+    return visits(hits).where("page_views > 0").groupBy("entry_path").agg(*measures)
+
+
 def page_transitions(hits: DataFrame) -> DataFrame:
     """How often each page follows each other within a visit, its share of that page's exits, and the mean wait."""
 

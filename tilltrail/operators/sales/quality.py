@@ -1,4 +1,4 @@
-"""Checks on the sales feed: bad files, files uploaded twice and implausible prices."""
+"""Checks on the sales feed: bad files, files uploaded twice, late bookings, and implausible prices and refunds."""
 
 from pyspark.sql import DataFrame
 
@@ -71,3 +71,33 @@ def price_outliers(sales: DataFrame, factor: int = 5, min_sales: int = 5) -> Dat
         .where(f"amount > median_amount * {factor} OR amount * {factor} < median_amount")
         .select(*paid.columns, "median_amount")
     )
+
+
+def uncovered_refunds(sales: DataFrame) -> DataFrame:
+    """Per city, product and price, the refunds that no sale of that day or earlier covers; a sale covers only one.
+
+    Their number is the deepest that the running count of sales less refunds falls below zero.
+    """
+    article = ["city", "product", "price"]
+    days = sales.groupBy("city", "product", *named(price="abs(amount)"), "sale_date").agg(
+        *named(sold="count_if(amount > 0)", refunded="count_if(amount < 0)")
+    )
+    shortfall = f"sum(refunded - sold) OVER (PARTITION BY {', '.join(article)} ORDER BY sale_date)"
+    measures = named(
+        refunds="sum(refunded)",
+        uncovered="max(shortfall)",
+        uncovered_amount=money("max(shortfall) * price"),
+        first_uncovered="min(if(shortfall > 0, sale_date, NULL))",
+    )
+    return days.select("*", *named(shortfall=shortfall)).groupBy(*article).agg(*measures).where("uncovered > 0")
+
+
+def booking_delay(sales: DataFrame) -> DataFrame:
+    """Each month's clean sales by the calendar months until they were uploaded, and the share known by then."""
+    month_start = "trunc(sale_date, 'month')"
+    months_later = "(year(arrived_at) - year(sale_date)) * 12 + month(arrived_at) - month(sale_date)"
+    uploads = sales.groupBy(*named(month_start=month_start, months_later=months_later)).agg(
+        *named(sale_count="count(*)", total=money("sum(amount)"))
+    )
+    known = "sum(sale_count) OVER (PARTITION BY month_start ORDER BY months_later)"
+    return uploads.select("*", *named(known_pct=percent(known, "sum(sale_count) OVER (PARTITION BY month_start)")))

@@ -59,6 +59,16 @@ def sales_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.price_outliers(load_clean_sales(spark, data_dir))
 
 
+def sales_uncovered_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds without an earlier sale at that price, which point to lost exports, typing errors or fraud."""
+    return quality.uncovered_refunds(load_clean_sales(spark, data_dir))
+
+
+def sales_booking_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each month's sales become known, to judge when its total can be trusted."""
+    return quality.booking_delay(load_clean_sales(spark, data_dir))
+
+
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals by city, year and month with their subtotals."""
     return trends.rollup(load_clean_sales(spark, data_dir))

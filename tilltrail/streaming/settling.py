@@ -8,6 +8,7 @@ replaces them. Both together are the result so far, so the end of the input need
 The state lies in tables, not in Spark's keyed state, which would send all hits of a busy client through one task.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -16,12 +17,13 @@ from pyspark.sql import DataFrame
 from tilltrail.functions.times import epoch_seconds
 from tilltrail.operators.logs.audits import IS_LATE, LATE_AFTER_SECONDS
 from tilltrail.operators.logs.parsing import parse_hits
-from tilltrail.sources.store import Change, Store
+from tilltrail.sources.store import Change, Store, Table
 from tilltrail.streaming.sinks import Sink, store_sink
 
+# The hits of batches that broke the order of arrival, if they lie before the horizon. They count in no result.
+STRAGGLERS = Table("stragglers", "line_id bigint, arrived_at timestamp_ntz, line string")
 
-class ArrivalOrderError(RuntimeError):
-    """A batch holds lines that arrived before those of an earlier batch, so settled results could be wrong."""
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -51,9 +53,12 @@ def settling_sink(
         if first is None:
             return
         before = change.notes.get(note, first - LATE_AFTER_SECONDS - disorder_seconds)
+        after = change.notes[note] = max(before, last - LATE_AFTER_SECONDS - disorder_seconds)
+        hits = parse_hits(batch).where(f"NOT {IS_LATE}")
         if first - LATE_AFTER_SECONDS < before:
-            raise ArrivalOrderError(f"The batch starts {before - first + LATE_AFTER_SECONDS} seconds too early")
-        change.notes[note] = max(before, last - LATE_AFTER_SECONDS - disorder_seconds)
-        advance(change, parse_hits(batch).where(f"NOT {IS_LATE}"), Horizon(before, change.notes[note]))
+            logger.warning("A batch of %s came out of order; its hits from before the horizon are set aside", name)
+            change.append(STRAGGLERS, hits.where(f"{epoch_seconds('ts')} < {before}"))
+            hits = hits.where(f"{epoch_seconds('ts')} >= {before}")
+        advance(change, hits, Horizon(before, after))
 
     return store_sink(lines.select("line_id", "arrived_at", "line"), store, name, apply)
