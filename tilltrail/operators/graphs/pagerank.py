@@ -1,27 +1,27 @@
 """Weighted PageRank, iterated to a tolerance.
 
 With even teleporting, PageRank is the solution of ``x = 1 + damping * (what the vertex receives)``, scaled to a
-sum of 1. That form needs no global sum between steps, so a whole sweep of steps is one Spark plan. The next sweep
-starts from the mix of this one's iterates with the least residual (reduced rank extrapolation), which saves
-nearly half of the steps.
+sum of 1. That form needs no global sum between steps, so a whole sweep of steps is one Spark plan. The answer is
+not the last sweep's result but the mix of the last few with the least residual (reduced rank extrapolation), which
+reaches the tolerance in about half the steps.
 """
 
 import math
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tilltrail.functions.columns import named
 from tilltrail.operators.graphs.edges import Adjacency
 from tilltrail.plans.joins import join_lookup
 from tilltrail.plans.lineage import Save, checkpoint, scratch_tables
 
-_SWEEP_STEPS = 12
-# Each vertex carries its values of the whole sweep: x0 is the newest, x1 the one before, and so on.
-_ITERATES = [f"x{age}" for age in range(_SWEEP_STEPS + 1)]
-_STEP = {"x0": "1 + sum(weight * x0)"} | {
-    older: f"max(if(weight = 0, {newer}, NULL))" for newer, older in zip(_ITERATES, _ITERATES[1:])
-}
+_SWEEP_STEPS = 8
+_NEXT_VALUE = "1 + sum(weight * x0)"
+# The results of the last sweeps, newest first.
+_RESULTS = [f"x{age}" for age in range(7)]
 _RIDGE = 1e-14
 
 
@@ -35,52 +35,49 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
     shares = join_lookup(edges, outflow, ["source"]).selectExpr(
         "source", "target", f"{damping}D * weight / out_weight AS weight"
     )
+    # A sweep shrinks the error by this factor at least, and scaling to a sum of 1 at most doubles it.
+    contraction = damping**_SWEEP_STEPS
     with scratch_tables(edges.sparkSession) as save:
         graph = Adjacency(shares, save)
-        values = _solve(graph, save, max_residual=tolerance * (1 - damping) / 2)
-        final = checkpoint(graph.step(values, in_degree="count_if(weight > 0)", x0=_STEP["x0"]))
-    total = final.selectExpr("sum(x0)").scalar()
-    return final.select("vertex", "in_degree", (final.x0 / total).alias("score"))
+        values = _solve(graph, save, max_change=tolerance * (1 - contraction) / contraction / 2)
+        final = checkpoint(graph.step(values, in_degree="count_if(weight > 0)", x0=_NEXT_VALUE))
+    return final.select("vertex", "in_degree", (F.col("x0") / final.selectExpr("sum(x0)").scalar()).alias("score"))
 
 
-def _solve(graph: Adjacency, save: Save, max_residual: float) -> DataFrame:
-    """Each vertex's ``x0``, once the residuals add up to at most ``max_residual`` of the values."""
-    values = graph.vertices.selectExpr("vertex", "1D AS x0")
-    mixed, residual = _SWEEP_STEPS, math.inf
+def _solve(graph: Adjacency, save: Save, max_change: float) -> DataFrame:
+    """Each vertex's ``x0``, once a sweep changes the values by at most ``max_change`` of their sum in all."""
+    results = graph.vertices.selectExpr("vertex", "1D AS x0", *(f"double(NULL) AS {name}" for name in _RESULTS[1:]))
     while True:
-        state = values.selectExpr("vertex", *(f"x0 AS {name}" for name in _ITERATES))
+        state = results.select("vertex", "x0")
         for _ in range(_SWEEP_STEPS):
-            state = graph.step(state, **_STEP)
-        state = save(state)
+            state = graph.step(state, x0=_NEXT_VALUE)
+        aged = results.selectExpr("vertex", *(f"{newer} AS {older}" for newer, older in pairwise(_RESULTS)))
+        results = save(state.join(aged, "vertex"))
 
-        count, total, products = _measure(state)
-        previous_residual = residual
-        weights, residual = _best_mix(products[:mixed, :mixed])
-        mix = " + ".join(f"{weight}D * {name}" for weight, name in zip(weights, _ITERATES))
-        values = state.selectExpr("vertex", f"{mix} AS x0")
-        if residual * math.sqrt(count) <= max_residual * total:
-            return values
-        if residual > previous_residual / 2:
-            # Extrapolation can stall. Going on from the newest iterate alone always converges.
-            mixed = 1
+        count, total, products = _measure(results)
+        weights, length = _shortest_mix(products)
+        if length * math.sqrt(count) <= max_change * total:
+            mix = " + ".join(f"{weight}D * {name}" for weight, name in zip(weights, _RESULTS))
+            return results.select("vertex", *named(x0=mix))
 
 
-def _measure(state: DataFrame) -> tuple[int, float, np.ndarray]:
-    """The number of vertices, the sum of their values, and the inner products of the sweep's changes."""
-    changes = [f"({newer} - {older})" for newer, older in zip(_ITERATES, _ITERATES[1:])]
+def _measure(results: DataFrame) -> tuple[int, float, np.ndarray]:
+    """The number of vertices, the sum of their values, and the inner products of the last sweeps' changes."""
+    changes = [f"({newer} - {older})" for newer, older in pairwise(_RESULTS)]
     products = ", ".join(f"sum(change * {other})" for other in changes)
     rows = sorted(
-        state.selectExpr("*", f"posexplode(array({', '.join(changes)})) AS (age, change)")
+        results.selectExpr("*", f"posexplode(array({', '.join(changes)})) AS (age, change)")
+        .where("change IS NOT NULL")
         .groupBy("age")
         .agg(*named(vertices="count(*)", total="sum(x0)", products=f"array({products})"))
         .collect()
     )
     if not rows:
         return 0, 0.0, np.zeros((1, 1))
-    return rows[0].vertices, rows[0].total, np.array([row.products for row in rows])
+    return rows[0].vertices, rows[0].total, np.array([row.products[: len(rows)] for row in rows])
 
 
-def _best_mix(products: np.ndarray) -> tuple[np.ndarray, float]:
+def _shortest_mix(products: np.ndarray) -> tuple[np.ndarray, float]:
     """The weights, adding up to 1, that make the mix of the changes shortest, and its Euclidean length."""
     lengths = np.sqrt(np.diag(products))
     if not lengths.all():
