@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import awkward_tables
-from tilltrail.plans.sizing import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from tests.support.frames import TIGHT_LIMITS
 from tilltrail.session import build_session, temporary_settings
 
 
@@ -53,8 +53,7 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def tight_limits(spark):
     """Makes small test data take the plans meant for hot keys and for lookups too large to broadcast."""
-    limits = {MAX_GROUP_ROWS: "4", MAX_BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with temporary_settings(spark, limits):
+    with temporary_settings(spark, TIGHT_LIMITS):
         yield
 
 

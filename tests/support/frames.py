@@ -9,10 +9,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tilltrail.cross_checks import load_sql
+from tilltrail.plans.sizing import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from tilltrail.sources.tables import SCHEMAS, table_path
 
+# Shortly before midnight, a new week, and the start of summer time in the tests' session zone.
 START = datetime(2024, 3, 9, 22, 0)
 
+TIGHT_LIMITS = {MAX_GROUP_ROWS: "4", MAX_BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

@@ -21,6 +21,12 @@ def test_city_report(spark, tmp_path):
     assert sorted(text) == ["Big -> 12345678.90", "Half -> 0.13", "Odd -> NaN", "Sunk -> -Infinity", "UNKNOWN -> 0.00"]
 
 
+def test_rounding_follows_the_decimal_sum(spark, tmp_path):
+    lines = ["x Half pen 0.7", "x Half pen 0.1", "x Half pen 0.005"]
+    lines += ["x Nil pen 0.3", "x Nil pen -0.1", "x Nil pen -0.2"]
+    assert sorted(run(spark, tmp_path, write_city_report, lines)[1]) == ["Half -> 0.81", "Nil -> 0.00"]
+
+
 def test_city_year_report(spark, tmp_path):
     lines = ["2021 𝒩ice pen 1", "2021 Ｎice pen NaN", "2022 A_1 pen 2", "2021 A_10 pen 3"]
     lines += ["2021 A_1 pen 4", "x A_1 pen 5"]

@@ -1,31 +1,60 @@
-"""Every query that SQL can state gives the same rows as its DuckDB statement."""
+"""Every query that SQL can state gives the same rows as its DuckDB statement, and every query takes empty input."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support.frames import assert_agrees, sql_result, write_tables
+from tests.support.frames import TIGHT_LIMITS, assert_agrees, sql_result, write_tables
 from tilltrail.catalog import QUERIES
 from tilltrail.cross_checks import has_sql
+from tilltrail.session import temporary_settings
 
-each_query_with_sql = pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
+WITH_SQL = [name for name in QUERIES if has_sql(name)]
 
 
-@each_query_with_sql
-def test_on_realistic_tables(spark, sample_dir, name):
-    assert_agrees(QUERIES[name](spark, sample_dir), sql_result(name, sample_dir))
+def on_realistic_tables(spark, data_dirs, name):
+    assert_agrees(QUERIES[name](spark, data_dirs["realistic"]), sql_result(name, data_dirs["realistic"]))
 
 
-@each_query_with_sql
-def test_on_awkward_tables_with_the_plans_for_large_data(spark, awkward_dir, tight_limits, name):
-    expected = sql_result(name, awkward_dir)
+def on_awkward_tables(spark, data_dirs, name):
+    expected = sql_result(name, data_dirs["awkward"])
     assert expected.num_rows > 0
-    assert_agrees(QUERIES[name](spark, awkward_dir), expected)
+    assert_agrees(QUERIES[name](spark, data_dirs["awkward"]), expected)
+
+
+def with_the_plans_for_large_data(spark, data_dirs, name):
+    with temporary_settings(spark, TIGHT_LIMITS):
+        on_awkward_tables(spark, data_dirs, name)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, tmp_path, name):
-    empty_dir = write_tables(tmp_path)
-    result = QUERIES[name](spark, empty_dir)
+def on_empty_tables(spark, data_dirs, name):
+    result = QUERIES[name](spark, data_dirs["empty"])
     if has_sql(name):
-        assert_agrees(result, sql_result(name, empty_dir))
+        assert_agrees(result, sql_result(name, data_dirs["empty"]))
     else:
         assert result.collect() == ([("/", 0, None)] if name == "log_click_depth" else [])
+
+
+CASES = [
+    (check, name)
+    for check in (on_realistic_tables, on_awkward_tables, with_the_plans_for_large_data, on_empty_tables)
+    for name in (QUERIES if check is on_empty_tables else WITH_SQL)
+]
+
+
+@pytest.fixture(scope="module")
+def running_checks(request, spark, sample_dir, awkward_dir, tmp_path_factory):
+    """Starts the selected cases side by side, each in its own session: on small tables one leaves most cores idle."""
+    data_dirs = {"realistic": sample_dir, "awkward": awkward_dir, "empty": write_tables(tmp_path_factory.mktemp("e"))}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (case["check"], case["name"]): pool.submit(case["check"], spark.newSession(), data_dirs, case["name"])
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("check", "name"), CASES)
+def test_query(running_checks, check, name):
+    running_checks[check, name].result()

@@ -49,9 +49,8 @@ def write_city_report(
     spark: SparkSession, input_path: str = DEFAULT_SALES_INPUT, output_dir: str = DEFAULT_OUTPUT
 ) -> Report:
     """Report the total sales of each city, in no particular order."""
-    totals = totals_by_city(parse_sales(read_lines(spark, input_path)))
-    # Sums of doubles depend on row order, so they are computed once for both the text and the returned rows.
-    rows = checkpoint(totals).select("*", *named(report_line=f"concat(city, ' -> ', {two_decimals('total_sales')})"))
+    totals = _final_totals(totals_by_city(parse_sales(read_lines(spark, input_path))))
+    rows = totals.select("*", *named(report_line=f"concat(city, ' -> ', {two_decimals('total_sales')})"))
     return Report(_publish(rows, output_dir, "sales-by-city"), rows)
 
 
@@ -62,7 +61,7 @@ def write_city_year_report(
     currency: str = CURRENCY,
 ) -> Report:
     """Report the total sales of each city and year, in that order. Lines without a year are left out."""
-    totals = totals_by_city_year(parse_sales(read_lines(spark, input_path))).drop("sale_count")
+    totals = _final_totals(totals_by_city_year(parse_sales(read_lines(spark, input_path))).drop("sale_count"))
     city, total = F.expr(pad_right("city", _CITY_WIDTH)), F.expr(pad_left(two_decimals("total_sales"), _TOTAL_WIDTH))
     rows = (
         ordered_groups(totals, [], ["city", "year"])
@@ -87,6 +86,11 @@ def write_log_report(
     return Report(_publish(in_order, output_dir, "log-analysis"), rows)
 
 
+def _final_totals(totals: DataFrame) -> DataFrame:
+    """Fix the totals without the noise in their last bits, lest row order decide a half cent or the sign of 0."""
+    return checkpoint(totals.withColumn("total_sales", F.round("total_sales", 9)))
+
+
 def _publish(rows: DataFrame, output_dir: str, label: str) -> str:
     path = NewFolder(rows.sparkSession, output_dir, label).path
     write_lines(rows, path, "report_line")

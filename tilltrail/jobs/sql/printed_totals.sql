@@ -4,4 +4,4 @@ SELECT *, CASE
     WHEN isinf(total_sales) THEN if(total_sales < 0, '-Infinity', 'Infinity')
     ELSE if(total_sales < 0, '-', '') || abs(total_sales)::VARCHAR::DECIMAL(38, 2)
 END AS printed
-FROM totals
+FROM (SELECT * REPLACE (round(total_sales, 9) AS total_sales) FROM totals)
