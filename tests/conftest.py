@@ -40,7 +40,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    """Realistic tables with enough rows to judge estimates and learned models."""
+    """Realistic tables with enough rows to assess estimates and learned models."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

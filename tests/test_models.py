@@ -57,6 +57,14 @@ def test_the_forecast_continues_trend_and_season_without_seeing_the_test_months(
     assert [row[4] for row in rows] == pytest.approx([amount(number) for number in range(30, 36)], rel=1e-4)
 
 
+def test_the_forecast_shrugs_off_a_wild_price_and_knows_a_closed_shop(spark):
+    months = [date(2020 + number // 12, number % 12 + 1, 1) for number in range(48)]
+    lines = [f"{month} Lyon pen 100" for month in months] + [f"{month} Pau pen 1" for month in months[:30]]
+    sales = clean_sales(lines_frame(spark, [*lines, f"{months[20]} Lyon pen 999999999999"]))
+    forecasts = [row[4] for row in tuples(monthly_forecast(sales))]
+    assert forecasts[:6] == pytest.approx([100] * 6, rel=0.3) and forecasts[6:] == [0] * 6
+
+
 def test_verdicts_and_splits(spark):
     reviews = [
         *[("changed", True, at(0)), ("changed", False, at(1)), ("changed", None, at(8 * DAY))],

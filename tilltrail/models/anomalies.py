@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tilltrail.functions.columns import named
 from tilltrail.functions.times import day_of
-from tilltrail.models.behaviour import SHARES, behaviour
+from tilltrail.models.behaviour import FEATURES, RATIOS, behaviour
 from tilltrail.plans.lineage import checkpoint
 from tilltrail.plans.ranking import top_rows
 
@@ -21,42 +21,53 @@ _MIN_VARIANCE = 1e-3
 
 
 def client_anomalies(hits: DataFrame, k: int = 10) -> DataFrame:
-    """Each day's ``k`` most unusual clients, with the feature in which each stands out most and its value."""
-    days = checkpoint(behaviour(hits, [*named(log_date=day_of("ts")), "ip"]))
-    ratios = ("variety", *SHARES)
-    usual = days.selectExpr(*(f"coalesce(avg({name}), 0)" for name in ratios)).first()
-    features = {"log_requests": "log_requests"} | {
-        name: f"({name} * requests + {mean * _PRIOR_HITS}D) / (requests + {_PRIOR_HITS})"
-        for name, mean in zip(ratios, usual)
-    }
-    points = days.select("*", *named(point=f"array({', '.join(features.values())})"))
-    means, covariance = _moments(points, len(features))
-
+    """Each day's ``k`` most unusual clients, with the ``feature`` in which each stands out most and its ``value``."""
+    points = _with_points(checkpoint(behaviour(hits, [*named(log_date=day_of("ts")), "ip"])))
+    means, covariance = _moments(points)
     offsets = [f"(point[{place}] - {mean}D)" for place, mean in enumerate(means)]
-    whitening = np.linalg.inv(np.linalg.cholesky(covariance))
-    axes = [
-        " + ".join(f"{weight}D * {offset}" for weight, offset in zip(row[: place + 1], offsets))
-        for place, row in enumerate(whitening)
-    ]
-    deviations = ", ".join(
-        f"struct(abs({offset}) / {spread}D AS deviation, '{name}' AS feature, {name} AS value)"
-        for name, offset, spread in zip(features, offsets, np.sqrt(np.diag(covariance)))
-    )
-    scored = points.select("*", *named(anomaly_score=f"sqrt({' + '.join(f'pow({axis}, 2)' for axis in axes)})"))
+
+    scored = points.select("*", *named(anomaly_score=_mahalanobis_distance(offsets, covariance)))
     return (
         top_rows(scored, [F.desc("anomaly_score"), "ip"], k, per=["log_date"])
-        .select("*", *named(main=f"array_max(array({deviations}))"))
-        .selectExpr(
-            "log_date", "position", "ip", "requests", "anomaly_score", "main.feature AS feature", "main.value AS value"
-        )
+        .select("*", *named(main=_most_deviant_feature(offsets, covariance)))
+        .select("log_date", "position", "ip", "requests", "anomaly_score", "main.feature", "main.value")
     )
 
 
-def _moments(points: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _with_points(days: DataFrame) -> DataFrame:
+    """Add ``point``: the ``FEATURES`` as an array, with the ratios of clients that have few hits toned down."""
+    usual = days.agg(*named(**{name: f"coalesce(avg({name}), 0)" for name in RATIOS})).first()
+    toned_down = {
+        name: f"({name} * requests + {usual[name] * _PRIOR_HITS}D) / (requests + {_PRIOR_HITS})" for name in RATIOS
+    }
+    return days.select("*", *named(point=f"array({', '.join(toned_down.get(name, name) for name in FEATURES)})"))
+
+
+def _moments(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The mean and the regularised covariance of the ``point`` arrays."""
+    size = len(FEATURES)
     products = {f"with_{place}": f"covar_pop(value, point[{place}])" for place in range(size)}
     rows = points.selectExpr("point", "posexplode(point) AS (place, value)").groupBy("place")
     moments = np.zeros((size, size + 1))
     for place, *values in rows.agg(*named(mean="avg(value)", **products)).collect():
         moments[place] = values
     return moments[:, 0], moments[:, 1:] + _MIN_VARIANCE * np.eye(size)
+
+
+def _mahalanobis_distance(offsets: list[str], covariance: np.ndarray) -> str:
+    """The length of the offsets from the mean, along axes that are uncorrelated and of variance 1."""
+    whitening = np.linalg.inv(np.linalg.cholesky(covariance))
+    axes = [
+        " + ".join(f"{weight}D * {offset}" for weight, offset in zip(row[: place + 1], offsets))
+        for place, row in enumerate(whitening)
+    ]
+    return f"sqrt({' + '.join(f'pow({axis}, 2)' for axis in axes)})"
+
+
+def _most_deviant_feature(offsets: list[str], covariance: np.ndarray) -> str:
+    """The name and raw value of the feature that lies most standard deviations from its mean."""
+    deviations = (
+        f"struct(abs({offset}) / {spread}D AS deviation, '{name}' AS feature, {name} AS value)"
+        for name, offset, spread in zip(FEATURES, offsets, np.sqrt(np.diag(covariance)))
+    )
+    return f"greatest({', '.join(deviations)})"

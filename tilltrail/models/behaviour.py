@@ -21,8 +21,8 @@ _TRAITS = {
     "tool_agent_share": "agent RLIKE '(?i)bot|crawl|spider|http'",
 }
 
-SHARES = tuple(_TRAITS)
-FEATURES = ("log_requests", "variety", *SHARES)
+RATIOS = ("variety", *_TRAITS)
+FEATURES = ("log_requests", *RATIOS)
 
 
 def behaviour(hits: DataFrame, keys: Sequence[Column | str]) -> DataFrame:

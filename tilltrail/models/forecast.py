@@ -28,7 +28,8 @@ logger = logging.getLogger(__name__)
 def monthly_forecast(sales: DataFrame) -> DataFrame:
     """Forecast the last ``TEST_MONTHS`` months of the clean sales from the earlier ones, for established cities.
 
-    Each row also has the ``actual`` total and that of ``last_year``, the forecast to beat.
+    Each row also has the ``actual`` total and that of ``last_year``, the forecast to beat. A city that sold
+    nothing for a year is expected to stay at 0.
     """
     month = f"year(sale_date) * {_YEAR} + month(sale_date) - 1"
     totals = checkpoint(sales.groupBy("city", *named(month=month)).agg(*named(total="sum(amount)")))
@@ -44,7 +45,7 @@ def monthly_forecast(sales: DataFrame) -> DataFrame:
         month_start=f"add_months(make_date({first_test // _YEAR}, {first_test % _YEAR + 1}, 1), month)",
         actual="actuals[month]",
         last_year="year_before[month]",
-        forecast="greatest(share + slope * month, 0) * curve",
+        forecast="if(is_active, greatest(share + slope * month, 0) * curve, 0)",
     )
     forecasts = checkpoint(
         cities.selectExpr("*", f"posexplode({_array(future)}) AS (month, curve)").select("city", *per_month)
@@ -106,6 +107,7 @@ def _fit_cities(history: DataFrame, curve: np.ndarray) -> DataFrame:
         mean=f"sum({ratio}) / {count}",
         raw_slope=f"sum({ratio} * (month - {middle})) / {spread}",
         squares=f"sum(pow({ratio}, 2))",
+        is_active=f"bool_or(month BETWEEN -{_YEAR} AND -1)",
         actuals=totals_from(0),
         year_before=totals_from(-_YEAR),
     )
@@ -115,7 +117,7 @@ def _fit_cities(history: DataFrame, curve: np.ndarray) -> DataFrame:
         history.groupBy("city")
         .agg(*per_city)
         .select("*", *named(slope=f"raw_slope * coalesce(try_divide({explained}, {explained} + {noise}), 0)"))
-        .select("city", "actuals", "year_before", "slope", *named(share=f"mean - slope * {middle}"))
+        .select("city", "is_active", "actuals", "year_before", "slope", *named(share=f"mean - slope * {middle}"))
     )
 
 

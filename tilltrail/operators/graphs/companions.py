@@ -74,26 +74,29 @@ class _LargeBaskets:
 
     def search(self, bars: DataFrame, count: int, default_bar: int) -> DataFrame:
         """Pairs that include each item's ``count`` best, itself among them, of those that reach its ``bar`` here."""
-        seekers = checkpoint(
-            self._items.join(bars, "item", "left").fillna({"bar": default_bar}).where("reach >= bar")
-        )
-        firsts = checkpoint(top_rows(self._items, ["item"], count, per=["twins"]))
-        delegates = checkpoint(firsts.where("position = 1").select("item", "twins"))
-        delegated = join_lookup(self._contents, delegates, ["item"], "left_semi")
-
-        asking = join_lookup(delegated, seekers.groupBy("twins").agg(*named(bar="min(bar)")), ["twins"])
-        by_size = ordered_groups(asking, ["item"], ["number"]).measure(place=rank()).rows()
-        probes = by_size.where("place >= bar").select("number", "item", "bar")
-        offered = delegated.selectExpr("number", "item AS companion", "reach")
-        spread = offered.repartition(shuffle_partitions(offered.sparkSession), "companion")
-        met = join_lookup(spread, probes, ["number"]).where("reach >= bar")
-        counted = self.add_shared(met.selectExpr("item", "companion", "0L AS shared").distinct())
-
+        seekers = checkpoint(self._items.join(bars, "item", "left").fillna({"bar": default_bar}).where("reach >= bar"))
+        # Twins tie everywhere, so only the first few can be among the best, and the very first can stand for all.
+        first_twins = checkpoint(top_rows(self._items, ["item"], count, per=["twins"]))
+        delegates = checkpoint(first_twins.where("position = 1").select("item", "twins"))
+        lowest_bars = seekers.groupBy("twins").agg(*named(bar="min(bar)"))
+        counted = self.add_shared(self._candidates(delegates, lowest_bars))
+
+        # Put the twins back in place of their delegates, first the companions and then the seekers.
         answers = join_lookup(counted, delegates.toDF("companion", "twins"), ["companion"]).drop("companion")
-        answers = join_lookup(answers, firsts.selectExpr("twins", "item AS companion"), ["twins"]).drop("twins")
+        answers = join_lookup(answers, first_twins.selectExpr("twins", "item AS companion"), ["twins"]).drop("twins")
         best = top_rows(answers, [F.desc("shared"), "companion"], count, per=["item"]).join(delegates, "item")
         return join_lookup(seekers, best.drop("item"), ["twins"]).select("item", "companion", "shared")
 
+    def _candidates(self, delegates: DataFrame, bars: DataFrame) -> DataFrame:
+        """Each delegate that has a bar, with the delegates in its baskets other than the ``bar - 1`` largest."""
+        contents = join_lookup(self._contents, delegates, ["item"], "left_semi")
+        by_size = ordered_groups(join_lookup(contents, bars, ["twins"]), ["item"], ["number"]).measure(place=rank())
+        probes = by_size.rows().where("place >= bar").select("number", "item", "bar")
+        # The join multiplies rows, so they are spread over all tasks beforehand.
+        spread = contents.repartition(shuffle_partitions(contents.sparkSession), "item")
+        met = join_lookup(spread.selectExpr("number", "item AS companion", "reach"), probes, ["number"])
+        return met.where("reach >= bar").select("item", "companion").distinct().withColumn("shared", F.lit(0))
+
 
 def _pair_counts(small_contents: DataFrame) -> DataFrame:
     return (

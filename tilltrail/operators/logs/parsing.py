@@ -47,8 +47,10 @@ _REAL_TIME = rf"{_REAL_DAY}:(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d [+-](?:(?:0\d|1[0-
 _INT_STATUS = digits_up_to(2**31 - 1)
 _LONG_SIZE = rf"(?:\+?{digits_up_to(2**63 - 1)}|-{digits_up_to(2**63)}|-)(?!\S)"
 
-_QUOTED = r'"((?:[^"\\]++|\\.)*+)"'
-_SIZE_REFERRER_AGENT = rf"(?s)^\S++ {_QUOTED} {_QUOTED}"
+# Within quotes, a backslash protects the next character.
+_QUOTED = r'"([^"\\]*(?s:\\.[^"\\]*)*+)"'
+REFERRER_AND_AGENT = f" {_QUOTED} {_QUOTED}"
+_SIZE_REFERRER_AGENT = rf"^\S++{REFERRER_AND_AGENT}"
 
 
 def _matches(time: str, status: str = _INT_STATUS, size: str = _LONG_SIZE) -> str:

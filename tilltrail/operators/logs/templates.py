@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tilltrail.functions.columns import named
 from tilltrail.functions.numbers import percent
-from tilltrail.operators.logs.parsing import IS_REQUEST, REQUEST_OUTCOME
+from tilltrail.operators.logs.parsing import IS_REQUEST, REFERRER_AND_AGENT, REQUEST_OUTCOME
 from tilltrail.plans.lineage import checkpoint
 
 # What varies from line to line without telling formats apart, in the order in which it is masked. Punctuation
 # and white space stay, as they are what usually breaks a line.
 _MASKS = (
-    (r'(?s) "(?:[^"\\]++|\\.)*+" "(?:[^"\\]++|\\.)*+"', ' "<referrer>" "<agent>"'),
+    (REFERRER_AND_AGENT, ' "<referrer>" "<agent>"'),
     (r'(?s)^((?:[^"]*+"[^"]*+")*+[^"]*+")[^"]++\z', "$1<unclosed>"),
     (r"^(\s*+)\S++(?=\s++\S++\s++(?:\S++\s++){1,2}\[)|\b\d++(?:\.\d++){3}\b", "$1<client>"),
     (r"(?<=\s-\s)\S++(?=\s++\[)", "<user>"),

@@ -65,7 +65,7 @@ def sales_uncovered_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_booking_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast each month's sales become known, to judge when its total can be trusted."""
+    """How fast each month's sales become known, to tell when its total can be trusted."""
     return quality.booking_delay(load_clean_sales(spark, data_dir))
 
 
