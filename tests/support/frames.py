@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime, timedelta
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -77,7 +78,9 @@ def sql_result(name, data_dir):
         return database.sql(load_sql(name)).to_arrow_table()
 
 
+@cache
 def sql_rows(name, data_dir):
+    """The same as dictionaries, which are shared between tests and must not be changed."""
     return sql_result(name, data_dir).to_pylist()
 
 

@@ -8,6 +8,7 @@ from tests.support.frames import log_line, log_rows, tuples, write_table
 from tilltrail.catalog import QUERIES
 from tilltrail.cli import main
 from tilltrail.jobs.retention import tier_summary
+from tilltrail.models.robots import RobotModel
 from tilltrail.sources.store import Store
 from tilltrail.streaming.visits import stored_visits
 
@@ -24,6 +25,11 @@ def test_list_describes_every_query(capsys):
     assert list(listed) == list(QUERIES) and "None" not in listed.values()
 
 
+def test_the_documentation_lists_every_query():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in text] == []
+
+
 def test_query_writes_its_result(spark, awkward_dir, tmp_path):
     main(["query", "log_top_ips", awkward_dir, "--output", str(tmp_path / "top")])
     assert tuples(spark.read.parquet(str(tmp_path / "top"))) == tuples(QUERIES["log_top_ips"](spark, awkward_dir))
@@ -47,6 +53,14 @@ def test_load_twice_then_expire(spark, inbox, tmp_path, capsys):
     assert capsys.readouterr().out.strip().endswith("table=hits/part=2024-03-09")
 
 
-def test_stream_catches_up_and_stops(spark, inbox, tmp_path):
-    main(["stream", "visits", inbox, str(tmp_path / "store")])
-    assert stored_visits(Store(spark, str(tmp_path / "store"))).first().requests == 2
+def test_stream_works_off_a_backlog_and_stops(spark, inbox, tmp_path):
+    write_table(Path(inbox) / "second.parquet", "access_log", log_rows([log_line(2)], first_id=3))
+    main(["stream", "visits", inbox, str(tmp_path / "store"), "--files-per-batch", "1"])
+    assert stored_visits(Store(spark, str(tmp_path / "store"))).first().requests == 3
+    assert len(list((tmp_path / "store" / "commits").glob("*.json"))) == 2
+
+
+def test_score_uses_a_saved_model(spark, awkward_dir, tmp_path):
+    RobotModel(intercept=0.0, weights={}).save(spark, str(tmp_path / "model"))
+    main(["score", "robots", str(tmp_path / "model"), awkward_dir, str(tmp_path / "scores")])
+    assert {row.robot_score for row in spark.read.parquet(str(tmp_path / "scores")).collect()} == {0.5}

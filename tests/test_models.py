@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from tests.support.frames import at, frame, lines_frame, log_line, sql_rows, tuples
 from tilltrail.models import queries
 from tilltrail.models.anomalies import client_anomalies
-from tilltrail.models.behaviour import behaviour
-from tilltrail.models.errors import ErrorModel, request_features, score_recent_hits
+from tilltrail.models.errors import score_hits, score_recent_hits
 from tilltrail.models.forecast import forecast_errors, monthly_forecast
-from tilltrail.models.robots import RobotModel, classify_robots, latest_verdicts
+from tilltrail.models.robots import classify_robots, latest_verdicts, score_clients
 from tilltrail.models.segments import client_segments
 from tilltrail.models.storage import load_json
 from tilltrail.operators.logs.parsing import parse_hits, parse_requests
@@ -88,7 +87,7 @@ def test_robots_outscore_people_and_the_saved_model_repeats_the_scores(spark, la
     assert auc > 0.85
     assert load_json(spark, str(tmp_path), "quality")["auc"] == pytest.approx(auc, abs=0.01)
 
-    rescored = RobotModel.load(spark, str(tmp_path)).score(behaviour(hits, ["ip"]))
+    rescored = score_clients(hits, str(tmp_path))
     assert column(rescored, "ip", "robot_score") == column(scored, "ip", "robot_score")
 
 
@@ -132,8 +131,8 @@ def test_error_chances_ignore_the_responses_they_predict(spark, tmp_path):
         recent = [log_line(7 * DAY, resource=path, status=status, size=status) for path in ("/gone", "/fine", "/new")]
         hits = parse_hits(lines_frame(spark, recent + training))
         found = column(score_recent_hits(hits, str(tmp_path / str(status))), "line_id", "error_chance")
-        saved = ErrorModel.load(spark, str(tmp_path / str(status)))
-        assert column(saved.score(request_features(hits.where("line_id < 3"))), "line_id", "error_chance") == found
+        rescored = score_hits(hits.where("line_id < 3"), str(tmp_path / str(status)))
+        assert column(rescored, "line_id", "error_chance") == found
         return found
 
     found = chances(200)

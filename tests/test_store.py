@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support.frames import frame, lines_frame, log_rows, tuples, write_table
+from tilltrail.plans.lineage import checkpoint, size_of
 from tilltrail.sources.deliveries import Batch, batches_by_arrival, files_by_arrival, new_files
 from tilltrail.sources.folders import new_work_path, shared_folder
 from tilltrail.sources.store import Store, Table
@@ -58,6 +59,15 @@ def test_a_merge_leaves_other_partitions_alone(spark, tmp_path):
     assert store.read(EVENTS, [str(MONDAY)]).inputFiles() == monday_files
 
 
+def test_compaction_unites_the_files_of_a_partition(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    append(store, [(MONDAY, "a"), (TUESDAY, "b")])
+    append(store, [(MONDAY, "a")])
+    store.compact(EVENTS)
+    assert len(store.read(EVENTS).inputFiles()) == 2
+    assert tuples(store.read(EVENTS)) == [(MONDAY, "a"), (MONDAY, "a"), (TUESDAY, "b")]
+
+
 def test_only_the_run_that_wrote_a_folder_deletes_it(spark, tmp_path):
     append(Store(spark, str(tmp_path)), [(MONDAY, "earlier run")])
     store = Store(spark, str(tmp_path))
@@ -109,6 +119,14 @@ def test_working_files_go_to_the_folder_that_the_session_names(spark):
     assert Path(new_work_path(spark, "x")).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_checkpoint_is_measured_and_lies_in_the_shared_folder(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/rdd-*"))
+    saved = checkpoint(spark.range(1000))
+    assert len(set(shared.glob("*/rdd-*")) - before) == 1
+    assert size_of(saved).rows == 1000 and checkpoint(saved) is saved
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -8,6 +8,8 @@ from datetime import date, datetime, timezone
 from tilltrail.catalog import QUERIES
 from tilltrail.jobs import ingest, profiles, reports, resends, retention, summaries
 from tilltrail.jobs.runner import apply_new_files
+from tilltrail.models import errors, robots
+from tilltrail.operators.logs.queries import load_hits
 from tilltrail.session import build_session
 from tilltrail.sources.store import Store
 from tilltrail.sources.tables import stream_table
@@ -39,6 +41,7 @@ STREAM_JOBS = {
     "error-alerts": (alerts.alert_sinks, "access_log"),
     "error-retries": (retries.retry_sinks, "access_log"),
 }
+SCORERS = {"robots": robots.score_clients, "errors": errors.score_hits}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -78,6 +81,13 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("input", help="folder in which Parquet files of raw lines are delivered")
         subparser.add_argument("store", help="folder of this job's stored tables")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running at an interval such as '1 minute'")
+    stream.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
+
+    score = command("score", _score)
+    score.add_argument("name", choices=SCORERS)
+    score.add_argument("model_dir", help="folder that log_robot_classifier or log_error_model saved its model in")
+    score.add_argument("data_dir", help="folder that holds access_log.parquet")
+    score.add_argument("output", help="new folder for the scores as Parquet")
 
     expire = command("expire", _expire)
     expire.add_argument("store", help="store that 'load hits' fills")
@@ -120,7 +130,14 @@ def _stream(options: argparse.Namespace) -> None:
     """Feed a store from a watched folder, resuming where the last run stopped."""
     job, table = STREAM_JOBS[options.name]
     spark = build_session(options.name)
-    run_stream(job, stream_table(spark, options.input, table), Store(spark, options.store), options.every)
+    lines = stream_table(spark, options.input, table, options.files_per_batch)
+    run_stream(job, lines, Store(spark, options.store), options.every)
+
+
+def _score(options: argparse.Namespace) -> None:
+    """Score a log with a saved model."""
+    hits = load_hits(build_session(options.name), options.data_dir)
+    SCORERS[options.name](hits, options.model_dir).write.parquet(options.output)
 
 
 def _expire(options: argparse.Namespace) -> None:

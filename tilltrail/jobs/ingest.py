@@ -72,7 +72,7 @@ def loaded_log_summary(store: Store) -> DataFrame:
 
 def _load(change: Change, lines: DataFrame, rows: DataFrame, conditions: Mapping[Table, str], skipped: int) -> None:
     # Lines arrive roughly in order of time, so each task writes to few partitions without any shuffle.
-    change.route(rows, conditions, rebalance=False)
+    change.route(rows, conditions)
     counts = {table.name: change.read_added(table).count() for table in conditions} | {"skipped": skipped}
     received = lines.count()
     if sum(counts.values()) != received:

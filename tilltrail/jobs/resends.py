@@ -52,9 +52,9 @@ def upsert_revisions(change: Change, lines: DataFrame) -> None:
     if not continued.isEmpty():
         sales = sales.join(join_lookup(change.read(_SALES), continued, _EXPORT, "left_semi"), _LINE, "left_anti")
 
-    change.route(sales, {_SALES: "true"}, rebalance=False)
+    change.append(_SALES, sales)
     change.drop(_NEWEST)
-    change.route(files, {_NEWEST: "true", _SUPERSEDED: "stored_revision < revision"}, rebalance=False)
+    change.route(files, {_NEWEST: "true", _SUPERSEDED: "stored_revision < revision"})
 
 
 def current_sales(store: Store) -> DataFrame:
@@ -70,7 +70,7 @@ def purge_superseded(store: Store) -> None:
     touched = _SALES.partitions_of(_by_supersession(store, dated_exports, "left_semi"))
     change = store.begin()
     change.drop(_SALES, touched)
-    change.route(_by_supersession(store, store.read(_SALES, touched), "left_anti"), {_SALES: "true"}, rebalance=False)
+    change.append(_SALES, _by_supersession(store, store.read(_SALES, touched), "left_anti"))
     change.drop(_SUPERSEDED)
     store.commit(change)
 

@@ -41,10 +41,10 @@ def merge_sales_totals(change: Change, lines: DataFrame) -> None:
 
 def merge_daily_summary(change: Change, lines: DataFrame) -> None:
     """Add a batch of log lines to ``DAILY_SUMMARY``, rewriting only the days that its hits belong to."""
-    clients = parse_hits(lines).groupBy(*named(log_date=day_of("ts")), "web_node", "ip")
-    change.append(
-        _DAILY_CLIENTS, clients.agg(*named(requests="count(*)", errors=ERROR_COUNT, bytes=wide_sum("response_size")))
-    )
+    per_client = named(requests="count(*)", errors=ERROR_COUNT, bytes=wide_sum("response_size"))
+    clients = parse_hits(lines).groupBy(*named(log_date=day_of("ts")), "web_node", "ip").agg(*per_client)
+    change.append(_DAILY_CLIENTS, clients, rebalance=True)
+
     touched = change.added_partitions(_DAILY_CLIENTS)
     measures = named(
         requests="sum(requests)",

@@ -68,14 +68,14 @@ class ErrorModel:
         return cls(load_json(spark, model_dir, "model")["base_rate"], counts)
 
     def score(self, features: DataFrame) -> DataFrame:
-        """Add ``base_rate`` and ``error_chance`` to rows of :func:`request_features`."""
+        """The ``line_id``, ``is_error``, ``base_rate`` and ``error_chance`` of rows of :func:`request_features`."""
         scored = features.select("*", *named(base_rate=f"{self.base_rate}D", error_chance=f"{self.base_rate}D"))
         refined = F.expr(f"coalesce((errors + {_PRIOR_HITS} * error_chance) / (hits + {_PRIOR_HITS}), error_chance)")
         for level in _LEVELS:
             seen = self.counts.where(f"level = '{level}'").selectExpr(f"key AS {level}", "hits", "errors")
             joined = join_lookup(scored, seen, [level], "left")
-            scored = joined.withColumn("error_chance", refined).drop("hits", "errors")
-        return scored
+            scored = joined.withColumn("error_chance", refined).drop(level, "hits", "errors")
+        return scored.select("line_id", "is_error", "base_rate", "error_chance")
 
 
 def score_recent_hits(hits: DataFrame, model_dir: str) -> DataFrame:
@@ -85,8 +85,7 @@ def score_recent_hits(hits: DataFrame, model_dir: str) -> DataFrame:
         (last_day,) = features.selectExpr("max(log_date)").first()
         is_test = F.col("log_date") > F.date_sub(F.lit(last_day), TEST_DAYS)
         model = ErrorModel.train(features.where(~is_test), model_dir)
-        scored = model.score(features.where(is_test))
-        scored = checkpoint(scored.select("line_id", "is_error", "base_rate", "error_chance"))
+        scored = checkpoint(model.score(features.where(is_test)))
 
     squared_errors = named(
         model_squared_error="avg(pow(error_chance - double(is_error), 2))",
@@ -96,3 +95,8 @@ def score_recent_hits(hits: DataFrame, model_dir: str) -> DataFrame:
     save_json(hits.sparkSession, model_dir, "quality", quality)
     logger.info("Saved the error model to %s; on the test days: %s", model_dir, quality)
     return scored
+
+
+def score_hits(hits: DataFrame, model_dir: str) -> DataFrame:
+    """Each hit's ``error_chance`` by a saved model."""
+    return ErrorModel.load(hits.sparkSession, model_dir).score(request_features(hits))

@@ -80,6 +80,11 @@ def classify_robots(hits: DataFrame, reviews: DataFrame, model_dir: str) -> Data
     return scored
 
 
+def score_clients(hits: DataFrame, model_dir: str) -> DataFrame:
+    """Each client's ``robot_score`` by a saved model."""
+    return RobotModel.load(hits.sparkSession, model_dir).score(behaviour(hits, ["ip"])).select("ip", "robot_score")
+
+
 def _quality(scored: DataFrame) -> dict[str, float | None]:
     """The chance that a robot outscores a person (the area under the ROC curve), if there are both."""
     robots, people = scored.selectExpr("count_if(verdict)", "count_if(NOT verdict)").first()

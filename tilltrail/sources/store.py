@@ -131,6 +131,15 @@ class Store(_Snapshot):
         still_used = [addition for addition in self._last_use if addition.folder in used]
         self._last_use |= dict.fromkeys(still_used + change._additions, commit.number)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite each partition that was appended to several times as one folder of evenly sized files."""
+        scattered = [name for name, folders in self._commit.folders.get(table.name, {}).items() if len(folders) > 1]
+        if scattered:
+            change = self.begin()
+            change.drop(table, scattered)
+            change.append(table, self.read(table, scattered), rebalance=True)
+            self.commit(change)
+
     def unused_folders(self) -> list[str]:
         """The data folders that no table refers to. They can be deleted while no job uses the store."""
         written = {
@@ -170,11 +179,11 @@ class Change(_Snapshot):
         """The partitions that this change wrote rows to."""
         return sorted({added.partition for added in self._additions if added.table == table.name})
 
-    def route(self, rows: DataFrame, conditions: Mapping[Table, str], rebalance: bool = True) -> None:
+    def route(self, rows: DataFrame, conditions: Mapping[Table, str], rebalance: bool = False) -> None:
         """Append each row to every table whose condition it meets, in one pass over ``rows``.
 
-        Rebalancing gives evenly sized files. Turn it off to save the shuffle when each task's rows already fall
-        into few partitions.
+        Each task writes a file to every partition it has rows for. To ``rebalance`` first costs a shuffle and gives
+        few, evenly sized files.
         """
         routed = _routed(rows, conditions)
         if rebalance:
@@ -186,9 +195,9 @@ class Change(_Snapshot):
             self._commit.folders.setdefault(added.table, {}).setdefault(added.partition, []).append(added.folder)
             self._additions.append(added)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, rebalance: bool = False) -> None:
         """Add rows to a table."""
-        self.route(rows, {table: "true"}, rebalance=table.partition_by is not None)
+        self.route(rows, {table: "true"}, rebalance)
 
     def drop(self, table: Table, partitions: Iterable[str] | None = None) -> None:
         """Take the named partitions, or all rows, out of a table."""
@@ -198,7 +207,7 @@ class Change(_Snapshot):
     def replace(self, table: Table, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
         """Put rows in place of the named partitions, or of the whole table."""
         self.drop(table, partitions)
-        self.append(table, rows)
+        self.append(table, rows, rebalance=table.partition_by is not None)
 
     def merge(self, table: Table, updates: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite only the partitions that ``updates`` touch, as ``combine`` of their rows and the updates."""

@@ -24,6 +24,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the Parquet files that appear in or below ``folder`` as a stream with the named table's schema."""
-    return spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True).parquet(folder)
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read the Parquet files that appear in or below ``folder`` as a stream with the named table's schema.
+
+    With ``files_per_batch``, a backlog is worked off in several batches, oldest files first.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)

@@ -53,7 +53,7 @@ def _advance(change: Change, hits: DataFrame, horizon: Horizon) -> None:
     }
     change.drop(OPEN_ALERTS)
     change.drop(_SILENCING_ALERTS)
-    change.route(alerts, conditions, rebalance=False)
+    change.route(alerts, conditions)
     change.replace(_RECENT_ERRORS, per_second.where(f"second + {BURST_SECONDS} > {horizon.after}"))
 
 

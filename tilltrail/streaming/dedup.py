@@ -30,7 +30,7 @@ def dedup_sinks(lines: DataFrame, store: Store) -> list[Sink]:
     def append_unseen(change: Change, batch: DataFrame) -> None:
         offered = checkpoint(batch.distinct())
         known = change.read(REQUESTS, REQUESTS.partitions_of(offered))
-        change.append(REQUESTS, offered.join(known, _IDENTITY, "left_anti"))
+        change.append(REQUESTS, offered.join(known, _IDENTITY, "left_anti"), rebalance=True)
 
     requests = parse_requests(lines).select("file_id", "line_no", *named(line_hash="xxhash64(line)"), *REQUEST_FIELDS)
     return [store_sink(requests, store, "dedup", append_unseen)]

@@ -60,5 +60,5 @@ def _advance(change: Change, hits: DataFrame, horizon: Horizon) -> None:
 
     is_open = f"second + {RETRY_SECONDS} >= {horizon.after}"
     change.drop(OPEN_ERRORS)
-    change.route(outcomes, {SETTLED_ERRORS: f"NOT {is_open}", OPEN_ERRORS: is_open}, rebalance=False)
+    change.route(outcomes, {SETTLED_ERRORS: f"NOT {is_open}", OPEN_ERRORS: is_open})
     change.replace(_RECENT_HITS, recent.where(is_open).groupBy(*_REQUEST, "second", "line_id").agg(*sums))

@@ -46,4 +46,4 @@ def _advance(change: Change, hits: DataFrame, horizon: Horizon) -> None:
     visits = with_visit_start(slots.unionByName(change.read(OPEN_VISITS))).groupBy("ip", "start_second").agg(*merged)
     is_finished = f"last_second + {VISIT_GAP_SECONDS} < {horizon.after}"
     change.drop(OPEN_VISITS)
-    change.route(visits, {FINISHED_VISITS: is_finished, OPEN_VISITS: f"NOT {is_finished}"}, rebalance=False)
+    change.route(visits, {FINISHED_VISITS: is_finished, OPEN_VISITS: f"NOT {is_finished}"})

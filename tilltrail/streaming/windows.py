@@ -25,12 +25,12 @@ _STATE_PARTITIONS = 2
 _KEY = ["window_start", "window_end", "clock"]
 
 
-def error_window_sinks(lines: DataFrame, store: Store) -> list[Sink]:
+def error_window_sinks(lines: DataFrame, store: Store, disorder_seconds: int = 0) -> list[Sink]:
     """Upsert the counts of each window as they change, and append late hits to :func:`late_hits_path` instead.
 
-    Batches must come in order of arrival. The watermark that frees a window's state follows ``clock``: the window's
-    start, but no later than the hit's arrival. A server whose clock runs ahead thus gets count rows of its own,
-    and cannot push the watermark past the hits of the others.
+    Batches must come in order of arrival, give or take ``disorder_seconds``. The watermark that frees a window's
+    state follows ``clock``: the window's start, but no later than the hit's arrival. A server whose clock runs ahead
+    thus gets count rows of its own, and cannot push the watermark past the hits of the others.
     """
     hits = parse_hits(lines)
     window = F.window("ts", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
@@ -39,7 +39,7 @@ def error_window_sinks(lines: DataFrame, store: Store) -> list[Sink]:
         hits.where(f"NOT {IS_LATE}")
         .select("status", "arrived_at", window)
         .select("status", *named(window_start="window.start", window_end="window.end", clock=clock))
-        .withWatermark("clock", f"{LATE_AFTER_SECONDS + WINDOW_SECONDS} seconds")
+        .withWatermark("clock", f"{LATE_AFTER_SECONDS + WINDOW_SECONDS + disorder_seconds} seconds")
         .groupBy(*_KEY)
         .agg(*named(requests="count(*)", errors=ERROR_COUNT))
     )
