@@ -16,7 +16,6 @@ from tilltrail.plans.sizing import broadcast_if_small, crowded_groups, shuffle_p
 
 CHUNK = "_chunk"
 
-_MAX_LANES_PER_CHUNK = 10
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _THROUGH = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -120,13 +119,17 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
     whole = rows.join(crowded, list(keys), "left_anti") if keys else rows.limit(0)
     large = rows.join(crowded, list(keys), "left_semi") if keys else rows
-    (lanes,) = crowded.selectExpr("sum(lanes)").first()
-    count = max(shuffle_partitions(rows.sparkSession), lanes // _MAX_LANES_PER_CHUNK)
-    ranges = large.repartitionByRange(count, *keys, *map(F.expr, order))
+    ranges = large.repartitionByRange(_chunk_count(crowded), *keys, *map(F.expr, order))
     # Range bounds come from sampling. The checkpoint fixes them for every later pass and every retried task.
     return OrderedGroups(keys, order, whole, checkpoint(ranges.withColumn(CHUNK, F.spark_partition_id())))
 
 
+def _chunk_count(crowded: DataFrame) -> int:
+    """The session's parallelism, as far as that keeps a chunk within ten times above or below one lane's rows."""
+    (lanes,) = crowded.selectExpr("sum(lanes)").first()
+    return max(lanes // 10, min(shuffle_partitions(crowded.sparkSession), lanes * 10))
+
+
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:
     partitioning = f"PARTITION BY {', '.join(keys)} " if keys else ""
     return f"{partitioning}ORDER BY {', '.join(order)}"

@@ -46,7 +46,10 @@ def new_files(store: Store, path: str, table_name: str) -> Batch:
 
 
 def batches_by_arrival(rows: DataFrame, count: int = REPLAY_BATCHES) -> list[Batch]:
-    """Replay a table's history as batches that cover equal spans of ``arrived_at``, earliest first."""
+    """Replay a table's history as batches that cover equal spans of ``arrived_at``, earliest first.
+
+    The batches are named after their spans, so a table that has grown since must be replayed into a new store.
+    """
     cuts = _arrival_cuts(rows, count)
     number = _batch_number(cuts)
     return [
