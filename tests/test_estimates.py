@@ -13,6 +13,7 @@ from tilltrail.operators.logs.parsing import parse_hits
 from tilltrail.operators.logs.queries import load_requests
 from tilltrail.operators.logs.sampling import status_sample
 from tilltrail.operators.logs.sketches import heavy_hitters, section_overlap, size_quantiles
+from tilltrail.session import temporary_settings
 
 
 @pytest.fixture(scope="module", params=["large_sample_dir", "awkward_dir"])
@@ -81,6 +82,19 @@ def test_size_quantiles(spark, data_dir, hits):
             assert size in sizes[max(math.floor((q - 0.005) * count) - 1, 0) : math.ceil((q + 0.005) * count)]
 
 
+def test_size_quantiles_of_a_group_larger_than_the_sketch(spark):
+    hits = spark.range(1, 500_001).selectExpr("id AS response_size", "200 AS status", "TIMESTAMP_NTZ '2024' AS ts")
+    row = size_quantiles(hits).first()
+    assert row[3:6] == pytest.approx((250_000, 450_000, 495_000), abs=2_500) and row.size_max == 500_000
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("approx_")])
+def test_sketches_merge_when_some_tasks_have_no_rows(spark, awkward_dir, name):
+    expected = tuples(QUERIES[name](spark, awkward_dir))
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxPartitionBytes": "9k"}):
+        assert tuples(QUERIES[name](spark, awkward_dir)) == expected
+
+
 def test_size_quantiles_keep_all_64_bits(spark):
     size = 2**62 + 1
     assert size_quantiles(parse_hits(lines_frame(spark, [log_line(size=size)]))).first()[3:] == (size,) * 4

@@ -22,8 +22,8 @@ def plan_of(spark, sample_dir, capsys):
         ("sales_running_totals", 2),
         ("log_request_stats", 1),
         ("log_top_ips", 1),
-        ("approx_heavy_hitters", 1),
-        ("approx_size_quantiles", 1),
+        ("approx_heavy_hitters", 2),
+        ("approx_size_quantiles", 2),
     ],
 )
 def test_one_scan_of_the_line_column_and_few_shuffles(plan_of, name, shuffles):

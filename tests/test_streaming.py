@@ -1,14 +1,14 @@
 """The streams give the batch answer wherever the batches are cut and however the stream is stopped."""
 
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pytest
 
 from tests.support.faults import stop_at_commit
 from tests.support.frames import assert_agrees, at, log_line, sql_result, tuples, write_table, write_tables
 from tilltrail.sources.store import Store
-from tilltrail.sources.tables import stream_table
+from tilltrail.sources.tables import read_table, stream_table
 from tilltrail.streaming import alerts, dedup, retries, totals, visits, windows
 from tilltrail.streaming.runner import run_stream
 from tilltrail.streaming.settling import STRAGGLERS
@@ -125,6 +125,22 @@ def test_retries_count_whichever_arrives_first(feed):
     feed.assert_matches(retries.stored_outcomes(feed.store), "stream_log_error_retries")
 
 
+@pytest.mark.parametrize(
+    ("name", "job", "result"),
+    [
+        ("stream_log_error_windows", windows.error_window_sinks, windows.error_windows),
+        ("stream_log_visits", visits.visit_sinks, visits.stored_visits),
+        ("stream_log_client_error_alerts", alerts.alert_sinks, alerts.stored_alerts),
+        ("stream_log_error_retries", retries.retry_sinks, retries.stored_outcomes),
+    ],
+)
+def test_cuts_in_the_thick_of_the_traffic_change_nothing(spark, awkward_dir, feed, name, job, result):
+    rows = read_table(spark, awkward_dir, "access_log").orderBy("arrived_at", "line_id").collect()
+    for start, end in pairwise([0, 150, 300, 450, len(rows)]):
+        feed.deliver(job, rows[start:end])
+    feed.assert_matches(result(feed.store), name)
+
+
 def test_hits_of_a_batch_out_of_order_are_set_aside_only_behind_the_horizon(feed):
     job = partial(visits.visit_sinks, disorder_seconds=60)
     feed.deliver_log(job, [(HOUR + 60, log_line(900)), (900, log_line(0)), (900, log_line(-1))])

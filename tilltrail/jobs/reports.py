@@ -21,11 +21,13 @@ from tilltrail.sources.text import read_lines, write_lines
 DEFAULT_SALES_INPUT = "data/sales"
 DEFAULT_LOG_INPUT = "data/logs"
 DEFAULT_OUTPUT = "reports"
-CURRENCY = "DH"
 
-# Least widths of the city and the total in the yearly report.
+# The lines of the two sales reports; then the least widths of city and total, and the currency, in the yearly one.
+_CITY_LINE = "%s -> %.2f"
+_CITY_YEAR_LINE = "%s | %s  ->  %s %s"
 _CITY_WIDTH = 20
 _TOTAL_WIDTH = 12
+CURRENCY = "DH"
 
 _LOG_LINE = f"""CASE section
     WHEN 'stats' THEN concat(item, ': ', if(item = 'error_pct', {two_decimals("figure")}, string(bigint(figure))))
@@ -50,7 +52,7 @@ def write_city_report(
 ) -> Report:
     """Report the total sales of each city, in no particular order."""
     totals = _final_totals(totals_by_city(parse_sales(read_lines(spark, input_path))))
-    rows = totals.select("*", *named(report_line=f"concat(city, ' -> ', {two_decimals('total_sales')})"))
+    rows = totals.withColumn("report_line", F.format_string(_CITY_LINE, "city", "total_sales"))
     return Report(_publish(rows, output_dir, "sales-by-city"), rows)
 
 
@@ -67,7 +69,7 @@ def write_city_year_report(
         ordered_groups(totals, [], ["city", "year"])
         .measure(position=rank())
         .rows()
-        .withColumn("report_line", F.format_string("%s | %s  ->  %s %s", city, "year", total, F.lit(currency)))
+        .withColumn("report_line", F.format_string(_CITY_YEAR_LINE, city, "year", total, F.lit(currency)))
     )
     return Report(_publish(rows.orderBy("position"), output_dir, "sales-by-city-year"), rows)
 

@@ -41,12 +41,13 @@ def traffic_by_network(requests: DataFrame, blocks: DataFrame) -> DataFrame:
     lengths = known.selectExpr("collect_set(length)").scalar()
     prefixes = (
         clients.select("*", *named(address=ipv4_number("ip")))
-        .select("*", F.explode_outer(lengths).alias("length"))
+        .select("*", F.posexplode_outer(lengths).alias("attempt", "length"))
         .select("*", *named(prefix=leading_bits("coalesce(address, -1)", "length")))
     )
     name = f"coalesce(operator, if(address IS NULL, '{NOT_IPV4}', '{UNLISTED}'))"
     return (
         join_lookup(prefixes, known, ["length", "prefix"], "left")
+        .where("operator IS NOT NULL OR coalesce(attempt, 0) = 0")  # the matches, and at least one row per client
         .groupBy(*clients.columns, "address")
         .agg(*named(operator="max_by(operator, if(operator IS NULL, NULL, length))"))
         .groupBy(*named(network_name=name))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tilltrail.functions.columns import named
 from tilltrail.operators.logs.summary import requests_by
+from tilltrail.plans.fan_in import SQUAD, with_squad
 from tilltrail.plans.ranking import top_rows
 
 
@@ -14,7 +15,9 @@ def status_sample(requests: DataFrame, size: int = 100, seed: int = 0) -> DataFr
     The requests with the least hashes of seed and ``line_id`` are drawn, so row order and partitioning do not matter.
     """
     lottery = [F.xxhash64(F.lit(seed), "line_id"), "line_id"]
-    drawn = top_rows(requests.select("status", "line_id", "ip", "resource"), lottery, size, per=["status"])
+    entrants = with_squad(requests.select("status", "line_id", "ip", "resource"))
+    finalists = top_rows(entrants, lottery, size, per=["status", SQUAD])
+    drawn = top_rows(finalists, lottery, size, per=["status"])
     return drawn.join(requests_by(requests, "status"), "status").select(
         "status",
         *named(slot="row_number() OVER (PARTITION BY status ORDER BY line_id)"),

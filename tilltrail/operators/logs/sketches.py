@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tilltrail.functions.columns import named
 from tilltrail.functions.times import day_of, monday_of
 from tilltrail.functions.urls import section_of
+from tilltrail.plans.fan_in import aggregate_by_squads
 from tilltrail.plans.lineage import checkpoint
 
 # 2**14 registers or entries give HyperLogLog and theta sketches a standard error of 0.8%.
@@ -17,25 +18,27 @@ _QUANTILE_WIDTH = 4096
 # A frequent-items sketch with m counters miscounts by at most 3.5 / m of all rows.
 _FREQUENT_ITEMS_ERROR = 3.5
 
+_MERGED_DAY = {
+    "requests": "sum(requests)",
+    "client_sketch": "hll_union_agg(client_sketch)",
+    "resource_sketch": "hll_union_agg(resource_sketch)",
+}
+
 
 def daily_sketches(hits: DataFrame) -> DataFrame:
     """Per day, the number of hits and HyperLogLog sketches of its clients and resources; 16 kB each at most."""
-    sketches = named(
-        requests="count(*)",
-        client_sketch=f"hll_sketch_agg(ip, {_DISTINCT_PRECISION})",
-        resource_sketch=f"hll_sketch_agg(resource, {_DISTINCT_PRECISION})",
-    )
-    return hits.groupBy(*named(log_date=day_of("ts"))).agg(*sketches)
+    build = {
+        "requests": "count(*)",
+        "client_sketch": f"hll_sketch_agg(ip, {_DISTINCT_PRECISION})",
+        "resource_sketch": f"hll_sketch_agg(resource, {_DISTINCT_PRECISION})",
+    }
+    dated = hits.select("ip", "resource", *named(log_date=day_of("ts")))
+    return aggregate_by_squads(dated, ["log_date"], build, _MERGED_DAY)
 
 
 def merge_daily_sketches(sketches: DataFrame) -> DataFrame:
     """Unite the rows of :func:`daily_sketches` that describe parts of the same day."""
-    united = named(
-        requests="sum(requests)",
-        client_sketch="hll_union_agg(client_sketch)",
-        resource_sketch="hll_union_agg(resource_sketch)",
-    )
-    return sketches.groupBy("log_date").agg(*united)
+    return sketches.groupBy("log_date").agg(*named(**_MERGED_DAY))
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
@@ -56,42 +59,43 @@ def heavy_hitters(requests: DataFrame, share: float = 0.005, error: float = 0.00
     Counts are off by less than ``error`` times the number of requests, in any row order. All values that reach
     ``share`` are listed, and none below ``share - error``.
     """
-    cut = share - error / 2
-    sketch = f"{math.ceil(1 / (share - error))}, {math.ceil(2 * _FREQUENT_ITEMS_ERROR / error)}"
-    summary = requests.agg(
-        *named(
-            total_requests="count(*)",
-            ips=f"approx_top_k(ip, {sketch})",
-            resources=f"approx_top_k(resource, {sketch})",
-        )
-    )
+    most_items = math.ceil(1 / (share - error))
+    counters = math.ceil(2 * _FREQUENT_ITEMS_ERROR / error)
+    build = {"total_requests": "count(*)", "sketch": f"approx_top_k_accumulate(item, {counters})"}
+    merge = {"total_requests": "sum(total_requests)", "sketch": f"approx_top_k_combine(sketch, {counters})"}
+    values = requests.selectExpr("stack(2, 'ip', ip, 'resource', resource) AS (kind, item)")
+    estimates = f"inline(approx_top_k_estimate(sketch, {most_items})) AS (item, estimated_requests)"
     return (
-        summary.selectExpr("stack(2, 'ip', ips, 'resource', resources) AS (kind, items)", "total_requests")
-        .selectExpr("kind", "inline(items) AS (item, estimated_requests)", "total_requests")
-        .where(f"estimated_requests >= total_requests * {cut}D")
+        aggregate_by_squads(values, ["kind"], build, merge)
+        .selectExpr("kind", estimates, "total_requests")
+        .where(f"estimated_requests >= total_requests * {share - error / 2}D")
     )
 
 
 def size_quantiles(hits: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile and the exact maximum of the sizes, per day and status."""
-    summaries = hits.groupBy(*named(log_date=day_of("ts")), "status").agg(
-        *named(
-            requests="count(*)",
-            sketch=f"kll_sketch_agg_bigint(response_size, {_QUANTILE_WIDTH})",
-            size_max="max(response_size)",
-        )
-    )
+    build = {
+        "requests": "count(*)",
+        "sketch": f"kll_sketch_agg_bigint(response_size, {_QUANTILE_WIDTH})",
+        "size_max": "max(response_size)",
+    }
+    merge = {
+        "requests": "sum(requests)",
+        "sketch": f"kll_merge_agg_bigint(sketch, {_QUANTILE_WIDTH})",
+        "size_max": "max(size_max)",
+    }
+    dated = hits.select("status", "response_size", *named(log_date=day_of("ts")))
+    summaries = aggregate_by_squads(dated, ["log_date", "status"], build, merge)
     quantiles = {f"size_p{pct}": f"kll_sketch_get_quantile_bigint(sketch, {pct / 100}D)" for pct in (50, 90, 99)}
     return summaries.select("log_date", "status", "requests", *named(**quantiles), "size_max")
 
 
 def section_overlap(hits: DataFrame, min_view_pct: int = 1) -> DataFrame:
     """Estimated clients in both and in either of each two sections that have ``min_view_pct`` of the page views."""
-    sections = checkpoint(
-        hits.where("is_page_view AND startswith(path, '/')")
-        .groupBy(*named(section=section_of("path")))
-        .agg(*named(views="count(*)", audience=f"theta_sketch_agg(ip, {_DISTINCT_PRECISION})"))
-    )
+    views = hits.where("is_page_view AND startswith(path, '/')").select("ip", *named(section=section_of("path")))
+    build = {"views": "count(*)", "audience": f"theta_sketch_agg(ip, {_DISTINCT_PRECISION})"}
+    merge = {"views": "sum(views)", "audience": f"theta_union_agg(audience, {_DISTINCT_PRECISION})"}
+    sections = checkpoint(aggregate_by_squads(views, ["section"], build, merge))
     (all_views,) = sections.selectExpr("coalesce(sum(views), 0)").first()
     # At most 100 / min_view_pct sections can reach the share, which bounds the list of names and the pairs.
     kept = sections.where(f"views * 100 >= {all_views * min_view_pct}").select("section", "audience")
