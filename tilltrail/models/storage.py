@@ -10,7 +10,7 @@ from tilltrail.sources.folders import Folder
 
 def save_json(spark: SparkSession, model_dir: str, name: str, content: dict[str, Any]) -> None:
     """Write ``name.json`` in the model's folder. An existing file is never replaced."""
-    Folder(spark, model_dir).create_text(f"{name}.json", json.dumps(content, indent=2))
+    Folder(spark, model_dir).create_file(f"{name}.json", json.dumps(content, indent=2).encode())
 
 
 def load_json(spark: SparkSession, model_dir: str, name: str) -> dict[str, Any]:

@@ -34,12 +34,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a small UTF-8 file, which appears whole or not at all."""
+    def create_file(self, name: str, content: bytes) -> None:
+        """Create a small file, which appears whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._locate(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)

@@ -125,7 +125,7 @@ class Store(_Snapshot):
         commit = change._commit
         commit.number += 1
         commit.applied.extend(inputs)
-        self.root.create_text(f"commits/{commit.number:010d}.json", json.dumps(asdict(commit)))
+        self.root.create_file(f"commits/{commit.number:010d}.json", json.dumps(asdict(commit)).encode())
         self._commit = commit
         used = self._used_folders()
         still_used = [addition for addition in self._last_use if addition.folder in used]
