@@ -9,6 +9,7 @@ from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -104,6 +105,18 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
 
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words between ASCII white space of all texts, and how many each text has."""
+    data, offsets = bytes_of(texts)
+    starts, ends, counts = byte_runs(~is_space(data), offsets)
+    return excerpts(data, starts, ends), counts
+
+
+def lower_ascii(texts: pa.Array) -> pa.Array:
+    """Byte strings with A-Z in lower case."""
+    return pc.ascii_lower(texts.cast(pa.large_binary()).view(pa.large_string())).view(pa.large_binary())
+
+
 def lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
     """Values that lie end to end, as an Arrow column of lists."""
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)

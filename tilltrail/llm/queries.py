@@ -1,13 +1,29 @@
 """Ready-made queries over a folder of corpus tables. Each takes a session and the folder and returns a DataFrame."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tilltrail.functions.columns import named
-from tilltrail.llm import bit_sliced, packing, sharding, simhash
+from tilltrail.llm import (
+    bit_sliced,
+    language_model,
+    packing,
+    pii,
+    sentence_pieces,
+    sharding,
+    simhash,
+    suffix_dedup,
+    toxicity,
+)
+from tilltrail.llm.pii_examples import starter_examples
+from tilltrail.llm.pii_patterns import PATTERN_KINDS
+from tilltrail.llm.piece_transducer import PieceTransducer
 from tilltrail.llm.tables import read_corpus_table, tokenizer_file
+from tilltrail.llm.toxicity_training import train_toxicity_model
 from tilltrail.sources.folders import new_work_path
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,10 +48,69 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", *layout, "virtual_slot", "map_version")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 50-byte strings that an earlier document has too, and a digest of the rest."""
+    return suffix_dedup.repeated_spans(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        *named(n_removed="n_bytes - length(kept)", n_spans="bigint(size(spans))", kept_sha256="sha2(kept, 256)"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many matches each pattern has, a digest of those, and all spans as ``kind:start:end``."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    found = pii.find_personal_data(_documents(spark, data_dir), pii.train_pii_model(starter_examples(spark)))
+    counts = {f"n_{k}": f"bigint(size(filter(spans, s -> s.by_pattern AND s.kind = '{k}')))" for k in PATTERN_KINDS}
+    digest = f"sha2({listed('filter(spans, s -> s.by_pattern)')}, 256)"
+    return found.select("doc_id", *named(**counts, base_sha256=digest, spans=listed("spans")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity from 0 to 1, whether that reaches the threshold, and whether its label was held out."""
+    docs = _documents(spark, data_dir)
+    return toxicity.score_toxicity(docs, fitted_toxicity_model(docs, data_dir)).select(
+        "doc_id",
+        F.coalesce(_label_held_out(), F.lit(True)).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        "matched_clauses",
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
     return packing.pack_documents(_documents(spark, data_dir), tokenizer_file(PACKING_TOKENIZER))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log-probability under a trigram model that was learned from six sevenths of the documents."""
+    return language_model.score_documents(_documents(spark, data_dir), held_out=_in_fold(2, of=7))
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, their number, and whether decoding them gives the text back."""
+    transducer = PieceTransducer.load(tokenizer_file(PIECE_MODEL))
+    return sentence_pieces.encode_documents(_documents(spark, data_dir), transducer).select(
+        "doc_id", *named(n_tokens="bigint(size(ids))"), "ids", "round_trip"
+    )
+
+
+def fitted_toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """The model learned from two thirds of the folder's labels. The other third is left for assessing it."""
+    return train_toxicity_model(docs, read_corpus_table(docs.sparkSession, data_dir, "labels").where(~_label_held_out()))
+
+
+def _label_held_out() -> Column:
+    return _in_fold(1, of=3)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")

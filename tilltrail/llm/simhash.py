@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tilltrail.functions.columns import named
 from tilltrail.llm.batches import map_chunks
 from tilltrail.llm.shingles import shingle_hashes
-from tilltrail.llm.tables import id_and_bytes, seniority, utf8
+from tilltrail.llm.tables import id_and_bytes, row_key
 from tilltrail.operators.graphs.components import connected_components
 from tilltrail.plans.joins import join_lookup
 from tilltrail.plans.lineage import checkpoint, size_of
@@ -54,8 +54,8 @@ def drop_near_duplicates(
     That is the row with the smallest id; null ids come last, and a hash of the text decides between equal ids.
     """
     rows = _with_components(docs, shingle_words, max_distance)
-    keepers = rows.groupBy("component").agg(F.min(_row_key(F.col("text_hash"))).alias("key"))
-    keyed = docs.select(F.struct("*").alias("row"), _row_key(F.xxhash64(utf8())).alias("key"))
+    keepers = rows.groupBy("component").agg(F.min(row_key(F.col("text_hash"))).alias("key"))
+    keyed = docs.select(F.struct("*").alias("row"), row_key().alias("key"))
     return top_rows(keyed, ["key.id"], 1, per=["key"]).join(keepers, "key", "left_semi").select("row.*")
 
 
@@ -100,10 +100,6 @@ def _with_components(docs: DataFrame, shingle_words: int, max_distance: int) ->
     return checkpoint(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
 
 
-def _row_key(text_hash: Column) -> Column:
-    return F.struct(seniority().alias("id"), text_hash.alias("text_hash"))
-
-
 def _majority_bits(hashes: np.ndarray) -> np.ndarray:
     ones = np.zeros(_BITS, np.int64)
     for start in range(0, len(hashes), _HASHES_AT_ONCE):

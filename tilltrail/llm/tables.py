@@ -43,6 +43,11 @@ def seniority() -> Column:
     return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID))
 
 
+def row_key(text_hash: Column | None = None) -> Column:
+    """Tells rows apart by seniority and text, so that results can be joined back to them whatever their ids are."""
+    return F.struct(seniority().alias("id"), (F.xxhash64(utf8()) if text_hash is None else text_hash).alias("text_hash"))
+
+
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """The documents with a new text, and with ``n_chars`` kept in step if they have that column."""
     rewritten = docs.withColumn("text", text)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tilltrail.llm.batches import byte_runs, bytes_of, excerpts, is_space, lists
+from tilltrail.llm.batches import lists, words_of
 from tilltrail.llm.word_cache import WordCache
 
 _SPACING_PROBE = " It's  a\ttest,\r\n\n12 345 .\v.\f(end) "
@@ -29,9 +29,7 @@ class TextEncoder:
         """The list of ids of each text, given as valid UTF-8."""
         if self._cache is None:
             return pa.array([self._ids(text.as_py().decode()) for text in texts], pa.list_(pa.int32()))
-        data, offsets = bytes_of(texts)
-        starts, ends, counts = byte_runs(~is_space(data), offsets)
-        return self._cache.encode_texts(excerpts(data, starts, ends), counts)
+        return self._cache.encode_texts(*words_of(texts))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
