@@ -51,7 +51,7 @@ class ToxicityModel:
 
     def examine(self, words: Words) -> Findings:
         """Run the grammar over the clauses. One without any insulting or violent word cannot match, and is skipped."""
-        symbols = self._classify(words.distinct)[words.index]
+        symbols = self.classify(words.distinct)[words.index]
         text = sequence_of(words.per_text)
         clause_starts = np.flatnonzero(changes(text) | np.roll(symbols == Symbol.BREAK, 1))
         lengths = np.diff(clause_starts, append=len(symbols))
@@ -67,7 +67,8 @@ class ToxicityModel:
         """How likely each text is toxic."""
         return 1 / (1 + np.exp(-score_features(findings.evidence, findings.tokens) @ self.coefficients))
 
-    def _classify(self, words: pa.Array) -> np.ndarray:
+    def classify(self, words: pa.Array) -> np.ndarray:
+        """The grammar's symbol for each word."""
         seed = pc.index_in(words, pa.array(list(_SEED_CLASSES), words.type)).fill_null(len(_SEED_CLASSES))
         symbols = np.array([*_SEED_CLASSES.values(), Symbol.WORD], np.uint8)[seed.to_numpy()]
         insulting, _ = matching_terms(words, self.insult_terms)

@@ -20,6 +20,7 @@ from tilltrail.llm.toxicity import (
     split_words,
     terms_of_length,
 )
+from tilltrail.llm.toxicity_grammar import Symbol
 from tilltrail.plans.lineage import checkpoint
 from tilltrail.plans.ranking import top_rows
 
@@ -28,9 +29,11 @@ MAX_CANDIDATES = 5_000
 
 _TERM_LENGTHS = range(4, 13)
 _COUNTING_CHUNK_BYTES = 4 * 2**20
-_MIN_PRECISION = 0.7
+_MIN_PRECISION = 0.6
+# Three toxic documents with one match each are not enough for a term. A stray match in a clean document costs little,
+# because one match alone does not condemn it.
 _MIN_GAIN = 1.6
-_CLEAN_MATCH_COST = 2.0
+_CLEAN_MATCH_COST = 0.5
 _PRIOR_STRENGTH = 0.5
 _NEWTON_STEPS = 50
 
@@ -56,7 +59,7 @@ def _candidate_terms(examples: DataFrame) -> list[str]:
 
     def count_terms(chunk: pa.RecordBatch) -> dict:
         words = split_words(chunk["text"])
-        text, word = _distinct_per_text(words)
+        text, word = _unclassified_words(words)
         toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[text]
         in_toxic, in_clean = (np.bincount(word[side], minlength=len(words.distinct)) for side in (toxic, ~toxic))
         owners, terms = zip(*(terms_of_length(words.distinct, length) for length in _TERM_LENGTHS))
@@ -80,7 +83,7 @@ def _select_terms(examples: DataFrame, candidates: list[str]) -> list[str]:
 
     def find_matches(chunk: pa.RecordBatch) -> dict:
         words = split_words(chunk["text"])
-        text, word = _distinct_per_text(words)
+        text, word = _unclassified_words(words)
         matched_word, term = matching_terms(words.distinct, candidates)
         per_word = np.bincount(matched_word, minlength=len(words.distinct))
         terms = term[np.argsort(matched_word)][ranges(offsets_of(per_word)[word], per_word[word])]
@@ -130,7 +133,9 @@ def _calibrate(examples: DataFrame, model: ToxicityModel) -> tuple[float, ...]:
     return tuple(coefficients.round(6).tolist())
 
 
-def _distinct_per_text(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def _unclassified_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of text and word, without the words that the grammar has a class for already."""
     text = sequence_of(words.per_text)
     _, firsts = dense_ranks(sort_key([text, words.index]))
+    firsts = firsts[ToxicityModel().classify(words.distinct)[words.index[firsts]] == Symbol.WORD]
     return text[firsts], words.index[firsts]
