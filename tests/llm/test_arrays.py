@@ -7,12 +7,12 @@ from hypothesis import strategies as st
 
 from tilltrail.llm.anchors import find_anchors
 from tilltrail.llm.arrays import dense_ranks, ranges, sort_key
-from tilltrail.llm.batches import bytes_of, chunks, words_of
+from tilltrail.llm.batches import bytes_of, chunks, lower_ascii, words_of
 from tilltrail.llm.compact import compress_array, decode_records, encode_records, expand_array
 
 INTEGERS = st.one_of(st.integers(0, 300), st.integers(-(2**63), 2**63 - 1))
 RECORDS = st.lists(st.tuples(INTEGERS, INTEGERS, INTEGERS), min_size=1)
-TEXTS = st.lists(st.text("ab é\t\n", max_size=90).map(str.encode), max_size=8)
+TEXTS = st.lists(st.text("aB É\t\n", max_size=90).map(str.encode), max_size=8)
 
 patient = settings(deadline=None, database=None)
 
@@ -48,8 +48,8 @@ def test_compression_keeps_values_and_type(values, kind):
 @given(TEXTS, st.integers(1, 200))
 def test_chunks_hold_every_word_once(texts, size):
     array = pa.array(texts, pa.binary())
-    split = [words_of(array[part]) for part in chunks(array, size)]
-    assert [word for words, _ in split for word in words.to_pylist()] == b" ".join(texts).split()
+    split = [words_of(lower_ascii(array[part])) for part in chunks(array, size)]
+    assert [word for words, _ in split for word in words.to_pylist()] == b" ".join(texts).lower().split()
     assert [count for _, counts in split for count in counts] == [len(text.split()) for text in texts]
 
 

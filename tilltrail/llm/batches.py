@@ -9,7 +9,6 @@ from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -114,7 +113,8 @@ def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def lower_ascii(texts: pa.Array) -> pa.Array:
     """Byte strings with A-Z in lower case."""
-    return pc.ascii_lower(texts.cast(pa.large_binary()).view(pa.large_string())).view(pa.large_binary())
+    data, offsets = bytes_of(texts)
+    return cut(np.frombuffer(data.tobytes().lower(), np.uint8), offsets)
 
 
 def lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
