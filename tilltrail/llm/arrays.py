@@ -53,11 +53,18 @@ def changes(values: np.ndarray) -> np.ndarray:
 
 def dense_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each key's rank among the distinct keys, and the index of one key of each rank."""
-    order = np.argsort(keys)
-    new = changes(keys[order])
+    index_bits = len(keys).bit_length()
+    if keys.min(initial=0) >= 0 and int(keys.max(initial=0)) << index_bits < _KEY_RANGE:
+        # Sorting numbers that carry their index in the low bits is several times faster than sorting indexes.
+        tagged = (keys.astype(np.int64, copy=False) << index_bits) | np.arange(len(keys))
+        tagged.sort()
+        order, new = tagged & (2**index_bits - 1), changes(tagged >> index_bits)
+    else:
+        order = np.argsort(keys)
+        new = changes(keys[order])
     ranks = np.empty(len(keys), np.int64)
     ranks[order] = np.cumsum(new) - 1
-    return ranks, order[new]
+    return ranks, order.compress(new)
 
 
 def sort_key(columns: Sequence[np.ndarray]) -> np.ndarray:
@@ -74,7 +81,9 @@ def sort_key(columns: Sequence[np.ndarray]) -> np.ndarray:
         if size * span >= _KEY_RANGE:
             column, distinct = dense_ranks(column)
             least, span = 0, len(distinct)
-        key = key * span + (column.astype(np.int64, copy=False) - least)
+        key *= span
+        key += column
+        key -= least
         size *= span
     return key
 

@@ -28,7 +28,7 @@ from tilltrail.plans.lineage import checkpoint
 MIN_BYTES = 50
 
 _TEXT_BLOCKS_PER_OWNER = 2
-_TEXT_BLOCK_FACTOR = 4
+_TEXT_BLOCK_FACTOR = 8
 # An owner sees about a million anchors, so one in some ten thousand is taken for shared by chance. That only adds work.
 _ANCHOR_BITS = 34
 _ANCHORS_PER_PASSAGE = 16

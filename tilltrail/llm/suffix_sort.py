@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tilltrail.llm.arrays import dense_ranks, offsets_of, scramble, sort_key
 from tilltrail.llm.blocks import Answers, Block, Blocks, Questions, Table
 
-RANGE_SYMBOLS = 2**20
+RANGE_SYMBOLS = 2**19
 
 _MAX_RANGES = 2**20
 _SAMPLES_PER_RANGE = 32
@@ -215,9 +215,12 @@ def _sort(
     replies = blocks.consult(_asking_ranges(blocks, items, ranges), answer)
     sizes = replies.tallies().select("owner", F.col("tally")[0]).toArrow()
     ranks_before = offsets_of(np.bincount(sizes[0].to_numpy(), sizes[1].to_numpy()).astype(np.int64))
-    return replies.into_blocks(
-        lambda block, questions, ranks: keep(block, (ranks_before[questions.owners] + ranks)[questions.of_item])
-    )
+    narrowest = np.min_scalar_type(-ranks_before[-1] - 1)
+
+    def resume(block: Block, questions: Questions, ranks: np.ndarray) -> Block:
+        return keep(block, (ranks_before[questions.owners] + ranks).astype(narrowest)[questions.of_item])
+
+    return replies.into_blocks(resume)
 
 
 def _asking_ranges(blocks: Blocks, items: _Substrings | _Suffixes, ranges: int) -> Callable[[Block], Questions]:
@@ -231,10 +234,8 @@ def _asking_ranges(blocks: Blocks, items: _Substrings | _Suffixes, ranges: int)
         of_item, of_splitter = np.split(ranks, [len(own[0])])
         asked, begins_range = np.zeros((2, len(firsts)), bool)
         asked[of_item], begins_range[of_splitter] = True, True
-        distinct = firsts[asked]
-        return Questions(
-            np.cumsum(begins_range)[asked], [column[distinct] for column in columns], (np.cumsum(asked) - 1)[of_item]
-        )
+        owners, distinct = np.cumsum(begins_range)[asked], firsts[asked]
+        return Questions(owners, [column[distinct] for column in columns], (np.cumsum(asked) - 1)[of_item])
 
     return ask
 
@@ -279,6 +280,6 @@ def _widen(mask: np.ndarray, width: int) -> np.ndarray:
 
 
 def _spread(values: np.ndarray, mask: np.ndarray) -> np.ndarray:
-    spread = np.zeros(len(mask), np.int64)
+    spread = np.zeros(len(mask), values.dtype)
     spread[mask] = values
     return spread
