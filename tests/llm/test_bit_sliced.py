@@ -22,7 +22,8 @@ def rank_all(rows, k):
     quantised = [(vec_id, tuple(math.floor(256 * float(np.float32(x))) for x in vector)) for vec_id, vector in rows]
     expected = []
     for query_id, query in set(quantised):
-        scored = [(-sum(map(math.prod, zip(query, other))), vec_id) for vec_id, other in quantised if vec_id != query_id]
+        candidates = [row for row in quantised if row[0] != query_id]
+        scored = [(-sum(map(math.prod, zip(query, other))), vec_id) for vec_id, other in candidates]
         expected += [(query_id, rank, vec_id, -negated) for rank, (negated, vec_id) in enumerate(sorted(scored)[:k], 1)]
     return sorted(expected)
 

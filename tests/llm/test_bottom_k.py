@@ -25,7 +25,8 @@ def truth(pair):
 
 
 def test_short_texts_are_compared_exactly(spark):
-    pairs = [(prose(1, 40), f"{prose(1, 25)} {prose(2, 60)}"), ("a b", "A  B\n"), ("a b", "b a"), ("x " * 500, "x " * 5)]
+    pairs = [(prose(1, 40), f"{prose(1, 25)} {prose(2, 60)}")]
+    pairs += [("a b", "A  B\n"), ("a b", "b a"), ("x " * 500, "x " * 5)]
     assert estimates(spark, pairs) == [truth(pair) for pair in pairs]
 
 

@@ -62,7 +62,8 @@ def test_exact_fits_a_hot_length_and_the_assembled_sequences(spark, tight_limits
     sequences = {row.sequence_id: row for row in packing.assemble_sequences(pieces).collect()}
     for piece in collected:
         sequence = sequences[piece.sequence_id]
-        assert sequence.ids[piece.offset : piece.offset + piece.length] == piece.ids and piece.offset in sequence.offsets
+        assert sequence.ids[piece.offset : piece.offset + piece.length] == piece.ids
+        assert piece.offset in sequence.offsets
 
 
 def test_awkward_input(spark, awkward_rows):

@@ -90,7 +90,8 @@ def test_masking(spark, model):
 
 
 def test_a_new_kind_is_learned_from_a_table_and_no_table_adds_nothing(spark):
-    rows = [(f"é staff {number:05d}X left", [("badge", 8, 14)]) for number in range(20)] + [("plain 12 words", None), (None, [])]
+    rows = [(f"é staff {number:05d}X left", [("badge", 8, 14)]) for number in range(20)]
+    rows += [("plain 12 words", None), (None, [])]
     examples = spark.createDataFrame(rows, EXAMPLE_SCHEMA)
     texts = pa.array(["ü guest 77777Y came a@b.c"])
     assert pii.train_pii_model(examples).find(texts) == [[("badge", 8, 14, False), ("email", 20, 25, True)]]

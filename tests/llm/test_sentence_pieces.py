@@ -34,7 +34,8 @@ def assert_agrees_on_spliced_pieces(transducer, library):
     draw = random.Random(0)
     pieces = [library.id_to_piece(id_).replace("▁", " ") for id_ in range(len(library))]
     parts = pieces + [" ", "  ", "\n", "▁", "🦀", "Á", "a"] * 1000
-    texts = ["", " ", " " * 70 + "x", "a" * 999] + ["".join(draw.choices(parts, k=draw.randint(1, 9))) for _ in range(4000)]
+    texts = ["", " ", " " * 70 + "x", "a" * 999]
+    texts += ["".join(draw.choices(parts, k=draw.randint(1, 9))) for _ in range(4000)]
     cache = word_cache.WordCache(transducer.encode_words)
     for some in (texts[:2500], texts[1500:]):
         ids = cache.encode_texts(*transducer.words(pa.array(some).cast(pa.binary())))
@@ -55,7 +56,8 @@ def test_the_shortest_path_is_the_unigram_encoding():
     for piece in model.pieces:
         if piece.type == piece.NORMAL:
             piece.score = -draw.randrange(3000, 15_000) / 1024
-    assert_agrees_on_spliced_pieces(PieceTransducer(model), SentencePieceProcessor(model_proto=model.SerializeToString()))
+    library = SentencePieceProcessor(model_proto=model.SerializeToString())
+    assert_agrees_on_spliced_pieces(PieceTransducer(model), library)
 
 
 def test_a_model_that_cannot_be_compiled_is_refused():
@@ -67,8 +69,9 @@ def test_a_model_that_cannot_be_compiled_is_refused():
 
 def test_decoding_ids_that_no_text_gives(transducer, library):
     word, lone_byte = library.piece_to_id("▁the"), library.piece_to_id("<0xE2>")
-    ids = pa.array([[1, word, word, 2], [lone_byte, word], [0], [1], [None, -5, word, 10**6], None], pa.list_(pa.int32()))
-    assert transducer.decode(ids).to_pylist() == [*map(library.decode, ids[:4].to_pylist()), "the", ""]
+    valid = [[1, word, word, 2], [lone_byte, word], [0], [1]]
+    ids = pa.array([*valid, [None, -5, word, 10**6], None], pa.list_(pa.int32()))
+    assert transducer.decode(ids).to_pylist() == [*map(library.decode, valid), "the", ""]
 
 
 def test_realistic_documents(spark, sample_dir, sample_rows, library):

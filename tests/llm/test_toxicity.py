@@ -1,4 +1,7 @@
-"""The grammar on single clauses, and the fitted model on held-out labels. The abusive lines are made up for the tests."""
+"""The grammar on single clauses, and the fitted model on held-out labels.
+
+The abusive lines are made up for the tests.
+"""
 
 import zlib
 from collections import Counter
@@ -63,13 +66,14 @@ def test_accuracy_on_held_out_labels(spark, large_sample_dir):
 
 def test_held_out_labels_are_never_read(spark, sample_dir, tmp_path):
     flipped = F.expr("if(crc32(string(doc_id)) % 3 = 1, 1 - toxic, toxic)")
-    read_corpus_table(spark, sample_dir, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = read_corpus_table(spark, sample_dir, "labels")
+    labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     docs = read_corpus_table(spark, sample_dir, "documents")
     assert queries.fitted_toxicity_model(docs, str(tmp_path)) == queries.fitted_toxicity_model(docs, sample_dir)
 
 
 def test_a_stem_is_learned_but_not_the_other_words_of_a_much_copied_document(spark):
-    insulting = [f"{prose(number, 30)} grumph{number % 7}a {prose(-number, 9)} grumph{number % 5}o" for number in range(20)]
+    insulting = [f"{prose(n, 30)} grumph{n % 7}a {prose(-n, 9)} grumph{n % 5}o" for n in range(20)]
     copied = [f"you stupid idiot with a harmless hobby {number}" for number in range(30)]
     texts = insulting + copied + [prose(number, 40) for number in range(100, 200)]
     labels = [(number, int(number < 50)) for number in range(150)] * 2 + [(None, 1), (60, None), (0, 0), (999, 1)]

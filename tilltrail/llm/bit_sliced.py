@@ -175,8 +175,8 @@ def _weighted_sums(operands: np.ndarray, weights: np.ndarray) -> np.ndarray:
     nothing = np.zeros((1, len(weights), operands.shape[2]), np.uint64)
     sums, carries = [], []
     while carries or len(sums) < len(operands) + len(chosen):
-        column = len(sums)
-        shifted = [operands[column - bit][which] for bit, which in enumerate(chosen) if 0 <= column - bit < len(operands)]
+        aligned = [(len(sums) - bit, which) for bit, which in enumerate(chosen)]
+        shifted = [operands[bit][which] for bit, which in aligned if 0 <= bit < len(operands)]
         total, carries = _add_column(np.concatenate([nothing, *shifted, *carries]))
         sums.append(total)
     return np.stack(sums)

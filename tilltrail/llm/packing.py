@@ -33,7 +33,7 @@ _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc3
 
 
 class Slots(NamedTuple):
-    """Room for pieces of one length, ``per_sequence`` of them from ``first_offset`` on in each of a run of sequences."""
+    """Room for ``per_sequence`` pieces of one length, from ``first_offset`` on, in each of a run of sequences."""
 
     length: int
     first_rank: int

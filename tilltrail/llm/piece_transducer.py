@@ -56,7 +56,7 @@ class _MergeConstraint:
     def __init__(self, ids: dict[str, int], scores: np.ndarray):
         self._size = len(scores)
         self._scores = np.append(scores, -np.inf)
-        splits = ((piece[:cut_at], piece[cut_at:], id_) for piece, id_ in ids.items() for cut_at in range(1, len(piece)))
+        splits = ((piece[:at], piece[at:], id_) for piece, id_ in ids.items() for at in range(1, len(piece)))
         self._joined = _Lookup({ids[a] * self._size + ids[b]: id_ for a, b, id_ in splits if a in ids and b in ids})
         # Per piece and number of merges done: the score of the next merge, and the parts at its two edges.
         self._next = np.full((self._size, max(map(len, ids))), -np.inf, np.float32)
@@ -85,7 +85,8 @@ class _MergeConstraint:
         while len(open_pairs):
             at_left, at_right = (left[open_pairs], done_left), (right[open_pairs], done_right)
             in_left, in_right = self._next[at_left], self._next[at_right]
-            across = self._scores[self._joined[self._right[at_left].astype(np.int64) * self._size + self._left[at_right]]]
+            seam = self._right[at_left].astype(np.int64) * self._size + self._left[at_right]
+            across = self._scores[self._joined[seam]]
             crossed = (across > in_left) & (across >= in_right)
             allowed[open_pairs[crossed]] = False
             going = ~crossed & (np.maximum(in_left, in_right) > -np.inf)
@@ -118,10 +119,11 @@ class PieceTransducer:
         self._piece_at = np.array([pieces_at.get(state, _NONE) for state in range(len(arcs) + 1)])
         # The normaliser writes the mark for a blank. Composed with it, every arc on the mark has a twin on the blank.
         to_blank = ord(" ") - ord(SPACE_MARK)
-        self._arcs = _Lookup(arcs | {key + to_blank: to for key, to in arcs.items() if key % _CODE_POINTS == ord(SPACE_MARK)})
+        twins = {key + to_blank: state for key, state in arcs.items() if key % _CODE_POINTS == ord(SPACE_MARK)}
+        self._arcs = _Lookup(arcs | twins)
 
-        byte_ids = {int(piece.piece[1:-1], 16): id_ for id_, piece in enumerate(model.pieces) if piece.type == _Kind.BYTE}
-        self._byte_ids = np.array([byte_ids[value] for value in range(256)])
+        all_ids = {piece.piece: id_ for id_, piece in enumerate(model.pieces)}
+        self._byte_ids = np.array([all_ids[f"<0x{value:02X}>"] for value in range(256)])
         self._surfaces = pa.array([_surface(piece, model) for piece in model.pieces], pa.large_binary())
         self._begins_with_mark = np.array([piece.piece.startswith(SPACE_MARK) for piece in model.pieces])
 
@@ -132,8 +134,8 @@ class PieceTransducer:
 
     def words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut texts, behind their dummy prefix, before each run of blanks. Every path passes those cuts."""
-        prefixed = pc.if_else(pc.equal(pc.binary_length(texts), 0), texts, pc.binary_replace_slice(texts, 0, 0, self._prefix))
-        data, offsets = bytes_of(prefixed)
+        prefixed = pc.binary_replace_slice(texts, 0, 0, self._prefix)
+        data, offsets = bytes_of(pc.if_else(pc.equal(pc.binary_length(texts), 0), texts, prefixed))
         before = np.roll(data, 1)
         begins = np.append((data == ord(" ")) & (before != ord(" ")) & (before != SPACE_MARK.encode()[-1]), True)
         begins[offsets] = True
@@ -232,7 +234,7 @@ def _check_supported(model: ModelProto) -> None:
         "a normaliser that drops blanks or leaves them unmarked": (
             normaliser.remove_extra_whitespaces or not normaliser.escape_whitespaces
         ),
-        "user-defined or unused pieces": any(piece.type in (_Kind.USER_DEFINED, _Kind.UNUSED) for piece in model.pieces),
+        "user-defined or unused pieces": {piece.type for piece in model.pieces} & {_Kind.USER_DEFINED, _Kind.UNUSED},
         "pieces that span words": any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in normal),
         "pieces with characters that are no piece": not normal.issuperset("".join(normal)),
     }

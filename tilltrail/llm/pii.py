@@ -19,13 +19,13 @@ MAX_EXAMPLES = 5000
 Span = tuple[str, int, int, bool]  # kind, start, exclusive end, and whether a pattern found it
 
 _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
-_ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()}))
+_ARROW_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
 _OUTSIDE = 0
 
 
 @dataclass(frozen=True)
 class PiiModel:
-    """A tagger. Label 0 is outside any span, ``2 * k + 1`` begins a span of kind ``k`` and ``2 * k + 2`` continues it."""
+    """A tagger. Label 0 is outside any span, ``2k + 1`` begins a span of kind ``k`` and ``2k + 2`` continues it."""
 
     kinds: tuple[str, ...]
     crf: Crf
@@ -88,7 +88,8 @@ def train_pii_model(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> Pi
     labels[openers] -= ~may_open[labels[openers]]
 
     may_follow = may_open | ((every[:, None] + 1) // 2 == (every + 1) // 2)
-    return PiiModel(kinds, fit_crf(tokens.features, labels, tokens.sentence_lengths, FEATURE_COUNT, may_follow, may_open))
+    crf = fit_crf(tokens.features, labels, tokens.sentence_lengths, FEATURE_COUNT, may_follow, may_open)
+    return PiiModel(kinds, crf)
 
 
 def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
@@ -99,7 +100,7 @@ def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
 
     @F.arrow_udf(_SPANS)
     def spans(texts: pa.Array) -> pa.Array:
-        return pa.array([row for part in chunks(texts) for row in model.find(texts[part])], _ARROW_SPANS)
+        return pa.array([row for part in chunks(texts) for row in model.find(texts[part])], pa.list_(_ARROW_SPAN))
 
     supply_workers(docs.sparkSession)
     return spread(docs).select("doc_id", spans(utf8(F.make_valid_utf8("text"))).alias("spans"))
@@ -114,7 +115,8 @@ def redact_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:
     @F.arrow_udf("string")
     def masked(texts: pa.Array) -> pa.Array:
         found = (row for part in chunks(texts) for row in model.find(texts[part]))
-        return pa.array([_mask(text.as_py().decode(), row) if row else None for text, row in zip(texts, found)], pa.string())
+        changed = [_mask(text.as_py().decode(), row) if row else None for text, row in zip(texts, found)]
+        return pa.array(changed, pa.string())
 
     supply_workers(docs.sparkSession)
     return with_text(spread(docs), F.coalesce(masked(utf8(F.make_valid_utf8("text"))), "text"))

@@ -101,7 +101,8 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fitted_toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
     """The model learned from two thirds of the folder's labels. The other third is left for assessing it."""
-    return train_toxicity_model(docs, read_corpus_table(docs.sparkSession, data_dir, "labels").where(~_label_held_out()))
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return train_toxicity_model(docs, labels.where(~_label_held_out()))
 
 
 def _label_held_out() -> Column:

@@ -32,7 +32,7 @@ def encode_documents(docs: DataFrame, transducer: PieceTransducer) -> DataFrame:
 
 
 def decode_documents(encoded: DataFrame, transducer: PieceTransducer) -> DataFrame:
-    """The ``doc_id`` and ``text`` of each row of ``ids``. Control ids, and ids that are null or unknown, add nothing."""
+    """The ``doc_id`` and ``text`` of each row of ``ids``. Control, null and unknown ids add nothing."""
     supply_workers(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(transducer)
 

@@ -33,7 +33,6 @@ _TEXT_BLOCK_FACTOR = 8
 _ANCHOR_BITS = 34
 _ANCHORS_PER_PASSAGE = 16
 _MAX_PASSAGE_WINDOWS = 2**16
-_SPANS = "array<struct<start: int, end: int>>"
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int = RANGE_SYMBOLS) -> DataFrame:
@@ -44,7 +43,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int
     A null id comes after all others. ``block_bytes`` sizes the work of one task and has no effect on the result.
     """
     marked = _with_spans(docs, min_bytes, block_bytes)
-    return marked.select("row.doc_id", *named(n_bytes="bigint(length(bytes))", spans="spans", kept=f"binary({_kept()})"))
+    outcome = named(n_bytes="bigint(length(bytes))", spans="spans", kept=f"binary({_kept()})")
+    return marked.select("row.doc_id", *outcome)
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -91,7 +91,7 @@ def _with_spans(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
     # A row that is no original is a later copy of one.
     copied = f"if(length(bytes) < {window}, array(), array(named_struct('start', 0, 'end', length(bytes))))"
     joined = docs.select(F.struct("*").alias("row"), row_key().alias("key")).join(found, "key", "left")
-    return joined.withColumn("bytes", utf8("row.text")).select("row", "bytes", *named(spans=f"coalesce(spans, {copied})"))
+    return joined.withColumn("bytes", utf8("row.text")).withColumn("spans", F.coalesce("spans", F.expr(copied)))
 
 
 def _shared_passages(space: Workspace, texts: DataFrame, window: int, block_bytes: int) -> Table:
@@ -165,12 +165,13 @@ def _search_passages(space: Workspace, occurrences: DataFrame, window: int, bloc
     # Overlapping passages tend to have the same least anchor. Side by side, their equal windows leave a block as one.
     distinct = occurrences.groupBy("text").agg(*named(id="min(id)", least_anchor="min(least_anchor)"))
     blocks = space.blocks(distinct.orderBy("least_anchor", "id"), passage_block, block_bytes)
-    return find_later_occurrences(blocks, window, holders, finish, f"digest binary, id bigint, spans {_SPANS}", block_bytes)
+    schema = "digest binary, id bigint, spans array<struct<start: int, end: int>>"
+    return find_later_occurrences(blocks, window, holders, finish, schema, block_bytes)
 
 
 def _spans_of_texts(occurrences: DataFrame, searched: DataFrame) -> DataFrame:
     """Per ``key`` the maximal spans. A passage that was searched under a smaller id goes whole."""
-    placed = occurrences.select("id", "text_hash", "start", *named(digest="unhex(sha2(text, 256))", size="length(text)"))
+    placed = occurrences.select("*", *named(digest="unhex(sha2(text, 256))", size="length(text)"))
     within = "explode(coalesce(spans, array(named_struct('start', 0, 'end', size))))"
     pieces = placed.join(searched, ["digest", "id"], "left").select("id", "text_hash", "start", *named(span=within))
     pieces = pieces.select(

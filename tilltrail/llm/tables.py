@@ -45,7 +45,8 @@ def seniority() -> Column:
 
 def row_key(text_hash: Column | None = None) -> Column:
     """Tells rows apart by seniority and text, so that results can be joined back to them whatever their ids are."""
-    return F.struct(seniority().alias("id"), (F.xxhash64(utf8()) if text_hash is None else text_hash).alias("text_hash"))
+    text_hash = F.xxhash64(utf8()) if text_hash is None else text_hash
+    return F.struct(seniority().alias("id"), text_hash.alias("text_hash"))
 
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:

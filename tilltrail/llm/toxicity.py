@@ -122,7 +122,8 @@ def matching_terms(words: pa.Array, terms: list[str]) -> tuple[np.ndarray, np.nd
 
 def score_features(evidence: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """What the coefficients apply to. Length counts only beside evidence, since long texts match by chance."""
-    return np.column_stack([np.ones(len(tokens)), np.log1p(evidence), (evidence > 0) * np.log1p(tokens / _TYPICAL_TOKENS)])
+    length = np.log1p(tokens / _TYPICAL_TOKENS)
+    return np.column_stack([np.ones(len(tokens)), np.log1p(evidence), (evidence > 0) * length])
 
 
 def _assessed(docs: DataFrame, model: ToxicityModel) -> DataFrame:
