@@ -18,7 +18,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each SimHash group. Repeated rows are one group, and so are all texts without words."""
+    """Keep the first document of each SimHash group. Repeated rows are one group, and so are all blank texts."""
     return simhash.drop_near_duplicates(docs)
 
 
