@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.frames import at, frame, lines_frame, log_line, sql_rows, tuples
-from tilltrail.models import queries
+from tilltrail.models import queries, segments
 from tilltrail.models.anomalies import client_anomalies
 from tilltrail.models.errors import score_hits, score_recent_hits
 from tilltrail.models.forecast import forecast_errors, monthly_forecast
@@ -44,6 +44,27 @@ def test_the_forecast_beats_last_year(spark, large_sample_dir):
     ]
 
 
+def test_the_forecast_beats_last_year_on_little_data(spark, sample_dir):
+    errors = forecast_errors(queries.sales_monthly_forecast(spark, sample_dir))
+    assert errors["forecast"] < errors["last_year"]
+
+
+def test_the_oldest_of_eight_years_affects_the_forecast(spark):
+    def last_forecast(oldest_price):
+        months = [date(2016 + number // 12, number % 12 + 1, 1) for number in range(102)]
+        lines = [f"{month} Lyon pen {oldest_price if month.year == 2016 else 100}" for month in months]
+        return tuples(monthly_forecast(clean_sales(lines_frame(spark, lines))))[-1][4]
+
+    assert last_forecast(100) == pytest.approx(100) and last_forecast(50) > 105
+
+
+def test_k_means_warns_at_its_limits(spark, sample_dir, monkeypatch, caplog):
+    for limit, value in {"_MAX_STARTS": 1, "_MAX_ITERATIONS": 1, "_GOOD_ENOUGH": 0}.items():
+        monkeypatch.setattr(segments, limit, value)
+    queries.log_client_segments(spark, sample_dir)
+    assert "stopped after 1 iterations" in caplog.text and "None of 1 k-means runs" in caplog.text
+
+
 def test_the_forecast_continues_trend_and_season_without_seeing_the_test_months(spark):
     def amount(number):
         return 1000 * 1.01**number * (2 if number % 12 == 11 else 1)

@@ -1,8 +1,11 @@
 """Forecasts each city's monthly sales from a season that all cities share and a trend of its own.
 
 One city's months are too noisy to show a season, but their sum is not. So steady growth and an effect per calendar
-month are fitted to the overall monthly totals. Each city's share of that curve is then continued along a straight
+month are fitted to the overall monthly totals. Each city's share of those totals is then continued along a straight
 line, whose slope counts only as far as it stands out from the city's noise.
+
+Both fits use every training month. A month's weight fades slowly with its age, so that a sale dated decades ago by
+mistake cannot tilt the trend.
 """
 
 import logging
@@ -12,13 +15,16 @@ from pyspark.sql import DataFrame
 
 from tilltrail.functions.columns import named
 from tilltrail.functions.numbers import money
+from tilltrail.plans.joins import join_lookup
 from tilltrail.plans.lineage import checkpoint
 
 TEST_MONTHS = 6
 MIN_TRAINING_MONTHS = 24
 
 _YEAR = 12
-_FITTED_MONTHS = 4 * _YEAR
+_RECENCY = f"(1 / (1 + pow(month / {8 * _YEAR}, 4)))"
+# Keeps growth and season at 0 as far as the months at hand do not determine them.
+_RIDGE = 1e-6
 # One slipped decimal point can multiply a month. No month counts for more than this many of the city's good ones.
 _OUTLIER_FACTOR = 2
 
@@ -38,9 +44,12 @@ def monthly_forecast(sales: DataFrame) -> DataFrame:
 
     # From here on, months are counted from the first test month: training months are negative.
     history = checkpoint(_established(totals.selectExpr("city", f"month - ({first_test}) AS month", "total")))
-    overall = history.where(f"month BETWEEN -{_FITTED_MONTHS} AND -1").groupBy("month").sum("tamed")
-    past, future = _overall_curve(dict(overall.collect()))
-    cities = _fit_cities(history, past)
+    volumes = history.groupBy("month").agg(*named(volume="sum(abs(tamed))"))
+    overall = checkpoint(volumes.where("volume > 0").select("*", *named(recency=_RECENCY)))
+    # The calendar bounds these rows.
+    months, volume, recency = np.array(sorted(overall.collect()), float).reshape(-1, 3).T
+    future = _future_volumes(months.astype(int), volume, recency)
+    cities = _fit_cities(join_lookup(history, overall, ["month"], "left"), months, volume, recency)
     per_month = named(
         month_start=f"add_months(make_date({first_test // _YEAR}, {first_test % _YEAR + 1}, 1), month)",
         actual="actuals[month]",
@@ -74,50 +83,48 @@ def _established(totals: DataFrame) -> DataFrame:
     )
 
 
-def _overall_curve(training_totals: dict[int, float]) -> tuple[np.ndarray, np.ndarray]:
-    """Relative sales in the recent training months and in the test months; flat if there is too little to fit."""
+def _future_volumes(months: np.ndarray, volume: np.ndarray, recency: np.ndarray) -> np.ndarray:
+    """The overall sales of the test months, from a level, a growth rate and a season fitted to the logarithms."""
 
-    def design(months: np.ndarray) -> np.ndarray:
-        return np.column_stack([months / _YEAR, np.eye(_YEAR)[months % _YEAR]])
+    def design(of_months: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.ones(len(of_months)), of_months / _YEAR, np.eye(_YEAR)[of_months % _YEAR]])
 
-    known = np.array(sorted(month for month, total in training_totals.items() if total > 0))
-    if len(known) < MIN_TRAINING_MONTHS:
-        return np.ones(MIN_TRAINING_MONTHS), np.ones(TEST_MONTHS)
-    levels = np.log([training_totals[month] for month in known])
-    coefficients, *_ = np.linalg.lstsq(design(known), levels - levels.mean(), rcond=None)
-    curve = np.exp(design(np.arange(known[0], TEST_MONTHS)) @ coefficients)
-    return curve[:-TEST_MONTHS], curve[-TEST_MONTHS:]
+    weighted = design(months).T * recency
+    penalty = np.diag([_RIDGE**2, *[_RIDGE] * (_YEAR + 1)])
+    coefficients = np.linalg.solve(weighted @ design(months) + penalty, weighted @ np.log(volume))
+    return np.exp(design(np.arange(TEST_MONTHS)) @ coefficients)
 
 
-def _fit_cities(history: DataFrame, curve: np.ndarray) -> DataFrame:
-    """Each city's ``share`` of the curve at month 0, its ``slope``, and the totals to compare with.
+def _fit_cities(history: DataFrame, months: np.ndarray, volume: np.ndarray, recency: np.ndarray) -> DataFrame:
+    """Each city's ``share`` of the overall sales at month 0, its ``slope``, and the totals to compare with.
 
-    The least-squares line comes from plain sums, in which a month without sales counts as 0 by being absent.
+    The least-squares line weighs a month by its recency and volume. It comes from plain sums, in which a month without
+    sales counts as 0 by being absent.
     """
-    count = len(curve)
-    middle = -(count + 1) / 2
-    spread = count * (count**2 - 1) / 12
-    ratio = f"coalesce(tamed / get({_array(curve)}, month + {count}), 0)"
+    weights = recency * volume
+    total_weight = weights.sum() or 1.0
+    middle = weights @ months / total_weight
+    spread = weights @ (months - middle) ** 2 or 1.0
 
     def totals_from(first: int) -> str:
         sums = (money(f"sum(if(month = {first + ahead}, total, 0))") for ahead in range(TEST_MONTHS))
         return f"array({', '.join(sums)})"
 
     per_city = named(
-        mean=f"sum({ratio}) / {count}",
-        raw_slope=f"sum({ratio} * (month - {middle})) / {spread}",
-        squares=f"sum(pow({ratio}, 2))",
+        mean=f"coalesce(sum(recency * tamed), 0) / {total_weight}D",
+        raw_slope=f"coalesce(sum(recency * tamed * (month - {middle}D)), 0) / {spread}D",
+        squares="coalesce(sum(recency * pow(tamed, 2) / volume), 0)",
         is_active=f"bool_or(month BETWEEN -{_YEAR} AND -1)",
         actuals=totals_from(0),
         year_before=totals_from(-_YEAR),
     )
     explained = f"pow(raw_slope, 2) * {spread}"
-    noise = f"greatest(squares - {count} * pow(mean, 2) - {explained}, 0) / {count - 2}"
+    noise = f"greatest(squares - {total_weight}D * pow(mean, 2) - {explained}, 0) / {max(recency.sum() - 2, 1)}D"
     return (
         history.groupBy("city")
         .agg(*per_city)
         .select("*", *named(slope=f"raw_slope * coalesce(try_divide({explained}, {explained} + {noise}), 0)"))
-        .select("city", "is_active", "actuals", "year_before", "slope", *named(share=f"mean - slope * {middle}"))
+        .select("city", "is_active", "actuals", "year_before", "slope", *named(share=f"mean - slope * {middle}D"))
     )
 
 

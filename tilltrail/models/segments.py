@@ -1,5 +1,7 @@
 """Clusters clients into kinds of behaviour with k-means."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -19,6 +21,9 @@ _FEATURES = {
 # K-means can settle on a poor grouping. It starts over while more than this share of the variance is left.
 _GOOD_ENOUGH = 0.45
 _MAX_STARTS = 5
+_MAX_ITERATIONS = 100
+
+logger = logging.getLogger(__name__)
 
 
 def client_segments(requests: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
@@ -46,10 +51,14 @@ def _centres(clients: DataFrame, scaled: list[str], k: int, seed: int) -> list[l
     total_variance = len(scaled) * size_of(clients).rows
     runs = []
     for start in range(_MAX_STARTS):
-        model = KMeans(k=k, seed=seed + start, maxIter=100, tol=5e-3).fit(points)
+        model = KMeans(k=k, seed=seed + start, maxIter=_MAX_ITERATIONS, tol=5e-3).fit(points)
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            logger.warning("K-means was stopped after %d iterations, before its centres came to rest", _MAX_ITERATIONS)
         empty = k - sum(size > 0 for size in model.summary.clusterSizes)
         left = model.summary.trainingCost / total_variance
         runs.append((empty, left, [centre.tolist() for centre in model.clusterCenters()]))
         if not empty and left <= _GOOD_ENOUGH:
             break
+    else:
+        logger.warning("None of %d k-means runs gave %d clear segments; the best one is used", _MAX_STARTS, k)
     return min(runs)[-1]
