@@ -8,11 +8,12 @@ import pytest
 
 from tests.support.frames import frame, lines_frame, log_rows, tuples, write_table
 from tilltrail.plans.lineage import checkpoint, size_of
+from tilltrail.session import temporary_settings
 from tilltrail.sources.deliveries import Batch, batches_by_arrival, files_by_arrival, new_files
 from tilltrail.sources.folders import new_work_path, shared_folder
 from tilltrail.sources.store import Store, Table
 from tilltrail.sources.tables import read_table
-from tilltrail.sources.text import read_lines, write_lines
+from tilltrail.sources.text import read_lines, read_numbered_lines, write_lines
 
 EVENTS = Table("events", "day date, note string", partition_by="day")
 NOTES = Table("notes", "note string")
@@ -37,7 +38,7 @@ def test_a_change_is_seen_whole_and_only_after_its_commit(spark, tmp_path):
     assert tuples(reopened.read(EVENTS)) == [(MONDAY, "a"), (None, "b")]
     assert tuples(reopened.read(EVENTS, ["2024-01-01", "2030-01-01"])) == [(MONDAY, "a")]
     assert tuples(reopened.read(NOTES)) == [("b",)]
-    assert reopened.applied == {"first"}
+    assert tuples(reopened.applied()) == [("first",)]
 
 
 def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
@@ -86,14 +87,36 @@ def test_new_files_are_those_not_applied(spark, tmp_path):
     store, inbox = Store(spark, str(tmp_path / "store")), tmp_path / "in box"
     for line_id, name in enumerate(["a.parquet", "deep/b 100%.parquet", "c[1].parquet"]):
         write_table(inbox / name, "access_log", log_rows(["x"], first_id=line_id))
-        batch = new_files(store, str(inbox), "access_log")
+        (batch,) = new_files(store, str(inbox), "access_log")
         assert tuples(batch.rows.select("line_id")) == [(line_id,)] and not batch.is_in(store)
         append(store, [], batch.names)
-        assert batch.is_in(store) and new_files(store, str(inbox), "access_log").is_in(store)
+        assert batch.is_in(store) and not list(new_files(store, str(inbox), "access_log"))
     with pytest.raises(ValueError, match="Part of the batch"):
         Batch(batch.rows, (*batch.names, "another")).is_in(store)
 
 
+def test_many_new_files_come_in_bounded_batches(spark, tmp_path):
+    for line_id in range(5):
+        write_table(tmp_path / "inbox" / f"{line_id}.parquet", "access_log", log_rows(["x"], first_id=line_id))
+    batches = new_files(Store(spark, str(tmp_path / "store")), str(tmp_path / "inbox"), "access_log", files_per_batch=2)
+    assert [tuples(batch.rows.select("line_id")) for batch in batches] == [[(0,), (1,)], [(2,), (3,)], [(4,)]]
+
+
+def test_a_commit_records_only_its_own_changes(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for number in range(1, 202):
+        change = store.begin()
+        change.append(NOTES, spark.sql(f"SELECT '{number}' AS note"))
+        store.commit(change, [f"file-{number}-{part}" for part in range(100)] if number % 6 == 2 else [])
+    second, two_hundredth = ((tmp_path / "commits" / f"{number:010d}.json").stat().st_size for number in (2, 200))
+    assert two_hundredth < 1.2 * second
+
+    (tmp_path / "summaries" / f"{200:010d}.json").unlink()
+    reopened = Store(spark, str(tmp_path))
+    assert (reopened.read(NOTES).count(), reopened.applied().distinct().count()) == (201, 3400)
+    assert len({Path(file).parent for file in reopened.applied().inputFiles()}) == 2
+
+
 def test_replays_deliver_every_row_once_in_order_of_arrival(spark, awkward_dir):
     table = read_table(spark, awkward_dir, "access_log").select("arrived_at", "line_id")
     batches = [tuples(batch.rows) for batch in batches_by_arrival(table, count=12)]
@@ -115,6 +138,15 @@ def test_any_line_ending_is_read(spark, tmp_path):
     assert tuples(read_lines(spark, str(tmp_path / "mixed.txt"))) == [("",), ("a",), ("b",), ("c",), ("last",)]
 
 
+def test_line_ids_count_through_the_files_however_they_are_split(spark, tmp_path):
+    lines = [f"line {number}" for number in range(1, 301)]
+    for name, part in {"a.log": lines[:20], "b.log": [], "c.log": lines[20:]}.items():
+        (tmp_path / name).write_text("\n".join(part))
+    for split_bytes in ("300", "128m"):
+        with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            assert tuples(read_numbered_lines(spark, str(tmp_path))) == list(enumerate(lines, 1))
+
+
 def test_working_files_go_to_the_folder_that_the_session_names(spark):
     assert Path(new_work_path(spark, "x")).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 

@@ -70,7 +70,7 @@ def test_profiles_stay_the_same_across_folds(spark, awkward_dir, reopen):
 
 
 def test_stored_hits_serve_the_analyses(awkward_dir, reopen):
-    apply_batch(ingest.ingest_log, reopen(), new_files(reopen(), table_path(awkward_dir, "access_log"), "access_log"))
+    apply_batch(ingest.ingest_log, reopen(), *new_files(reopen(), table_path(awkward_dir, "access_log"), "access_log"))
     expected = sql_result("log_parse_combined", awkward_dir)
     assert_agrees(reopen().read(ingest.HITS).select(expected.column_names), expected)
     assert_agrees(visits(reopen().read(ingest.HITS)), sql_result("log_visits", awkward_dir))
@@ -94,7 +94,7 @@ def test_a_load_that_loses_rows_is_not_committed(spark, reopen, monkeypatch):
     monkeypatch.setattr(ingest, "try_parse_hits", lambda lines: parse(lines).where("line_id > 1"))
     with pytest.raises(ingest.RowCountError):
         apply_batch(ingest.ingest_log, reopen(), log_batch(spark, "only", [log_line(), log_line()]))
-    assert not reopen().applied and reopen().read(ingest.HITS).isEmpty()
+    assert reopen().applied().isEmpty() and reopen().read(ingest.HITS).isEmpty()
 
 
 def test_a_late_line_rewrites_only_its_day(spark, reopen):

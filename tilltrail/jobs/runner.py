@@ -26,5 +26,6 @@ def apply_batch(job: Job, store: Store, batch: Batch) -> None:
 def apply_new_files(spark: SparkSession, job: Job, table_name: str, input_path: str, store_path: str) -> Store:
     """Run a job on the files at ``input_path`` that its store has not seen. They have the named table's schema."""
     store = Store(spark, store_path)
-    apply_batch(job, store, new_files(store, input_path, table_name))
+    for batch in new_files(store, input_path, table_name):
+        apply_batch(job, store, batch)
     return store

@@ -4,16 +4,18 @@ import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tilltrail.functions.times import epoch_seconds
+from tilltrail.plans.lineage import checkpoint, size_of
 from tilltrail.sources.folders import Folder, scratch_folder
 from tilltrail.sources.store import Store
 from tilltrail.sources.tables import SCHEMAS
 
 REPLAY_BATCHES = 3
+FILES_PER_BATCH = 10_000
 
 _GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 
@@ -27,22 +29,25 @@ class Batch:
 
     def is_in(self, store: Store) -> bool:
         """Tell whether the store has this batch already. One that it has only in part cannot be applied."""
-        known = store.applied.intersection(self.names)
+        known = store.applied_among(self.names)
         if known and known != set(self.names):
             raise ValueError(f"Part of the batch is applied already: {sorted(known)}")
         return known == set(self.names)
 
 
-def new_files(store: Store, path: str, table_name: str) -> Batch:
-    """The Parquet files in or below ``path`` that the store has not seen. A file is known by its location."""
-    reader = store.spark.read.schema(SCHEMAS[table_name]).option("recursiveFileLookup", True)
-    everything = reader.parquet(path)
-    files = {unquote(uri) for uri in everything.inputFiles()}
-    fresh = tuple(sorted(files - store.applied))
-    if len(fresh) == len(files):
-        return Batch(everything, fresh)
-    literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in fresh]
-    return Batch(reader.parquet(*literal_paths) if fresh else everything.limit(0), fresh)
+def new_files(store: Store, path: str, table_name: str, files_per_batch: int = FILES_PER_BATCH) -> Iterator[Batch]:
+    """All Parquet files in or below ``path`` that the store has not seen, in batches. A file is known by its location.
+
+    They are found by an anti-join with the store's table of applied inputs, and fetched one batch at a time.
+    """
+    listed = store.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    fresh = checkpoint(listed.selectExpr("path AS name").join(store.applied(), "name", "left_anti"))
+    last = ""
+    for _ in range(0, size_of(fresh).rows, files_per_batch):
+        names = tuple(name for (name,) in fresh.where(F.col("name") > last).orderBy("name").take(files_per_batch))
+        literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", name) for name in names]
+        yield Batch(store.spark.read.schema(SCHEMAS[table_name]).parquet(*literal_paths), names)
+        last = names[-1]
 
 
 def batches_by_arrival(rows: DataFrame, count: int = REPLAY_BATCHES) -> list[Batch]:

@@ -21,11 +21,15 @@ class Folder:
 
     def list(self, name: str = ".") -> list[str]:
         """The sorted names in a subfolder, without hidden and marker files; none if it does not exist."""
-        if not self._files.exists(self._locate(name)):
+        if not self.exists(name):
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._locate(name)))
         return sorted(entry for entry in names if not entry.startswith((".", "_")))
 
+    def exists(self, name: str) -> bool:
+        """Tell whether there is a file or subfolder of this name."""
+        return self._files.exists(self._locate(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._locate(name))

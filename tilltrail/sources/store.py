@@ -2,34 +2,44 @@
 
 Overwriting Parquet folders in place is not safe: a stop between two folders, or between the data and the note
 that a batch is done, loses or doubles rows. Here every write goes to a new folder, and a small commit file then
-names the folders that make up each table::
+names the folders that it added and the partitions that it dropped::
 
     ROOT/data/write-TIME-ID/table=NAME/part=VALUE/*.parquet
-    ROOT/commits/0000000007.json
+    ROOT/commits/0000000107.json
+    ROOT/summaries/0000000100.json
 
-Readers follow the newest commit, so they never see the work of a job that stopped early. A store serves one job
-and has one writer at a time.
+Readers add up the commits since the last summary, so they never see the work of a job that stopped early. A store
+serves one job and has one writer at a time.
 """
 
 import copy
 import json
-from collections.abc import Callable, Iterable, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tilltrail.plans.lineage import checkpoint
 from tilltrail.sources.folders import Folder, NewFolder
 
+_COMMITS_PER_SUMMARY = 100
+
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. ``partition_by`` is an expression over its columns that gives a date or an integer."""
+    """A stored table. ``partition_by`` is an expression over its columns that gives a date or an integer.
+
+    Files are sorted by the ``cluster_by`` columns, so that a filter on them skips most of each file.
+    """
 
     name: str
     schema: str
     partition_by: str | None = None
+    cluster_by: tuple[str, ...] = ()
 
     @property
     def types(self) -> dict[str, str]:
@@ -46,13 +56,40 @@ class Table:
         return [name for (name,) in rows.selectExpr(self.partition_name).distinct().collect()]
 
 
+# Like the digits of a binary counter, partition n holds the inputs of 2**n commits or does not exist.
+_APPLIED = Table("applied_inputs", "name string, level int", partition_by="level")
+
+
 @dataclass
 class _Commit:
-    number: int = 0
+    """What one change did. Partitions are dropped before folders are added."""
+
+    dropped: list[tuple[str, str]]  # table and partition
+    added: list[tuple[str, str, str]]  # table, partition and folder
+    notes: dict[str, int]
+
+
+@dataclass
+class _State:
+    """The sum of the first ``commits`` commits."""
+
+    commits: int = 0
     folders: dict[str, dict[str, list[str]]] = field(default_factory=dict)  # by table, then by partition
-    applied: list[str] = field(default_factory=list)
     notes: dict[str, int] = field(default_factory=dict)
 
+    def add(self, table: str, partition: str, folder: str) -> None:
+        self.folders.setdefault(table, {}).setdefault(partition, []).append(folder)
+
+    def drop(self, table: str, partition: str) -> None:
+        self.folders.get(table, {}).pop(partition, None)
+
+    def apply(self, commit: _Commit) -> None:
+        for dropped in commit.dropped:
+            self.drop(*dropped)
+        for added in commit.added:
+            self.add(*added)
+        self.commits, self.notes = self.commits + 1, commit.notes
+
 
 @dataclass(frozen=True)
 class _Addition:
@@ -74,26 +111,30 @@ class _Addition:
 class _Snapshot:
     """Read access to the tables as one commit describes them."""
 
-    def __init__(self, spark: SparkSession, root: Folder, commit: _Commit):
+    def __init__(self, spark: SparkSession, root: Folder, state: _State):
         self.spark = spark
         self.root = root
-        self._commit = commit
+        self._state = state
 
     @property
     def notes(self) -> dict[str, int]:
         """Named numbers that are committed along with the tables, such as a stream's progress."""
-        return self._commit.notes
+        return self._state.notes
 
     def partitions(self, table: Table) -> list[str]:
         """The names of the table's partitions."""
-        return sorted(self._commit.folders.get(table.name, {}))
+        return sorted(self._state.folders.get(table.name, {}))
 
     def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table, or only the named partitions of it. It is empty until something is stored."""
-        stored = self._commit.folders.get(table.name, {})
+        stored = self._state.folders.get(table.name, {})
         wanted = stored if partitions is None else partitions
         return self._read_folders(table, [folder for name in wanted for folder in stored.get(name, [])])
 
+    def _used_folders(self) -> set[str]:
+        tables = self._state.folders.values()
+        return {folder for partitions in tables for folders in partitions.values() for folder in folders}
+
     def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.types.items()]
@@ -106,34 +147,40 @@ class Store(_Snapshot):
 
     def __init__(self, spark: SparkSession, path: str):
         root = Folder(spark, path)
-        commits = root.list("commits")
-        newest = _Commit(**json.loads(root.read_text(f"commits/{commits[-1]}"))) if commits else _Commit()
-        super().__init__(spark, root, newest)
+        super().__init__(spark, root, _newest_state(root))
         self._last_use: dict[_Addition, int] = {}  # by commit number, for the folders written through this object
 
-    @property
-    def applied(self) -> frozenset[str]:
-        """The names of the inputs that are in the tables."""
-        return frozenset(self._commit.applied)
+    def applied(self) -> DataFrame:
+        """The ``name`` of each input that is in the tables."""
+        return self.read(_APPLIED).select("name")
+
+    def applied_among(self, inputs: Sequence[str]) -> set[str]:
+        """Those of these inputs that are in the tables."""
+        if not self.partitions(_APPLIED):
+            return set()
+        return {name for (name,) in self.applied().join(_names(self.spark, inputs), "name", "left_semi").collect()}
 
     def begin(self) -> "Change":
         """Start a change. Nothing of it is visible before :meth:`commit`."""
-        return Change(self.spark, self.root, copy.deepcopy(self._commit))
+        return Change(self.spark, self.root, copy.deepcopy(self._state))
 
-    def commit(self, change: "Change", inputs: Iterable[str] = ()) -> None:
+    def commit(self, change: "Change", inputs: Sequence[str] = ()) -> None:
         """Publish a change and record its inputs as applied. Fails if another writer committed in between."""
-        commit = change._commit
-        commit.number += 1
-        commit.applied.extend(inputs)
-        self.root.create_file(f"commits/{commit.number:010d}.json", json.dumps(asdict(commit)).encode())
-        self._commit = commit
-        used = self._used_folders()
+        if inputs:
+            change._record(inputs)
+        state, used = change._state, change._used_folders()
+        added = [(new.table, new.partition, new.folder) for new in change._additions if new.folder in used]
+        state.commits += 1
+        _write_json(self.root, "commits", state.commits, _Commit(change._dropped, added, state.notes))
+        self._state = state
         still_used = [addition for addition in self._last_use if addition.folder in used]
-        self._last_use |= dict.fromkeys(still_used + change._additions, commit.number)
+        self._last_use |= dict.fromkeys(still_used + change._additions, state.commits)
+        if state.commits % _COMMITS_PER_SUMMARY == 0:
+            _write_json(self.root, "summaries", state.commits, state)
 
     def compact(self, table: Table) -> None:
         """Rewrite each partition that was appended to several times as one folder of evenly sized files."""
-        scattered = [name for name, folders in self._commit.folders.get(table.name, {}).items() if len(folders) > 1]
+        scattered = [name for name, folders in self._state.folders.get(table.name, {}).items() if len(folders) > 1]
         if scattered:
             change = self.begin()
             change.drop(table, scattered)
@@ -155,21 +202,18 @@ class Store(_Snapshot):
         For the sake of readers that are still at work, a folder can be spared for a number of further commits.
         """
         for addition, last_use in list(self._last_use.items()):
-            if last_use + grace_commits < self._commit.number:
+            if last_use + grace_commits < self._state.commits:
                 addition.write.remove(addition.subfolder)
                 del self._last_use[addition]
 
-    def _used_folders(self) -> set[str]:
-        tables = self._commit.folders.values()
-        return {folder for partitions in tables for folders in partitions.values() for folder in folders}
-
 
 class Change(_Snapshot):
     """Uncommitted writes to a store. Reading from it shows the tables as they will be."""
 
-    def __init__(self, spark: SparkSession, root: Folder, commit: _Commit):
-        super().__init__(spark, root, commit)
+    def __init__(self, spark: SparkSession, root: Folder, state: _State):
+        super().__init__(spark, root, state)
         self._additions: list[_Addition] = []
+        self._dropped: list[tuple[str, str]] = []
 
     def read_added(self, table: Table) -> DataFrame:
         """The rows that this change wrote to a table, read back from their files."""
@@ -188,11 +232,13 @@ class Change(_Snapshot):
         routed = _routed(rows, conditions)
         if rebalance:
             routed = routed.hint("rebalance", "table", "part")
+        if clustering := [column for table in conditions for column in table.cluster_by]:
+            routed = routed.sortWithinPartitions("table", "part", *clustering)
         write = NewFolder(self.spark, f"{self.root.path}/data", "write")
         routed.write.partitionBy("table", "part").parquet(write.path)
         for subfolder in _partition_folders(write):
             added = _Addition(write, *(level.split("=")[1] for level in subfolder.split("/")))
-            self._commit.folders.setdefault(added.table, {}).setdefault(added.partition, []).append(added.folder)
+            self._state.add(added.table, added.partition, added.folder)
             self._additions.append(added)
 
     def append(self, table: Table, rows: DataFrame, rebalance: bool = False) -> None:
@@ -202,7 +248,8 @@ class Change(_Snapshot):
     def drop(self, table: Table, partitions: Iterable[str] | None = None) -> None:
         """Take the named partitions, or all rows, out of a table."""
         for name in self.partitions(table) if partitions is None else partitions:
-            self._commit.folders.get(table.name, {}).pop(name, None)
+            self._state.drop(table.name, name)
+            self._dropped.append((table.name, name))
 
     def replace(self, table: Table, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
         """Put rows in place of the named partitions, or of the whole table."""
@@ -217,6 +264,38 @@ class Change(_Snapshot):
             touched = table.partitions_of(updates)
         self.replace(table, combine(self.read(table, touched).unionByName(updates)), touched)
 
+    def _record(self, inputs: Sequence[str]) -> None:
+        level = next(level for level in count() if str(level) not in self.partitions(_APPLIED))
+        lower = [str(below) for below in range(level)]
+        names = self.read(_APPLIED, lower).select("name").union(_names(self.spark, inputs))
+        self.drop(_APPLIED, lower)
+        self.append(_APPLIED, names.withColumn("level", F.lit(level)))
+
+
+def _newest_state(root: Folder) -> _State:
+    """Commits are numbered without gaps, so the newest is found by bisection and none has to be listed."""
+    beyond = next(2**power for power in count() if not root.exists(_file_name("commits", 2**power)))
+    newest = bisect_left(range(1, beyond), True, key=lambda number: not root.exists(_file_name("commits", number)))
+    summaries = (_file_name("summaries", n) for n in reversed(range(0, newest + 1, _COMMITS_PER_SUMMARY)))
+    summary = next(filter(root.exists, summaries), None)
+    state = _State(**json.loads(root.read_text(summary))) if summary else _State()
+    while state.commits < newest:
+        state.apply(_Commit(**json.loads(root.read_text(_file_name("commits", state.commits + 1)))))
+    return state
+
+
+def _file_name(folder: str, number: int) -> str:
+    return f"{folder}/{number:010d}.json"
+
+
+def _write_json(root: Folder, folder: str, number: int, content: _Commit | _State) -> None:
+    root.create_file(_file_name(folder, number), json.dumps(asdict(content)).encode())
+
+
+def _names(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    listed = F.from_json(F.lit(json.dumps(names)), "array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(listed).alias("name"))
+
 
 def _routed(rows: DataFrame, conditions: Mapping[Table, str]) -> DataFrame:
     """One row per input row and table that takes it, with nulls in the columns that this table lacks."""

@@ -2,12 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tilltrail.functions.columns import named
+from tilltrail.plans.lineage import checkpoint
+from tilltrail.plans.ordering import ordered_groups, running_sum
+from tilltrail.plans.sizing import broadcast_if_small
+
+_SPLIT = ["file_path", "file_block_start"]
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a UTF-8 file, folder or glob. LF, CR and CRLF each end a line; the last line needs no ending."""
     return spark.read.text(path).selectExpr("value AS line")
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_lines` with a ``line_id``, which the analyses of visits need to order the hits of one second.
+
+    It counts from 1 through the files in order of name, however Spark splits them. That takes a second scan.
+    """
+    lines = spark.read.text(path).selectExpr(
+        "value AS line", *(f"_metadata.{name}" for name in _SPLIT), "monotonically_increasing_id() AS place"
+    )
+    splits = checkpoint(lines.groupBy(*_SPLIT).agg(*named(lines="count(*)", last_place="max(place)")))
+    counted = ordered_groups(splits, [], _SPLIT).measure(last_id=running_sum("lines")).rows()
+    return lines.join(broadcast_if_small(counted), _SPLIT).selectExpr("last_id - last_place + place AS line_id", "line")
+
+
 def write_lines(rows: DataFrame, path: str, column: str = "line") -> None:
     """Write a column's non-null values, unchanged, to a new folder.
 
