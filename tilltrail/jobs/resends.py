@@ -16,10 +16,12 @@ from tilltrail.sources.store import Change, Store, Table
 _EXPORT = ["file_id", "revision"]
 _LINE = [*_EXPORT, "line_no"]
 
+# Ranges of files, wrapped around to bound their number. A correction touches only the range of its file.
 _SALES = Table(
     "revised_sales",
     "file_id bigint, line_no bigint, revision int, sale_date date, city string, product string, amount decimal(14, 2)",
-    partition_by="year(sale_date)",
+    partition_by="pmod(file_id div 1024, 4096)",
+    cluster_by=("file_id",),
 )
 # A revision without clean sales leaves no row among the sales, so revisions are recorded on their own.
 _NEWEST = Table("newest_revisions", "file_id bigint, revision int")
@@ -32,7 +34,8 @@ def upsert_revisions(change: Change, lines: DataFrame) -> None:
     A newer revision replaces all of a file's sales, an older one is ignored, and of the stored one only lines that
     are still missing are added.
     """
-    if "revision" not in lines.columns:
+    are_first_exports = "revision" not in lines.columns
+    if are_first_exports:
         lines = lines.selectExpr("*", "0 AS revision")
     files = checkpoint(
         lines.selectExpr("file_id", "revision AS offered")
@@ -42,15 +45,15 @@ def upsert_revisions(change: Change, lines: DataFrame) -> None:
         .select("*", *named(revision="greatest(offered_revision, stored_revision)"))
     )
     winning = files.where("offered_revision = revision").select(*_EXPORT)
-    sales = (
-        join_lookup(clean_sales(lines), winning, _EXPORT, "left_semi")
-        .groupBy(*_LINE)
-        .agg(*named(sale="min(struct(sale_date, city, product, amount))"))
-        .select(*_LINE, "sale.*")
-    )
+    sales = join_lookup(clean_sales(lines), winning, _EXPORT, "left_semi")
+    if not are_first_exports:
+        # Only corrected exports are ever stored twice.
+        once = named(sale="min(struct(sale_date, city, product, amount))")
+        sales = sales.groupBy(*_LINE).agg(*once).select(*_LINE, "sale.*")
     continued = files.where("offered_revision = stored_revision").select(*_EXPORT)
-    if not continued.isEmpty():
-        sales = sales.join(join_lookup(change.read(_SALES), continued, _EXPORT, "left_semi"), _LINE, "left_anti")
+    if ranges := _SALES.partitions_of(continued):
+        stored = join_lookup(change.read(_SALES, ranges), continued, _EXPORT, "left_semi")
+        sales = sales.join(stored, _LINE, "left_anti")
 
     change.append(_SALES, sales)
     change.drop(_NEWEST)
@@ -63,11 +66,10 @@ def current_sales(store: Store) -> DataFrame:
 
 
 def purge_superseded(store: Store) -> None:
-    """Rewrite the years that hold superseded sales, without them. :func:`current_sales` stays the same."""
+    """Rewrite the ranges of files that hold superseded sales, without them. :func:`current_sales` stays the same."""
     if not store.partitions(_SUPERSEDED):
         return
-    dated_exports = store.read(_SALES).select(*_EXPORT, "sale_date")
-    touched = _SALES.partitions_of(_by_supersession(store, dated_exports, "left_semi"))
+    touched = _SALES.partitions_of(store.read(_SUPERSEDED))
     change = store.begin()
     change.drop(_SALES, touched)
     change.append(_SALES, _by_supersession(store, store.read(_SALES, touched), "left_anti"))

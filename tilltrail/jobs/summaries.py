@@ -10,6 +10,8 @@ from tilltrail.operators.logs.parsing import parse_hits
 from tilltrail.operators.logs.sketches import daily_sketches, merge_daily_sketches
 from tilltrail.operators.sales.parsing import parse_sales
 from tilltrail.operators.sales.totals import dated_sales
+from tilltrail.plans.joins import unseen_rows
+from tilltrail.plans.lineage import checkpoint
 from tilltrail.sources.store import Change, Table
 
 SALES_TOTALS = Table(
@@ -22,10 +24,12 @@ DAILY_SUMMARY = Table(
 )
 DAILY_SKETCHES = Table("daily_sketches", "log_date date, requests bigint, client_sketch binary, resource_sketch binary")
 
-# Distinct counts do not add up, so each batch's figures are also kept per client.
-_DAILY_CLIENTS = Table(
-    "daily_clients",
-    "log_date date, web_node string, ip string, requests bigint, errors bigint, bytes decimal(38, 0)",
+# Distinct counts do not add up, so each day's clients are kept too, once each.
+_DAILY_CLIENTS = Table("daily_clients", "log_date date, web_node string, ip string", partition_by="log_date")
+# The summary in a form that adds up: its sum of bytes cannot overflow.
+_DAILY_SUMS = Table(
+    "daily_sums",
+    "log_date date, web_node string, requests bigint, errors bigint, wide_bytes decimal(38, 0), clients bigint",
     partition_by="log_date",
 )
 
@@ -41,20 +45,24 @@ def merge_sales_totals(change: Change, lines: DataFrame) -> None:
 
 def merge_daily_summary(change: Change, lines: DataFrame) -> None:
     """Add a batch of log lines to ``DAILY_SUMMARY``, rewriting only the days that its hits belong to."""
-    per_client = named(requests="count(*)", errors=ERROR_COUNT, bytes=wide_sum("response_size"))
-    clients = parse_hits(lines).groupBy(*named(log_date=day_of("ts")), "web_node", "ip").agg(*per_client)
-    change.append(_DAILY_CLIENTS, clients, rebalance=True)
-
-    touched = change.added_partitions(_DAILY_CLIENTS)
-    measures = named(
-        requests="sum(requests)",
-        errors="sum(errors)",
-        error_pct=percent("sum(errors)", "sum(requests)"),
-        bytes=narrowed("sum(bytes)"),
-        clients="count(DISTINCT ip)",
+    per_client = named(requests="count(*)", errors=ERROR_COUNT, wide_bytes=wide_sum("response_size"))
+    clients = checkpoint(parse_hits(lines).groupBy(*named(log_date=day_of("ts")), "web_node", "ip").agg(*per_client))
+    touched = DAILY_SUMMARY.partitions_of(clients)
+    unseen = unseen_rows(clients, change.read(_DAILY_CLIENTS, touched), list(_DAILY_CLIENTS.types))
+    change.append(_DAILY_CLIENTS, unseen, rebalance=True)
+
+    newcomers = change.read_added(_DAILY_CLIENTS).selectExpr("*", "1L AS clients")
+    days = (
+        change.read(_DAILY_SUMS, touched)
+        .unionByName(clients, allowMissingColumns=True)
+        .unionByName(newcomers, allowMissingColumns=True)
+        .groupBy("log_date", "web_node")
+        .agg(*named(**{name: f"sum({name})" for name in ("requests", "errors", "wide_bytes", "clients")}))
+        .select("*", *named(error_pct=percent("errors", "requests"), bytes=narrowed("wide_bytes")))
     )
-    days = change.read(_DAILY_CLIENTS, touched).groupBy("log_date", "web_node").agg(*measures)
-    change.replace(DAILY_SUMMARY, days, touched)
+    change.drop(_DAILY_SUMS, touched)
+    change.drop(DAILY_SUMMARY, touched)
+    change.route(days, {_DAILY_SUMS: "true", DAILY_SUMMARY: "true"}, rebalance=True)
 
 
 def merge_sketches(change: Change, lines: DataFrame) -> None:

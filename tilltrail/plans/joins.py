@@ -17,6 +17,17 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return SaltedRows(rows, keys).join(lookup, how)
 
 
+def unseen_rows(offered: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``offered`` rows whose keys are not among the ``known`` ones, which may be far more.
+
+    If the offered keys measure small enough they filter the known rows during the scan, and only matches go further.
+    """
+    offered = checkpoint(offered)
+    if fits_broadcast(offered):
+        known = known.join(F.broadcast(offered.select(*keys)), list(keys), "left_semi")
+    return offered.join(known, list(keys), "left_anti")
+
+
 class SaltedRows:
     """Rows prepared once for any number of joins on ``keys``.
 
@@ -32,6 +43,14 @@ class SaltedRows:
             numbered = self._rows.withColumn("_row", F.monotonically_increasing_id())
             self._rows = self._with_lane(numbered, "pmod(xxhash64(_row), coalesce(lanes, 1))").drop("_row")
 
+    def lay_out(self) -> None:
+        """Partition and sort the rows as a join needs them, so that later joins shuffle only the lookup.
+
+        Spark keeps track of such a layout only while adaptive execution is off.
+        """
+        keys = self._keys if self._crowded is None else [*self._keys, "_lane"]
+        self._rows = checkpoint(self._rows.repartition(*keys).sortWithinPartitions(*keys))
+
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join the rows to a ``lookup`` with few rows per key."""
         if self._crowded is None:
