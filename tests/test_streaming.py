@@ -1,5 +1,6 @@
 """The streams give the batch answer wherever the batches are cut and however the stream is stopped."""
 
+import os
 from functools import partial
 from itertools import groupby, pairwise
 
@@ -15,6 +16,16 @@ from tilltrail.streaming.settling import STRAGGLERS
 
 HOUR = 3600
 
+each_time_ordered_stream = pytest.mark.parametrize(
+    ("name", "job", "result"),
+    [
+        ("stream_log_error_windows", windows.error_window_sinks, windows.error_windows),
+        ("stream_log_visits", visits.visit_sinks, visits.stored_visits),
+        ("stream_log_client_error_alerts", alerts.alert_sinks, alerts.stored_alerts),
+        ("stream_log_error_retries", retries.retry_sinks, retries.stored_outcomes),
+    ],
+)
+
 
 class Feed:
     """Delivers rows to a job one batch at a time, restarting the stream for each."""
@@ -81,7 +92,7 @@ def test_repeats_are_recognised_however_late_they_come(feed):
     assert tuples(dedup.stored_request_counts(feed.store)) == [(1, 200, 4, 35)]
 
 
-def test_windows_count_hits_up_to_an_hour_late_despite_a_fast_clock(spark, feed):
+def test_windows_count_hits_up_to_an_hour_late_despite_a_fast_clock(feed):
     late = log_line(298)
     arrivals = [(0, log_line(0)), (1, log_line(400 * 24 * HOUR)), (HOUR + 298, log_line(HOUR + 298))]
     arrivals += [(HOUR + 299, log_line(299, status=500)), (HOUR + 299, late), (9 * HOUR, log_line(400 * 24 * HOUR))]
@@ -89,7 +100,7 @@ def test_windows_count_hits_up_to_an_hour_late_despite_a_fast_clock(spark, feed)
 
     assert (at(-300), at(300), 2, 1, 50.0) in tuples(windows.error_windows(feed.store))
     feed.assert_matches(windows.error_windows(feed.store), "stream_log_error_windows")
-    assert tuples(spark.read.parquet(windows.late_hits_path(feed.store)).select("line")) == [(late,)]
+    assert tuples(feed.store.read(windows.LATE_HITS).select("line")) == [(late,)]
 
 
 def test_a_late_hit_joins_two_visits_at_the_last_moment(feed):
@@ -125,15 +136,7 @@ def test_retries_count_whichever_arrives_first(feed):
     feed.assert_matches(retries.stored_outcomes(feed.store), "stream_log_error_retries")
 
 
-@pytest.mark.parametrize(
-    ("name", "job", "result"),
-    [
-        ("stream_log_error_windows", windows.error_window_sinks, windows.error_windows),
-        ("stream_log_visits", visits.visit_sinks, visits.stored_visits),
-        ("stream_log_client_error_alerts", alerts.alert_sinks, alerts.stored_alerts),
-        ("stream_log_error_retries", retries.retry_sinks, retries.stored_outcomes),
-    ],
-)
+@each_time_ordered_stream
 def test_cuts_in_the_thick_of_the_traffic_change_nothing(spark, awkward_dir, feed, name, job, result):
     rows = read_table(spark, awkward_dir, "access_log").orderBy("arrived_at", "line_id").collect()
     for start, end in pairwise([0, 150, 300, 450, len(rows)]):
@@ -141,8 +144,28 @@ def test_cuts_in_the_thick_of_the_traffic_change_nothing(spark, awkward_dir, fee
     feed.assert_matches(result(feed.store), name)
 
 
-def test_hits_of_a_batch_out_of_order_are_set_aside_only_behind_the_horizon(feed):
+@each_time_ordered_stream
+def test_files_of_several_servers_can_be_read_one_per_batch(spark, awkward_dir, tmp_path, name, job, result):
+    rows = read_table(spark, awkward_dir, "access_log").collect()
+    for server, modified in enumerate([1000, 2000, 2000, 3000]):
+        write_table(tmp_path / "inbox" / f"web{server}.parquet", "access_log", rows[server::4])
+        os.utime(tmp_path / "inbox" / f"web{server}.parquet", (modified, modified))
+    store = Store(spark, str(tmp_path / "store"))
+    run_stream(job, stream_table(spark, str(tmp_path / "inbox"), "access_log", files_per_batch=1), store)
+    assert len(list((tmp_path / "store" / "commits").glob("*.json"))) == 4 and store.read(STRAGGLERS).isEmpty()
+    assert_agrees(result(store), sql_result(name, awkward_dir))
+
+
+def test_the_alerts_of_a_client_with_many_bursts_are_chosen_chunk_by_chunk(feed, tight_limits):
+    seconds = [second for second in range(0, 5 * HOUR, 700) for _ in range(10)]
+    feed.deliver_log(alerts.alert_sinks, [(0, log_line(second, ip, status=404)) for second in seconds for ip in "ab"])
+    raised = [(ip, at(second), 10) for ip in "ab" for second in range(0, 5 * HOUR, 4200)]
+    assert tuples(alerts.stored_alerts(feed.store)) == raised
+
+
+def test_hits_of_a_batch_out_of_order_are_set_aside_only_behind_the_horizon(feed, caplog):
     job = partial(visits.visit_sinks, disorder_seconds=60)
     feed.deliver_log(job, [(HOUR + 60, log_line(900)), (900, log_line(0)), (900, log_line(-1))])
     assert tuples(visits.stored_visits(feed.store).select("requests")) == [(2,)]
     assert tuples(feed.store.read(STRAGGLERS).select("line")) == [(log_line(-1),)]
+    assert "1 hits came after their visits were settled" in caplog.text

@@ -13,6 +13,9 @@ SCHEMAS = {
     "network_blocks": "cidr_block string, network_name string",
 }
 
+# In the metadata of a stream's ``arrived_at``: the watched folder, if a batch may leave files of it waiting.
+BACKLOG_FOLDER = "backlog_folder"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
@@ -30,6 +33,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     With ``files_per_batch``, a backlog is worked off in several batches, oldest files first.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    if not files_per_batch:
+        return reader.parquet(folder)
+    rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return rows.withMetadata("arrived_at", {BACKLOG_FOLDER: folder})

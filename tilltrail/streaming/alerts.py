@@ -6,6 +6,8 @@ from tilltrail.functions.columns import named
 from tilltrail.functions.http import IS_ERROR
 from tilltrail.functions.times import HOUR, MINUTE, epoch_seconds, from_epoch
 from tilltrail.plans.lineage import checkpoint
+from tilltrail.plans.ordering import CHUNK, ordered_groups
+from tilltrail.plans.sizing import broadcast_if_small
 from tilltrail.plans.sliding import with_sliding_sums
 from tilltrail.sources.store import Change, Store, Table
 from tilltrail.streaming.settling import Horizon, settling_sink
@@ -60,9 +62,25 @@ def _advance(change: Change, hits: DataFrame, horizon: Horizon) -> None:
 def _spaced_out(bursts: DataFrame) -> DataFrame:
     """Each client's first burst, and then always the first one after the quiet time.
 
-    Each choice depends on the one before, so this is a fold. It sees one entry per second of the batch's span at
-    most, however many errors the client causes.
+    Each choice depends on the one before. So the bursts of a client with too many for one task are cut into
+    consecutive chunks that take turns, and each chunk begins with the last alert of the one before.
     """
+    groups = ordered_groups(bursts, ["ip"], ["second"])
+    alerts = _choose(groups.whole)
+    if groups.chunked is None:
+        return alerts
+
+    turn_of_chunk = named(turn=f"rank() OVER (PARTITION BY ip ORDER BY {CHUNK})")
+    turns = broadcast_if_small(groups.chunked.select("ip", CHUNK).distinct().select("*", *turn_of_chunk))
+    chunked, latest = groups.chunked.join(turns, ["ip", CHUNK]), alerts.limit(0)
+    for turn in range(1, turns.selectExpr("max(turn)").first()[0] + 1):
+        chosen = checkpoint(_choose(chunked.where(f"turn = {turn}").select(*latest.columns).unionByName(latest)))
+        latest = chosen.groupBy("ip").agg(*named(second="max(second)", errors="max_by(errors, second)"))
+        alerts = alerts.unionByName(chosen)
+    return alerts.distinct()
+
+
+def _choose(bursts: DataFrame) -> DataFrame:
     is_due = f"size(chosen) = 0 OR burst.second >= element_at(chosen, -1).second + {QUIET_SECONDS}"
     choose = f"(chosen, burst) -> if({is_due}, concat(chosen, array(burst)), chosen)"
     fold = f"aggregate(bursts, slice(bursts, 1, 0), {choose})"

@@ -1,10 +1,12 @@
 """Loads a log stream that delivers some lines more than once into a table that holds each request once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tilltrail.functions.columns import named
 from tilltrail.functions.http import TOTAL_BYTES
 from tilltrail.operators.logs.parsing import REQUEST_FIELDS, logged_day, parse_requests
+from tilltrail.plans.joins import unseen_rows
 from tilltrail.plans.lineage import checkpoint
 from tilltrail.sources.store import Change, Store, Table
 from tilltrail.streaming.sinks import Sink, store_sink
@@ -14,6 +16,7 @@ REQUESTS = Table(
     "file_id bigint, line_no bigint, line_hash bigint, "
     "ip string, date_time string, method string, resource string, status int, response_size bigint",
     partition_by=logged_day("date_time"),
+    cluster_by=("file_id", "line_no"),
 )
 
 # The hash only has to tell apart the few texts that claim the same place in the same file.
@@ -21,19 +24,22 @@ _IDENTITY = ["file_id", "line_no", "line_hash"]
 
 
 def dedup_sinks(lines: DataFrame, store: Store) -> list[Sink]:
+    """Run :func:`append_unseen_requests` on each batch of log lines."""
+    return [store_sink(lines.select("file_id", "line_no", "line"), store, "dedup", append_unseen_requests)]
+
+
+def append_unseen_requests(change: Change, lines: DataFrame) -> None:
     """Append to ``REQUESTS`` the lines whose file, line number and text it does not have yet.
 
     A repeat may come any time later, so streaming state would have to hold every line ever seen. Instead the table
-    itself is the memory: a repeat bears the same date as its original, so only the days in the batch are looked at.
+    itself is the memory: a repeat bears the same date as its original, so only the days in the batch are looked at,
+    and of those only the batch's range of files.
     """
-
-    def append_unseen(change: Change, batch: DataFrame) -> None:
-        offered = checkpoint(batch.distinct())
-        known = change.read(REQUESTS, REQUESTS.partitions_of(offered))
-        change.append(REQUESTS, offered.join(known, _IDENTITY, "left_anti"), rebalance=True)
-
     requests = parse_requests(lines).select("file_id", "line_no", *named(line_hash="xxhash64(line)"), *REQUEST_FIELDS)
-    return [store_sink(requests, store, "dedup", append_unseen)]
+    offered = checkpoint(requests.distinct())
+    first, last = offered.selectExpr("min(file_id)", "max(file_id)").first()
+    known = change.read(REQUESTS, REQUESTS.partitions_of(offered)).where(F.col("file_id").between(first, last))
+    change.append(REQUESTS, unseen_rows(offered, known, _IDENTITY), rebalance=True)
 
 
 def stored_request_counts(store: Store) -> DataFrame:

@@ -4,8 +4,6 @@ The table's rows reach a watched folder in several deliveries, in order of arriv
 delivery and resumes from its checkpoint.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tilltrail.sources.deliveries import files_by_arrival
@@ -18,14 +16,12 @@ from tilltrail.streaming.runner import StreamJob, run_stream
 
 def stream_sales_by_city_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per city and year, kept current while sales files arrive."""
-    job = partial(totals.sales_totals_sinks, state_partitions=spark.sparkContext.defaultParallelism)
-    return _replay(spark, data_dir, "sales_text", job).read(totals.CITY_YEAR_TOTALS)
+    return _replay(spark, data_dir, "sales_text", totals.sales_totals_sinks).read(totals.CITY_YEAR_TOTALS)
 
 
 def stream_log_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error statistics, top clients and resources, and statuses, kept current while log lines arrive."""
-    job = partial(totals.log_report_sinks, state_partitions=spark.sparkContext.defaultParallelism)
-    return totals.stored_log_report(_replay(spark, data_dir, "access_log", job))
+    return totals.stored_log_report(_replay(spark, data_dir, "access_log", totals.log_report_sinks))
 
 
 def stream_log_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """The common frame of the streams whose results depend on the order of hits in time.
 
-Hits that arrive over an hour after their time are ignored, and batches come in order of arrival. So once a line
-has arrived, no hit from before the *horizon*, an hour earlier, is still to come. Results that only such hits could
-change are settled, and are appended to a table once. The others are open: they are stored too, and each batch
-replaces them. Both together are the result so far, so the end of the input needs no special step.
+Hits that arrive over an hour after their time are ignored. So once all lines up to some arrival time are read, no
+hit from before the *horizon*, an hour earlier, is still to come. Results that only such hits could change are
+settled, and are appended to a table once. The others are open: they are stored too, and each batch replaces them.
+Both together are the result so far, so the end of the input needs no special step.
+
+The horizon waits for the files that are delivered but not yet read, so the size of the batches changes no result.
 
 The state lies in tables, not in Spark's keyed state, which would send all hits of a busy client through one task.
 """
@@ -14,13 +16,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tilltrail.functions.columns import named
 from tilltrail.functions.times import epoch_seconds
 from tilltrail.operators.logs.audits import IS_LATE, LATE_AFTER_SECONDS
 from tilltrail.operators.logs.parsing import parse_hits
 from tilltrail.sources.store import Change, Store, Table
+from tilltrail.streaming.backlog import FILE_COLUMNS, Backlog
 from tilltrail.streaming.sinks import Sink, store_sink
 
-# The hits of batches that broke the order of arrival, if they lie before the horizon. They count in no result.
+# Punctual hits whose file was delivered only after their results were settled. They count in no result.
 STRAGGLERS = Table("stragglers", "line_id bigint, arrived_at timestamp_ntz, line string")
 
 logger = logging.getLogger(__name__)
@@ -43,22 +47,26 @@ def settling_sink(
 ) -> Sink:
     """A sink that calls ``advance`` with each batch's punctual hits.
 
-    ``disorder_seconds`` is how far the arrival times of consecutive batches may overlap; results settle that
-    much later.
+    ``disorder_seconds`` is how far the arrival times of a new delivery may reach back behind those of the earlier
+    ones; results settle that much later.
     """
-    note = f"{name}_horizon"
+    note, backlog = f"{name}_horizon", Backlog.of(lines)
 
     def apply(change: Change, batch: DataFrame) -> None:
         first, last = batch.selectExpr(epoch_seconds("min(arrived_at)"), epoch_seconds("max(arrived_at)")).first()
         if first is None:
             return
-        before = change.notes.get(note, first - LATE_AFTER_SECONDS - disorder_seconds)
-        after = change.notes[note] = max(before, last - LATE_AFTER_SECONDS - disorder_seconds)
+        waiting = backlog.earliest_arrival_after(batch) if backlog else None
+        complete = last if waiting is None else min(last, waiting)
+        before = change.notes.get(note, min(first, complete) - LATE_AFTER_SECONDS - disorder_seconds)
+        after = change.notes[note] = max(before, complete - LATE_AFTER_SECONDS - disorder_seconds)
         hits = parse_hits(batch).where(f"NOT {IS_LATE}")
         if first - LATE_AFTER_SECONDS < before:
-            logger.warning("A batch of %s came out of order; its hits from before the horizon are set aside", name)
             change.append(STRAGGLERS, hits.where(f"{epoch_seconds('ts')} < {before}"))
+            if count := change.read_added(STRAGGLERS).count():
+                logger.warning("%d hits came after their %s were settled; they are stored as stragglers", count, name)
             hits = hits.where(f"{epoch_seconds('ts')} >= {before}")
         advance(change, hits, Horizon(before, after))
 
-    return store_sink(lines.select("line_id", "arrived_at", "line"), store, name, apply)
+    origin = named(**FILE_COLUMNS) if backlog else []
+    return store_sink(lines.select("line_id", "arrived_at", "line", *origin), store, name, apply)

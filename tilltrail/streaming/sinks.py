@@ -40,21 +40,15 @@ def store_sink(stream: DataFrame, store: Store, name: str, job: Job) -> Sink:
         store.commit(change)
         store.discard_own_unused_folders(_READER_GRACE_BATCHES)
 
-    return Sink(stream.writeStream.option("checkpointLocation", checkpoint_path(store, name)).foreachBatch(write_batch))
+    # Offsets and state lie inside the store, so that the two cannot drift apart.
+    writer = stream.writeStream.option("checkpointLocation", f"{store.root.path}/checkpoints/{name}")
+    return Sink(writer.foreachBatch(write_batch))
 
 
-def update_sink(aggregate: DataFrame, store: Store, name: str, job: Job, state_partitions: int | None) -> Sink:
+def update_sink(aggregate: DataFrame, store: Store, name: str, job: Job, state_settings: Mapping[str, str]) -> Sink:
     """A :func:`store_sink` for a streaming aggregate; the job gets the groups that each batch changed.
 
-    Every batch saves every partition of the state, so a small state is best kept in few. The first run fixes their
-    number; None leaves it to ``spark.sql.shuffle.partitions``.
+    The first run on a store fixes the ``state_settings``, which say how and in how many partitions the state is kept.
     """
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    if state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false", **state_settings}
     return Sink(store_sink(aggregate, store, name, job).writer.outputMode("update"), settings)
-
-
-def checkpoint_path(store: Store, name: str) -> str:
-    """Where a stream keeps its offsets and state: inside the store, so that the two cannot drift apart."""
-    return f"{store.root.path}/checkpoints/{name}"

@@ -13,18 +13,28 @@ from tilltrail.streaming.sinks import Sink, update_sink
 CITY_YEAR_TOTALS = Table("city_year_totals", "city string, year string, total_sales double, sale_count bigint")
 LOG_REPORT = Table("log_report", "section string, position int, item string, figure double")
 
-
-def sales_totals_sinks(lines: DataFrame, store: Store, state_partitions: int | None = None) -> list[Sink]:
+# Cities and years are few whatever the traffic, and every batch saves every partition of the state.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+# Clients and resources keep growing, so their counts are kept on disk, in the session's shuffle partitions.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def sales_totals_sinks(lines: DataFrame, store: Store) -> list[Sink]:
     """Upsert the totals that each batch of sales lines changes into ``CITY_YEAR_TOTALS``."""
     newest = named(total_sales="max_by(total_sales, sale_count)", sale_count="max(sale_count)")
 
     def upsert(change: Change, changed: DataFrame) -> None:
         change.merge(CITY_YEAR_TOTALS, changed, lambda rows: rows.groupBy("city", "year").agg(*newest))
 
-    return [update_sink(totals_by_city_year(parse_sales(lines)), store, "sales_totals", upsert, state_partitions)]
+    return [update_sink(totals_by_city_year(parse_sales(lines)), store, "sales_totals", upsert, _SMALL_STATE)]
 
 
-def log_report_sinks(lines: DataFrame, store: Store, state_partitions: int | None = None) -> list[Sink]:
+def log_report_sinks(lines: DataFrame, store: Store) -> list[Sink]:
     """Refresh all sections of ``LOG_REPORT`` together after each batch of log lines.
 
     Spark's state holds the exact count of every value. Counts only grow, so the new leaders are among the old ones
@@ -36,7 +46,7 @@ def log_report_sinks(lines: DataFrame, store: Store, state_partitions: int | Non
         counts = candidates.groupBy("section", "item").agg(*named(requests="max(requests)"))
         change.replace(LOG_REPORT, report_entries(counts))
 
-    return [update_sink(section_counts(parse_requests(lines)), store, "log_report", refresh, state_partitions)]
+    return [update_sink(section_counts(parse_requests(lines)), store, "log_report", refresh, _LARGE_STATE)]
 
 
 def stored_log_report(store: Store) -> DataFrame:

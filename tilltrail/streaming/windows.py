@@ -1,66 +1,51 @@
 """The error percentage in sliding windows of request time."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tilltrail.functions.columns import named
 from tilltrail.functions.http import ERROR_COUNT
 from tilltrail.functions.numbers import percent
-from tilltrail.functions.times import MINUTE, period_number
-from tilltrail.operators.logs.audits import IS_LATE, LATE_AFTER_SECONDS
+from tilltrail.functions.times import MINUTE, from_epoch, period_number
+from tilltrail.operators.logs.audits import IS_LATE
 from tilltrail.operators.logs.parsing import parse_hits
+from tilltrail.plans.lineage import checkpoint
 from tilltrail.sources.store import Change, Store, Table
-from tilltrail.streaming.sinks import Sink, checkpoint_path, update_sink
+from tilltrail.streaming.sinks import Sink, store_sink
 
 WINDOW_SECONDS = 10 * MINUTE
 SLIDE_SECONDS = 5 * MINUTE
 
+LATE_HITS = Table("late_hits", "line_id bigint, arrived_at timestamp_ntz, line string")
 _COUNTS = Table(
     "error_windows",
-    "window_start timestamp_ntz, window_end timestamp_ntz, clock timestamp, requests bigint, errors bigint",
+    "window_start timestamp_ntz, window_end timestamp_ntz, requests bigint, errors bigint",
     partition_by="trunc(window_start, 'month')",
 )
-# The state is one row per open window, whatever the traffic.
-_STATE_PARTITIONS = 2
-_KEY = ["window_start", "window_end", "clock"]
 
 
-def error_window_sinks(lines: DataFrame, store: Store, disorder_seconds: int = 0) -> list[Sink]:
-    """Upsert the counts of each window as they change, and append late hits to :func:`late_hits_path` instead.
+def error_window_sinks(lines: DataFrame, store: Store) -> list[Sink]:
+    """Add each batch's hits to the stored counts of their windows, and append late hits to ``LATE_HITS`` instead.
 
-    Batches must come in order of arrival, give or take ``disorder_seconds``. The watermark that frees a window's
-    state follows ``clock``: the window's start, but no later than the hit's arrival. A server whose clock runs ahead
-    thus gets count rows of its own, and cannot push the watermark past the hits of the others.
+    Counts add up, so there is no state to expire and no watermark: batches may come in any order.
     """
-    hits = parse_hits(lines)
-    window = F.window("ts", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
-    clock = f"timestamp_seconds({period_number('least(window.start, arrived_at)', SLIDE_SECONDS)} * {SLIDE_SECONDS})"
-    counts = (
-        hits.where(f"NOT {IS_LATE}")
-        .select("status", "arrived_at", window)
-        .select("status", *named(window_start="window.start", window_end="window.end", clock=clock))
-        .withWatermark("clock", f"{LATE_AFTER_SECONDS + WINDOW_SECONDS + disorder_seconds} seconds")
-        .groupBy(*_KEY)
-        .agg(*named(requests="count(*)", errors=ERROR_COUNT))
-    )
-    newest = named(requests="max(requests)", errors="max(errors)")
-
-    def upsert(change: Change, changed: DataFrame) -> None:
-        change.merge(_COUNTS, changed, lambda rows: rows.groupBy(*_KEY).agg(*newest))
-
-    late = hits.where(IS_LATE).writeStream.format("parquet")
-    return [
-        update_sink(counts, store, "error_windows", upsert, _STATE_PARTITIONS),
-        Sink(late.options(path=late_hits_path(store), checkpointLocation=checkpoint_path(store, "late_hits"))),
-    ]
+    return [store_sink(lines.select(*LATE_HITS.types), store, "error_windows", _add_counts)]
 
 
 def error_windows(store: Store) -> DataFrame:
     """The requests, errors and error percentage of every window so far, open ones included."""
-    measures = named(requests="sum(requests)", errors="sum(errors)", error_pct=percent("sum(errors)", "sum(requests)"))
-    return store.read(_COUNTS).groupBy("window_start", "window_end").agg(*measures)
-
-
-def late_hits_path(store: Store) -> str:
-    """The Parquet folder of the hits that came too late to be counted."""
-    return f"{store.root.path}/late_hits"
+    return store.read(_COUNTS).select("*", *named(error_pct=percent("errors", "requests")))
+
+
+def _add_counts(change: Change, lines: DataFrame) -> None:
+    # One pass serves both tables: punctual hits shrink to a row per slide, and each late hit keeps its own.
+    late = f"if({IS_LATE}, struct(line_id, arrived_at, line), NULL)"
+    cell = named(slide=period_number("ts", SLIDE_SECONDS), late=late)
+    cells = checkpoint(parse_hits(lines).groupBy(*cell).agg(*named(requests="count(*)", errors=ERROR_COUNT)))
+    change.append(LATE_HITS, cells.where("late IS NOT NULL").select("late.*"))
+
+    openings = f"explode(sequence(slide - {WINDOW_SECONDS // SLIDE_SECONDS - 1}, slide)) AS opening"
+    start = f"opening * {SLIDE_SECONDS}"
+    bounds = named(window_start=from_epoch(start), window_end=from_epoch(f"{start} + {WINDOW_SECONDS}"))
+    counts = cells.where("late IS NULL").selectExpr("*", openings).select(*bounds, "requests", "errors")
+    sums = named(requests="sum(requests)", errors="sum(errors)")
+    change.merge(_COUNTS, counts, lambda rows: rows.groupBy("window_start", "window_end").agg(*sums))
