@@ -9,6 +9,7 @@ from tilltrail.functions.urls import without_query
 from tilltrail.plans.joins import join_lookup
 from tilltrail.plans.lineage import checkpoint
 from tilltrail.plans.ordering import ordered_groups, previous, rank
+from tilltrail.plans.sizing import broadcast_if_small
 
 
 def error_incidents(
@@ -56,9 +57,16 @@ def error_incidents(
 def error_recovery(hits: DataFrame) -> DataFrame:
     """For each server error, the same client's first later success with the same request, and the wait for it."""
     request = ["ip", "method", "resource"]
-    outcomes = hits.where(f"{IS_SERVER_ERROR} OR {IS_SUCCESS}").select(
-        "line_id", *request, *named(second=epoch_seconds("ts"), succeeded=IS_SUCCESS)
+    timed = hits.select("line_id", *request, "status", *named(second=epoch_seconds("ts")))
+    errors = checkpoint(timed.where(IS_SERVER_ERROR).drop("status"))
+    # Only the successes of requests that failed at some time matter, and of those only the first in each second.
+    successes = (
+        timed.where(IS_SUCCESS)
+        .join(broadcast_if_small(errors.select(*request).distinct()), request, "left_semi")
+        .groupBy(*request, "second")
+        .agg(*named(line_id="min(line_id)"))
     )
+    outcomes = errors.selectExpr("*", "false AS succeeded").unionByName(successes.selectExpr("*", "true AS succeeded"))
     # Read backwards in time. Within a second the errors come first, so they see only strictly later successes.
     backwards = ordered_groups(outcomes, request, ["-second", "succeeded", "~line_id"])
     matched = backwards.measure(recovery=previous("if(succeeded, struct(line_id, second), NULL)")).rows()

@@ -33,6 +33,7 @@ FUNNEL_STAGES = {
 _PAGE = "if(is_page_view, path, NULL)"
 _VIEW = "if(page IS NULL, NULL, struct(second, line_id, page))"
 _OUTER_VIEWS = {"first_view": f"min({_VIEW})", "last_view": f"max({_VIEW})"}
+_WIDER_SPAN = {"first_second": "min(second)", "last_second": "max(last_second)"}
 _STRETCH = ["ip", "slot", CHUNK]
 
 
@@ -90,7 +91,7 @@ def page_transitions(hits: DataFrame) -> DataFrame:
     def steps(earlier: str, later: str) -> list:
         return named(from_path=f"{earlier}.page", to_path=f"{later}.page", seconds=f"{later}.second - {earlier}.second")
 
-    rows = _in_stretches(hits, page=_PAGE)
+    rows = _in_stretches(hits, "page", _PAGE)
     within = (
         rows.where("page IS NOT NULL")
         .select(*_STRETCH, *named(view=_VIEW))
@@ -99,7 +100,7 @@ def page_transitions(hits: DataFrame) -> DataFrame:
     )
     earlier = f"PARTITION BY ip, start_second ORDER BY slot, {CHUNK} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     between = (
-        with_visit_start(rows.groupBy(*_STRETCH).agg(*named(**SPAN, **_OUTER_VIEWS)))
+        with_visit_start(rows.groupBy(*_STRETCH).agg(*named(**_WIDER_SPAN, **_OUTER_VIEWS)))
         .select("first_view", *named(before=f"last(last_view, true) OVER ({earlier})"))
         .select(*steps("before", "first_view"))
     )
@@ -118,13 +119,14 @@ def page_transitions(hits: DataFrame) -> DataFrame:
 def checkout_funnel(hits: DataFrame) -> DataFrame:
     """Per day on which visits start: how many there are, and how many pass each of the ``FUNNEL_STAGES`` in order."""
     cases = " ".join(f"WHEN {test} THEN {number}" for number, test in enumerate(FUNNEL_STAGES.values(), start=1))
-    rows = _in_stretches(hits, stage=f"if({IS_SUCCESS}, CASE {cases} END, NULL)")
+    rows = _in_stretches(hits, "stage", f"if({IS_SUCCESS}, CASE {cases} END, NULL)")
 
     # A stretch shrinks to five numbers: the stage at which a visit leaves it, for each stage it may enter at.
     passed = "aggregate(steps, entered, (reached, step) -> if(step.stage = reached + 1, step.stage, reached))"
+    steps = "sort_array(collect_list(if(stage IS NULL, NULL, struct(second, line_id, stage))))"
     stretches = (
         rows.groupBy(*_STRETCH)
-        .agg(*named(**SPAN, steps="sort_array(collect_list(if(stage IS NULL, NULL, struct(second, line_id, stage))))"))
+        .agg(*named(**_WIDER_SPAN, steps=steps))
         .selectExpr(*_STRETCH, *SPAN, f"transform(sequence(0, {len(FUNNEL_STAGES)}), entered -> {passed}) AS leaves_at")
     )
     in_order = f"sort_array(collect_list(struct(slot, {CHUNK}, leaves_at)))"
@@ -156,9 +158,17 @@ def pages_viewed_together(hits: DataFrame, k: int = 5, min_shared: int = 2) -> D
     )
 
 
-def _in_stretches(hits: DataFrame, **columns: str) -> DataFrame:
-    """Slotted hits in *stretches* of bounded size: a whole slot, or consecutive chunks of a crowded one."""
-    return ordered_groups(slotted(hits, **columns), ["ip", "slot"], ["second", "line_id"]).chunks()
+def _in_stretches(hits: DataFrame, name: str, step: str) -> DataFrame:
+    """The hits that have a ``step``, in *stretches* of bounded size: a slot, or consecutive chunks of a crowded one.
+
+    The other hits only keep the visit going, so they shrink to one row per slot, from ``second`` to ``last_second``.
+    """
+    rows = (
+        slotted(hits, **{name: step})
+        .groupBy("ip", "slot", name, *named(line_id=f"if({name} IS NULL, NULL, line_id)"))
+        .agg(*named(second="min(second)", last_second="max(second)"))
+    )
+    return ordered_groups(rows, ["ip", "slot"], ["second", "line_id"]).chunks()
 
 
 def _products_by_visit(hits: DataFrame) -> DataFrame:
