@@ -1,5 +1,6 @@
 """The command line, run inside the tests' session."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -42,6 +43,30 @@ def test_report_prints_its_folder(spark, tmp_path, capsys):
     assert "".join(part.read_text() for part in folder.glob("part-*")) == "Lyon -> 2.50\n"
 
 
+def test_flags_reach_the_reports(spark, tmp_path, capsys):
+    def report(name, lines, *flags):
+        (tmp_path / "input.txt").write_text("\n".join(lines))
+        main(["report", name, str(tmp_path / "input.txt"), "--output", str(tmp_path), *flags])
+        return "".join(part.read_text() for part in sorted(Path(capsys.readouterr().out.strip()).glob("part-*")))
+
+    log = [log_line(ip="east"), log_line(ip="west").replace("+0000", "-0500")]
+    assert "total_requests: 1" in report("log-analysis", log)
+    both = report("log-analysis", log, "--negative-offsets", "--top", "1")
+    assert "total_requests: 2" in both and both.count("client ") == 1
+    assert report("sales-by-city-year", ["2024 Lyon pen 1"], "--currency", "EUR").endswith("1.00 EUR\n")
+    with pytest.raises(SystemExit, match="does not take --top"):
+        report("sales-by-city", [], "--top", "1")
+
+
+def test_the_library_examples_of_the_readme_run(spark, inbox, tmp_path, capsys):
+    (tmp_path / "logs").write_text(log_line(resource="/p/pen"))
+    main(["load", "hits", inbox, str(tmp_path / "hits")])
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    examples = "".join(re.findall(r"```python\n(.*?)```", readme, re.DOTALL))
+    exec(re.sub(r'"/?data/', f'"{tmp_path}/', examples), {"spark": spark})
+    assert capsys.readouterr().out.count("|2024-03-09|") == 2
+
+
 def test_load_twice_then_expire(spark, inbox, tmp_path, capsys):
     store = str(tmp_path / "store")
     for _ in range(2):
@@ -49,8 +74,9 @@ def test_load_twice_then_expire(spark, inbox, tmp_path, capsys):
     main(["expire", store, "--today", "2024-03-11", "--days", "1"])
     assert [row[2:] for row in tuples(tier_summary(Store(spark, store)))] == [("archive", 2, 20)]
 
+    left_behind = capsys.readouterr().out
     main(["unused", store])
-    assert capsys.readouterr().out.strip().endswith("table=hits/part=2024-03-09")
+    assert capsys.readouterr().out == left_behind and left_behind.strip().endswith("table=hits/part=2024-03-09")
 
 
 def test_stream_works_off_a_backlog_and_stops(spark, inbox, tmp_path):

@@ -27,6 +27,12 @@ def test_rounding_follows_the_decimal_sum(spark, tmp_path):
     assert sorted(run(spark, tmp_path, write_city_report, lines)[1]) == ["Half -> 0.81", "Nil -> 0.00"]
 
 
+def test_totals_are_returned_unrounded(spark, tmp_path):
+    report, text = run(spark, tmp_path, write_city_report, ["x Tiny pen 1e-12", "x Near pen 0.0049999999996"])
+    assert dict(report.rows.select("city", "total_sales").collect()) == {"Tiny": 1e-12, "Near": 0.0049999999996}
+    assert sorted(text) == ["Near -> 0.00", "Tiny -> 0.00"]
+
+
 def test_city_year_report(spark, tmp_path):
     lines = ["2021 𝒩ice pen 1", "2021 Ｎice pen NaN", "2022 A_1 pen 2", "2021 A_10 pen 3"]
     lines += ["2021 A_1 pen 4", "x A_1 pen 5"]

@@ -1,9 +1,11 @@
 """Sales export and web access log analytics on Apache Spark."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from functools import partial
 
 from tilltrail.catalog import QUERIES
 from tilltrail.jobs import ingest, profiles, reports, resends, retention, summaries
@@ -41,6 +43,13 @@ STREAM_JOBS = {
     "error-alerts": (alerts.alert_sinks, "access_log"),
     "error-retries": (retries.retry_sinks, "access_log"),
 }
+# The parameters of reports and streams that flags of the command line set.
+FLAGS = {
+    "k": "--top",
+    "allow_negative_offset": "--negative-offsets",
+    "currency": "--currency",
+    "disorder_seconds": "--disorder-seconds",
+}
 SCORERS = {"robots": robots.score_clients, "errors": errors.score_hits}
 
 
@@ -61,6 +70,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
+    def flag(subparser: argparse.ArgumentParser, parameter: str, text: str, **details) -> None:
+        subparser.add_argument(FLAGS[parameter], dest=parameter, default=argparse.SUPPRESS, help=text, **details)
+
     command("list", _list)
 
     query = command("query", _query)
@@ -74,6 +86,9 @@ def _parser() -> argparse.ArgumentParser:
         "input", nargs="?", help=f"text file or folder ({reports.DEFAULT_SALES_INPUT} or {reports.DEFAULT_LOG_INPUT})"
     )
     report.add_argument("--output", default=reports.DEFAULT_OUTPUT, help="parent of the report's folder (%(default)s)")
+    flag(report, "k", "log-analysis: the length of the top lists", type=int)
+    flag(report, "allow_negative_offset", "log-analysis: count lines logged west of UTC too", action="store_true")
+    flag(report, "currency", "sales-by-city-year: the unit printed after each total")
 
     load, stream = command("load", _load), command("stream", _stream)
     for subparser, jobs in ((load, BATCH_JOBS), (stream, STREAM_JOBS)):
@@ -82,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("store", help="folder of this job's stored tables")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running at an interval such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
+    flag(stream, "disorder_seconds", "visits, alerts, retries: how far deliveries may overlap in arrival", type=int)
 
     score = command("score", _score)
     score.add_argument("name", choices=SCORERS)
@@ -99,6 +115,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _with_flags(job: Callable, options: argparse.Namespace) -> Callable:
+    given = {parameter: value for parameter, value in vars(options).items() if parameter in FLAGS}
+    if foreign := [FLAGS[parameter] for parameter in given if parameter not in inspect.signature(job).parameters]:
+        raise SystemExit(f"{options.name} does not take {', '.join(foreign)}")
+    return partial(job, **given)
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the queries."""
     for name, query in QUERIES.items():
@@ -117,7 +140,8 @@ def _query(options: argparse.Namespace) -> None:
 def _report(options: argparse.Namespace) -> None:
     """Write a text report from text files, and print the name of its folder."""
     source = {"input_path": options.input} if options.input else {}
-    print(REPORTS[options.name](build_session(options.name), output_dir=options.output, **source).path)
+    write = _with_flags(REPORTS[options.name], options)
+    print(write(build_session(options.name), output_dir=options.output, **source).path)
 
 
 def _load(options: argparse.Namespace) -> None:
@@ -131,7 +155,7 @@ def _stream(options: argparse.Namespace) -> None:
     job, table = STREAM_JOBS[options.name]
     spark = build_session(options.name)
     lines = stream_table(spark, options.input, table, options.files_per_batch)
-    run_stream(job, lines, Store(spark, options.store), options.every)
+    run_stream(_with_flags(job, options), lines, Store(spark, options.store), options.every)
 
 
 def _score(options: argparse.Namespace) -> None:
@@ -141,8 +165,9 @@ def _score(options: argparse.Namespace) -> None:
 
 
 def _expire(options: argparse.Namespace) -> None:
-    """Fold old days of stored hits into the archive."""
-    retention.expire_hits(Store(build_session("expire"), options.store), options.today, options.days)
+    """Fold old days of stored hits into the archive, and print the folders that can now be deleted."""
+    for folder in retention.expire_hits(Store(build_session("expire"), options.store), options.today, options.days):
+        print(folder)
 
 
 def _purge(options: argparse.Namespace) -> None:

@@ -29,6 +29,12 @@ _CITY_WIDTH = 20
 _TOTAL_WIDTH = 12
 CURRENCY = "DH"
 
+# A total is printed without the noise in its last bits, lest row order decide a half cent or the sign of 0.
+_PRINTED_TOTAL = """CASE
+    WHEN abs(total_sales) BETWEEN 1e-9 AND 1e4 THEN double(format_string('%.12e', total_sales))
+    ELSE round(total_sales, 9)
+END"""
+
 _LOG_LINE = f"""CASE section
     WHEN 'stats' THEN concat(item, ': ', if(item = 'error_pct', {two_decimals("figure")}, string(bigint(figure))))
     WHEN 'top_ips' THEN concat('client ', item, ': ', bigint(figure), ' requests')
@@ -51,8 +57,8 @@ def write_city_report(
     spark: SparkSession, input_path: str = DEFAULT_SALES_INPUT, output_dir: str = DEFAULT_OUTPUT
 ) -> Report:
     """Report the total sales of each city, in no particular order."""
-    totals = _final_totals(totals_by_city(parse_sales(read_lines(spark, input_path))))
-    rows = totals.withColumn("report_line", F.format_string(_CITY_LINE, "city", "total_sales"))
+    totals = checkpoint(totals_by_city(parse_sales(read_lines(spark, input_path))))
+    rows = totals.withColumn("report_line", F.format_string(_CITY_LINE, "city", F.expr(_PRINTED_TOTAL)))
     return Report(_publish(rows, output_dir, "sales-by-city"), rows)
 
 
@@ -63,8 +69,8 @@ def write_city_year_report(
     currency: str = CURRENCY,
 ) -> Report:
     """Report the total sales of each city and year, in that order. Lines without a year are left out."""
-    totals = _final_totals(totals_by_city_year(parse_sales(read_lines(spark, input_path))).drop("sale_count"))
-    city, total = F.expr(pad_right("city", _CITY_WIDTH)), F.expr(pad_left(two_decimals("total_sales"), _TOTAL_WIDTH))
+    totals = checkpoint(totals_by_city_year(parse_sales(read_lines(spark, input_path))).drop("sale_count"))
+    city, total = F.expr(pad_right("city", _CITY_WIDTH)), F.expr(pad_left(two_decimals(_PRINTED_TOTAL), _TOTAL_WIDTH))
     rows = (
         ordered_groups(totals, [], ["city", "year"])
         .measure(position=rank())
@@ -88,11 +94,6 @@ def write_log_report(
     return Report(_publish(in_order, output_dir, "log-analysis"), rows)
 
 
-def _final_totals(totals: DataFrame) -> DataFrame:
-    """Fix the totals without the noise in their last bits, lest row order decide a half cent or the sign of 0."""
-    return checkpoint(totals.withColumn("total_sales", F.round("total_sales", 9)))
-
-
 def _publish(rows: DataFrame, output_dir: str, label: str) -> str:
     path = NewFolder(rows.sparkSession, output_dir, label).path
     write_lines(rows, path, "report_line")

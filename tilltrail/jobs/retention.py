@@ -18,17 +18,17 @@ ARCHIVE = Table("status_archive", "log_date date, status int, requests bigint, b
 logger = logging.getLogger(__name__)
 
 
-def expire_hits(store: Store, today: date, retention_days: int = RETENTION_DAYS) -> None:
+def expire_hits(store: Store, today: date, retention_days: int = RETENTION_DAYS) -> list[str]:
     """Archive the days more than ``retention_days`` before ``today``. The files of other days are not touched.
 
     One commit adds the counts and drops the detail, after the written counts have been checked, so each hit is
     in exactly one of the two at all times. Hits that arrive for an archived day are added by the next run.
-    Dropped files that an earlier run wrote stay on disk; :meth:`Store.unused_folders` lists them.
+    Dropped files that an earlier run wrote stay on disk. Returns the folders that can be deleted to free their space.
     """
     cutoff = today - timedelta(days=retention_days)
     expired = [day for day in store.partitions(HITS) if date.fromisoformat(day) < cutoff]
     if not expired:
-        return
+        return []
     detail = store.read(HITS, expired)
     change = store.begin()
     change.append(ARCHIVE, _status_counts(detail))
@@ -41,6 +41,7 @@ def expire_hits(store: Store, today: date, retention_days: int = RETENTION_DAYS)
     store.commit(change)
     store.discard_own_unused_folders()
     logger.info("Archived %d hits of %d days before %s", archived, len(expired), cutoff)
+    return store.unused_folders()
 
 
 def tier_summary(store: Store) -> DataFrame:
