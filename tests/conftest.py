@@ -33,15 +33,23 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def data_root():
+    """The folder that holds the sample data folders."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
     """Realistic tables of some 20,000 log lines."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir():
+def large_sample_dir(data_root):
     """Realistic tables with enough rows to assess estimates and learned models."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return str(data_root / "sf0.1")
 
 
 @pytest.fixture(scope="session")
