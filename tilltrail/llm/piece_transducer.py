@@ -148,7 +148,7 @@ class PieceTransducer:
         characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4").astype(np.int64)
         byte_of = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
         bounds = np.searchsorted(byte_of, offsets)
-        first, _, piece = self._shortest_paths(self._compose(characters, bounds), bounds)
+        first, _, piece = self._shortest_paths(self._compose(characters, bounds))
 
         widths = np.where(piece == _NONE, byte_of[first + 1] - byte_of[first], 1)
         ids = np.repeat(piece, widths)
@@ -184,12 +184,14 @@ class PieceTransducer:
         order = np.argsort(arcs.last, kind="stable")
         return _Lattice(*(column[order] for column in arcs))
 
-    def _shortest_paths(self, lattice: _Lattice, bounds: np.ndarray) -> _Lattice:
-        """Relax the arcs character by character, in all words at once, and trace the best ones back.
+    def _shortest_paths(self, lattice: _Lattice) -> _Lattice:
+        """Relax the arcs character by character, and trace the best ones back.
 
+        The lattice falls apart wherever no arc passes over, and all parts advance together.
         One path per character is enough also under the BPE constraint, since a prefix has just one encoding.
         """
         arcs_ending = np.bincount(lattice.last)
+        bounds = np.flatnonzero(offsets_of(np.bincount(lattice.first) - arcs_ending) == 0)
         first_arc = offsets_of(arcs_ending)
         # The extra last cell stands for the empty path at the start of a word.
         distance, best_arc = np.zeros(bounds[-1] + 1), np.full(bounds[-1] + 1, _NONE)
