@@ -11,6 +11,7 @@ from tests.support.frames import frame, sql_rows, tuples
 from tilltrail.operators.graphs import search
 from tilltrail.operators.graphs.companions import top_companions
 from tilltrail.operators.graphs.components import connected_components
+from tilltrail.operators.graphs.edges import Adjacency, graph_loop, number_vertices
 from tilltrail.operators.graphs.pagerank import pagerank
 from tilltrail.operators.logs import queries
 
@@ -95,6 +96,26 @@ def test_search_takes_few_plans_for_a_long_chain(spark, monkeypatch):
     assert len(steps) < 70
 
 
+def test_a_deep_graph_without_chains_is_laid_out_once(spark, monkeypatch):
+    edges = [(f"p{a}", f"p{b}") for a, b in permutations(range(121), 2) if abs(a - b) <= 3]
+    layouts = []
+    monkeypatch.setattr(search, "Adjacency", lambda hops: layouts.append(1) or Adjacency(hops))
+    assert tuples(search.breadth_first(frame(spark, EDGES, edges), "p0")) == explore(edges, "p0")
+    assert len(layouts) == 1
+
+
+def test_a_step_neither_shuffles_nor_sorts_the_edges(spark, any_limits, capsys):
+    edges = frame(spark, EDGES, [("hub", f"v{number}") for number in range(30)]).selectExpr("*", "1 AS weight")
+    names, numbered = number_vertices(edges)
+    with graph_loop(numbered):
+        Adjacency(numbered).step(names, arrivals="count(*)").explain()
+    plan = capsys.readouterr().out.splitlines()
+    join = next(place for place, line in enumerate(plan) if "SortMergeJoin" in line)
+    edge_scan = next(place for place, line in enumerate(plan) if "Scan" in line and "weight" in line)
+    between = "".join(plan[join + 1 : edge_scan])
+    assert join < edge_scan and "Exchange" not in between and "Sort" not in between
+
+
 def test_components_of_a_chain_a_star_and_scattered_edges(spark, any_limits):
     edges = [*pairwise(f"c{number}" for number in range(150)), *(("hub", f"s{number}") for number in range(60))]
     edges += random_edges(3, 90, 50) + [("loop", "loop"), ("s1", "hub")]
@@ -117,11 +138,11 @@ def test_identity_groups(spark, request, tables):
     assert tuples(queries.log_identity_groups(spark, data_dir)) == sorted(expected)
 
 
-def assert_companions(spark, seed, small_size):
+def assert_companions(spark, seed, small_size, visitors=80):
     draw = random.Random(seed)
     items = [f"p{number}" for number in range(70)]
     popularity = [1 / place for place in range(1, 71)]
-    baskets = [set(draw.choices(items, popularity, k=draw.randrange(1, 6))) for _ in range(80)]
+    baskets = [set(draw.choices(items, popularity, k=draw.randrange(1, 6))) for _ in range(visitors)]
     baskets += [draw.sample(items, size) for size in draw.choices([8, 15, 30, 60, 70], k=2 + seed)] + [["alone"]]
 
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
@@ -139,5 +160,9 @@ def test_companions_are_exact_whichever_baskets_count_as_large(spark, seed, smal
     assert_companions(spark, seed, small_size)
 
 
+def test_companions_in_more_large_baskets_than_an_item_carries_along(spark):
+    assert_companions(spark, seed=5, small_size=1, visitors=700)
+
+
 def test_companions_with_the_plans_for_large_data(spark, tight_limits):
     assert_companions(spark, seed=4, small_size=6)

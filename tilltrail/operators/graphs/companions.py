@@ -8,6 +8,8 @@ whole catalogue, so large baskets are handled as a top-k search instead:
    list. Its last count is the *bar* that any other companion must reach.
 3. A companion that shares ``bar`` large baskets with an item must be in one besides the item's ``bar - 1`` largest,
    so only the rest are searched (prefix filtering). Items with equal bitmaps, *twins*, are searched for once.
+4. Each item carries its bitmap of the 256 largest baskets through that search. A pair is counted where it is made,
+   and is shuffled only if it reaches the bar and is among the best of its task.
 """
 
 from pyspark.sql import DataFrame
@@ -23,6 +25,8 @@ from tilltrail.plans.sizing import shuffle_partitions
 
 SMALL_BASKET_ITEMS = 200
 
+_CARRIED_WORDS = range(4)
+
 
 def top_companions(contents: DataFrame, k: int, min_shared: int, small_size: int = SMALL_BASKET_ITEMS) -> DataFrame:
     """Each ``item``'s best ``k`` of ``companion``, ``shared`` and ``position``, from distinct (``basket``, ``item``).
@@ -31,13 +35,15 @@ def top_companions(contents: DataFrame, k: int, min_shared: int, small_size: int
     basket is processed; the result does not depend on it.
     """
     contents = checkpoint(contents)
+    frequent = contents.groupBy("item").count().where(f"count >= {min_shared}")
+    contents = checkpoint(join_lookup(contents, frequent, ["item"], "left_semi"))
     large = checkpoint(contents.groupBy("basket").agg(*named(size="count(*)")).where(f"size > {small_size}"))
     if not size_of(large).rows:
         return _best(_pair_counts(contents), k, min_shared)
 
     direct = _pair_counts(join_lookup(contents, large, ["basket"], "left_anti"))
     numbered = ordered_groups(large, [], ["-size", "basket"]).measure(number=rank()).rows()
-    baskets = _LargeBaskets(join_lookup(contents, numbered, ["basket"]).select("number", "item"))
+    baskets = _LargeBaskets(join_lookup(contents, numbered, ["basket"]).selectExpr("number - 1 AS number", "item"))
 
     promising = direct.unionByName(baskets.widespread_pairs(k + 1).withColumn("shared", F.lit(0)))
     first_lists = checkpoint(_best(baskets.add_shared(_greatest_counts(promising)), k, min_shared))
@@ -79,7 +85,7 @@ class _LargeBaskets:
         first_twins = checkpoint(top_rows(self._items, ["item"], count, per=["twins"]))
         delegates = checkpoint(first_twins.where("position = 1").select("item", "twins"))
         lowest_bars = seekers.groupBy("twins").agg(*named(bar="min(bar)"))
-        counted = self.add_shared(self._candidates(delegates, lowest_bars))
+        counted = self._count_candidates(delegates, lowest_bars, count)
 
         # Put the twins back in place of their delegates, first the companions and then the seekers.
         answers = join_lookup(counted, delegates.toDF("companion", "twins"), ["companion"]).drop("companion")
@@ -87,15 +93,37 @@ class _LargeBaskets:
         best = top_rows(answers, [F.desc("shared"), "companion"], count, per=["item"]).join(delegates, "item")
         return join_lookup(seekers, best.drop("item"), ["twins"]).select("item", "companion", "shared")
 
-    def _candidates(self, delegates: DataFrame, bars: DataFrame) -> DataFrame:
-        """Each delegate that has a bar, with the delegates in its baskets other than the ``bar - 1`` largest."""
-        contents = join_lookup(self._contents, delegates, ["item"], "left_semi")
+    def _count_candidates(self, delegates: DataFrame, bars: DataFrame, count: int) -> DataFrame:
+        """For each delegate that has a bar, counted pairs that include the ``count`` best delegates that reach it."""
+        words = {f"bits{word}": f"coalesce(max(if(word = {word}, bits, NULL)), 0)" for word in _CARRIED_WORDS}
+        uncarried = f"sum(if(word < {len(words)}, 0, bit_count(bits)))"
+        carried = self._bitmaps.groupBy("item").agg(*named(**words, uncarried=uncarried))
+        contents = checkpoint(join_lookup(self._contents, carried.join(delegates, "item", "left_semi"), ["item"]))
         by_size = ordered_groups(join_lookup(contents, bars, ["twins"]), ["item"], ["number"]).measure(place=rank())
-        probes = by_size.rows().where("place >= bar").select("number", "item", "bar")
+        probes = checkpoint(by_size.rows().where("place >= bar").select("number", "item", "bar", "uncarried", *words))
         # The join multiplies rows, so they are spread over all tasks beforehand.
-        spread = contents.repartition(shuffle_partitions(contents.sparkSession), "item")
-        met = join_lookup(spread.selectExpr("number", "item AS companion", "reach"), probes, ["number"])
-        return met.where("reach >= bar").select("item", "companion").distinct().withColumn("shared", F.lit(0))
+        others = contents.repartition(shuffle_partitions(contents.sparkSession), "item").selectExpr(
+            "number", "item AS companion", *(f"{name} AS other_{name}" for name in ("uncarried", *words))
+        )
+
+        common = [f"{name} & other_{name}" for name in words]
+        shared = f"({' + '.join(f'bit_count({bits})' for bits in common)})"
+        # A pair meets in several baskets, and always in the smallest that it shares. It is counted only there.
+        is_last_meeting = " AND ".join(f"({bits} & {_later_baskets(word)}) = 0" for word, bits in enumerate(common))
+        counted = join_lookup(others, probes, ["number"]).where(
+            f"least(uncarried, other_uncarried) = 0 AND {shared} >= bar AND {is_last_meeting}"
+        )
+        best = _best(counted.select("item", "companion", *named(shared=shared)), count, 0).drop("position")
+
+        # Two items that are both in further baskets may share more. They are counted in full if that could suffice.
+        unsure = join_lookup(others.where("other_uncarried > 0"), probes.where("uncarried > 0"), ["number"])
+        unsure = unsure.where(f"{shared} + least(uncarried, other_uncarried) >= bar").select("item", "companion")
+        return best.unionByName(self.add_shared(unsure.distinct().withColumn("shared", F.lit(0))))
+
+
+def _later_baskets(word: int) -> str:
+    """The bits of one word of a bitmap that stand for baskets after the row's ``number``."""
+    return f"if(number div 64 = {word}, shiftleft(-2L, int(number & 63)), if(number div 64 < {word}, -1L, 0L))"
 
 
 def _pair_counts(small_contents: DataFrame) -> DataFrame:

@@ -1,27 +1,49 @@
-"""The form in which iterative algorithms hold a graph."""
+"""The form in which iterative algorithms hold a graph: integer vertices, and edges that are shuffled only once."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tilltrail.functions.columns import named
-from tilltrail.plans.joins import SaltedRows
-from tilltrail.plans.lineage import Save
+from tilltrail.plans.joins import SaltedRows, join_lookup
+from tilltrail.plans.lineage import Save, checkpoint, scratch_tables
+from tilltrail.plans.sizing import partitions_for
+from tilltrail.session import temporary_settings
 
 
-class Adjacency:
-    """Edges (``source``, ``target``, ``weight``), salted at hubs, and a loop of weight 0 at every vertex.
+def number_vertices(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each vertex's ``name`` and its number ``vertex``, which sorts as the names do, and the edges between numbers."""
+    edges = checkpoint(edges)
+    # The first checkpoint fixes each name's place, so that a retried task gives it the same number.
+    in_order = checkpoint(edges.selectExpr("explode(array(source, target)) AS name").distinct().orderBy("name"))
+    names = checkpoint(in_order.withColumn("vertex", F.monotonically_increasing_id()))
+    for end in ("source", "target"):
+        edges = join_lookup(edges, names.toDF(end, "number"), [end]).drop(end).withColumnRenamed("number", end)
+    return names, checkpoint(edges)
+
 
-    The loops hand each vertex its own state. A step therefore reads the previous state only once, and many steps
-    can be chained in one plan without doubling it each time.
-    """
+@contextmanager
+def graph_loop(edges: DataFrame) -> Iterator[Save]:
+    """Fixes the partitioning for a loop over an :class:`Adjacency`, and gives a function that saves its state."""
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": str(partitions_for(edges)),
+    }
+    with temporary_settings(edges.sparkSession, settings), scratch_tables(edges.sparkSession) as save:
+        yield save
+
+
+class Adjacency:
+    """Edges (``source``, ``target``, ``weight``), salted at hubs, and partitioned and sorted by source."""
 
-    def __init__(self, edges: DataFrame, save: Save):
-        vertices = edges.selectExpr("explode(array(source, target)) AS vertex").distinct()
-        loops = vertices.selectExpr("vertex", "vertex AS target", "0 AS weight")
-        stored = save(edges.selectExpr("source AS vertex", "target", "weight").unionByName(loops))
-        self.vertices = stored.where("weight = 0").select("vertex")
-        self._edges = SaltedRows(stored, ["vertex"])
+    def __init__(self, edges: DataFrame):
+        self._edges = SaltedRows(edges.selectExpr("source AS vertex", "target", "weight"), ["vertex"])
+        self._edges.lay_out()
 
     def step(self, state: DataFrame, **aggregates: str) -> DataFrame:
-        """The next state of each ``vertex``: aggregates over its incoming edges and the state at their sources."""
+        """For each ``vertex`` that edges from the state's vertices lead to: aggregates over those edges and states."""
         received = self._edges.join(state).groupBy("target").agg(*named(**aggregates))
         return received.withColumnRenamed("target", "vertex")

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilltrail.functions.columns import named
-from tilltrail.operators.graphs.edges import Adjacency
+from tilltrail.operators.graphs.edges import Adjacency, graph_loop, number_vertices
 from tilltrail.plans.joins import join_lookup
-from tilltrail.plans.lineage import Save, checkpoint, scratch_tables
+from tilltrail.plans.lineage import Save, checkpoint
 
 _SWEEP_STEPS = 8
 _NEXT_VALUE = "1 + sum(weight * x0)"
@@ -30,23 +30,26 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -
 
     Weights are positive. The errors of all scores add up to at most ``tolerance``.
     """
-    edges = checkpoint(edges)
+    names, edges = number_vertices(edges)
     outflow = edges.groupBy("source").agg(*named(out_weight="sum(weight)"))
     shares = join_lookup(edges, outflow, ["source"]).selectExpr(
         "source", "target", f"{damping}D * weight / out_weight AS weight"
     )
+    # A loop of weight 0 gives every vertex a row after each step, also if nothing leads to it.
+    loops = names.selectExpr("vertex AS source", "vertex AS target", "0D AS weight")
     # A sweep shrinks the error by this factor at least, and scaling to a sum of 1 at most doubles it.
     contraction = damping**_SWEEP_STEPS
-    with scratch_tables(edges.sparkSession) as save:
-        graph = Adjacency(shares, save)
-        values = _solve(graph, save, max_change=tolerance * (1 - contraction) / contraction / 2)
-        final = checkpoint(graph.step(values, in_degree="count_if(weight > 0)", x0=_NEXT_VALUE))
-    return final.select("vertex", "in_degree", (F.col("x0") / final.selectExpr("sum(x0)").scalar()).alias("score"))
+    with graph_loop(edges) as save:
+        graph = Adjacency(shares.unionByName(loops))
+        values = _solve(graph, names, save, max_change=tolerance * (1 - contraction) / contraction / 2)
+        final = checkpoint(graph.step(values, in_degree="count_if(weight > 0)", x0=_NEXT_VALUE).join(names, "vertex"))
+    score = F.col("x0") / final.selectExpr("sum(x0)").scalar()
+    return final.select(F.col("name").alias("vertex"), "in_degree", score.alias("score"))
 
 
-def _solve(graph: Adjacency, save: Save, max_change: float) -> DataFrame:
+def _solve(graph: Adjacency, vertices: DataFrame, save: Save, max_change: float) -> DataFrame:
     """Each vertex's ``x0``, once a sweep changes the values by at most ``max_change`` of their sum in all."""
-    results = graph.vertices.selectExpr("vertex", "1D AS x0", *(f"double(NULL) AS {name}" for name in _RESULTS[1:]))
+    results = vertices.selectExpr("vertex", "1D AS x0", *(f"double(NULL) AS {name}" for name in _RESULTS[1:]))
     while True:
         state = results.select("vertex", "x0")
         for _ in range(_SWEEP_STEPS):

@@ -1,28 +1,27 @@
 """Breadth-first search to any depth.
 
-A few levels are explored per Spark plan. Most graphs end after a dozen, but a chain of "next page" links can be
-thousands long. So a search that goes on adds shortcuts along chains, twice as long each time, and then needs only
-logarithmically many plans.
+A few levels are explored per Spark plan, each from the *frontier* only: the vertices that the step before brought
+closer. Most graphs end after a dozen levels, but a chain of "next page" links can be thousands long. So a search that
+goes on also leaps along chains, twice as far each time, and then needs only logarithmically many plans. The leaps are
+a small table of their own; the edges are laid out once.
 """
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilltrail.functions.columns import named
-from tilltrail.operators.graphs.edges import Adjacency
+from tilltrail.operators.graphs.edges import Adjacency, graph_loop, number_vertices
 from tilltrail.plans.joins import join_lookup
-from tilltrail.plans.lineage import Save, checkpoint, scratch_tables
+from tilltrail.plans.lineage import Save, checkpoint
 
 _SWEEP_STEPS = 4
 _PLAIN_SWEEPS = 4
-# Shortcuts lead only through vertices with so few edges in and out, which keeps their number linear.
+# Leaps lead only through vertices with so few edges in and out, which keeps their number linear.
 _CHAIN_DEGREE = 4
 
-_KNOWN_DEPTH = "min(if(weight = 0, depth, NULL))"
-_STEP = {"depth": "min(depth + weight)", "improved": f"min(depth + weight) IS DISTINCT FROM {_KNOWN_DEPTH}"}
-
 
 def breadth_first(edges: DataFrame, start: str) -> DataFrame:
     """The ``depth`` of each ``vertex`` along directed edges (``source``, ``target``) from ``start``.
@@ -31,28 +30,44 @@ def breadth_first(edges: DataFrame, start: str) -> DataFrame:
     """
     # A loop at the start changes no depth, and makes the start a vertex even if it has no edges.
     loop = edges.sparkSession.range(1).select(F.lit(start), F.lit(start))
-    with scratch_tables(edges.sparkSession) as save:
-        hops = save(edges.select("source", "target").union(loop).selectExpr("*", "1 AS weight"))
-        return checkpoint(_search(hops, start, save))
+    names, hops = number_vertices(edges.select("source", "target").union(loop).selectExpr("*", "1 AS weight"))
+    with graph_loop(hops) as save:
+        graph = Adjacency(hops)
+        depths = _depths(graph, hops, names.where(F.col("name") == start), save)
+        nearest = graph.step(depths, parent="min(struct(depth, vertex)).vertex")
+        found = checkpoint(depths.join(nearest, "vertex"))
+    parents = join_lookup(found, names.toDF("parent_name", "parent"), ["parent"])
+    return names.join(parents, "vertex", "left").select(
+        *named(vertex="name", depth="depth", parent="if(depth > 0, parent_name, NULL)")
+    )
 
 
-def _search(hops: DataFrame, start: str, save: Save) -> DataFrame:
-    graph, longest_hops = Adjacency(hops, save), hops
-    state = graph.vertices.select("vertex", F.when(F.col("vertex") == start, 0).alias("depth"))
+def _depths(graph: Adjacency, hops: DataFrame, origin: DataFrame, save: Save) -> DataFrame:
+    """The ``depth`` of each ``vertex`` within reach."""
+    known = frontier = save(origin.selectExpr("vertex", "0 AS depth"))
+    leaps, longest = [], hops
     for sweep in count(1):
-        for _ in range(_SWEEP_STEPS):
-            state = graph.step(state, **_STEP)
-        state = save(state)
-        if state.where("improved").isEmpty():
-            break
-        if sweep >= _PLAIN_SWEEPS:
-            settled = state.where(f"depth <= {sweep * _SWEEP_STEPS}").selectExpr("vertex AS target")
-            longest_hops = save(_doubled(save(join_lookup(longest_hops, settled, ["target"], "left_anti"))))
-            hops = hops.unionByName(longest_hops)
-            graph = Adjacency(hops, save)
+        so_far, reached = known.toDF("vertex", "was"), [known.selectExpr("*", "false AS is_new")]
+        for step in range(1, _SWEEP_STEPS + 1):
+            onward = graph.step(frontier, depth="min(depth + weight)").join(so_far, "vertex", "left")
+            frontier = onward.where("was IS NULL OR depth < was").drop("was")
+            reached.append(frontier.selectExpr("*", f"{step == _SWEEP_STEPS} AS is_new"))
+        if leaps:
+            landings = join_lookup(reduce(DataFrame.union, leaps), known.toDF("source", "depth"), ["source"])
+            reached.append(landings.selectExpr("target", "depth + weight", "true"))
+        best = reduce(DataFrame.union, reached).groupBy("vertex").agg(*named(best="min(struct(depth, is_new))"))
+        state = save(best.select("vertex", "best.*"))
+        known, frontier = state.drop("is_new"), state.where("is_new").drop("is_new")
+        if frontier.isEmpty():
+            return known
 
-    nearest_source = "min(if(weight = 1 AND depth IS NOT NULL, struct(depth, vertex), NULL)).vertex"
-    return graph.step(state, depth=_KNOWN_DEPTH, parent=f"if({_KNOWN_DEPTH} > 0, {nearest_source}, NULL)")
+        if sweep >= _PLAIN_SWEEPS and longest is not None:
+            settled = known.where(f"depth <= {sweep * _SWEEP_STEPS}").selectExpr("vertex AS target")
+            longest = save(_doubled(save(join_lookup(longest, settled, ["target"], "left_anti"))))
+            if longest.isEmpty():
+                longest = None
+            else:
+                leaps.append(longest)
 
 
 def _doubled(hops: DataFrame) -> DataFrame:

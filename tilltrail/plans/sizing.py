@@ -23,6 +23,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(stored: DataFrame) -> int:
+    """How many tasks a checkpoint's rows keep busy, up to the session's degree of parallelism."""
+    spark = stored.sparkSession
+    return min(shuffle_partitions(spark), size_of(stored).rows // _limit(spark, MAX_GROUP_ROWS) + 2)
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Tell whether a checkpoint is small enough to send to every executor."""
     return size_of(stored).bytes <= _limit(stored.sparkSession, MAX_BROADCAST_BYTES)
