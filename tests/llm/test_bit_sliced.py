@@ -35,11 +35,13 @@ def test_realistic_embeddings(spark, large_sample_dir):
     assert_agrees(queries.top_inner_products(spark, large_sample_dir), expected)
 
 
-@pytest.mark.parametrize("spread", [0.005, 1, 100_000], ids=["many ties", "usual", "wide slices"])
-def test_across_blocks(spark, spread):
+@pytest.mark.parametrize(
+    ("spread", "block_rows"), [(0.005, 110), (1, 30), (100_000, 110)], ids=["many ties", "many blocks", "wide slices"]
+)
+def test_across_blocks(spark, spread, block_rows):
     draw = np.random.default_rng(0)
     rows = [(int(vec_id), draw.uniform(-spread, spread, 5).tolist()) for vec_id in draw.permutation(300) - 100]
-    assert search_all(spark, rows, k=7, block_rows=110) == rank_all(rows, k=7)
+    assert search_all(spark, rows, k=7, block_rows=block_rows) == rank_all(rows, k=7)
 
 
 def test_awkward_vectors(spark):

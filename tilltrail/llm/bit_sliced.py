@@ -8,6 +8,7 @@ Neither side is broadcast. Index and queries are each dealt into stripes, an equ
 together with every query stripe, and only ``k`` rows per query leave a block.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -28,6 +29,7 @@ QUERY_BLOCK_ROWS = 2048
 
 _BLOCK_SCHEMA = "stripe int, ids binary, dimensions int, base bigint, content binary"
 _MATCH_SCHEMA = "query_id bigint, query_key bigint, vec_id bigint, score bigint"
+_TILES_PER_TASK = 4
 _WORD_BITS = 64
 _WORDS_AT_ONCE = 512
 # Two vectors whose squared lengths stay below this have an inner product that fits 64 bits.
@@ -61,21 +63,23 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_rows: int = QUERY
     index = checkpoint(index)
     distinct = checkpoint(queries.select("vec_id", "components", F.xxhash64("components").alias("key")).distinct())
     asked = checkpoint(_blocks(distinct, block_rows, _query_block))
-    index_stripes, query_stripes = _count_stripes(index), _count_stripes(asked)
-    # A tile is little data and much work, so the number of tasks must not be left to its size.
-    tasks = min(index_stripes * query_stripes, shuffle_partitions(index.sparkSession))
+    # Each side is copied once per stripe of the other, so there are only as many stripes as keep all tasks busy.
+    tasks = shuffle_partitions(index.sparkSession)
+    query_stripes = min(_count_stripes(asked), math.isqrt(_TILES_PER_TASK * tasks))
+    index_stripes = min(_count_stripes(index), _TILES_PER_TASK * tasks // query_stripes)
 
     def tiled(blocks: DataFrame, name: str, copies: int, tile: str) -> DataFrame:
         copied = blocks.selectExpr("stripe", f"struct(*) AS {name}", f"explode(sequence(0L, {copies - 1})) AS copy")
-        return copied.selectExpr(name, f"{tile} AS tile").repartition(tasks, "tile")
+        # A tile is little data and much work, so the number of tasks must not be left to its size.
+        return copied.selectExpr(name, f"{tile} AS tile").repartition(min(tasks, index_stripes * query_stripes), "tile")
 
     def search_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for candidates, questions in zip(batch["candidates"], batch["questions"]):
                 yield _search_block(candidates.as_py(), questions.as_py(), k)
 
-    left = tiled(index, "candidates", query_stripes, f"copy * {index_stripes} + stripe")
-    right = tiled(asked, "questions", index_stripes, f"bigint(stripe) * {index_stripes} + copy")
+    left = tiled(index, "candidates", query_stripes, f"copy * {index_stripes} + stripe % {index_stripes}")
+    right = tiled(asked, "questions", index_stripes, f"stripe % {query_stripes} * {index_stripes} + copy")
     matches = left.join(right.hint("merge"), "tile").mapInArrow(search_tiles, _MATCH_SCHEMA)
     best = top_rows(matches, [F.desc("score"), "vec_id"], k, per=["query_id", "query_key"])
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
