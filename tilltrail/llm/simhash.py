@@ -21,7 +21,7 @@ from tilltrail.operators.graphs.components import connected_components
 from tilltrail.plans.joins import join_lookup
 from tilltrail.plans.lineage import checkpoint, size_of
 from tilltrail.plans.ranking import top_rows
-from tilltrail.plans.sizing import broadcast_if_small
+from tilltrail.plans.sizing import broadcast_if_small, partitions_for
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -78,7 +78,9 @@ def close_pairs(rows: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket: i
     by the bits outside the segment that they share, which splits the bucket and loses no pair.
     """
     segments, width = max_distance // 2 + 1, _BITS
-    distinct = checkpoint(rows.select("fingerprint").distinct())
+    rows = checkpoint(rows)
+    # Each fingerprint becomes 64 entries, so a task must get far fewer of them than their bytes suggest.
+    distinct = checkpoint(rows.select("fingerprint").distinct().repartition(partitions_for(rows)))
     pending = distinct.select("fingerprint", *named(rest="fingerprint", signature="0L", hidden="0L", sought="0L"))
     joinable = []
     while True:
