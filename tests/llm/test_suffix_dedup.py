@@ -11,7 +11,7 @@ from tests.llm.corpora import bag, documents, odd_documents, prose
 from tests.support.frames import tuples
 from tilltrail.llm import queries
 from tilltrail.llm.batches import bytes_of
-from tilltrail.llm.blocks import Block, workspace
+from tilltrail.llm.blocks import Block, Blocks, workspace
 from tilltrail.llm.suffix_dedup import remove_repeated_passages, repeated_spans
 from tilltrail.llm.suffix_sort import rank_suffixes
 from tilltrail.llm.tables import id_and_bytes
@@ -43,7 +43,8 @@ def test_suffixes_are_ranked_by_their_prefixes_across_blocks_and_ranges(spark, d
 
     def listed(block):
         starts = np.flatnonzero(block["wanted"])
-        return {"prefix": [block["text"][start : start + depth].tobytes() for start in starts], "rank": block["ranks"][starts]}
+        prefixes = [block["text"][start : start + depth].tobytes() for start in starts]
+        return {"prefix": prefixes, "rank": block["ranks"][starts]}
 
     texts = id_and_bytes(documents(spark, [(1, text + "z" * depth) for text in repetitive_texts(depth, 40)]))
     with workspace(spark) as space:
@@ -66,13 +67,29 @@ def test_repetitive_texts_in_many_small_blocks(spark, min_bytes):
     assert_removes_exactly(spark, list(zip(ids, repetitive_texts(min_bytes, 90))), min_bytes, block_bytes=256)
 
 
+def test_no_range_gets_much_of_any_sort_although_one_passage_is_in_every_text(spark, monkeypatch):
+    shares, consult = [], Blocks.consult
+
+    def watched(*arguments):
+        replies = consult(*arguments)
+        loads = [load for _, load in replies.table.rows.groupBy("owner").sum("records").collect()]
+        shares.append(max(loads) / sum(loads))
+        return replies
+
+    monkeypatch.setattr(Blocks, "consult", watched)
+    rows = [(number, f"{prose(number // 2, 60)} {number} {prose(-1, 20)}") for number in range(600)]
+    assert_removes_exactly(spark, rows, block_bytes=2048)
+    assert len(shares) == 6 and max(shares) < 0.15
+
+
 def test_awkward_input(spark, awkward_rows):
     assert_removes_exactly(spark, awkward_rows)
 
 
 def test_texts_lose_whole_characters_of_passages_of_fifty_bytes(spark):
     fifty, own = "".join(random.Random(0).choices("abcdefgh", k=50)), prose(1, 30)
-    rows = [(1, f"é{fifty}é"), (2, f"©{fifty}è"), (3, f"<{fifty[:49]}>"), (4, fifty), (5, f"{own} {own}"), (6, None), (7, "")]
+    rows = [(1, f"é{fifty}é"), (2, f"©{fifty}è"), (3, f"<{fifty[:49]}>"), (4, fifty)]
+    rows += [(5, f"{own} {own}"), (6, None), (7, "")]
     docs = odd_documents(spark, rows)
     cleaned = remove_repeated_passages(docs)
     assert cleaned.dtypes == docs.dtypes

@@ -116,6 +116,9 @@ class _Substrings:
         symbols = block[self.level.array("symbols")]
         return [symbols[offset:][positions] for offset in range(self.width)]
 
+    def splitter_positions(self, block: Block) -> np.ndarray:
+        return self.positions(block)[::2]
+
     def splitter_order(self) -> list[int]:
         return list(range(self.width))
 
@@ -153,6 +156,10 @@ class _Suffixes:
         head, tail = ([symbols[offset:][positions] for offset in offsets] for offsets in (range(2), self._tail))
         return [residue, *head, sampled_ranks[next_sampled], sampled_ranks[1:][next_sampled], *tail]
 
+    def splitter_positions(self, block: Block) -> np.ndarray:
+        """Splitters all have residue 0, because Spark can order the suffixes of one residue by plain columns."""
+        return 3 * np.flatnonzero(block[self.level.array("wanted")][::3])
+
     def splitter_order(self) -> list[int]:
         return [1, 3, *range(6, self.width)]
 
@@ -165,8 +172,8 @@ class _Suffixes:
         for one, other, steps, rank_of_one, rank_of_other in _MEETINGS:
             both = np.concatenate([members[one], members[other]])
             met = np.concatenate([sampled[rank_of_one][members[one]], sampled[rank_of_other][members[other]]])
-            key = sort_key([*(column[both] for column in head[:steps]), met, *(column[both] for column in tail[steps:])])
-            ranks, firsts = dense_ranks(key)
+            leading, closing = ([column[both] for column in part] for part in (head[:steps], tail[steps:]))
+            ranks, firsts = dense_ranks(sort_key([*leading, met, *closing]))
             ones, others = np.split(ranks, [len(members[one])])
             ones_before = offsets_of(np.bincount(ones, minlength=len(firsts)))
             before[one] += offsets_of(np.bincount(ranks))[ones]
@@ -196,8 +203,8 @@ def _comparable_suffixes(blocks: Blocks, level: _Level, ranges: int) -> tuple[Bl
         return blocks, _Substrings(level, level.depth, level.wanted_positions)
 
     def keep_names(block: Block, names: np.ndarray) -> Block:
-        string = _spread(names, level.named_below(block))
-        return block.updated({level.below.array("symbols"): string, level.below.array("wanted"): level.wanted_below(block)})
+        string, wanted = _spread(names, level.named_below(block)), level.wanted_below(block)
+        return block.updated({level.below.array("symbols"): string, level.below.array("wanted"): wanted})
 
     named = _sort(blocks, _Substrings(level, 3, level.triple_positions), ranges, keep_names)
     return _rank_level(named, level.below, ranges), _Suffixes(level)
@@ -241,16 +248,12 @@ def _asking_ranges(blocks: Blocks, items: _Substrings | _Suffixes, ranges: int)
 
 
 def _choose_splitters(blocks: Blocks, items: _Substrings | _Suffixes, ranges: int) -> list[np.ndarray]:
-    """At most about ``ranges`` items that cut the order evenly. They steer only how the work is spread.
-
-    They are drawn from positions divisible by 3, whose suffixes Spark can order by plain columns.
-    """
+    """At most about ``ranges`` items that cut the order evenly. They steer only how the work is spread."""
     stride = max(1, blocks.size // (3 * ranges * _SAMPLES_PER_RANGE))
     names = [f"column{number}" for number in range(items.width)]
 
     def draw(block: Block) -> dict:
-        positions = items.positions(block)
-        positions = positions[positions % 3 == 0]
+        positions = items.splitter_positions(block)
         drawn = positions[scramble([positions + (len(positions) << 32)]) % stride == 0]
         return {name: column.astype(np.int64) for name, column in zip(names, items.columns(block, drawn))}
 
