@@ -249,6 +249,8 @@ def _asking_ranges(blocks: Blocks, items: _Substrings | _Suffixes, ranges: int)
 
 def _choose_splitters(blocks: Blocks, items: _Substrings | _Suffixes, ranges: int) -> list[np.ndarray]:
     """At most about ``ranges`` items that cut the order evenly. They steer only how the work is spread."""
+    if ranges == 1:
+        return [np.zeros(0, np.int64)] * items.width
     stride = max(1, blocks.size // (3 * ranges * _SAMPLES_PER_RANGE))
     names = [f"column{number}" for number in range(items.width)]
 
