@@ -27,8 +27,9 @@ from tilltrail.plans.lineage import checkpoint
 
 MIN_BYTES = 50
 
-_TEXT_BLOCKS_PER_OWNER = 2
+# Anchors are sparse, so a block of texts can be larger than a block of suffixes for the same work.
 _TEXT_BLOCK_FACTOR = 8
+_TEXT_BLOCKS_PER_OWNER = 2
 # An owner sees about a million anchors, so one in some ten thousand is taken for shared by chance. That only adds work.
 _ANCHOR_BITS = 34
 _ANCHORS_PER_PASSAGE = 16
@@ -47,7 +48,9 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int
     return marked.select("row.doc_id", *outcome)
 
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int = RANGE_SYMBOLS
+) -> DataFrame:
     """The documents, with all their columns, without what :func:`repeated_spans` finds.
 
     A character that a span covers only in part stays, so texts remain valid. A document that is removed whole goes.
@@ -61,7 +64,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
         return f"{offset} {sign} CASE {steps} ELSE 3 END"
 
     whole_characters = f"named_struct('start', {boundary('s.start', '+')}, 'end', {boundary('s.end', '-')})"
-    marked = _with_spans(docs, min_bytes, RANGE_SYMBOLS)
+    marked = _with_spans(docs, min_bytes, block_bytes)
     trimmed = marked.withColumn("spans", F.expr(f"transform(spans, s -> {whole_characters})"))
     remaining = trimmed.where("NOT exists(spans, s -> s.end - s.start = length(bytes))")
     rewritten = F.col("row").withField("text", F.expr(f"if(size(spans) = 0, row.text, {_kept()})"))
