@@ -4,6 +4,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tests.llm.corpora import bag, documents, odd_documents, prose
@@ -62,6 +63,13 @@ def test_rebalancing_evens_out_any_number_of_shards(shards):
     assert sorted(loads) == list(range(shards)) and max(loads.values()) <= 1.001 * sum(slot_bytes) / shards + 1000
 
 
+def test_shards_end_up_far_closer_than_the_size_of_a_slot_and_then_stay():
+    slot_bytes = [random.Random(slot).randrange(100_000, 300_000) for slot in range(4096)]
+    edited = SlotMap(1, 24, [slot % 24 for slot in range(4096)], []).rebalanced(slot_bytes, 24)
+    assert np.ptp(np.bincount(edited.shard_of_slot, slot_bytes)) < 5000
+    assert edited.rebalanced(slot_bytes, 24).shard_of_slot == edited.shard_of_slot
+
+
 def test_awkward_input(spark, tmp_path, awkward_rows):
     rows = assign_shards(odd_documents(spark, awkward_rows), str(tmp_path), 3).collect()
     shard_sizes(rows)

@@ -7,10 +7,10 @@ Records are hashed by their text, so equal texts share a shard. The exception is
 overfill a shard: the map lists it, and its copies are hashed by ``doc_id`` as well.
 """
 
-import heapq
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,27 +35,30 @@ class SlotMap:
     shard_of_slot: list[int]
     scattered_texts: list[int]  # hashes of the texts whose copies are dealt over all slots
 
-    def rebalanced(self, slot_bytes: Sequence[int], shards: int, tolerance: float = 0.001) -> "SlotMap":
+    def rebalanced(self, slot_bytes: Sequence[int], shards: int, tolerance: float = 1e-4) -> "SlotMap":
         """The next version, for ``shards`` shards of nearly equal size.
 
-        Shards that are gone give up all their slots. Those more than ``tolerance`` above the mean keep the heaviest
-        slots that fit and give up the rest. These slots go, heaviest first, to whichever shard is lightest.
+        Shards that are gone give up all their slots, and those above the mean the slots that exceed it. These go,
+        heaviest first, to whichever shard is lightest. Then the extreme shards trade slots while that helps, until
+        they differ by no more than ``tolerance`` of the mean. A map that this does not improve keeps its slots.
         """
-        room = sum(slot_bytes) / shards * (1 + tolerance)
-        owners, loads, loose = list(self.shard_of_slot), [0] * shards, []
-        for slot in sorted(range(len(owners)), key=lambda slot: -slot_bytes[slot]):
-            shard, size = owners[slot], slot_bytes[slot]
-            if shard < shards and (loads[shard] + size <= room or not loads[shard] or not size):
-                loads[shard] += size
-            elif size:
-                loose.append(slot)
+        sizes, before = np.array(slot_bytes), np.array(self.shard_of_slot)
+        mean = sizes.sum() / shards
+        owners, loads, loose = before % shards, np.zeros(shards, np.int64), []
+        for slot in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes)]:
+            shard = before[slot]
+            if shard < shards and (not loads[shard] or loads[shard] + sizes[slot] <= mean * (1 + tolerance)):
+                loads[shard] += sizes[slot]
             else:
-                owners[slot] = slot % shards
-        lightest = sorted((load, shard) for shard, load in enumerate(loads))
+                loose.append(slot)
         for slot in loose:
-            load, owners[slot] = lightest[0]
-            heapq.heapreplace(lightest, (load + slot_bytes[slot], owners[slot]))
-        return replace(self, version=self.version + 1, shards=shards, shard_of_slot=owners)
+            owners[slot] = loads.argmin()
+            loads[owners[slot]] += sizes[slot]
+        _trade_slots(sizes, owners, loads, mean * tolerance)
+
+        if shards == self.shards and np.ptp(np.bincount(before, sizes, shards)) <= max(np.ptp(loads), mean * tolerance):
+            owners = before
+        return replace(self, version=self.version + 1, shards=shards, shard_of_slot=owners.tolist())
 
     def slot_of(self, text_hash: Column) -> Column:
         """The virtual slot of a row that has a ``doc_id``."""
@@ -128,6 +131,20 @@ def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> None:
     docs.withColumn("shard", shard).write.partitionBy("shard").parquet(path)
 
 
+def _trade_slots(sizes: np.ndarray, owners: np.ndarray, loads: np.ndarray, enough: float) -> None:
+    """Swap the two slots that best even out the heaviest and the lightest shard, again and again."""
+    while (gap := np.ptp(loads)) > enough:
+        heavy, light = loads.argmax(), loads.argmin()
+        given, taken = np.flatnonzero(owners == heavy), np.flatnonzero(owners == light)
+        remaining = np.abs(gap - 2 * (sizes[given, None] - sizes[taken]))
+        if remaining.min(initial=gap) >= gap:
+            return
+        row, column = np.unravel_index(remaining.argmin(), remaining.shape)
+        owners[given[row]], owners[taken[column]] = light, heavy
+        shifted = sizes[given[row]] - sizes[taken[column]]
+        loads[[heavy, light]] += [-shifted, shifted]
+
+
 def _balanced_map(records: DataFrame, history: SlotMapHistory, shards: int, slots: int) -> SlotMap:
     if shards < 1:
         raise ValueError("There must be at least one shard")
