@@ -1,6 +1,7 @@
 """The transducer against the SentencePiece library."""
 
 import random
+import time
 from pathlib import Path
 
 import pyarrow as pa
@@ -34,7 +35,7 @@ def assert_agrees_on_spliced_pieces(transducer, library):
     draw = random.Random(0)
     pieces = [library.id_to_piece(id_).replace("▁", " ") for id_ in range(len(library))]
     parts = pieces + [" ", "  ", "\n", "▁", "🦀", "Á", "a"] * 1000
-    texts = ["", " ", " " * 70 + "x", "a" * 999]
+    texts = ["", " ", " " * 70 + "x", "a" * 999, "".join(draw.choices("aenr", k=900))]
     texts += ["".join(draw.choices(parts, k=draw.randint(1, 9))) for _ in range(4000)]
     cache = word_cache.WordCache(transducer.encode_words)
     for some in (texts[:2500], texts[1500:]):
@@ -60,6 +61,12 @@ def test_the_shortest_path_is_the_unigram_encoding():
     assert_agrees_on_spliced_pieces(PieceTransducer(model), library)
 
 
+def test_long_runs_without_a_cut_take_no_longer_than_other_text(transducer, library):
+    texts, started = ["a" * 100_000, " " * 30_000], time.process_time()
+    ids = word_cache.WordCache(transducer.encode_words).encode_texts(*transducer.words(pa.array(texts, pa.binary())))
+    assert ids.to_pylist() == library.encode(texts) and time.process_time() - started < 10
+
+
 def test_a_model_that_cannot_be_compiled_is_refused():
     model = read_model()
     model.normalizer_spec.remove_extra_whitespaces = True

@@ -10,6 +10,8 @@ Merwe, "Formalizing BPE tokenization", 2023). So there, an arc weighs nothing af
 much after any other, and the one finite path is the encoding.
 """
 
+from collections.abc import Callable
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -29,6 +31,8 @@ _CODE_POINTS = 0x110000
 _NONE = -1
 # How much worse than the worst piece the format scores a character that is no piece.
 _FALLBACK_PENALTY = 10.0
+# Longer parts of a lattice, such as a run of one character, are too few to gain from advancing together.
+_MAX_LOCK_STEPS = 100
 
 
 class _Lookup:
@@ -78,7 +82,7 @@ class _MergeConstraint:
 
     def allows(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Replay both pieces' merges, best and then leftmost first, and see that none across the seam gets a turn."""
-        pair, firsts = dense_ranks(left * self._size + right)
+        pair, firsts = dense_ranks(left.astype(np.int64) * self._size + right)
         left, right = left[firsts], right[firsts]
         allowed, open_pairs = np.ones(len(firsts), bool), np.arange(len(firsts))
         done_left, done_right = np.zeros((2, len(firsts)), np.int64)
@@ -177,7 +181,7 @@ class PieceTransducer:
             states = self._arcs[states * _CODE_POINTS + characters[last]]
             piece = np.where(states == _NONE, _NONE, self._piece_at[states])
             emits = np.flatnonzero((piece != _NONE) | (first == last))
-            found.append((first[emits], last[emits], piece[emits]))
+            found.append([column[emits].astype(np.int32) for column in (first, last, piece)])
             going = np.flatnonzero((states != _NONE) & (last + 1 < word_end[last]))
             first, last, states = first[going], last[going] + 1, states[going]
         arcs = _Lattice(*map(np.concatenate, zip(*reversed(found))))
@@ -187,7 +191,7 @@ class PieceTransducer:
     def _shortest_paths(self, lattice: _Lattice) -> _Lattice:
         """Relax the arcs character by character, and trace the best ones back.
 
-        The lattice falls apart wherever no arc passes over, and all parts advance together.
+        The lattice falls apart wherever no arc passes over, and the parts advance together.
         One path per character is enough also under the BPE constraint, since a prefix has just one encoding.
         """
         arcs_ending = np.bincount(lattice.last)
@@ -198,26 +202,50 @@ class PieceTransducer:
         before = np.arange(bounds[-1]) - 1
         before[bounds[:-1]] = _NONE
         piece_of_arc = np.append(lattice.piece, _NONE)
-        for places in lock_step(bounds[:-1], np.diff(bounds)):
+        starts, lengths = bounds[:-1], np.diff(bounds)
+        short = lengths <= _MAX_LOCK_STEPS
+        for places in lock_step(starts[short], lengths[short]):
             counts = arcs_ending[places]
             arcs = ranges(first_arc[places], counts)
-            origin, piece = before[lattice.first[arcs]], lattice.piece[arcs]
-            total = distance[origin] + self._weights[piece]
-            if self._constraint:
-                previous = piece_of_arc[best_arc[origin]]
-                paired = np.flatnonzero((previous != _NONE) & (piece != _NONE))
-                total[paired[~self._constraint.allows(previous[paired], piece[paired])]] = np.inf
+            origin = before[lattice.first[arcs]]
+            total = distance[origin] + self._arc_weights(piece_of_arc[best_arc[origin]], lattice.piece[arcs])
             distance[places] = np.minimum.reduceat(total, offsets_of(counts)[:-1])
             shortest = arcs[total == np.repeat(distance[places], counts)]
             best_arc[places] = shortest[changes(lattice.last[shortest])]
 
-        on_path, arcs = np.zeros(len(lattice.piece), bool), best_arc[bounds[1:] - 1]
+        on_path, arcs = np.zeros(len(lattice.piece), bool), best_arc[bounds[1:][short] - 1]
         while len(arcs):
             on_path[arcs] = True
             arcs = best_arc[before[lattice.first[arcs]]]
             arcs = arcs[arcs != _NONE]
+        weight_after = cache(lambda *pair: self._arc_weights(*np.array(pair)[:, None]).item())
+        for start, length in zip(starts[~short], lengths[~short]):
+            own = slice(first_arc[start], first_arc[start + length])
+            part = _Lattice(lattice.first[own] - start, lattice.last[own] - start, lattice.piece[own])
+            on_path[own][_shortest_path(part, weight_after)] = True
         return _Lattice(*(column[on_path] for column in lattice))
 
+    def _arc_weights(self, previous: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        weights = self._weights[piece]
+        if self._constraint:
+            paired = np.flatnonzero((previous != _NONE) & (piece != _NONE))
+            weights[paired[~self._constraint.allows(previous[paired], piece[paired])]] = np.inf
+        return weights
+
+
+def _shortest_path(part: _Lattice, weight_after: Callable[[int, int], float]) -> list[int]:
+    """The same search in a single part, arc by arc."""
+    best = [(0.0, _NONE, _NONE)] + [(np.inf, _NONE, _NONE)] * (part.last[-1] + 1)  # distance, arc and piece
+    for arc, (first, last, piece) in enumerate(zip(*map(memoryview, part))):
+        distance, _, previous = best[first]
+        distance += weight_after(previous, piece)
+        if distance < best[last + 1][0]:
+            best[last + 1] = distance, arc, piece
+    path = [best[-1][1]]
+    while first := part.first[path[-1]]:
+        path.append(best[first][1])
+    return path
+
 
 def _surface(piece: ModelProto.SentencePiece, model: ModelProto) -> bytes:
     if piece.type == _Kind.BYTE:
