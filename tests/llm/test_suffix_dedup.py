@@ -86,6 +86,13 @@ def test_awkward_input(spark, awkward_rows):
     assert_removes_exactly(spark, awkward_rows)
 
 
+def test_a_long_text_with_thousands_of_spans(spark):
+    passage = "".join(random.Random(0).choices("abcdefgh", k=60))
+    rows = [(1, passage), (2, passage.join(map(str, range(40_000))))]
+    kept = "".join(map(str, range(40_000)))
+    assert tuples(remove_repeated_passages(documents(spark, rows)).select("doc_id", "text")) == [rows[0], (2, kept)]
+
+
 def test_texts_lose_whole_characters_of_passages_of_fifty_bytes(spark):
     fifty, own = "".join(random.Random(0).choices("abcdefgh", k=50)), prose(1, 30)
     rows = [(1, f"é{fifty}é"), (2, f"©{fifty}è"), (3, f"<{fifty[:49]}>"), (4, fifty)]

@@ -57,7 +57,7 @@ def remove_repeated_passages(
     """
 
     def inside_character(offset: str) -> str:
-        return f"substring(bytes, {offset} + 1, 1) BETWEEN X'80' AND X'BF'"
+        return f"substring(data, {offset} + 1, 1) BETWEEN X'80' AND X'BF'"
 
     def boundary(offset: str, sign: str) -> str:
         steps = " ".join(f"WHEN NOT {inside_character(f'{offset} {sign} {n}')} THEN {n}" for n in range(3))
@@ -65,15 +65,20 @@ def remove_repeated_passages(
 
     whole_characters = f"named_struct('start', {boundary('s.start', '+')}, 'end', {boundary('s.end', '-')})"
     marked = _with_spans(docs, min_bytes, block_bytes)
-    trimmed = marked.withColumn("spans", F.expr(f"transform(spans, s -> {whole_characters})"))
-    remaining = trimmed.where("NOT exists(spans, s -> s.end - s.start = length(bytes))")
+    not_whole = marked.where("get(spans, 0).end - get(spans, 0).start IS DISTINCT FROM length(bytes)")
+    remaining = not_whole.withColumn("spans", F.expr(_with_data(f"transform(spans, s -> {whole_characters})")))
     rewritten = F.col("row").withField("text", F.expr(f"if(size(spans) = 0, row.text, {_kept()})"))
     return with_text(remaining.select(rewritten.alias("row")).select("row.*"), F.col("text"))
 
 
 def _kept() -> str:
     gaps = "concat(array(0), spans.end), concat(spans.start, array(length(bytes)))"
-    return f"array_join(zip_with({gaps}, (low, high) -> string(substring(bytes, low + 1, high - low))), '')"
+    return _with_data(f"array_join(zip_with({gaps}, (low, high) -> string(substring(data, low + 1, high - low))), '')")
+
+
+def _with_data(expression: str) -> str:
+    """Binds ``data`` to the row's bytes. Reading the column itself would copy the whole text for every span."""
+    return f"transform(array(bytes), data -> {expression})[0]"
 
 
 def _with_spans(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
