@@ -38,6 +38,7 @@ _FIRST_CUE_SHAPE = _FIRST_MARK_SHAPE + 128
 _NO_TOKEN = _FIRST_CUE_SHAPE + len(CUE_WORDS)
 _SHAPES = 2 * (_NO_TOKEN + 1)  # each with and without white space before it
 _NEIGHBOURS = (0, -1, 1, -2, 2, -3, 4)
+_SENTENCE_TOKENS = 1024
 
 FEATURE_COUNT = _SHAPES * len(_NEIGHBOURS) + 1
 
@@ -73,10 +74,19 @@ def tokenize(texts: pa.Array) -> Tokens:
     opens_sentence = opens_text | (np.roll(_ENDS_SENTENCE[data[starts]], 1) & ~attached)
     after_line_break = np.searchsorted(starts, np.flatnonzero(data == ord("\n")))
     opens_sentence[after_line_break[after_line_break < len(starts)]] = True
-    sentence_lengths = np.diff(np.flatnonzero(opens_sentence), append=len(starts))
+    sentence_lengths = _cut_long_sentences(opens_sentence, attached)
     return Tokens(text, starts - offsets[text], ends - offsets[text], features, sentence_lengths)
 
 
+def _cut_long_sentences(opens_sentence: np.ndarray, attached: np.ndarray) -> np.ndarray:
+    """Sentence lengths, with text that lacks punctuation divided, where possible at white space."""
+    index = np.arange(len(attached))
+    place = index - np.maximum.accumulate(index * opens_sentence)
+    may_open = np.flatnonzero(~attached | (place % (4 * _SENTENCE_TOKENS) == 0))
+    opens = changes(place[may_open] // _SENTENCE_TOKENS) | opens_sentence[may_open]
+    return np.diff(may_open[opens], append=len(attached))
+
+
 def _shapes(data: np.ndarray, classes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     # Only white space, which has no class, lies between a token and the next.
     form = _FORM[np.bitwise_or.reduceat(classes, starts), (classes[starts] & _UPPER) // _UPPER]
