@@ -44,7 +44,7 @@ def test_suffixes_are_ranked_by_their_prefixes_across_blocks_and_ranges(spark, d
     def listed(block):
         starts = np.flatnonzero(block["wanted"])
         prefixes = [block["text"][start : start + depth].tobytes() for start in starts]
-        return {"prefix": prefixes, "rank": block["ranks"][starts]}
+        return {"prefix": prefixes, "rank": block["ranks"][starts].astype(np.int64)}
 
     texts = id_and_bytes(documents(spark, [(1, text + "z" * depth) for text in repetitive_texts(depth, 40)]))
     with workspace(spark) as space:

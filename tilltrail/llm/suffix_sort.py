@@ -34,6 +34,7 @@ def rank_suffixes(blocks: Blocks, depth: int, range_symbols: int = RANGE_SYMBOLS
 
     A block holds a string of ``symbols``, and a mask of the ``wanted`` positions. At least ``depth`` symbols must
     follow from each of those on, which is also what keeps a comparison from running over the end of a text.
+    The ranks have the narrowest integer type that holds them all.
     """
     return _rank_level(blocks, _Level(0, depth), _count_ranges(blocks, range_symbols))
 
