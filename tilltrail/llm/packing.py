@@ -21,7 +21,7 @@ from tilltrail.llm.arrays import offsets_of, ranges, sequence_of
 from tilltrail.llm.batches import lists, map_chunks
 from tilltrail.llm.numbering import number_within
 from tilltrail.llm.tables import id_and_bytes
-from tilltrail.llm.tokenizing import TextEncoder
+from tilltrail.llm.tokenizing import text_encoder
 from tilltrail.llm.word_cache import CACHED_CHUNK_BYTES
 from tilltrail.plans.joins import join_lookup
 from tilltrail.plans.lineage import checkpoint
@@ -57,10 +57,10 @@ def pack_documents(
     ``ids`` if asked for, ``sequence_id`` and ``offset`` (in the sequence, without gaps). A null or empty text is the
     end token alone. Every row is packed, also if its id is null or it repeats another.
     """
-    encoder = TextEncoder(docs.sparkSession, tokenizer_path)
+    encode = text_encoder(docs.sparkSession, tokenizer_path)
 
     def cut_chunk(chunk: pa.RecordBatch) -> dict:
-        pieces = _cut_pieces(chunk["doc_id"], encoder.encode(chunk["text"]), capacity, end_id)
+        pieces = _cut_pieces(chunk["doc_id"], encode(chunk["text"]), capacity, end_id)
         return {name: column for name, column in pieces.items() if with_ids or name != "ids"}
 
     schema = f"{_PIECE_SCHEMA}, ids array<int>" if with_ids else _PIECE_SCHEMA

@@ -1,10 +1,12 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library."""
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -15,34 +17,39 @@ _SPACING_PROBE = " It's  a\ttest,\r\n\n12 345 .\v.\f(end) "
 _WORDS_PER_CALL = 256
 
 
-class TextEncoder:
-    """Encodes texts inside tasks, without added special tokens. The file needs to exist only where the job starts.
+def text_encoder(spark: SparkSession, path: str) -> Callable[[pa.Array], pa.Array]:
+    """A function for tasks, from texts in valid UTF-8 to their lists of ids, without added special tokens.
+
+    The file needs to exist only where the job starts.
+    """
+    definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+    return lambda texts: _encoder_of_worker(definition).encode(texts)
+
+
+@lru_cache(maxsize=1)
+def _encoder_of_worker(definition: Broadcast) -> "_Encoder":
+    """The tasks of one job that run in the same Python worker share their tokenizer and its known words."""
+    return _Encoder(definition.value)
+
+
+class _Encoder:
+    """A tokenizer that drops white space gives a text the ids of its words, so each distinct word is encoded once.
 
-    A tokenizer that drops white space gives a text the ids of its words, so each distinct word is encoded once.
     Any other tokenizer is given the whole texts.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        word_by_word = [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
+        self._cache = WordCache(self._encode_words) if word_by_word == self._ids(_SPACING_PROBE) else None
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The list of ids of each text, given as valid UTF-8."""
         if self._cache is None:
             return pa.array([self._ids(text.as_py().decode()) for text in texts], pa.list_(pa.int32()))
         return self._cache.encode_texts(*words_of(texts))
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _cache(self) -> WordCache | None:
-        word_by_word = [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
-        return WordCache(self._encode_words) if word_by_word == self._ids(_SPACING_PROBE) else None
-
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 

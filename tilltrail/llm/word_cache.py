@@ -1,4 +1,4 @@
-"""Tokenizing each distinct word only once per task."""
+"""Tokenizing each distinct word only once."""
 
 from collections.abc import Callable
 
@@ -20,7 +20,7 @@ class WordCache:
 
     def __init__(self, encode: Callable[[pa.Array], pa.Array]):
         self._encode = encode
-        self._forget()
+        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
 
     def encode_texts(self, words: pa.Array, words_per_text: np.ndarray) -> pa.Array:
         """The list of ids of each text, given the words of all texts end to end."""
@@ -31,7 +31,9 @@ class WordCache:
 
     def _learn(self, distinct: pa.Array) -> np.ndarray:
         if self._words.nbytes + self._ids.nbytes > _MAX_CACHE_BYTES:
-            self._forget()
+            # The words that came first tend to be the frequent ones.
+            kept = len(self._words) * 3 // 4
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
         # Looking the cache up in the chunk's words, and not the other way round, builds the smaller hash table.
         wanted_at = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
@@ -42,6 +44,3 @@ class WordCache:
         encoded = [self._encode(new[part]) for part in chunks(new, _NEW_WORD_BYTES_AT_ONCE)]
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
         return places
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
