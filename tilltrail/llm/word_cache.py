@@ -9,9 +9,9 @@ import pyarrow.compute as pc
 from tilltrail.llm.arrays import sequence_sums
 from tilltrail.llm.batches import chunks, lists
 
-CACHED_CHUNK_BYTES = 4 * 2**20
+CACHED_CHUNK_BYTES = 2 * 2**20
 
-_MAX_CACHE_BYTES = 48 * 2**20
+_MAX_CACHE_BYTES = 32 * 2**20
 _NEW_WORD_BYTES_AT_ONCE = 2**17
 
 
@@ -42,5 +42,8 @@ class WordCache:
         places[missing] = len(self._words) + np.arange(len(missing))
         new = distinct.take(missing)
         encoded = [self._encode(new[part]) for part in chunks(new, _NEW_WORD_BYTES_AT_ONCE)]
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, *encoded])
+        # The arrays just replaced are too small to be used again, yet the pool would keep them.
+        pa.default_memory_pool().release_unused()
         return places
