@@ -32,7 +32,7 @@ def test_realistic_documents(spark, sample_dir, sample_rows):
 
 @pytest.mark.parametrize("order", [1, 2, 4])
 def test_any_order_in_many_small_blocks_with_a_hot_ngram(spark, order):
-    rows = [(number, f"{prose(number % 20, number)} {'the end ' * (number % 7)}{prose(number, 5)}") for number in range(70)]
+    rows = [(n, f"{prose(n % 20, n)} {'the end ' * (n % 7)}{prose(n, 5)}") for n in range(70)]
     result = score_documents(documents(spark, rows), F.expr("doc_id % 4 = 0"), order, block_bytes=600).collect()
     assert_scores(result, rows, lambda doc_id: doc_id % 4 == 0, order)
 

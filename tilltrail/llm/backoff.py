@@ -14,7 +14,7 @@ import numpy as np
 START, END = 0, 1
 
 _EMPTY_CONTEXT = 0
-_LANE_TOKENS = 128
+_LANE_TOKENS = 32
 
 
 class Ngrams(NamedTuple):
@@ -42,7 +42,8 @@ class BackoffAutomaton:
     def step(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read one word in each state: the next states, and the words' log-probabilities."""
         states, weights = states.astype(np.int64), np.zeros(len(states))
-        waiting = np.arange(len(states))
+        # Searching in order of state keeps the reads of the tables close together.
+        waiting = np.argsort(states)
         while len(waiting):
             here = states[waiting]
             keys = here * self.words + words[waiting]
@@ -50,7 +51,7 @@ class BackoffAutomaton:
             read = self.arc_key[arc] == keys
             weights[waiting] += np.where(read, self.arc_weight[arc], self.failure_weight[here])
             states[waiting] = np.where(read, self.arc_target[arc], self.failure_target[here])
-            waiting = waiting[~read]
+            waiting = waiting.compress(~read)
         return states, weights
 
     def log_probabilities(self, tokens: np.ndarray) -> np.ndarray:

@@ -69,7 +69,7 @@ class Questions(NamedTuple):
 
     owners: np.ndarray
     columns: list[np.ndarray]
-    of_item: np.ndarray  # for each of the block's items, the question that stands for it
+    of_item: np.ndarray | None = None  # for each of the block's items, the question that stands for it
 
 
 class Answers(NamedTuple):

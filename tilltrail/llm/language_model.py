@@ -6,6 +6,7 @@ can reach, and the block traverses those.
 """
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,15 @@ _SCORE_SCHEMA = (
 )
 
 
+class _BlockNgrams(NamedTuple):
+    """The distinct n-grams of a block's stream, in lexicographic order. Those that span two texts are never counted."""
+
+    ending_at: np.ndarray  # for each token, the n-gram that it ends
+    one_end: np.ndarray
+    context: np.ndarray
+    word: np.ndarray
+
+
 def score_documents(docs: DataFrame, held_out: Column, order: int = ORDER, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Learn from the rows for which ``held_out`` is false, and score all rows.
 
@@ -75,7 +85,7 @@ def _token_block(texts: pa.RecordBatch) -> Block:
     # Frequent words get small numbers, which compress better.
     by_frequency = np.argsort(-np.bincount(coded.indices.to_numpy()), kind="stable")
     offsets = offsets_of(counts + 2)
-    stream = np.full(offsets[-1], END)
+    stream = np.full(offsets[-1], END, np.int32)
     stream[offsets[:-1]] = START
     stream[ranges(offsets[:-1] + 1, counts)] = len(_MARKS) + np.argsort(by_frequency)[coded.indices.to_numpy()]
     digests = b"".join(map(xxh3_128_digest, _MARKS + coded.dictionary.take(by_frequency).to_pylist()))
@@ -96,7 +106,7 @@ def _number_words(blocks: Blocks, owners: int) -> Blocks:
     """Give every block the corpus-wide ``word_ids`` of its words, small ones for frequent words."""
 
     def ask(block: Block) -> Questions:
-        return Questions(block["high"] % owners, [block["high"], block["low"], np.bincount(block["stream"])], block["stream"])
+        return Questions(block["high"] % owners, [block["high"], block["low"], np.bincount(block["stream"])])
 
     def answer(columns: list[np.ndarray]) -> Answers:
         *digest, count = columns
@@ -109,16 +119,28 @@ def _number_words(blocks: Blocks, owners: int) -> Blocks:
     return blocks.consult(ask, answer).into_blocks(keep_ids)
 
 
-def _occurrences(block: Block, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where n-grams end in the stream, which distinct n-gram each is, and one end of each distinct n-gram."""
+def _block_ngrams(block: Block, n: int) -> _BlockNgrams:
+    def find() -> _BlockNgrams:
+        stream, words = block["stream"], len(block["word_ids"])
+        if n == 1:
+            one_end = np.empty(words, np.int64)
+            one_end[stream] = np.arange(len(stream))
+            return _BlockNgrams(stream, one_end, np.zeros(words, np.int64), np.arange(words))
+        keys = np.roll(_block_ngrams(block, n - 1).ending_at, 1) * np.int64(words) + stream
+        ending_at, one_end = dense_ranks(keys)
+        distinct = keys[one_end]
+        context = distinct // words
+        return _BlockNgrams(ending_at.astype(np.int32), one_end, context, distinct - context * words)
+
+    return block.derived(f"ngrams{n}", find)
 
-    def find() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        offsets = block["offsets"]
-        ends = ranges(offsets[:-1] + n - 1, np.maximum(np.diff(offsets) - n + 1, 0)).astype(np.int32)
-        which, firsts = dense_ranks(sort_key([block["stream"][ends - back] for back in reversed(range(n))]))
-        return ends, which.astype(np.int32), ends[firsts]
 
-    return block.derived(f"occurrences{n}", find)
+def _word_ids(block: Block, n: int) -> list[np.ndarray]:
+    """The corpus-wide ids of the first word, the second and so on of each distinct n-gram."""
+    if not n:
+        return []
+    ngrams = _block_ngrams(block, n)
+    return [*(ids[ngrams.context] for ids in _word_ids(block, n - 1)), block["word_ids"][ngrams.word]]
 
 
 def _count_ngrams(blocks: Blocks, n: int, owners: int) -> Replies:
@@ -129,11 +151,13 @@ def _count_ngrams(blocks: Blocks, n: int, owners: int) -> Replies:
     """
 
     def ask(block: Block) -> Questions:
-        ends, which, one_end = _occurrences(block, n)
-        in_training = np.repeat(~block["held_out"], np.diff(block["offsets"]))
-        counts = [np.bincount(which[marks[ends]], minlength=len(one_end)) for marks in (in_training, block["credited"])]
-        words = [block["word_ids"][block["stream"][one_end - back]] for back in range(n)]
-        return Questions(scramble(words) % owners, words + counts, which)
+        ngrams, words = _block_ngrams(block, n), _word_ids(block, n)
+        counted = np.repeat(~block["held_out"], np.diff(block["offsets"]))
+        for back in range(n - 1):
+            counted &= np.roll(block["stream"] != START, back)
+        marked = (ngrams.ending_at.compress(marks) for marks in (counted, block["credited"]))
+        counts = [np.bincount(which, minlength=len(ngrams.word)) for which in marked]
+        return Questions(scramble(words) % owners, words + counts)
 
     def answer(columns: list[np.ndarray]) -> Answers:
         ngram, firsts = dense_ranks(sort_key(columns[:n]))
@@ -151,9 +175,11 @@ def _totals(replies: Replies) -> tuple[int, int, int, int]:
     return tuple(replies.tallies().selectExpr(*(f"coalesce(sum(tally[{i}]), 0)" for i in range(4))).first())
 
 
-def _keep_counts(n: int, block: Block, _: Questions, count: np.ndarray, followers: np.ndarray, credit: np.ndarray) -> Block:
+def _keep_counts(
+    n: int, block: Block, _: Questions, count: np.ndarray, followers: np.ndarray, credit: np.ndarray
+) -> Block:
     credited = np.zeros(len(block["stream"]), bool)
-    credited[_occurrences(block, n)[2][credit > 0] - 1] = True
+    credited[_block_ngrams(block, n).one_end.compress(credit) - 1] = True
     return block.updated({f"count{n}": count, f"followers{n}": followers, "credited": credited})
 
 
@@ -162,11 +188,11 @@ def _score_block(block: Block, discounts: list[float], tokens: int, distinct: in
     train_tokens, vocabulary = tokens - count[START], distinct - bool(count[START])
     unigram = (count + 1) / (train_tokens + vocabulary + 1)
 
-    orders, shorter = [], np.zeros(len(stream), np.int32)
+    orders = []
     for n in range(1, len(discounts) + 2):
-        ends, which, end = _occurrences(block, n)
-        orders.append(Ngrams(shorter[end - 1], shorter[end], stream[end], block[f"count{n}"], block[f"followers{n}"]))
-        shorter[ends] = which
+        ngrams = _block_ngrams(block, n)
+        suffix = _block_ngrams(block, n - 1).ending_at[ngrams.one_end] if n > 1 else ngrams.context
+        orders.append(Ngrams(ngrams.context, suffix, ngrams.word, block[f"count{n}"], block[f"followers{n}"]))
     automaton = compile_automaton(orders, unigram, discounts)
 
     read, lengths = stream[stream != START], np.diff(block["offsets"]) - 1
