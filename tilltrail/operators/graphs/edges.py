@@ -31,6 +31,9 @@ def graph_loop(edges: DataFrame) -> Iterator[Save]:
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": str(partitions_for(edges)),
+        # The steps are all alike: they can share their generated code, and there is nothing to infer between them.
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
     }
     with temporary_settings(edges.sparkSession, settings), scratch_tables(edges.sparkSession) as save:
         yield save
