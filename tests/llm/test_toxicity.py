@@ -3,8 +3,10 @@
 The abusive lines are made up for the tests.
 """
 
+import random
 import zlib
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import bag, documents, odd_documents, prose
 from tests.support.frames import frame, tuples
-from tilltrail.llm import queries
+from tilltrail.llm import queries, toxicity_training
 from tilltrail.llm.tables import read_corpus_table
 from tilltrail.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic, score_toxicity, split_words
 from tilltrail.llm.toxicity_training import train_toxicity_model
@@ -82,6 +84,33 @@ def test_a_stem_is_learned_but_not_the_other_words_of_a_much_copied_document(spa
     assert is_toxic("you grumphish thing", model) and not is_toxic("a harmless hobby", model)
 
 
+def test_near_copies_of_a_long_document_do_not_crowd_out_a_rarer_stem(spark):
+    # The long document's words and the insult "grumph" are made up for the test.
+    draw = random.Random(0)
+    long_text = " ".join("".join(draw.choices(ascii_lowercase, k=9)) for _ in range(4000))
+    copied = [f"{'You stupid idiot. ' * 10}{long_text} {number}" for number in range(300)]
+    insulting = [f"{prose(n, 30)} grumph{n % 7}a {prose(-n, 9)} grumph{n % 5}o" for n in range(40)]
+    clean = [prose(number, 40) for number in range(100, 200)]
+    labels = [(number, int(number < 340)) for number in range(20, 400)]
+    docs = documents(spark, list(enumerate(insulting + copied + clean)))
+    model = train_toxicity_model(docs, frame(spark, LABELS, labels))
+    assert model.insult_terms == ["grumph"]
+    assert sorted(row.doc_id for row in drop_toxic(docs, model).collect()) == list(range(340, 440))
+
+
+def test_the_page_size_does_not_change_the_model(spark, monkeypatch):
+    # Made-up insults that share documents, so that each pick changes the gains of the others.
+    draw = random.Random(0)
+    insults = [stem + ending for stem in ("grumph", "snarv", "blort", "quexil", "dwomp") for ending in ("a", "ish")]
+    texts = [" ".join([prose(n, 5), *draw.sample(insults, 3 if n < 40 else int(n < 50))]) for n in range(80)]
+    docs, labels = documents(spark, list(enumerate(texts))), frame(spark, LABELS, [(n, int(n < 40)) for n in range(80)])
+    whole = train_toxicity_model(docs, labels)
+    assert len(whole.insult_terms) == 5
+    for size in (1, 7):
+        monkeypatch.setattr(toxicity_training, "_TERMS_PER_PAGE", size)
+        assert train_toxicity_model(docs, labels) == whole
+
+
 def test_a_long_text_is_read_to_its_end(spark):
     docs = odd_documents(spark, [(1, prose(1, 300_000) + " you idiot"), (2, prose(1, 300_000))])
     assert tuples(drop_toxic(docs, ToxicityModel()).select("doc_id")) == [(2,)]

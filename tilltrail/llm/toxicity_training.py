@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +22,16 @@ from tilltrail.llm.toxicity import (
     terms_of_length,
 )
 from tilltrail.llm.toxicity_grammar import Symbol
+from tilltrail.plans.joins import join_lookup
 from tilltrail.plans.lineage import checkpoint
 from tilltrail.plans.ranking import top_rows
 
 MAX_LABELLED = 20_000
-MAX_CANDIDATES = 5_000
 
 _TERM_LENGTHS = range(4, 13)
 _COUNTING_CHUNK_BYTES = 4 * 2**20
+# Trades memory for Spark jobs. The terms that are picked do not depend on it.
+_TERMS_PER_PAGE = 1_000
 _MIN_PRECISION = 0.6
 # Three toxic documents with one match each are not enough for a term. A stray match in a clean document costs little,
 # because one match alone does not condemn it.
@@ -49,69 +52,123 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_labelled: int =
     labelled = id_and_bytes(docs, F.make_valid_utf8("text")).join(F.broadcast(chosen), "doc_id")
     labelled = labelled.withColumn("text_hash", F.xxhash64("text"))
     one_per_id = top_rows(labelled, ["text_hash"], 1, per=["doc_id"]).drop("position")
-    examples = checkpoint(top_rows(one_per_id, [F.desc("toxic")], 1, per=["text_hash"]).select("text", "toxic"))
+    one_per_text = top_rows(one_per_id, [F.desc("toxic")], 1, per=["text_hash"])
+    examples = checkpoint(one_per_text.select("text_hash", "text", "toxic"))
     model = ToxicityModel(_select_terms(examples, _candidate_terms(examples)))
     return replace(model, coefficients=_calibrate(examples, model))
 
 
-def _candidate_terms(examples: DataFrame) -> list[str]:
-    """The most frequent of the terms that occur mainly in toxic documents."""
+def _candidate_terms(examples: DataFrame) -> DataFrame:
+    """Every ``term`` that occurs mainly in toxic documents, with the ``lead`` of its toxic over its clean matches."""
 
     def count_terms(chunk: pa.RecordBatch) -> dict:
         words = split_words(chunk["text"])
         text, word = _unclassified_words(words)
         toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[text]
         in_toxic, in_clean = (np.bincount(word[side], minlength=len(words.distinct)) for side in (toxic, ~toxic))
-        owners, terms = zip(*(terms_of_length(words.distinct, length) for length in _TERM_LENGTHS))
-        owner, coded = np.concatenate(owners), pa.concat_arrays(terms).dictionary_encode()
+        owner, coded = _all_terms(words)
         sums = (np.bincount(coded.indices.to_numpy(), count[owner]).astype(np.int64) for count in (in_toxic, in_clean))
         return {"term": coded.dictionary.cast(pa.string()), "toxic": next(sums), "clean": next(sums)}
 
     counts = map_chunks(examples, count_terms, "term string, toxic bigint, clean bigint", _COUNTING_CHUNK_BYTES)
     totals = counts.groupBy("term").agg(*named(toxic="sum(toxic)", clean="sum(clean)"))
     likely = totals.where(f"toxic > 2 * {_MIN_GAIN} AND toxic >= {_MIN_PRECISION} * (toxic + clean)")
-    best = likely.orderBy(F.col("clean") - F.col("toxic"), F.desc(F.length("term")), "term").limit(MAX_CANDIDATES)
-    return [row.term for row in best.collect()]
+    return likely.selectExpr("term", "toxic - clean AS lead")
 
 
-def _select_terms(examples: DataFrame, candidates: list[str]) -> list[str]:
-    """Pick terms one by one, each time the one that best explains the toxic documents that are still unexplained.
-
-    Every match halves what is left to explain in a document. A word that merely keeps company with insults, or that
-    near copies of one toxic document share, has nothing left to explain and is not picked.
-    """
+def _with_matches(examples: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each candidate with the hashes of the ``texts`` that it matches, and the share of each that is ``explained``."""
 
     def find_matches(chunk: pa.RecordBatch) -> dict:
         words = split_words(chunk["text"])
         text, word = _unclassified_words(words)
-        matched_word, term = matching_terms(words.distinct, candidates)
-        per_word = np.bincount(matched_word, minlength=len(words.distinct))
-        terms = term[np.argsort(matched_word)][ranges(offsets_of(per_word)[word], per_word[word])]
+        owner, coded = _all_terms(words)
+        per_word = np.bincount(owner, minlength=len(words.distinct))
+        term = coded.indices.to_numpy()[np.argsort(owner)][ranges(offsets_of(per_word)[word], per_word[word])]
+        text = np.repeat(text, per_word[word])
+        pair, firsts = dense_ranks(sort_key([term, text]))
+        per_term = np.bincount(term[firsts], minlength=len(coded.dictionary))
         return {
-            "toxic": chunk["toxic"],
-            "evidence": ToxicityModel().examine(words).evidence,
-            "terms": lists(terms, np.bincount(text, per_word[word], len(chunk)).astype(np.int64)),
+            "term": coded.dictionary.cast(pa.string()),
+            "texts": lists(chunk["text_hash"].to_numpy()[text[firsts]], per_term),
+            "explained": lists(1 - 0.5 ** np.bincount(pair), per_term),
         }
 
-    if not candidates:
-        return []
-    found = map_chunks(examples, find_matches, "toxic boolean, evidence double, terms array<bigint>").toArrow()
-    matches = found["terms"].combine_chunks()
-    doc, term = sequence_of(matches.value_lengths().to_numpy()), matches.flatten().to_numpy()
-    pair, firsts = dense_ranks(sort_key([doc, term]))
-    doc, term, explained = doc[firsts], term[firsts], 1 - 0.5 ** np.bincount(pair)
-
-    toxic, unexplained = found["toxic"].to_numpy(), 0.5 ** found["evidence"].to_numpy()
-    selected, available = [], np.ones(len(candidates), bool)
-    while True:
-        worth = np.where(toxic, unexplained, -_CLEAN_MATCH_COST)
-        gains = np.bincount(term, worth[doc] * explained, len(candidates)).round(9) * available
-        best = int(gains.argmax())
-        if gains[best] < _MIN_GAIN:
-            return selected
-        selected.append(candidates[best])
-        unexplained[doc[term == best]] *= 1 - explained[term == best]
-        available &= [not (other.startswith(selected[-1]) or selected[-1].startswith(other)) for other in candidates]
+    found = map_chunks(examples, find_matches, "term string, texts array<bigint>, explained array<double>")
+    by_term = join_lookup(found, candidates, ["term"]).groupBy("term", "lead")
+    gathered = by_term.agg(*named(parts="collect_list(struct(texts, explained))"))
+    return gathered.select("term", "lead", *named(texts="flatten(parts.texts)", explained="flatten(parts.explained)"))
+
+
+def _select_terms(examples: DataFrame, candidates: DataFrame) -> list[str]:
+    """Pick terms one by one, each time the one that best explains the toxic documents that are still unexplained.
+
+    Every match halves what is left to explain in a document. Words that merely keep company with insults, or that
+    near copies of one toxic document share, soon have nothing left to explain.
+
+    Spark ranks all candidates by gain, and the best page of them is fetched. Gains only fall, so the page's best term
+    is the best of all until it sinks below the rank at which the page ended. Then all candidates are ranked anew.
+    """
+
+    def weigh(chunk: pa.RecordBatch) -> dict:
+        unexplained = 0.5 ** ToxicityModel().examine(split_words(chunk["text"])).evidence
+        toxic = chunk["toxic"].to_numpy(zero_copy_only=False)
+        return {"text_hash": chunk["text_hash"], "worth": np.where(toxic, unexplained, -_CLEAN_MATCH_COST)}
+
+    weighed = map_chunks(examples, weigh, "text_hash bigint, worth double").toArrow().sort_by("text_hash")
+    hashes, worth = (column.to_numpy().copy() for column in weighed.columns)
+    matches, selected = checkpoint(_with_matches(examples, candidates)), []
+    while len(page := _best_page(matches, hashes, worth, selected)):
+        terms, texts, shares = (page[name].combine_chunks() for name in ("term", "texts", "explained"))
+        term, doc, explained = _flat_matches(texts, shares, hashes)
+        page_end = min((gain, -place) for place, gain in enumerate(page["gain"].to_pylist()))
+        holds_all, available = len(page) < _TERMS_PER_PAGE, np.ones(len(page), bool)
+        while True:
+            gains = _gains(term, worth[doc] * explained, available)
+            best = int(gains.argmax())
+            if holds_all and gains[best] < _MIN_GAIN:
+                return selected
+            if not holds_all and (gains[best], -best) < page_end:
+                break
+            selected.append(terms[best].as_py())
+            in_toxic = (term == best) & (worth[doc] > 0)
+            worth[doc[in_toxic]] *= 1 - explained[in_toxic]
+            available &= _unrelated(terms, selected[-1:])
+    return selected
+
+
+def _best_page(matches: DataFrame, hashes: np.ndarray, worth: np.ndarray, selected: list[str]) -> pa.Table:
+    """The candidates with the highest ``gain`` among those that can still be picked, in the order that breaks ties."""
+
+    @F.arrow_udf("double")
+    def gain(terms: pa.Array, texts: pa.Array, shares: pa.Array) -> pa.Array:
+        term, doc, explained = _flat_matches(texts, shares, hashes)
+        return pa.array(_gains(term, worth[doc] * explained, _unrelated(terms, selected)))
+
+    ties = [F.desc("lead"), F.desc(F.length("term")), "term"]
+    # Unless it is marked like this, Spark runs the function once for the filter and again for the result.
+    rated = matches.withColumn("gain", gain.asNondeterministic()("term", "texts", "explained"))
+    best = rated.where(F.col("gain") >= _MIN_GAIN).orderBy(F.desc("gain"), *ties).limit(_TERMS_PER_PAGE)
+    return best.orderBy(*ties).toArrow()
+
+
+def _flat_matches(texts: pa.Array, shares: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each match the index of its term, that of its text in the sorted ``hashes``, and the share it explains."""
+    term = sequence_of(texts.value_lengths().to_numpy())
+    return term, np.searchsorted(hashes, texts.flatten().to_numpy()), shares.flatten().to_numpy()
+
+
+def _gains(term: np.ndarray, match_gains: np.ndarray, available: np.ndarray) -> np.ndarray:
+    """The sum for each available term, rounded so that the order of the matches does not break ties."""
+    return np.bincount(term, match_gains, len(available)).round(9) * available
+
+
+def _unrelated(terms: pa.Array, selected: list[str]) -> np.ndarray:
+    """Marks the terms that neither start with a selected term nor are the start of one."""
+    starts = pa.array([term[:length] for term in selected for length in _TERM_LENGTHS], terms.type)
+    marks = ~pc.is_in(terms, starts).to_numpy(zero_copy_only=False)
+    marks[matching_terms(terms, selected)[0]] = False
+    return marks
 
 
 def _calibrate(examples: DataFrame, model: ToxicityModel) -> tuple[float, ...]:
@@ -133,6 +190,12 @@ def _calibrate(examples: DataFrame, model: ToxicityModel) -> tuple[float, ...]:
     return tuple(coefficients.round(6).tolist())
 
 
+def _all_terms(words: Words) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """The terms of all lengths of the distinct words: the index of each one's word, and the terms themselves."""
+    owners, terms = zip(*(terms_of_length(words.distinct, length) for length in _TERM_LENGTHS))
+    return np.concatenate(owners), pa.concat_arrays(terms).dictionary_encode()
+
+
 def _unclassified_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of text and word, without the words that the grammar has a class for already."""
     text = sequence_of(words.per_text)
