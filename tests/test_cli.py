@@ -83,7 +83,7 @@ def test_stream_works_off_a_backlog_and_stops(spark, inbox, tmp_path):
     write_table(Path(inbox) / "second.parquet", "access_log", log_rows([log_line(2)], first_id=3))
     main(["stream", "visits", inbox, str(tmp_path / "store"), "--files-per-batch", "1"])
     assert stored_visits(Store(spark, str(tmp_path / "store"))).first().requests == 3
-    assert len(list((tmp_path / "store" / "commits").glob("*.json"))) == 2
+    assert len(list((tmp_path / "store" / "commits").glob("*.parquet"))) == 2
 
 
 def test_score_uses_a_saved_model(spark, awkward_dir, tmp_path):

@@ -108,13 +108,35 @@ def test_a_commit_records_only_its_own_changes(spark, tmp_path):
         change = store.begin()
         change.append(NOTES, spark.sql(f"SELECT '{number}' AS note"))
         store.commit(change, [f"file-{number}-{part}" for part in range(100)] if number % 6 == 2 else [])
-    second, two_hundredth = ((tmp_path / "commits" / f"{number:010d}.json").stat().st_size for number in (2, 200))
+    second, two_hundredth = ((tmp_path / "commits" / f"{n:010d}.parquet").stat().st_size for n in (2, 200))
     assert two_hundredth < 1.2 * second
 
-    (tmp_path / "summaries" / f"{200:010d}.json").unlink()
     reopened = Store(spark, str(tmp_path))
     assert (reopened.read(NOTES).count(), reopened.applied().distinct().count()) == (201, 3400)
-    assert len({Path(file).parent for file in reopened.applied().inputFiles()}) == 2
+    assert {Path(file).parent.name for file in reopened.applied().inputFiles()} == {"commits"}
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["commits", "data"]
+
+
+def test_one_parquet_manifest_tells_folders_inputs_and_notes(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    append(store, [(MONDAY, "a"), (TUESDAY, "b")], ["first"])
+    earlier, change = Store(spark, str(tmp_path)), store.begin()
+    for note in ("replaced at once", "c"):
+        change.replace(EVENTS, frame(spark, EVENTS.schema, [(MONDAY, note)]), [str(MONDAY)])
+    change.notes["progress"] = 2**40
+    store.commit(change, ["second"])
+
+    manifest, reopened = spark.read.parquet(str(tmp_path / "commits")), Store(spark, str(tmp_path))
+    assert tuples(manifest.select("commit", "input").dropna()) == [(1, "first"), (2, "second")]
+    assert tuples(reopened.read(EVENTS)) == [(MONDAY, "c"), (TUESDAY, "b")]
+    assert reopened.notes == {"progress": 2**40} and tuples(earlier.applied()) == [("first",)]
+
+
+def test_a_store_with_json_commits_is_not_taken_for_empty(spark, tmp_path):
+    (tmp_path / "commits").mkdir()
+    (tmp_path / "commits" / f"{1:010d}.json").write_text('{"dropped": [], "added": [], "notes": {}}')
+    with pytest.raises(ValueError, match="JSON commits"):
+        Store(spark, str(tmp_path))
 
 
 def test_replays_deliver_every_row_once_in_order_of_arrival(spark, awkward_dir):

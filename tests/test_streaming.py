@@ -152,7 +152,7 @@ def test_files_of_several_servers_can_be_read_one_per_batch(spark, awkward_dir,
         os.utime(tmp_path / "inbox" / f"web{server}.parquet", (modified, modified))
     store = Store(spark, str(tmp_path / "store"))
     run_stream(job, stream_table(spark, str(tmp_path / "inbox"), "access_log", files_per_batch=1), store)
-    assert len(list((tmp_path / "store" / "commits").glob("*.json"))) == 4 and store.read(STRAGGLERS).isEmpty()
+    assert len(list((tmp_path / "store" / "commits").glob("*.parquet"))) == 4 and store.read(STRAGGLERS).isEmpty()
     assert_agrees(result(store), sql_result(name, awkward_dir))
 
 

@@ -2,22 +2,20 @@
 
 Overwriting Parquet folders in place is not safe: a stop between two folders, or between the data and the note
 that a batch is done, loses or doubles rows. Here every write goes to a new folder, and a small commit file then
-names the folders that it added and the partitions that it dropped::
+names the folders that it added, the partitions that it dropped and the inputs that it applied::
 
     ROOT/data/write-TIME-ID/table=NAME/part=VALUE/*.parquet
-    ROOT/commits/0000000107.json
-    ROOT/summaries/0000000100.json
+    ROOT/commits/0000000107.parquet
 
-Readers add up the commits since the last summary, so they never see the work of a job that stopped early. A store
+The commit files form one append-only table, the manifest, in which Spark finds the live folders and the applied
+inputs. Readers go by the manifest alone, so they never see the work of a job that stopped early. A store
 serves one job and has one writer at a time.
 """
 
 import copy
 import json
-from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from itertools import count
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +24,8 @@ from pyspark.sql.types import StructType
 from tilltrail.plans.lineage import checkpoint
 from tilltrail.sources.folders import Folder, NewFolder
 
-_COMMITS_PER_SUMMARY = 100
+# A row holds an added folder, a dropped partition (no folder), an applied input, or the notes as of its commit.
+_MANIFEST = "commit bigint, table string, partition string, folder string, input string, notes map<string, bigint>"
 
 
 @dataclass(frozen=True)
@@ -56,19 +55,6 @@ class Table:
         return [name for (name,) in rows.selectExpr(self.partition_name).distinct().collect()]
 
 
-# Like the digits of a binary counter, partition n holds the inputs of 2**n commits or does not exist.
-_APPLIED = Table("applied_inputs", "name string, level int", partition_by="level")
-
-
-@dataclass
-class _Commit:
-    """What one change did. Partitions are dropped before folders are added."""
-
-    dropped: list[tuple[str, str]]  # table and partition
-    added: list[tuple[str, str, str]]  # table, partition and folder
-    notes: dict[str, int]
-
-
 @dataclass
 class _State:
     """The sum of the first ``commits`` commits."""
@@ -83,13 +69,6 @@ class _State:
     def drop(self, table: str, partition: str) -> None:
         self.folders.get(table, {}).pop(partition, None)
 
-    def apply(self, commit: _Commit) -> None:
-        for dropped in commit.dropped:
-            self.drop(*dropped)
-        for added in commit.added:
-            self.add(*added)
-        self.commits, self.notes = self.commits + 1, commit.notes
-
 
 @dataclass(frozen=True)
 class _Addition:
@@ -147,16 +126,17 @@ class Store(_Snapshot):
 
     def __init__(self, spark: SparkSession, path: str):
         root = Folder(spark, path)
-        super().__init__(spark, root, _newest_state(root))
+        super().__init__(spark, root, _newest_state(spark, root))
         self._last_use: dict[_Addition, int] = {}  # by commit number, for the folders written through this object
 
     def applied(self) -> DataFrame:
         """The ``name`` of each input that is in the tables."""
-        return self.read(_APPLIED).select("name")
+        entries = _manifest(self.spark, self.root).where(F.col("commit") <= self._state.commits)
+        return entries.where("input IS NOT NULL").selectExpr("input AS name")
 
     def applied_among(self, inputs: Sequence[str]) -> set[str]:
         """Those of these inputs that are in the tables."""
-        if not self.partitions(_APPLIED):
+        if not self._state.commits:
             return set()
         return {name for (name,) in self.applied().join(_names(self.spark, inputs), "name", "left_semi").collect()}
 
@@ -166,17 +146,19 @@ class Store(_Snapshot):
 
     def commit(self, change: "Change", inputs: Sequence[str] = ()) -> None:
         """Publish a change and record its inputs as applied. Fails if another writer committed in between."""
-        if inputs:
-            change._record(inputs)
         state, used = change._state, change._used_folders()
-        added = [(new.table, new.partition, new.folder) for new in change._additions if new.folder in used]
+        added = [new for new in change._additions if new.folder in used]
+        entries = [
+            {"notes": state.notes},
+            *({"table": table, "partition": partition} for table, partition in change._dropped),
+            *({"table": new.table, "partition": new.partition, "folder": new.folder} for new in added),
+            *({"input": name} for name in inputs),
+        ]
+        _publish(self.spark, self.root, state.commits + 1, entries)
         state.commits += 1
-        _write_json(self.root, "commits", state.commits, _Commit(change._dropped, added, state.notes))
         self._state = state
         still_used = [addition for addition in self._last_use if addition.folder in used]
         self._last_use |= dict.fromkeys(still_used + change._additions, state.commits)
-        if state.commits % _COMMITS_PER_SUMMARY == 0:
-            _write_json(self.root, "summaries", state.commits, state)
 
     def compact(self, table: Table) -> None:
         """Rewrite each partition that was appended to several times as one folder of evenly sized files."""
@@ -264,32 +246,46 @@ class Change(_Snapshot):
             touched = table.partitions_of(updates)
         self.replace(table, combine(self.read(table, touched).unionByName(updates)), touched)
 
-    def _record(self, inputs: Sequence[str]) -> None:
-        level = next(level for level in count() if str(level) not in self.partitions(_APPLIED))
-        lower = [str(below) for below in range(level)]
-        names = self.read(_APPLIED, lower).select("name").union(_names(self.spark, inputs))
-        self.drop(_APPLIED, lower)
-        self.append(_APPLIED, names.withColumn("level", F.lit(level)))
-
-
-def _newest_state(root: Folder) -> _State:
-    """Commits are numbered without gaps, so the newest is found by bisection and none has to be listed."""
-    beyond = next(2**power for power in count() if not root.exists(_file_name("commits", 2**power)))
-    newest = bisect_left(range(1, beyond), True, key=lambda number: not root.exists(_file_name("commits", number)))
-    summaries = (_file_name("summaries", n) for n in reversed(range(0, newest + 1, _COMMITS_PER_SUMMARY)))
-    summary = next(filter(root.exists, summaries), None)
-    state = _State(**json.loads(root.read_text(summary))) if summary else _State()
-    while state.commits < newest:
-        state.apply(_Commit(**json.loads(root.read_text(_file_name("commits", state.commits + 1)))))
+
+def _manifest(spark: SparkSession, root: Folder) -> DataFrame:
+    if not root.exists("commits"):
+        return _manifest_rows(spark, [])
+    return spark.read.schema(_MANIFEST).option("ignoreCorruptFiles", False).parquet(f"{root.path}/commits")
+
+
+def _newest_state(spark: SparkSession, root: Folder) -> _State:
+    """A folder is live unless a later commit dropped its partition."""
+    if not root.exists("commits"):
+        return _State()
+    if root.exists(f"commits/{1:010d}.json"):
+        raise ValueError(f"The store {root.path} has JSON commits; load its inputs into a new store")
+    manifest = _manifest(spark, root)
+    drops = manifest.where("partition IS NOT NULL AND folder IS NULL").groupBy("table", "partition")
+    last_drops = drops.agg(F.max("commit")).toDF("dropped_table", "dropped_partition", "dropped_at")
+    is_dropped = F.expr("`table` = dropped_table AND partition = dropped_partition AND commit < dropped_at")
+    live = manifest.where("folder IS NOT NULL").join(last_drops, is_dropped, "left_anti")
+    newest = manifest.where("notes IS NOT NULL").orderBy(F.desc("commit")).first()
+    state = _State(newest.commit, notes=newest.notes) if newest else _State()
+    for _, *added in sorted(live.select("commit", "table", "partition", "folder").collect()):
+        state.add(*added)
     return state
 
 
-def _file_name(folder: str, number: int) -> str:
-    return f"{folder}/{number:010d}.json"
+def _publish(spark: SparkSession, root: Folder, commit: int, entries: list[dict]) -> None:
+    """Append to the manifest by renaming one file, which fails if a commit of this number exists."""
+    rows = _manifest_rows(spark, [{"commit": commit, **entry} for entry in entries])
+    draft = NewFolder(spark, root.path, "_draft")
+    try:
+        rows.write.option("maxRecordsPerFile", 0).parquet(draft.path)
+        (file,) = draft.list()
+        root.move(f"{draft.name}/{file}", f"commits/{commit:010d}.parquet")
+    finally:
+        draft.remove()
 
 
-def _write_json(root: Folder, folder: str, number: int, content: _Commit | _State) -> None:
-    root.create_file(_file_name(folder, number), json.dumps(asdict(content)).encode())
+def _manifest_rows(spark: SparkSession, entries: list[dict]) -> DataFrame:
+    listed = F.from_json(F.lit(json.dumps(entries)), f"array<struct<{_MANIFEST}>>", {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
 def _names(spark: SparkSession, names: Sequence[str]) -> DataFrame:
